@@ -7,21 +7,22 @@ from tallyhouse.functions.numbers import USD_TOTAL, percent, usd_sum
 from tallyhouse.operators.lookup import broadcast_if_small
 from tallyhouse.operators.ordered import OrderedBlocks
 from tallyhouse.plans import fx
-from tallyhouse.plans.schema import ACTIVE_ACCOUNT, ACTIVE_LOAN, DEPOSIT, Tables
+from tallyhouse.plans.schema import ACTIVE_ACCOUNT, ACTIVE_LOAN, DEPOSIT
+from tallyhouse.plans.star import Star
 from tallyhouse.reports import holdings
 from tallyhouse.sources.scratch import stage
 
 VERSIONED_COLUMNS = ("customer_id", "product", "currency", "balance", "opened_at", "status")
 
 
-def customer_360(tables: Tables) -> DataFrame:
+def customer_360(star: Star) -> DataFrame:
     """One row per customer with their totals in every table and the date of their last activity."""
     summaries = (holdings.accounts, holdings.loans, holdings.transactions, holdings.tickets, holdings.app_events)
 
     def dollars(name: str) -> str:
         return f"CAST(coalesce({name}, 0) AS {USD_TOTAL}) AS {name}"
 
-    return holdings.with_holdings(tables["dim_customer"], *(summary(tables) for summary in summaries)).selectExpr(
+    return holdings.with_holdings(star.enriched_customers, *(summary(star) for summary in summaries)).selectExpr(
         "customer_id",
         "country",
         "segment",
@@ -72,14 +73,16 @@ def dormant_accounts(accounts: DataFrame, transactions: DataFrame, min_idle_days
     return dormant.select("account_id", "customer_id", "balance_usd", "last_txn_date", "idle_days")
 
 
-def deposit_concentration(tables: Tables) -> DataFrame:
+def deposit_concentration(star: Star) -> DataFrame:
     """Each country's depositors in exact deciles, largest first, with each decile's share of the deposits."""
-    depositors = holdings.with_country(holdings.accounts(tables).where("deposits_usd IS NOT NULL"), tables)
+    depositors = holdings.with_country(holdings.accounts(star).where("deposits_usd IS NOT NULL"), star)
     by_size = OrderedBlocks(["country"], [F.desc("deposits_usd"), "customer_id"])
     blocks = by_size.split(depositors.select("country", "customer_id", "deposits_usd"))
     placed = by_size.with_running_total(blocks, F.lit(1), "place", "depositors")
     deciles = placed.groupBy("country", F.expr("CAST(10 * (place - 1) DIV depositors + 1 AS INT) AS decile")).agg(
-        F.expr("count(*) AS customers"), usd_sum("deposits_usd").alias("deposits_usd"), F.expr("min(deposits_usd) AS min_usd")
+        F.expr("count(*) AS customers"),
+        usd_sum("deposits_usd").alias("deposits_usd"),
+        F.expr("min(deposits_usd) AS min_usd"),
     )
     country = Window.partitionBy("country")
     total = F.sum("deposits_usd").over(country)
@@ -91,20 +94,21 @@ def deposit_concentration(tables: Tables) -> DataFrame:
     )
 
 
-def fx_revaluation(tables: Tables) -> DataFrame:
+def fx_revaluation(star: Star) -> DataFrame:
     """Deposits and active loans at the latest exchange rate, beside the dollars booked when they were opened."""
-    deposits = tables["dim_account"].where(DEPOSIT).selectExpr(
+    deposits = star.accounts.where(DEPOSIT).selectExpr(
         "'deposits' AS book", "customer_id", "currency", "balance AS amount", "balance_usd AS booked"
     )
-    loans = tables["fact_loans"].where(f"{ACTIVE_LOAN} AND principal_usd IS NOT NULL").selectExpr(
+    loans = star.loans.where(f"{ACTIVE_LOAN} AND principal_usd IS NOT NULL").selectExpr(
         "'loans' AS book", "customer_id", "currency", "principal AS amount", "principal_usd AS booked"
     )
     # Any date beyond the series converts at its last rate.
     positions = deposits.union(loans).selectExpr("*", "DATE '9999-12-31' AS valued_on")
-    per_customer = fx.with_usd(positions, tables["dim_fx_rates"], "amount", "valued_on").groupBy("customer_id", "book", "currency").agg(
+    revalued = fx.with_usd(positions, star.rates, "amount", "valued_on")
+    per_customer = revalued.groupBy("customer_id", "book", "currency").agg(
         F.expr("count(*) AS positions"), F.expr("sum(booked) AS booked"), F.expr("sum(amount_usd) AS revalued")
     )
-    return holdings.with_country(per_customer, tables).groupBy("book", "country", "currency").agg(
+    return holdings.with_country(per_customer, star).groupBy("book", "country", "currency").agg(
         F.expr("sum(positions) AS positions"),
         F.expr(f"CAST(sum(booked) AS {USD_TOTAL}) AS booked_usd"),
         F.expr(f"CAST(sum(revalued) AS {USD_TOTAL}) AS current_usd"),

@@ -7,8 +7,7 @@ from tallyhouse.config import DEFAULT, FraudRules
 from tallyhouse.functions.numbers import USD_TOTAL
 from tallyhouse.functions.temporal import DAY, WEEK, from_seconds, to_seconds
 from tallyhouse.functions.text import trimmed
-from tallyhouse.operators.dedup import top_per_key
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import HotKeys, lookup
 from tallyhouse.operators.timeline import Timeline, time_cell, with_session_start
 from tallyhouse.sources.scratch import stage
 
@@ -19,7 +18,8 @@ def velocity_episodes(rapid_rows: DataFrame, rules: FraudRules = DEFAULT.fraud)
     A pause longer than the burst window ends an episode. ``peak_rows`` is its busiest window.
     """
     gap = rules.burst_seconds
-    rows = stage(rapid_rows.select("row_no", "txn_id", "account_id", "ts", "t", "amount_usd")).withColumn("cell", time_cell("t", gap))
+    cell = time_cell("t", gap).alias("cell")
+    rows = stage(rapid_rows.select("row_no", "txn_id", "account_id", "ts", "t", "amount_usd", cell))
     timeline = Timeline(["account_id"], 0, gap)
     ticks = timeline.split(rows.groupBy("account_id", "cell", "t").agg(F.expr("count(*) AS n")))
     cells = timeline.rejoin(ticks.withColumn("ahead", timeline.total("n", 0, gap))).groupBy("account_id", "cell").agg(
@@ -49,7 +49,9 @@ def structuring(transactions: DataFrame, low_usd: int = 4000, high_usd: int = 50
         "opener": timeline.earliest("n", -DAY, 0),
     }
     split_sums = timeline.answer(pieces, "txn_id", ticks, questions).where(f"pieces >= {min_pieces}")
-    return split_sums.select("txn_id", "account_id", "ts", "pieces", "total_usd", from_seconds("opener.t").alias("first_ts"))
+    return split_sums.select(
+        "txn_id", "account_id", "ts", "pieces", "total_usd", from_seconds("opener.t").alias("first_ts")
+    )
 
 
 def amount_outliers(transactions: DataFrame, days: int = 365, min_history: int = 10, min_z: float = 4.0) -> DataFrame:
@@ -70,7 +72,10 @@ def amount_outliers(transactions: DataFrame, days: int = 365, min_history: int =
     sums = {name: F.try_sum(name).over(past) for name in ("n", "total", "squares", "rough_squares")}
 
     # Decimals keep the variance exact, so equal amounts give exactly 0; doubles take over where they would overflow.
-    exact = "CAST(n AS DECIMAL(13,0)) * CAST(squares AS DECIMAL(38,4)) - CAST(total AS DECIMAL(19,2)) * CAST(total AS DECIMAL(18,2))"
+    exact = (
+        "CAST(n AS DECIMAL(13,0)) * CAST(squares AS DECIMAL(38,4))"
+        " - CAST(total AS DECIMAL(18,2)) * CAST(total AS DECIMAL(18,2))"
+    )
     spread = f"if(n * rough_squares < 1e31, CAST({exact} AS DOUBLE), n * rough_squares - pow(total, 2))"
     history = daily.withColumns(sums).where(f"n >= {min_history}").selectExpr(
         "account_id",
@@ -84,9 +89,17 @@ def amount_outliers(transactions: DataFrame, days: int = 365, min_history: int =
     def z_score(amount: str) -> str:
         return f"try_divide({amount} - mean_usd, stddev_usd)"
 
-    suspects = lookup(priced, history.where(f"{z_score('largest')} > {min_z}"), ["account_id", "date"], "inner", ["txn_id"])
+    suspects = lookup(
+        priced, history.where(f"{z_score('largest')} > {min_z}"), ["account_id", "date"], "inner", ["txn_id"]
+    )
     return suspects.selectExpr(
-        "txn_id", "account_id", "amount_usd", "history_count", "mean_usd", "stddev_usd", f"{z_score('amount_usd')} AS z_score"
+        "txn_id",
+        "account_id",
+        "amount_usd",
+        "history_count",
+        "mean_usd",
+        "stddev_usd",
+        f"{z_score('amount_usd')} AS z_score",
     ).where(f"z_score > {min_z}")
 
 
@@ -114,12 +127,12 @@ def reports_matched(tickets: DataFrame, transactions: DataFrame) -> DataFrame:
 def busiest_accounts(raw_ledger: DataFrame, one_in: int = 1000) -> DataFrame:
     """The accounts that hold at least one in ``one_in`` of a channel's raw rows.
 
-    Counts combine within each task before the shuffle, so they cost no more than a sketch and are
-    exact. No more than ``one_in`` accounts per channel can qualify, which bounds the rest of the work.
+    The counts are exact. They combine within each task, so a dominant account adds nothing to the shuffle.
     """
-    counts = raw_ledger.groupBy(F.lower(trimmed("channel")).alias("channel"), trimmed("acc_num").alias("account_id")).agg(
-        F.expr("count(*) AS approx_rows")
+    rows = raw_ledger.select(F.lower(trimmed("channel")).alias("channel"), trimmed("acc_num").alias("account_id"))
+    totals = stage(rows.groupBy("channel").agg(F.expr("count(*) AS channel_rows")))
+    counts = rows.groupBy("channel", "account_id").agg(F.expr("count(*) AS approx_rows"))
+    shares = lookup(counts, totals, ["channel"], "inner", ["account_id"], HotKeys(rows, ["channel"]))
+    return shares.where(f"approx_rows * {one_in} >= channel_rows").select(
+        "channel", "account_id", "channel_rows", "approx_rows"
     )
-    totals = counts.groupBy("channel").agg(F.expr("sum(approx_rows) AS channel_rows"))
-    leaders = top_per_key(counts, ["channel"], [F.desc("approx_rows"), "account_id"], one_in).join(totals, "channel")
-    return leaders.where(f"approx_rows * {one_in} >= channel_rows").select("channel", "account_id", "channel_rows", "approx_rows")

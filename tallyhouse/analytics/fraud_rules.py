@@ -31,8 +31,15 @@ def concentration(transactions: DataFrame) -> DataFrame:
     Rows are totalled at the finest grain first, so the cube multiplies totals and not transactions.
     """
     finest = transactions.groupBy(
-        F.expr("owner_country AS country"), "channel", "hour", F.expr("if(fraud_flag = 1, account_id, NULL) AS flagged_account")
-    ).agg(F.expr("count(*) AS txns"), F.expr("sum(fraud_flag) AS flagged"), F.expr("sum(if(fraud_flag = 1, amount_usd, NULL)) AS usd"))
+        F.expr("owner_country AS country"),
+        "channel",
+        "hour",
+        F.expr("if(fraud_flag = 1, account_id, NULL) AS flagged_account"),
+    ).agg(
+        F.expr("count(*) AS txns"),
+        F.expr("sum(fraud_flag) AS flagged"),
+        F.expr("sum(if(fraud_flag = 1, amount_usd, NULL)) AS usd"),
+    )
     cube = finest.cube("country", "channel", "hour").agg(
         F.expr("sum(txns) AS txn_count"),
         F.expr("sum(flagged) AS flagged_count"),
@@ -72,7 +79,9 @@ def with_verdicts(transactions: DataFrame, reviews: DataFrame, how: str) -> Data
 
 def rule_backtest(transactions: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each rule's confusion counts, precision and recall against investigators' verdicts; 'any' is all four."""
-    outcomes = with_verdicts(transactions, reviews, "inner").groupBy("fraud_reason", "confirmed").agg(F.expr("count(*) AS txns"))
+    outcomes = with_verdicts(transactions, reviews, "inner").groupBy("fraud_reason", "confirmed").agg(
+        F.expr("count(*) AS txns")
+    )
     rules = {label: fraud.has_label(label) for label in fraud.LABELS} | {"any": F.expr("fraud_reason != ''")}
     confirmed, txns = F.col("confirmed"), F.col("txns")
 
@@ -109,7 +118,9 @@ def threshold_sweep(ledger: DataFrame, rules: FraudRules = DEFAULT.fraud) -> Dat
     """
     rows = stage(ledger.select("account_id", "t", "hour", "amount_usd"))
     by_amount = [(_setting(fraud.NIGHT, usd), fraud.large_at_night(replace(rules, night_usd=usd))) for usd in SWEEP_USD]
-    by_amount += [(_setting(fraud.ROUND, usd), fraud.large_and_round(replace(rules, round_usd=usd))) for usd in SWEEP_USD]
+    by_amount += [
+        (_setting(fraud.ROUND, usd), fraud.large_and_round(replace(rules, round_usd=usd))) for usd in SWEEP_USD
+    ]
     large = rows.where(f"amount_usd >= {min(SWEEP_USD)}").selectExpr("*", "1L AS n")
 
     bursts = {f"bursts_{burst.rows}_in_{burst.seconds}": burst for burst in SWEEP_BURSTS}
@@ -139,7 +150,13 @@ def amount_percentiles(transactions: DataFrame) -> DataFrame:
         F.expr("max(amount_usd) AS max_usd"),
     )
     return groups.selectExpr(
-        "country", "channel", "txn_count", "quantiles[0] AS p50_usd", "quantiles[1] AS p95_usd", "quantiles[2] AS p99_usd", "max_usd"
+        "country",
+        "channel",
+        "txn_count",
+        "quantiles[0] AS p50_usd",
+        "quantiles[1] AS p95_usd",
+        "quantiles[2] AS p99_usd",
+        "max_usd",
     )
 
 

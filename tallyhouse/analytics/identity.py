@@ -51,9 +51,13 @@ def match_orphan_crm(crm: DataFrame, customers: DataFrame) -> DataFrame:
     """
     orphans = stage(crm.where("customer_id IS NULL").selectExpr("row_no", "crm_id", "crm_name AS text"))
     holders = stage(
-        unclaimed_customers(customers, crm).groupBy("text").agg(F.expr("count(*) AS holders"), F.expr("min(customer_id) AS customer_id"))
+        unclaimed_customers(customers, crm).groupBy("text").agg(
+            F.expr("count(*) AS holders"), F.expr("min(customer_id) AS customer_id")
+        )
+    )
+    matches = similar_texts(orphans.select("text").distinct(), holders).join(
+        holders.withColumnRenamed("text", "right_text"), "right_text"
     )
-    matches = similar_texts(orphans.select("text").distinct(), holders).join(holders.withColumnRenamed("text", "right_text"), "right_text")
     best = matches.groupBy(F.expr("left_text AS text")).agg(
         F.expr("sum(holders) AS candidates"), F.expr("min(struct(edit_distance, customer_id)) AS best")
     )
@@ -81,12 +85,17 @@ def contact_clusters(customers: DataFrame, crm: DataFrame, max_sharers: int = MA
     The holders of a contact are linked to the first of them rather than to each other.
     """
     held = crm.where("customer_id IS NOT NULL").selectExpr(
-        "customer_id", "stack(2, 'email', lower(email), 'phone', regexp_replace(phone, '[^0-9]', '')) AS (kind, contact)"
+        "customer_id",
+        "stack(2, 'email', lower(email), 'phone', regexp_replace(phone, '[^0-9]', '')) AS (kind, contact)",
     )
     held = stage(held.where("contact != ''").distinct())
     shared = held.groupBy("kind", "contact").agg(F.expr("count(*) AS sharers"), F.expr("min(customer_id) AS target"))
-    linked = lookup(held, shared.where(f"sharers > 1 AND sharers <= {max_sharers}"), ["kind", "contact"], "inner", ["customer_id"])
-    members = stage(connected_components(linked.selectExpr("customer_id AS source", "target").where("source != target")))
+    linked = lookup(
+        held, shared.where(f"sharers > 1 AND sharers <= {max_sharers}"), ["kind", "contact"], "inner", ["customer_id"]
+    )
+    members = stage(
+        connected_components(linked.selectExpr("customer_id AS source", "target").where("source != target"))
+    )
     clusters = members.groupBy("component").agg(F.expr("min(node) AS cluster_id"), F.expr("count(*) AS cluster_size"))
     clustered = lookup(members, clusters, ["component"], "inner", ["node"]).withColumnRenamed("node", "customer_id")
     return customers.join(broadcast_if_small(clustered), "customer_id", "left").selectExpr(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, usd_sum
+from tallyhouse.operators.frames import compute_once
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans import fx
 from tallyhouse.plans.schema import ACTIVE_LOAN, NON_PERFORMING_LOAN
@@ -12,7 +13,7 @@ from tallyhouse.sources.scratch import stage
 # Loans whose terms describe a schedule of equal monthly instalments.
 SCHEDULED = "principal_usd > 0 AND interest_rate BETWEEN 0 AND 1 AND term_months BETWEEN 1 AND 600"
 
-NEWTON_STEPS = 60
+NEWTON_STEPS = 40
 NEWTON_TOLERANCE = 1e-13
 
 
@@ -23,7 +24,9 @@ def _annuity(months: str) -> str:
 
 def vintages(loans: DataFrame) -> DataFrame:
     """Non-performing share and arrears by the loan's country and the quarter in which it was granted."""
-    quarters = loans.where("start_date IS NOT NULL").groupBy("country", F.expr("trunc(start_date, 'quarter') AS vintage"))
+    quarters = loans.where("start_date IS NOT NULL").groupBy(
+        "country", F.expr("trunc(start_date, 'quarter') AS vintage")
+    )
     principal = usd_sum("principal_usd")
     non_performing = usd_sum(F.expr(f"if({NON_PERFORMING_LOAN}, principal_usd, NULL)"))
     return quarters.agg(
@@ -45,13 +48,18 @@ def repayment_projection(loans: DataFrame) -> DataFrame:
     their instalments are written out.
     """
     pools = loans.where(f"{ACTIVE_LOAN} AND {SCHEDULED}").groupBy(
-        "country", "term_months", F.expr("trunc(start_date, 'month') AS start_month"), F.expr("interest_rate / 12 AS monthly_rate")
+        "country",
+        "term_months",
+        F.expr("trunc(start_date, 'month') AS start_month"),
+        F.expr("interest_rate / 12 AS monthly_rate"),
     ).agg(F.expr("count(*) AS loans"), F.expr("CAST(sum(principal_usd) AS DOUBLE) AS principal"))
-    instalments = pools.selectExpr(
-        "*", f"principal / {_annuity('term_months')} AS payment", "explode(sequence(1, term_months)) AS k"
-    ).selectExpr("*", f"monthly_rate * payment * {_annuity('term_months - k + 1')} AS interest")
+    schedule = pools.selectExpr("*", "explode(sequence(1, term_months)) AS k")
+    payments = schedule.selectExpr("*", f"principal / {_annuity('term_months')} AS payment")
+    instalments = payments.selectExpr("*", f"monthly_rate * payment * {_annuity('term_months - k + 1')} AS interest")
     return instalments.groupBy("country", F.expr("add_months(start_month, k) AS month_start")).agg(
-        F.expr("sum(loans) AS instalments"), F.expr("sum(interest) AS interest_usd"), F.expr("sum(payment - interest) AS repaid_usd")
+        F.expr("sum(loans) AS instalments"),
+        F.expr("sum(interest) AS interest_usd"),
+        F.expr("sum(payment - interest) AS repaid_usd"),
     )
 
 
@@ -62,45 +70,51 @@ def usd_yield(loans: DataFrame, rates: DataFrame) -> DataFrame:
     looked up once. The return is then solved per loan without leaving the row.
     """
     scheduled = stage(
-        loans.where(SCHEDULED).selectExpr("loan_id", "currency", "start_date", "term_months", "interest_rate / 12 AS monthly_rate")
+        loans.where(SCHEDULED).selectExpr(
+            "loan_id", "currency", "start_date", "term_months", "interest_rate / 12 AS monthly_rate"
+        )
     )
     cohort = ["currency", "start_date"]
-    due_dates = scheduled.groupBy(cohort).agg(F.expr("max(term_months) AS months")).selectExpr(
-        *cohort, "explode(sequence(0, months)) AS k"
-    ).withColumn("due", F.add_months("start_date", "k"))
+    months = scheduled.groupBy(cohort).agg(F.expr("explode(sequence(0, max(term_months))) AS k"))
+    due_dates = months.withColumn("due", F.add_months("start_date", "k"))
     paths = fx.with_rate(due_dates, rates, "due").groupBy(cohort).agg(
-        F.expr("sort_array(collect_list(struct(k, ln(rate) AS log_rate))).log_rate AS log_rates")
+        F.expr("sort_array(collect_list(struct(k, rate))).rate AS path")
     )
     priced = lookup(scheduled, stage(paths), cohort, "inner", ["loan_id"])
-    log_flows = f"transform(slice(log_rates, 2, term_months), log_rate -> log_rates[0] - log_rate - ln({_annuity('term_months')}))"
-    log_factor = _log_return(F.col("log_flows"), F.log1p("monthly_rate"))
-    return priced.withColumn("log_flows", F.expr(log_flows)).select("loan_id", "currency", F.exp(log_factor).alias("monthly_factor"))
+    instalment = compute_once(priced, {"instalment": F.expr(f"path[0] / {_annuity('term_months')}")})
+    flows = compute_once(
+        instalment, {"flows": F.expr("transform(slice(path, 2, term_months), rate -> instalment / rate)")}
+    )
+    factor = F.exp(_log_return(F.col("flows"), guess=F.log1p("monthly_rate")))
+    return flows.select("loan_id", "currency", factor.alias("monthly_factor"))
 
 
-def _log_return(log_flows: Column, guess: Column) -> Column:
+def _log_return(flows: Column, guess: Column) -> Column:
     """The ``x`` at which flow ``k``, discounted by ``exp(-k * x)``, sums to 1 over all ``k`` from 1.
 
     The logarithm of that sum is convex and falling in ``x``, so Newton's method converges from any
     guess. No single discounted flow can exceed 1, which gives a floor that also rules out overflow.
     """
-    floor = F.array_max(F.transform(log_flows, lambda flow, index: flow / (index + 1)))
-
-    def state(x: Column, step: Column, lowest: Column) -> Column:
-        return F.struct(F.greatest(x, lowest).alias("x"), step.alias("step"), lowest.alias("floor"))
-
-    def newton_step(x: Column) -> Column:
-        def add(sums: Column, flow: Column) -> Column:
-            discounted = F.exp(flow - sums["k"] * x)
-            return F.struct(
-                (sums["k"] + 1).alias("k"), (sums["value"] + discounted).alias("value"), (sums["slope"] + sums["k"] * discounted).alias("slope")
-            )
 
-        nothing = F.expr("struct(1 AS k, 0D AS value, 0D AS slope)")
-        return F.aggregate(log_flows, nothing, add, lambda sums: F.try_divide(F.log(sums["value"]) * sums["value"], sums["slope"]))
-
-    def improve(current: Column, _: Column) -> Column:
-        x = F.greatest(current["x"] + current["step"], current["floor"])
-        return F.when(F.abs(current["step"]) < NEWTON_TOLERANCE, current).otherwise(state(x, newton_step(x), current["floor"]))
-
-    start = state(guess, newton_step(guess), floor)
-    return F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, improve, lambda solved: solved["x"])
+    def present_value(last_first: Column, discount: Column) -> Column:
+        return F.aggregate(last_first, F.lit(0.0), lambda later, flow: (later + flow) * discount)
+
+    def improve(state: Column, _: Column) -> Column:
+        def advance(value: Column) -> Column:
+            step = F.try_divide(F.log(value) * value, present_value(state["timed_flows"], state["discount"]))
+            discount = F.least(state["discount"] * F.exp(-step), state["ceiling"])
+            return state.withField("previous", state["discount"]).withField("discount", discount)
+
+        value = F.array(present_value(state["flows"], state["discount"]))
+        has_settled = F.abs(state["discount"] - state["previous"]) <= state["discount"] * NEWTON_TOLERANCE
+        return F.when(has_settled, state).otherwise(F.transform(value, advance)[0])
+
+    floor = F.array_max(F.transform(flows, lambda flow, index: F.log(flow) / (index + 1)))
+    start = F.struct(
+        F.exp(-F.greatest(guess, floor)).alias("discount"),
+        F.lit(0.0).alias("previous"),
+        F.exp(-floor).alias("ceiling"),
+        F.reverse(flows).alias("flows"),
+        F.reverse(F.transform(flows, lambda flow, index: flow * (index + 1))).alias("timed_flows"),
+    )
+    return -F.log(F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, improve)["discount"])

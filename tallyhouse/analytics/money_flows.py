@@ -24,16 +24,21 @@ def trace_flagged_funds(transactions: DataFrame, accounts: DataFrame) -> DataFra
 
     A transfer is tainted if it is flagged, or if its payer had received a tainted one by then.
     """
-    transfers = transactions.selectExpr("row_no", "account_id AS source", _PAYEE, "t", "fraud_flag").where("target != ''")
-    moves = stage(_between_accounts(stage(transfers), accounts))
+    described = transactions.selectExpr("row_no", "account_id AS source", _PAYEE, "t", "fraud_flag")
+    moves = stage(_between_accounts(stage(described.where("target != ''")), accounts))
     reached = earliest_arrivals(moves, moves.where("fraud_flag = 1").selectExpr("target AS node", "t AS reached"))
-    tainted = lookup(moves, reached.withColumnRenamed("node", "source"), ["source"]).where("fraud_flag = 1 OR t >= reached")
+    payers = reached.withColumnRenamed("node", "source")
+    tainted = lookup(moves, payers, ["source"]).where("fraud_flag = 1 OR t >= reached")
     return tainted.groupBy(F.expr("target AS account_id")).agg(
-        from_seconds("min(t)").alias("reached_at"), F.expr("count(*) AS tainted_moves"), F.expr("sum(fraud_flag) AS direct_moves")
+        from_seconds("min(t)").alias("reached_at"),
+        F.expr("count(*) AS tainted_moves"),
+        F.expr("sum(fraud_flag) AS direct_moves"),
     )
 
 
-def transfer_risk_rank(transactions: DataFrame, accounts: DataFrame, damping: float = 0.85, steps: int = 20) -> DataFrame:
+def transfer_risk_rank(
+    transactions: DataFrame, accounts: DataFrame, damping: float = 0.85, steps: int = 20
+) -> DataFrame:
     """Score accounts by how much money flows to them, directly or not, from accounts with flagged transactions.
 
     This is PageRank over dollar-weighted transfers that restarts at the flagged accounts, or at all
@@ -42,11 +47,17 @@ def transfer_risk_rank(transactions: DataFrame, accounts: DataFrame, damping: fl
     described = transactions.selectExpr("row_no", "account_id AS source", _PAYEE, "amount_usd AS weight", "fraud_flag")
     relevant = stage(described.where("target != '' OR fraud_flag = 1"))
     flagged = relevant.where("fraud_flag = 1").selectExpr("source AS account_id", "fraud_flag")
-    known = stage(union_all([accounts.select("account_id"), flagged]).groupBy("account_id").agg(F.expr("count(fraud_flag) > 0 AS is_source")))
+    known = stage(
+        union_all([accounts.select("account_id"), flagged]).groupBy("account_id").agg(
+            F.expr("count(fraud_flag) > 0 AS is_source")
+        )
+    )
 
     sizes = known.selectExpr("struct(count_if(is_source) AS sources, count(*) AS accounts)").scalar()
     nodes = known.withColumn("sizes", sizes).selectExpr(
         "account_id AS node", "if(sizes.sources = 0, 1 / sizes.accounts, int(is_source) / sizes.sources) AS base"
     )
-    scores = personalised_pagerank(nodes, _between_accounts(relevant.where("weight IS NOT NULL"), known), damping, steps)
+    scores = personalised_pagerank(
+        nodes, _between_accounts(relevant.where("weight IS NOT NULL"), known), damping, steps
+    )
     return known.join(scores.selectExpr("node AS account_id", "score AS risk_score"), "account_id")

@@ -12,10 +12,10 @@ from tallyhouse.sources.scratch import stage
 
 def backlog_daily(tickets: DataFrame) -> DataFrame:
     """Tickets opened, closed and still open per country on every day. A ticket never closes before it opens."""
+    opens = "CAST(created_at AS DATE)"
+    closes = "CAST(if(resolved_at < created_at, created_at, resolved_at) AS DATE)"
     movements = tickets.where("created_at IS NOT NULL").selectExpr(
-        "country",
-        """stack(2, CAST(created_at AS DATE), 1, 0,
-                    CAST(if(resolved_at < created_at, created_at, resolved_at) AS DATE), 0, 1) AS (date, opened, closed)""",
+        "country", f"stack(2, {opens}, 1, 0, {closes}, 0, 1) AS (date, opened, closed)"
     )
     busy_days = movements.where("date IS NOT NULL").groupBy("country", "date").agg(
         F.expr("sum(opened) AS opened"), F.expr("sum(closed) AS closed")
@@ -24,15 +24,22 @@ def backlog_daily(tickets: DataFrame) -> DataFrame:
     running = busy_days.withColumns(
         {"backlog": F.expr("sum(opened - closed)").over(by_date), "next_busy": F.lead("date").over(by_date)}
     )
-    return running.selectExpr("*", "explode(sequence(0, coalesce(datediff(next_busy, date) - 1, 0))) AS quiet").selectExpr(
-        "country", "date_add(date, quiet) AS date", "if(quiet = 0, opened, 0) AS opened", "if(quiet = 0, closed, 0) AS closed", "backlog"
+    all_days = running.selectExpr("*", "explode(sequence(0, coalesce(datediff(next_busy, date) - 1, 0))) AS quiet")
+    return all_days.selectExpr(
+        "country",
+        "date_add(date, quiet) AS date",
+        "if(quiet = 0, opened, 0) AS opened",
+        "if(quiet = 0, closed, 0) AS closed",
+        "backlog",
     )
 
 
 def _median_minutes(tickets: DataFrame) -> DataFrame:
     """The exact median of ``seconds`` per agent, read off a histogram rather than a sorted list of tickets."""
     shortest_first = OrderedBlocks(["agent_id"], ["seconds"])
-    histogram = shortest_first.split(tickets.where("seconds >= 0").groupBy("agent_id", "seconds").agg(F.expr("count(*) AS n")))
+    histogram = shortest_first.split(
+        tickets.where("seconds >= 0").groupBy("agent_id", "seconds").agg(F.expr("count(*) AS n"))
+    )
     placed = shortest_first.with_running_total(histogram, F.col("n"), "reached", "timed")
     middle = placed.where("2 * reached >= timed AND 2 * (reached - n) <= timed")
     return middle.groupBy("agent_id").agg(F.expr("avg(seconds) / 60 AS median_minutes"))
@@ -44,7 +51,8 @@ def _repeated(tickets: DataFrame) -> DataFrame:
     dated = tickets.where("t IS NOT NULL")
     timeline = Timeline(matter, 0, WEEK)
     ticks = dated.groupBy(*matter, "t").agg(F.expr("count(*) AS n"))
-    return timeline.answer(dated, "ticket_id", ticks, {"follow_ups": timeline.total("n", 1, WEEK)}).where("follow_ups > 0")
+    questions = {"follow_ups": timeline.total("n", 1, WEEK)}
+    return timeline.answer(dated, "ticket_id", ticks, questions).where("follow_ups > 0")
 
 
 def agent_scorecard(tickets: DataFrame) -> DataFrame:
@@ -55,7 +63,8 @@ def agent_scorecard(tickets: DataFrame) -> DataFrame:
             "CAST(resolved_at - created_at AS BIGINT) AS seconds",
         )
     )
-    return union_all([timed, _median_minutes(timed), _repeated(timed).select("agent_id", "follow_ups")]).groupBy("agent_id").agg(
+    findings = union_all([timed, _median_minutes(timed), _repeated(timed).select("agent_id", "follow_ups")])
+    return findings.groupBy("agent_id").agg(
         F.expr("count(ticket_id) AS tickets"),
         F.expr("max(median_minutes) AS median_resolution_min"),
         F.expr("avg(satisfaction) AS avg_satisfaction"),
@@ -66,7 +75,9 @@ def agent_scorecard(tickets: DataFrame) -> DataFrame:
 
 def tickets_after_app_failure(tickets: DataFrame, events: DataFrame) -> DataFrame:
     """The tickets opened within a day of the customer's app failing, each with the latest such failure."""
-    opened = tickets.where("created_at IS NOT NULL").select("ticket_id", "customer_id", "category", to_seconds("created_at").alias("t"))
+    opened = tickets.where("created_at IS NOT NULL").select(
+        "ticket_id", "customer_id", "category", to_seconds("created_at").alias("t")
+    )
     failures = events.where("success = 0 AND ts IS NOT NULL").groupBy("customer_id", to_seconds("ts").alias("t")).agg(
         F.expr("count(*) AS n"), F.expr("min(struct(event_id, event_type, app_version)) AS event")
     )

@@ -30,12 +30,15 @@ def parse_integer(text: Column, signed: bool = True) -> Column:
 def parse_amount(text: Column | str) -> Column:
     """A signed amount from money text such as '$1,234.50', 'ARS 100' or '12.5 DR'.
 
-    A leading minus or a DR mark makes it negative. Commas are always thousands separators.
+    A leading minus or a DR mark makes it negative. Commas are always thousands separators. Nearly
+    all amounts are plain digits with at most those marks, and are read without any rewriting.
     """
     is_debit = F.startswith(text, F.lit("-")) | F.contains(text, F.lit("DR"))
+    is_plain = F.rlike(text, F.lit(r"^-?\d{1,20}+(?:\.\d*+)?(?: [DC]R)?\z"))
+    plain = F.abs(F.substring_index(text, " ", 1).try_cast("double"))
     unmarked = F.replace(F.regexp_replace(text, "^-|DR", ""), F.lit("CR"))
-    number = parse_decimal(F.regexp_replace(unmarked, f"^{_PADDING}[A-Z]{{3}}|[$,]", ""))
-    return number * F.when(is_debit, -1).otherwise(1)
+    decorated = parse_decimal(F.regexp_replace(unmarked, f"^{_PADDING}[A-Z]{{3}}|[$,]", ""))
+    return F.when(is_plain, plain).otherwise(decorated) * F.when(is_debit, -1).otherwise(1)
 
 
 def round_to_cents(dollars: str) -> Column:

@@ -1,8 +1,8 @@
 """Dates and wall-clock times from mixed layouts.
 
-A regex recognises the layout and rewrites it to ISO order, and a cast checks the calendar. This
+A regex recognises the layout, the text is put in ISO order, and a cast checks the calendar. This
 avoids an exception for every layout that does not fit, and never consults the session's time zone.
-The parsers expect trimmed text.
+The parsers take the name of a column of trimmed text.
 """
 
 from pyspark.sql import Column
@@ -28,29 +28,29 @@ _SECOND = r"(?::[0-5]?\d)"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _fits(text: Column | str, layout: str) -> Column:
-    return F.rlike(text, F.lit(rf"^{layout}\z"))
+def _fits(name: str, layout: str) -> Column:
+    return F.rlike(name, F.lit(rf"^{layout}\z"))
 
 
-def _reordered(text: Column | str, layout: str, iso: str) -> Column:
-    return F.when(_fits(text, layout), F.regexp_replace(text, f"^{layout}", iso))
+def _reordered(name: str, layout: str, iso: str) -> Column:
+    return F.when(_fits(name, layout), F.regexp_replace(name, f"^{layout}", iso))
 
 
-def parse_date(text: Column | str, first_year: int = DEFAULT_FIRST_YEAR) -> Column:
+def parse_date(name: str, first_year: int = DEFAULT_FIRST_YEAR) -> Column:
     """The date in the first layout that fits the whole text, else null.
 
     Slash dates are day-first unless that is impossible. Dash dates are month-first with a two-digit
     year, which falls in the hundred years from ``first_year``, and day-first with a four-digit one.
     """
-    short_year = F.substring(text, -2, 2).try_cast("int")
+    short_year = F.substring(name, -2, 2).try_cast("int")
     full_year = F.pmod(short_year - first_year, F.lit(100)) + first_year
     iso = F.coalesce(
-        F.when(_fits(text, f"{_YEAR}-{_MONTH}-{_DAY}(T{_HOUR_MINUTE}{_SECOND})?"), F.substring_index(text, "T", 1)),
-        _reordered(text, f"{_DAY}/{_MONTH}/{_YEAR}", "$3-$2-$1"),
-        F.when(_fits(text, rf"{_MONTH}-{_DAY}-\d\d"), F.concat_ws("-", full_year, F.substring_index(text, "-", 2))),
-        _reordered(text, f"{_MONTH}/{_DAY}/{_YEAR}", "$3-$1-$2"),
-        _reordered(text, rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
-        _reordered(text, f"{_DAY}-{_MONTH}-{_YEAR}", "$3-$2-$1"),
+        F.when(_fits(name, f"{_YEAR}-{_MONTH}-{_DAY}(T{_HOUR_MINUTE}{_SECOND})?"), F.substring_index(name, "T", 1)),
+        _reordered(name, f"{_DAY}/{_MONTH}/{_YEAR}", "$3-$2-$1"),
+        F.when(_fits(name, rf"{_MONTH}-{_DAY}-\d\d"), F.concat_ws("-", full_year, F.substring_index(name, "-", 2))),
+        _reordered(name, f"{_MONTH}/{_DAY}/{_YEAR}", "$3-$1-$2"),
+        _reordered(name, rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
+        _reordered(name, f"{_DAY}-{_MONTH}-{_YEAR}", "$3-$2-$1"),
     )
     return iso.try_cast("date")
 
@@ -60,20 +60,34 @@ def date_outcome(text: Column, parsed: Column) -> Column:
     return F.when(parsed.isNotNull(), "ok").when(text.isin(*MISSING_DATE_MARKS), "missing").otherwise("unparseable")
 
 
-def parse_timestamp(text: Column | str) -> Column:
+def parse_timestamp(name: str) -> Column:
     """The wall-clock time in ISO, day-first slash or compact layout; bare dates and zones give null."""
     clock = f"{_HOUR_MINUTE}{_SECOND}?"
-    iso = F.coalesce(
-        F.when(_fits(text, f"{_YEAR}-{_MONTH}-{_DAY}[T ]{clock}"), F.concat(text)),
-        _reordered(text, f"{_DAY}/{_MONTH}/{_YEAR} ({clock})", "$3-$2-$1 $4"),
-        _reordered(text, rf"{_YEAR}(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)", "$1-$2-$3 $4:$5:$6"),
+    year_onwards, day_and_month = f"substring_index({name}, '/', -1)", f"substring_index({name}, '/', 2)"
+    from_slashes = (
+        f"concat(substr({year_onwards}, 1, 4), '-', substring_index({day_and_month}, '/', -1), '-', "
+        f"substring_index({name}, '/', 1), substr({year_onwards}, 5))"
+    )
+    from_digits = (
+        f"concat(substr({name}, 1, 4), '-', substr({name}, 5, 2), '-', substr({name}, 7, 2), ' ', "
+        f"substr({name}, 9, 2), ':', substr({name}, 11, 2), ':', substr({name}, 13, 2))"
+    )
+
+    def read(layout: str, iso: str) -> Column:
+        return F.when(_fits(name, layout), F.expr(iso))
+
+    # This runs on every ledger row, so the separator picks the one layout worth testing.
+    iso = (
+        F.when(F.contains(name, F.lit("-")), read(f"{_YEAR}-{_MONTH}-{_DAY}[T ]{clock}", name))
+        .when(F.contains(name, F.lit("/")), read(f"{_DAY}/{_MONTH}/{_YEAR} {clock}", from_slashes))
+        .otherwise(read(rf"{_YEAR}\d{{10}}", from_digits))
     )
     return iso.try_cast("timestamp_ntz")
 
 
-def parse_timestamp_or_date(text: Column | str) -> Column:
+def parse_timestamp_or_date(name: str) -> Column:
     """A wall-clock time, or midnight if the text holds only a date."""
-    return F.coalesce(parse_timestamp(text), parse_date(text).cast("timestamp_ntz"))
+    return F.coalesce(parse_timestamp(name), parse_date(name).cast("timestamp_ntz"))
 
 
 def to_seconds(name: str) -> Column:

@@ -1,5 +1,6 @@
 """Restate stored dollar amounts and fraud labels when providers correct their quotes."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,7 +29,7 @@ def apply_fx_corrections(warehouse: TableStore, quotes: DataFrame, rules: FraudR
     large is shuffled. Only rows that change are written. Returns their old and new values.
     """
     with warehouse.transaction() as transaction:
-        transaction.append(QUOTE_HISTORY, fx.parse_quotes(quotes))
+        transaction.append(QUOTE_HISTORY, fx.parse_quotes(quotes, revision=warehouse.version()))
         rates = stage(fx.daily_rates(transaction[QUOTE_HISTORY]).select(*DIM_FX_RATES.columns))
         transaction.upsert(DIM_FX_RATES.name, rates.subtract(transaction[DIM_FX_RATES.name]), DIM_FX_RATES.key)
         repricers = {
@@ -46,7 +47,7 @@ def _reprice_transactions(transactions: DataFrame, rates: DataFrame, rules: Frau
     return fraud.with_labels(ledger.price_ledger(transactions.withColumns(kept), rates), Policy(fraud=rules))
 
 
-def _restate(transaction: Transaction, table: Table, reprice) -> DataFrame:
+def _restate(transaction: Transaction, table: Table, reprice: Callable[[DataFrame], DataFrame]) -> DataFrame:
     reason = "fraud_reason" if "fraud_reason" in table.columns else "CAST(NULL AS STRING)"
     local = transaction[table.name].where(F.col("currency").isin(*fx.QUOTE_COLUMNS))
     before = local.selectExpr("*", f"{table.usd_column} AS old_usd", f"{reason} AS old_reason")
@@ -54,5 +55,10 @@ def _restate(transaction: Transaction, table: Table, reprice) -> DataFrame:
     changed = stage(after.where("NOT (old_usd <=> new_usd AND old_reason <=> new_reason)"))
     transaction.upsert(table.name, changed.select(*table.columns), table.key)
     return changed.selectExpr(
-        f"'{table.name}' AS table_name", f"{table.key[0]} AS record_key", "old_usd", "new_usd", "old_reason", "new_reason"
+        f"'{table.name}' AS table_name",
+        f"{table.key[0]} AS record_key",
+        "old_usd",
+        "new_usd",
+        "old_reason",
+        "new_reason",
     )

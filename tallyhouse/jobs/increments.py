@@ -33,12 +33,16 @@ def first_sightings(transaction: Transaction, memory: str, rows: DataFrame) -> D
     distinct = rows.distinct()
     if memory in transaction:
         distinct = stage(distinct)
-        known = since_earliest(transaction[memory], distinct).join(broadcast_if_small(distinct), rows.columns, "left_semi")
+        known = since_earliest(transaction[memory], distinct).join(
+            broadcast_if_small(distinct), rows.columns, "left_semi"
+        )
         distinct = distinct.join(known, rows.columns, "left_anti")
     return transaction.append(memory, distinct.sortWithinPartitions("t"))
 
 
-def latest_arrivals(transaction: Transaction, memory: str, rows: DataFrame, key: str, arrival: Sequence[str]) -> DataFrame:
+def latest_arrivals(
+    transaction: Transaction, memory: str, rows: DataFrame, key: str, arrival: Sequence[str]
+) -> DataFrame:
     """Each key's last row, unless an earlier batch held a later one. This makes batch order irrelevant.
 
     The table ``memory`` remembers the arrival of each key's latest row. ``rows`` are read twice.
@@ -52,7 +56,9 @@ def latest_arrivals(transaction: Transaction, memory: str, rows: DataFrame, key:
     return latest
 
 
-def revised_totals(transaction: Transaction, table: str, partials: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
+def revised_totals(
+    transaction: Transaction, table: str, partials: DataFrame, key: Sequence[str], *totals: Column
+) -> DataFrame:
     """Combine a batch's partial results with the stored ones, for the keys that the batch touches."""
     combined = partials.withColumn("_is_new", F.lit(True))
     if table in transaction:

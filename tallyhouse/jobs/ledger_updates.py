@@ -35,7 +35,9 @@ def apply_ledger_rows(
 
     def quarantine_faults() -> None:
         attached = ledger.attach_account(parsed, accounts, ledger.busy_accounts(raw))
-        judged = attached.withColumn("reject_reason", F.expr("coalesce(reject_reason, nvl2(customer_id, NULL, 'orphan'))"))
+        judged = attached.withColumn(
+            "reject_reason", F.expr("coalesce(reject_reason, nvl2(customer_id, NULL, 'orphan'))")
+        )
         increments.quarantine(transaction, source, rejected(judged, source, "txn_id", raw_record("raw")))
 
     def upsert_winners() -> DataFrame:
@@ -67,7 +69,9 @@ def _affected_rows(history: DataFrame, arrived: DataFrame, rules: FraudRules) ->
 
 def _still_winning(affected: DataFrame, history: DataFrame) -> DataFrame:
     """The affected rows that are the last of their transaction id."""
-    rivals = lookup(history.select("txn_id", *ledger.ARRIVAL), affected.select("txn_id").distinct(), ["txn_id"], "left_semi")
+    rivals = lookup(
+        history.select("txn_id", *ledger.ARRIVAL), affected.select("txn_id").distinct(), ["txn_id"], "left_semi"
+    )
     contest = union_all([affected.withColumn("is_affected", F.lit(True)), rivals])
     return keep_last(contest, ["txn_id"], [*ledger.ARRIVAL, "is_affected"]).where("is_affected")
 
@@ -97,5 +101,6 @@ def _changes(before: DataFrame, upserts: DataFrame) -> DataFrame:
     touched = before.join(broadcast_if_small(upserts.select("txn_id")), "txn_id", "left_semi")
     old = touched.selectExpr("txn_id", f"{values} AS old")
     new = upserts.selectExpr("txn_id", f"if({DELETED}, NULL, {values}) AS new")
-    change_type = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change_type"
-    return new.join(old, "txn_id", "left").where("NOT (old <=> new)").selectExpr("txn_id", change_type, "new.*")
+    kind = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    changed = new.join(old, "txn_id", "left").where("NOT (old <=> new)")
+    return changed.selectExpr("txn_id", f"{kind} AS change_type", "new.*")

@@ -88,7 +88,10 @@ class Load:
         dollars = f"sum({table.usd_column})" if table.usd_column else "NULL"
         read = self.plan.extracts[quality.EXTRACT_OF_TABLE[table]].selectExpr(name, "count(*) AS rows_read")
         stored = self.tables[table.name].selectExpr(
-            name, "count(*) AS rows_stored", f"CAST({customers} AS BIGINT) AS customers", f"CAST({dollars} AS {USD_TOTAL}) AS total_usd"
+            name,
+            "count(*) AS rows_stored",
+            f"CAST({customers} AS BIGINT) AS customers",
+            f"CAST({dollars} AS {USD_TOTAL}) AS total_usd",
         )
         return union_all([read, stored])
 
@@ -101,8 +104,8 @@ def load(extracts: Extracts, warehouse: TableStore, scope: Scope = EVERYTHING, p
     before it commits.
     """
     extracts.check(scope.extracts)
-    if policy.strict:
-        require_no_orphans(LoadPlan(extracts, policy), scope.tables)
+    if policy.strict and (keys := [key for key in schema.FOREIGN_KEYS if key.child in scope.tables]):
+        require_no_orphans(quality.key_checks(LoadPlan(extracts, policy), keys))
     is_full = scope == EVERYTHING
     run_at = datetime.now(UTC)
     with warehouse.transaction(start_empty=is_full) as transaction:
@@ -127,11 +130,9 @@ def load_missing(extracts: Extracts, warehouse: TableStore, tables: Sequence[Tab
         load(extracts, warehouse, Scope(tables=missing))
 
 
-def require_no_orphans(plan: LoadPlan, tables: Sequence[Table] = schema.STAR) -> None:
-    """Raise :class:`IntegrityError` if a row of these tables refers to a parent that does not exist."""
-    if not any(key.child in tables for key in schema.FOREIGN_KEYS):
-        return
-    if orphan := quality.orphan_rows(plan, tables).first():
+def require_no_orphans(checks: DataFrame) -> None:
+    """Raise :class:`IntegrityError` if the key checks found a row whose parent does not exist."""
+    if orphan := quality.orphan_rows(checks).first():
         raise IntegrityError(
             f"{orphan.child_table} {orphan.record_key!r} refers to unknown {orphan.fk_column} {orphan.missing_key!r}"
         )

@@ -5,23 +5,25 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.reports.kpi import STANDARD_REPORTS
+from tallyhouse.plans.star import StoredStar
+from tallyhouse.reports.kpi import standard_reports
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.store import TableStore
 
 
-def publish_reports(warehouse: TableStore, reports: TableStore) -> DataFrame:
+def publish_reports(warehouse: TableStore, reports: TableStore, legacy: bool = False) -> DataFrame:
     """Run the standard reports on one snapshot of the warehouse and replace the published set at once.
 
     Returns a row per report with its size and the total of its first dollar column, as written.
     """
-    tables = warehouse.snapshot()
+    star = StoredStar(warehouse.snapshot())
+    definitions = standard_reports(legacy)
     with reports.transaction(start_empty=True) as transaction:
 
         def publish(name: str) -> DataFrame:
-            return _describe(name, transaction.replace(name, STANDARD_REPORTS[name](tables)))
+            return _describe(name, transaction.replace(name, definitions[name](star)))
 
-        described = in_parallel(warehouse.spark, [partial(publish, name) for name in STANDARD_REPORTS])
+        described = in_parallel(warehouse.spark, [partial(publish, name) for name in definitions])
     return union_all(described)
 
 

@@ -26,7 +26,9 @@ def _surprise_of_bands(histogram: DataFrame, aspect: str) -> DataFrame:
     bands = histogram.groupBy("context", aspect).agg(F.expr("sum(n) AS n"))
     shares = bands.withColumn("share", F.col("n") / F.sum("n").over(context))
     with_entropy = shares.withColumn("entropy", F.expr("sum(-share * ln(share))").over(context))
-    return with_entropy.selectExpr("context", aspect, f"if({_UNINFORMATIVE[aspect]}, 0, -ln(share) - entropy) AS {aspect}_surprise")
+    return with_entropy.selectExpr(
+        "context", aspect, f"if({_UNINFORMATIVE[aspect]}, 0, -ln(share) - entropy) AS {aspect}_surprise"
+    )
 
 
 def account_anomalies(transactions: DataFrame) -> DataFrame:
@@ -37,7 +39,11 @@ def account_anomalies(transactions: DataFrame) -> DataFrame:
     evening is not diluted by years of normal use, and mere volume does not score. The three parts
     show what was unusual, and ``rule_flagged`` whether the fraud rules caught anything on that day.
     """
-    banded = stage(transactions.selectExpr("account_id", "date", "fraud_flag", _CONTEXT, *(f"{band} AS {name}" for name, band in _ASPECTS.items())))
+    banded = stage(
+        transactions.selectExpr(
+            "account_id", "date", "fraud_flag", _CONTEXT, *(f"{band} AS {name}" for name, band in _ASPECTS.items())
+        )
+    )
     histogram = stage(banded.groupBy("context", *_ASPECTS).agg(F.expr("count(*) AS n")))
     scored = banded
     for aspect in _ASPECTS:
@@ -49,8 +55,12 @@ def account_anomalies(transactions: DataFrame) -> DataFrame:
         F.expr("max(fraud_flag) = 1 AS rule_flagged"),
         *(F.expr(f"round(sum({part}) / sqrt(count(*)), 6) AS {part}") for part in parts),
     )
-    peak = f"max(struct({' + '.join(parts)} AS anomaly_score, date AS peak_date, n AS peak_txns, {', '.join(parts)}, rule_flagged))"
-    accounts = days.groupBy("account_id").agg(F.expr("sum(n) AS txn_count"), F.expr(f"{peak} AS peak")).select("account_id", "txn_count", "peak.*")
+    score = F.round(F.expr(" + ".join(parts)), 6).alias("anomaly_score")
+    day = F.struct(score, F.expr("date AS peak_date"), F.expr("n AS peak_txns"), *parts, "rule_flagged")
+    peaks = days.groupBy("account_id").agg(F.expr("sum(n) AS txn_count"), F.max(day).alias("peak"))
+    accounts = peaks.select("account_id", "txn_count", "peak.*")
     worst_first = OrderedBlocks(["scope"], [F.desc("anomaly_score"), "account_id"])
     blocks = worst_first.split(accounts.withColumn("scope", F.lit("bank")))
-    return worst_first.with_running_total(blocks, F.lit(1), "anomaly_rank", "accounts").select("anomaly_rank", *accounts.columns)
+    return worst_first.with_running_total(blocks, F.lit(1), "anomaly_rank", "accounts").select(
+        "anomaly_rank", *accounts.columns
+    )

@@ -20,24 +20,38 @@ def backtest_volume_forecast(transactions: DataFrame, horizon_days: int = 28) ->
     share leans on the whole bank's pattern where the series is thin. ``baseline`` repeats the last week.
     """
     series = ["country", "channel"]
-    daily = stage(transactions.groupBy(F.expr("owner_country AS country"), "channel", "date").agg(F.expr("count(*) AS n")))
+    daily = stage(
+        transactions.groupBy(F.expr("owner_country AS country"), "channel", "date").agg(F.expr("count(*) AS n"))
+    )
     first_test_day = daily.selectExpr(f"date_sub(max(date), {horizon_days - 1})").scalar()
     dated = daily.withColumn("origin", first_test_day).selectExpr("*", "datediff(date, origin) AS day")
     past = dated.where("day < 0").selectExpr(
-        "*", "pmod(day, 7) AS weekday", f"n * pow({WEEKLY_DECAY}D, (-day - 1) DIV 7) AS weighted", "(-day - 1) DIV 7 + 1 AS weeks"
+        "*",
+        "pmod(day, 7) AS weekday",
+        f"n * pow({WEEKLY_DECAY}D, (-day - 1) DIV 7) AS weighted",
+        "(-day - 1) DIV 7 + 1 AS weeks",
     )
 
     grid = past.select(*series, "origin").distinct().selectExpr("*", "explode(sequence(0, 6)) AS weekday")
     weekdays = union_all([past, grid]).groupBy(*series, "origin", "weekday").agg(
-        F.expr("coalesce(sum(weighted), 0) AS own"), F.expr("max(weeks) AS weeks"), F.expr("sum(if(day >= -7, n, 0)) AS baseline")
+        F.expr("coalesce(sum(weighted), 0) AS own"),
+        F.expr("max(weeks) AS weeks"),
+        F.expr("sum(if(day >= -7, n, 0)) AS baseline"),
     )
     whole_series = Window.partitionBy(*series)
     bank_shares = ", ".join(f"try_divide(sum(if(weekday = {day}, weighted, 0)), sum(weighted))" for day in range(7))
-    fitted = weekdays.withColumns({"total": F.sum("own").over(whole_series), "weeks": F.max("weeks").over(whole_series)})
+    fitted = weekdays.withColumns(
+        {"total": F.sum("own").over(whole_series), "weeks": F.max("weeks").over(whole_series)}
+    )
     fitted = fitted.withColumn("bank", past.selectExpr(f"array({bank_shares})").scalar())
     weekly_volume = f"total * (1 - {WEEKLY_DECAY}D) / (1 - pow({WEEKLY_DECAY}D, weeks))"
     weekday_share = f"(own + {POOLING_ROWS} * coalesce(bank[weekday], 0)) / (total + {POOLING_ROWS})"
-    forecasts = fitted.where(f"weekday < {horizon_days}").selectExpr("*", f"explode(sequence(weekday, {horizon_days - 1}, 7)) AS day").selectExpr(
+    test_days = fitted.where(f"weekday < {horizon_days}").selectExpr(
+        "*", f"explode(sequence(weekday, {horizon_days - 1}, 7)) AS day"
+    )
+    forecasts = test_days.selectExpr(
         *series, "date_add(origin, day) AS date", "baseline", f"{weekly_volume} * {weekday_share} AS forecast"
     )
-    return forecasts.join(daily, [*series, "date"], "left").selectExpr(*series, "date", "coalesce(n, 0) AS actual", "baseline", "forecast")
+    return forecasts.join(daily, [*series, "date"], "left").selectExpr(
+        *series, "date", "coalesce(n, 0) AS actual", "baseline", "forecast"
+    )

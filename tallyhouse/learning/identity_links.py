@@ -35,7 +35,9 @@ def _training_pairs(trusted: DataFrame) -> DataFrame:
     deck = F.pmod(F.hash("row_no"), F.lit(shuffle_partitions(trusted.sparkSession)))
     shuffled = Window.partitionBy(deck).orderBy(F.xxhash64("row_no"))
     dealt = trusted.withColumn("other", F.lag(F.struct("customer_id", "core_name", "segment")).over(shuffled))
-    strangers = dealt.where("other.customer_id != customer_id").selectExpr("crm_name", "segment_crm", "other.*", "false AS is_match")
+    strangers = dealt.where("other.customer_id != customer_id").selectExpr(
+        "crm_name", "segment_crm", "other.*", "false AS is_match"
+    )
     return _compared(union_all([strangers, trusted.selectExpr(*strangers.columns[:-1], "true AS is_match")]))
 
 
@@ -49,20 +51,27 @@ def _likelihood_ratios(tallies: DataFrame, comparison: str) -> DataFrame:
 def _doubtful_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
     """Links that rest on one piece of evidence, with their prior odds and the number of equally good rivals."""
     disputed = crm.where("customer_id IS NOT NULL AND NOT (core_ref <=> number_ref)").selectExpr(
-        "row_no", "stack(2, 'core_ref', core_ref, 'crm_number', number_ref) AS (link_basis, customer_id)", "1D AS prior_odds", "1L AS ties"
+        "row_no",
+        "stack(2, 'core_ref', core_ref, 'crm_number', number_ref) AS (link_basis, customer_id)",
+        "1D AS prior_odds",
+        "1L AS ties",
     )
     # A name was searched for among all unclaimed customers, so each of them starts out unlikely.
     one_of_all = unclaimed_customers(customers, crm).selectExpr("1 / greatest(count(*), 1)").scalar()
     suggested = match_orphan_crm(crm, customers).select(
-        "row_no", F.lit("similar_name").alias("link_basis"), "customer_id", one_of_all.alias("prior_odds"), F.expr("candidate_count AS ties")
+        "row_no",
+        F.lit("similar_name").alias("link_basis"),
+        "customer_id",
+        one_of_all.alias("prior_odds"),
+        F.expr("candidate_count AS ties"),
     )
     return union_all([disputed, suggested]).where("customer_id IS NOT NULL")
 
 
 def identity_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
-    """A ``match_probability`` for each link that rests on only a reference, a number or a similar name.
+    """A ``match_probability`` for each link that rests on only a stated id, a number or a similar name.
 
-    Records whose reference and number agree teach how names and segments vary between the two
+    Records whose stated id and number agree teach how names and segments vary between the two
     systems. The probabilities of one record's candidates add up to less than 1.
     """
     customers = stage(customers.select("customer_id", "first_name", "last_name", "segment"))
@@ -70,7 +79,9 @@ def identity_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
     profiles = customers.select("customer_id", F.trim(F.lower(full_name())).alias("core_name"), "segment")
     trusted = lookup(crm.where("core_ref = number_ref"), profiles, ["customer_id"], "inner")
     tallies = stage(
-        _training_pairs(trusted).groupBy(*_COMPARISONS).agg(F.expr("count_if(is_match) AS matches"), F.expr("count_if(NOT is_match) AS others"))
+        _training_pairs(trusted).groupBy(*_COMPARISONS).agg(
+            F.expr("count_if(is_match) AS matches"), F.expr("count_if(NOT is_match) AS others")
+        )
     )
 
     records = _doubtful_links(crm, customers).join(crm.drop("customer_id"), "row_no")
@@ -79,4 +90,6 @@ def identity_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
         links = links.join(F.broadcast(_likelihood_ratios(tallies, comparison)), comparison, "left")
     odds = F.expr(" * ".join(["prior_odds", *(f"coalesce({comparison}_ratio, 1)" for comparison in _COMPARISONS)]))
     probability = odds / (1 + F.sum(odds * F.col("ties")).over(Window.partitionBy("row_no")))
-    return links.select("row_no", "crm_id", "customer_id", "link_basis", *_COMPARISONS, probability.alias("match_probability"))
+    return links.select(
+        "row_no", "crm_id", "customer_id", "link_basis", *_COMPARISONS, probability.alias("match_probability")
+    )

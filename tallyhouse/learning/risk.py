@@ -8,6 +8,7 @@ from tallyhouse.learning.training import learn_probability, split_by
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans import fraud
 from tallyhouse.plans.schema import ACTIVE_ACCOUNT, DEPOSIT, NON_PERFORMING_LOAN, PERFORMING_LOAN
+from tallyhouse.plans.star import Star
 from tallyhouse.reports.holdings import per_customer, with_holdings
 from tallyhouse.sources.store import TableStore
 
@@ -60,45 +61,52 @@ LOAN_FEATURES = {
 }
 
 
-def fraud_scores(transactions: DataFrame, reviews: DataFrame, store: TableStore, test_from: str = "2024-01-01") -> DataFrame:
+def fraud_scores(
+    transactions: DataFrame, reviews: DataFrame, store: TableStore, test_from: str = "2024-01-01"
+) -> DataFrame:
     """Each transaction's probability of being confirmed as fraud, compared with the rules' own flag."""
     labelled = with_verdicts(transactions, reviews, "left").withColumnRenamed("confirmed", "label")
     rows = labelled.selectExpr("*", split_by(f"date >= DATE '{test_from}'"))
     return learn_probability("fraud_score", rows, "txn_id", FRAUD_FEATURES, "fraud_flag", store)
 
 
-def churn_scores(
-    customers: DataFrame,
-    accounts: DataFrame,
-    transactions: DataFrame,
-    tickets: DataFrame,
-    events: DataFrame,
-    store: TableStore,
-    test_from: str = "2020-01-01",
-) -> DataFrame:
+def churn_scores(star: Star, store: TableStore, test_from: str = "2020-01-01") -> DataFrame:
     """Each customer's probability of being rated a high churn risk, compared with their loyalty score alone."""
     behaviour = with_holdings(
-        customers,
-        per_customer(accounts, f"count_if({ACTIVE_ACCOUNT}) AS active_accounts", f"sum(if({DEPOSIT}, balance_usd, 0)) AS deposits_usd"),
-        per_customer(transactions, "count(*) AS txns", "max(date) AS last_transaction"),
+        star.enriched_customers,
+        per_customer(
+            star.accounts,
+            f"count_if({ACTIVE_ACCOUNT}) AS active_accounts",
+            f"sum(if({DEPOSIT}, balance_usd, 0)) AS deposits_usd",
+        ),
+        per_customer(star.postings, "count(*) AS txns", "max(date) AS last_transaction"),
         per_customer(
-            tickets,
+            star.tickets,
             "count(*) AS tickets",
             "count_if(category = 'complaint') AS complaints",
             "count_if(resolution = 'escalated') AS escalations",
             "avg(satisfaction) AS satisfaction",
         ),
-        per_customer(events, "count(*) AS app_events", "avg(1 - success) AS app_failure_share", "max(date) AS last_app_event"),
+        per_customer(
+            star.app_events,
+            "count(*) AS app_events",
+            "avg(1 - success) AS app_failure_share",
+            "max(date) AS last_app_event",
+        ),
     )
     label = F.expr("CASE WHEN churn_risk = 'high' THEN true WHEN churn_risk IN ('low', 'medium') THEN false END")
     rows = behaviour.withColumn("label", label).selectExpr("*", split_by(f"registered_at >= DATE '{test_from}'"))
     return learn_probability("churn_risk", rows, "customer_id", CHURN_FEATURES, "-coalesce(nps_score, 7)", store)
 
 
-def default_scores(loans: DataFrame, customers: DataFrame, store: TableStore, test_from: str = "2024-01-01") -> DataFrame:
+def default_scores(
+    loans: DataFrame, customers: DataFrame, store: TableStore, test_from: str = "2024-01-01"
+) -> DataFrame:
     """Each loan's probability of turning non-performing, from what was known when it was granted."""
     borrowers = customers.selectExpr("customer_id", "country AS home_country", "segment", "dob", "registered_at")
     label = F.expr(f"CASE WHEN {NON_PERFORMING_LOAN} THEN true WHEN {PERFORMING_LOAN} THEN false END")
     labelled = lookup(loans, borrowers, ["customer_id"], row_id=["loan_id"]).withColumn("label", label)
     rows = labelled.selectExpr("*", split_by(f"start_date >= DATE '{test_from}'"))
-    return learn_probability("loan_default", rows, "loan_id", LOAN_FEATURES, "round(coalesce(interest_rate, 0), 6)", store)
+    return learn_probability(
+        "loan_default", rows, "loan_id", LOAN_FEATURES, "round(coalesce(interest_rate, 0), 6)", store
+    )

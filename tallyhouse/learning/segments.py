@@ -18,8 +18,13 @@ SETTLED_SHARE = 0.01
 
 def channel_shares(transactions: DataFrame) -> DataFrame:
     """The fraction of each regular customer's transactions in each standard channel."""
-    shares = (F.expr(f"count_if(channel = '{channel}') / count(*) AS {share}") for channel, share in zip(LEDGER_CHANNELS, SHARES))
-    counted = transactions.where(F.col("channel").isin(*LEDGER_CHANNELS)).groupBy("customer_id").agg(F.expr("count(*) AS n"), *shares)
+    shares = (
+        F.expr(f"count_if(channel = '{channel}') / count(*) AS {share}")
+        for channel, share in zip(LEDGER_CHANNELS, SHARES)
+    )
+    counted = transactions.where(F.col("channel").isin(*LEDGER_CHANNELS)).groupBy("customer_id").agg(
+        F.expr("count(*) AS n"), *shares
+    )
     return counted.where(f"n >= {MIN_TRANSACTIONS}").drop("n")
 
 
@@ -44,13 +49,12 @@ def channel_segments(transactions: DataFrame, store: TableStore) -> DataFrame:
     clusters = customers.groupBy(assigned.alias("cluster_no")).agg(*means).collect()
     while clusters:
         proposed = _nearest({row.cluster_no: [round(row[share], 9) for share in SHARES] for row in clusters})
-        moves = F.count_if(proposed != assigned).alias("moved")
-        clusters = customers.groupBy(proposed.alias("cluster_no")).agg(*means, moves, F.count("*").alias("members")).collect()
+        sizes = (F.count_if(proposed != assigned).alias("moved"), F.count("*").alias("members"))
+        clusters = customers.groupBy(proposed.alias("cluster_no")).agg(*means, *sizes).collect()
         if sum(row.moved for row in clusters) <= SETTLED_SHARE * sum(row.members for row in clusters):
             break
         assigned = proposed
 
     clustered = customers.withColumn("cluster_no", assigned)
-    with store.transaction() as transaction:
-        transaction.replace(SEGMENT_CENTRES, clustered.groupBy("cluster_no").agg(F.count("*").alias("customers"), *means))
+    store.replace(SEGMENT_CENTRES, clustered.groupBy("cluster_no").agg(F.count("*").alias("customers"), *means))
     return clustered

@@ -56,9 +56,10 @@ def area_under_roc(rows: DataFrame, scorers: Sequence[str]) -> DataFrame:
 
     It is computed from a histogram of the scores, so they should be rounded or few.
     """
-    scores = rows.select("label", *(F.col(name).cast("double") for name in scorers)).unpivot("label", None, "scorer", "level")
+    scores = rows.unpivot("label", [F.col(name).cast("double").alias(name) for name in scorers], "scorer", "level")
     levels = scores.groupBy("scorer", "level").agg(
-        F.expr("CAST(count_if(label) AS DOUBLE) AS positives"), F.expr("CAST(count_if(NOT label) AS DOUBLE) AS negatives")
+        F.expr("CAST(count_if(label) AS DOUBLE) AS positives"),
+        F.expr("CAST(count_if(NOT label) AS DOUBLE) AS negatives"),
     )
     beaten = F.sum("negatives").over(Window.partitionBy("scorer").orderBy("level")) - F.expr("negatives / 2")
     return levels.withColumn("beaten", beaten).groupBy("scorer").agg(
@@ -68,7 +69,9 @@ def area_under_roc(rows: DataFrame, scorers: Sequence[str]) -> DataFrame:
     )
 
 
-def learn_probability(name: str, rows: DataFrame, key: str, features: Mapping[str, str], baseline: str, store: TableStore) -> DataFrame:
+def learn_probability(
+    name: str, rows: DataFrame, key: str, features: Mapping[str, str], baseline: str, store: TableStore
+) -> DataFrame:
     """Score every row with the probability of a true ``label``, by logistic regression on the train split.
 
     ``features`` are SQL expressions: text is a category, a number is used as it is, and null leaves
@@ -77,11 +80,15 @@ def learn_probability(name: str, rows: DataFrame, key: str, features: Mapping[st
     """
     inputs = [f"feature_{feature}" for feature in features]
     described = (f"{expression} AS {column}" for column, expression in zip(inputs, features.values()))
-    examples = stage(rows.selectExpr(key, "split", "label", "CAST(label AS DOUBLE) AS target", f"{baseline} AS baseline", *described))
+    examples = stage(
+        rows.selectExpr(key, "split", "label", "CAST(label AS DOUBLE) AS target", f"{baseline} AS baseline", *described)
+    )
     pipeline = Pipeline(
         stages=[
             FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(labelCol="target", weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4),
+            LogisticRegression(
+                labelCol="target", weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4
+            ),
         ]
     )
     path = fit_and_save(name, pipeline, examples, key, 2, store)

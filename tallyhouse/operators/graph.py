@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.lookup import HotKeys, lookup
+from tallyhouse.operators.lookup import lookup, repeated_lookup
 from tallyhouse.sources.scratch import stage
 
 
@@ -20,8 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = stage(edges.selectExpr("stack(2, source, target, target, source) AS (source, target)"))
     merges = []
     for seed in count():
-        rank = f"least(struct(xxhash64(source, {seed}), source AS node), struct(xxhash64(target, {seed}), target AS node))"
-        merge = stage(links.groupBy(F.expr("source AS node")).agg(F.expr(f"min({rank}).node AS merged")))
+        own, other = (f"struct(xxhash64({end}, {seed}), {end} AS node)" for end in ("source", "target"))
+        leader = F.expr(f"min(least({own}, {other})).node AS merged")
+        merge = stage(links.groupBy(F.expr("source AS node")).agg(leader))
         merges.append(merge)
         moved = _renamed(_renamed(links, "source", merge, "target"), "target", merge, "source")
         links = stage(moved.where("source != target").distinct())
@@ -48,17 +49,16 @@ def earliest_arrivals(moves: DataFrame, starts: DataFrame) -> DataFrame:
     was reached at or before ``t``. Each step follows only the nodes whose time has just improved,
     and the search ends when none has, so paths may have any length.
     """
-    busy = HotKeys(moves, ["source"])
     known = stage(starts.groupBy("node").agg(F.min("reached").alias("reached"), F.lit(True).alias("improved")))
-    while not (frontier := known.where("improved")).isEmpty():
-        departures = lookup(moves, frontier.selectExpr("node AS source", "reached"), ["source"], "inner", ["target", "t"], busy)
-        arrivals = departures.where("t >= reached").selectExpr("target AS node", "t AS arrived")
-        known = stage(
-            union_all([known, arrivals]).groupBy("node").agg(
+    with repeated_lookup(moves, ["source"], row_id=["target", "t"]) as moves_from:
+        while not (frontier := known.where("improved")).isEmpty():
+            departures = moves_from(frontier.selectExpr("node AS source", "reached")).where("t >= reached")
+            times = union_all([known, departures.selectExpr("target AS node", "t AS arrived")])
+            best = times.groupBy("node").agg(
                 F.expr("least(min(reached), min(arrived)) AS reached"),
                 F.expr("min(reached) IS NULL OR min(arrived) < min(reached) AS improved"),
             )
-        )
+            known = stage(best)
     return known.drop("improved")
 
 
@@ -69,19 +69,18 @@ def personalised_pagerank(nodes: DataFrame, edges: DataFrame, damping: float, st
     weight)``. Each step, a node passes ``damping`` of its score along its edges in proportion to
     their weights. Whatever is not passed on is shared out by base weight.
     """
-    weights = stage(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-    busy = HotKeys(weights, ["source"])
-    outflows = weights.groupBy(F.expr("source AS node")).agg(F.expr("CAST(sum(weight) AS DOUBLE) AS outflow"))
+    weights = stage(edges.groupBy("source", "target").agg(F.sum("weight").cast("double").alias("weight")))
+    outflows = weights.groupBy(F.expr("source AS node")).agg(F.expr("sum(weight) AS outflow"))
     scores = stage(nodes.join(outflows, "node", "left").withColumn("score", F.col("base")))
-    for _ in range(steps):
-        senders = scores.where("outflow > 0 AND score > 0")
-        unpassed = senders.selectExpr(f"1 - {damping}D * coalesce(sum(score), 0)").scalar()
-        offers = senders.selectExpr("node AS source", f"{damping}D * score / outflow AS per_weight")
-        passed = lookup(weights, offers, ["source"], "inner", ["target"], busy).selectExpr("target AS node", "per_weight * weight AS score")
-        restarted = scores.withColumn("score", F.col("base") * unpassed)
-        scores = stage(
-            union_all([restarted, passed]).groupBy("node").agg(
+    with repeated_lookup(weights, ["source"], row_id=["target"]) as edges_from:
+        for _ in range(steps):
+            senders = scores.where("outflow > 0 AND score > 0")
+            offers = senders.selectExpr("node AS source", f"{damping}D * score / outflow AS per_weight")
+            passed = edges_from(offers).selectExpr("target AS node", "per_weight * weight AS score")
+            unpassed = senders.selectExpr(f"1 - {damping}D * coalesce(sum(score), 0)").scalar()
+            shares = union_all([scores.withColumn("score", F.col("base") * unpassed), passed])
+            totals = shares.groupBy("node").agg(
                 F.expr("max(base) AS base"), F.expr("max(outflow) AS outflow"), F.expr("sum(score) AS score")
             )
-        )
+            scores = stage(totals)
     return scores.drop("outflow")

@@ -1,34 +1,38 @@
-"""Many-to-one joins that stay balanced when one key owns much of the large side."""
+"""Many-to-one joins that stay balanced when one key owns much of the large side.
 
-from collections.abc import Sequence
+A hot key's rows are dealt over several *lanes*, and the join runs on the key and the lane.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import input_bytes
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import broadcast_threshold, shuffle_partitions
 
 LANE = "_lane"
 
-# A key with at least this share of the rows is split over lanes.
-HOT_SHARE = 0.001
+# At most this many keys are split, which covers every key with 0.1% of the rows or more.
+MAX_HOT_KEYS = 1000
 
 
 def lane_count(spark: SparkSession) -> int:
-    """How many ways a hot key is split: a few per shuffle partition, so that hashing evens out."""
+    """The most lanes that a key can have: a few per shuffle partition, so that hashing evens out."""
     return 4 * shuffle_partitions(spark)
 
 
-def lane_of(spark: SparkSession, *row_id: str) -> Column:
+def lane_of(spark: SparkSession, row_id: str) -> Column:
     """A row's lane. It is a hash of the row's identity, so a retried task assigns the same lane."""
-    return F.pmod(F.hash(*row_id), F.lit(lane_count(spark)))
+    return F.expr(f"pmod(hash({row_id}), {lane_count(spark)})")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether everything that ``table`` is made from lies within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(table) <= threshold
+    return input_bytes(table) <= broadcast_threshold(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -37,10 +41,10 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 class HotKeys:
-    """The keys that dominate ``rows``, found on first use in one pass without a shuffle of the rows.
+    """Gives each key that dominates ``rows`` a number of lanes in proportion to its share.
 
-    The frequent-items sketch returns at most 1 / HOT_SHARE hashes. It may name cold keys too, which
-    costs a few spare copies and never changes a result.
+    The shares come from a frequent-items sketch, taken on first use in one pass that shuffles no
+    rows. They only steer the balance of a join and never its result.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -48,10 +52,21 @@ class HotKeys:
         self._hash = f"xxhash64({', '.join(keys)})"
 
     @cached_property
-    def is_hot(self) -> Column:
-        hashed = self._rows.selectExpr(f"{self._hash} AS key_hash")
-        hashes = hashed.freqItems(["key_hash"], HOT_SHARE).first()[0]
-        return F.expr(f"{self._hash} IN ({', '.join(f'{value}L' for value in hashes)})") if hashes else F.lit(False)
+    def _lanes(self) -> str:
+        spark = self._rows.sparkSession
+        hashes = self._rows.selectExpr(f"{self._hash} AS key").coalesce(spark.sparkContext.defaultParallelism)
+        total, top = hashes.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})").first()
+        rows_per_lane = max(total / lane_count(spark), 1)
+        cases = [f"WHEN {key}L THEN {math.ceil(rows / rows_per_lane)}" for key, rows in top if rows > rows_per_lane]
+        return f"CASE {self._hash} {' '.join(cases)} ELSE 1 END" if cases else "1"
+
+    def deal(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+        """Put each row of the large side in one of its key's lanes."""
+        return rows.selectExpr("*", f"pmod(hash({', '.join(row_id)}), {self._lanes}) AS {LANE}")
+
+    def copy(self, table: DataFrame) -> DataFrame:
+        """Repeat each row of the small side in all of its key's lanes."""
+        return table.selectExpr("*", f"explode(sequence(0, {self._lanes} - 1)) AS {LANE}")
 
 
 def lookup(
@@ -64,15 +79,33 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, which may be skewed, to ``table``, which has one or a few rows per key.
 
-    A table within the broadcast threshold is broadcast. Otherwise the rows of each hot key are dealt
-    over lanes by ``row_id`` and only that key's table rows are copied to every lane. Pass ``hot_keys``
-    from a cheaper frame with the same spread of keys when ``rows`` is costly to compute twice.
+    A table within the broadcast threshold is broadcast. Otherwise hot keys are dealt over lanes by
+    ``row_id``. When ``rows`` are costly to compute twice, pass ``hot_keys`` made from a cheaper frame
+    with the same spread of keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    spark = rows.sparkSession
-    is_hot = (hot_keys or HotKeys(rows, keys)).is_hot
-    last_lane = F.when(is_hot, lane_count(spark) - 1).otherwise(0)
-    dealt = rows.withColumn(LANE, F.when(is_hot, lane_of(spark, *row_id)).otherwise(0))
-    copied = table.withColumn(LANE, F.explode(F.sequence(F.lit(0), last_lane)))
-    return dealt.join(copied, [*keys, LANE], how).drop(LANE)
+    hot_keys = hot_keys or HotKeys(rows, keys)
+    return hot_keys.deal(rows, row_id).join(hot_keys.copy(table), [*keys, LANE], how).drop(LANE)
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup` of the same stored ``rows`` against one table after another.
+
+    Large rows are dealt, shuffled and sorted once and then cached, so that each join moves only the
+    table. Spark rebuilds a lost part of the cache from storage.
+    """
+    if fits_broadcast(rows):
+        yield lambda table: rows.join(broadcast_if_small(table), list(keys))
+        return
+    hot_keys = HotKeys(rows, keys)
+    address = [*keys, LANE]
+    partitioned = hot_keys.deal(rows, row_id).repartition(shuffle_partitions(rows.sparkSession), *address)
+    cached = partitioned.sortWithinPartitions(*address).persist()
+    try:
+        yield lambda table: cached.join(hot_keys.copy(table), address).drop(LANE)
+    finally:
+        cached.unpersist()

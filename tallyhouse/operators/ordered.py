@@ -34,7 +34,8 @@ class OrderedBlocks:
 
     def _with_carry(self, blocks: DataFrame, summaries: DataFrame, carried: dict[str, Column]) -> DataFrame:
         # A boundary cuts at most one key, so there are at most two carry rows per shuffle partition.
-        carry = summaries.withColumns(carried | {"_blocks": F.count("*").over(self._blocks_of_key)}).where("_blocks > 1")
+        is_cut = F.count("*").over(self._blocks_of_key) > 1
+        carry = summaries.withColumns(carried | {"_is_cut": is_cut}).where("_is_cut")
         address = [*self._keys, BLOCK]
         return blocks.join(F.broadcast(carry.select(*address, *carried)), address, "left")
 

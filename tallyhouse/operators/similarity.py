@@ -15,29 +15,46 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shuffle_partitions
+
 MAX_EDITS = 2
 SHORT_TEXT = 40
 CHARACTER_CLASSES = 10
 
 
-def _deletion_signatures(text: str) -> str:
-    """Position ``length + 1`` lies beyond the text, so choosing it deletes nothing; so does choosing one twice."""
-    kept = f"concat(substr({text}, 1, i - 1), substr({text}, i + 1, j - i - 1), substr({text}, j + 1))"
-    end = f"length({text}) + 1"
-    return f"flatten(transform(sequence(1, {end}), i -> transform(sequence(i, {end}), j -> xxhash64({kept}))))"
+def _deletion_signatures(texts: DataFrame) -> DataFrame:
+    """Position ``length + 1`` lies beyond the text, so choosing it deletes nothing."""
+
+    def without(text: str, position: str) -> str:
+        return f"concat(substr({text}, 1, {position} - 1), substr({text}, {position} + 1))"
+
+    once = texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i").selectExpr(
+        "*", f"{without('text', 'i')} AS once"
+    )
+    twice = once.selectExpr("*", "explode(sequence(i, length(once) + 1)) AS j")
+    return twice.selectExpr(*texts.columns, f"xxhash64({without('once', 'j')}) AS signature")
 
 
-def _class_signatures(text: str) -> str:
+def _class_signatures(texts: DataFrame) -> DataFrame:
+    """Each mask has a bit set for every class that it deletes."""
     masks = (sum(1 << c for c in classes) for classes in combinations(range(CHARACTER_CLASSES), 2 * MAX_EDITS))
-    kept = f"filter(regexp_extract_all({text}, '(?s).', 0), c -> bit_get(mask, pmod(hash(c), {CHARACTER_CLASSES})) = 0)"
-    return f"transform(array({', '.join(map(str, masks))}), mask -> xxhash64(mask, {kept}))"
+    alphabets = texts.selectExpr("*", "array_distinct(regexp_extract_all(text, '(?s).', 0)) AS alphabet")
+    masked = alphabets.selectExpr("*", f"explode(array({', '.join(map(str, masks))})) AS mask")
+    deleted = f"array_join(filter(alphabet, c -> bit_get(mask, pmod(hash(c), {CHARACTER_CLASSES})) = 1), '')"
+    return masked.selectExpr(*texts.columns, f"xxhash64(mask, translate(text, {deleted}, '')) AS signature")
 
 
 def _signed(texts: DataFrame, block: Sequence[str], name: str) -> DataFrame:
-    """A pair whose shorter text is short meets on deletions; any other pair meets on classes."""
-    short = f"if(length(text) <= {SHORT_TEXT + MAX_EDITS}, {_deletion_signatures('text')}, array())"
-    long = f"if(length(text) > {SHORT_TEXT}, {_class_signatures('text')}, array())"
-    return texts.selectExpr(*block, f"text AS {name}", f"explode(array_distinct(concat({short}, {long}))) AS signature")
+    """A pair whose shorter text is short meets on deletions; any other pair meets on classes.
+
+    Each text turns into a hundred rows or more, so even a small input is spread over all tasks first.
+    """
+    spread = texts.select(*block, "text").repartition(
+        shuffle_partitions(texts.sparkSession), F.xxhash64(*block, "text")
+    )
+    short = _deletion_signatures(spread.where(f"length(text) <= {SHORT_TEXT + MAX_EDITS}"))
+    long = _class_signatures(spread.where(f"length(text) > {SHORT_TEXT}"))
+    return short.union(long).withColumnRenamed("text", name)
 
 
 def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str] = ()) -> DataFrame:
@@ -47,7 +64,9 @@ def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str] = ())
     compared once. An edit inserts, deletes or replaces one code point.
     """
     # Spark's size estimate does not see the signatures multiply the rows, so a broadcast is ruled out.
-    met = _signed(left, block, "left_text").join(_signed(right, block, "right_text").hint("merge"), [*block, "signature"])
+    met = _signed(left, block, "left_text").join(
+        _signed(right, block, "right_text").hint("merge"), [*block, "signature"]
+    )
     candidates = met.select(*block, "left_text", "right_text").distinct()
     measured = candidates.withColumn("edit_distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
     return measured.where("edit_distance >= 0")

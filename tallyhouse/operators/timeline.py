@@ -141,4 +141,5 @@ def with_session_start(cells: DataFrame, keys: Sequence[str], gap: int) -> DataF
     in_order = Window.partitionBy(*keys).orderBy("first_t")
     reached = F.max("last_t").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     start = F.expr(f"if(_reached IS NULL OR first_t - _reached > {gap}, first_t, NULL)")
-    return cells.withColumn("_reached", reached).withColumn("session_start", F.max(start).over(in_order)).drop("_reached")
+    marked = cells.withColumn("_reached", reached)
+    return marked.withColumn("session_start", F.max(start).over(in_order)).drop("_reached")

@@ -62,9 +62,9 @@ def clean_crm(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
 def resolve_identities(crm: DataFrame, customers: DataFrame) -> DataFrame:
     """Add ``customer_id`` and ``match_method``. A valid explicit link wins over the record's number."""
     linked = crm
-    for reference in ("core_ref", "number_ref"):
-        known = customers.selectExpr(f"customer_id AS {reference}", f"customer_id AS by_{reference}")
-        linked = lookup(linked, known, [reference], hot_keys=HotKeys(crm, [reference]))
+    for link in ("core_ref", "number_ref"):
+        known = customers.selectExpr(f"customer_id AS {link}", f"customer_id AS by_{link}")
+        linked = lookup(linked, known, [link], hot_keys=HotKeys(crm, [link]))
     return linked.selectExpr(
         *crm.columns,
         "coalesce(by_core_ref, by_number_ref) AS customer_id",

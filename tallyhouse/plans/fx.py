@@ -13,8 +13,11 @@ FALLBACK_PROVIDER = "Provider_B"
 QUOTE_COLUMNS = {"ARS": "ars_usd", "UYU": "uyu_usd"}
 
 
-def parse_quotes(raw: DataFrame) -> DataFrame:
-    """Every quote with its date, a rate column per currency, and a ``reject_reason`` if it is invalid."""
+def parse_quotes(raw: DataFrame, revision: int = 0) -> DataFrame:
+    """Every quote with its date, a rate column per currency, and a ``reject_reason`` if it is invalid.
+
+    Quotes of a higher ``revision`` arrived later, whatever their row numbers.
+    """
     is_iso = F.rlike("quote_date", F.lit(r"^(?!0000)\d{4}-\d\d-\d\d\z"))
     parsed = {currency: parse_decimal(column) for currency, column in QUOTE_COLUMNS.items()}
     parsed["date"] = F.when(is_iso, F.col("quote_date").try_cast("date"))
@@ -24,14 +27,18 @@ def parse_quotes(raw: DataFrame) -> DataFrame:
         *(f"{currency} > 0" for currency in QUOTE_COLUMNS),
     ]
     reject_reason = F.expr(f"if({' AND '.join(checks)}, NULL, 'invalid_quote')")
-    quotes = compute_once(raw, parsed).withColumns({"quote_date": trimmed("quote_date"), "reject_reason": reject_reason})
-    return quotes.select("row_no", "quote_date", "date", "provider", *QUOTE_COLUMNS, "reject_reason")
+    quotes = compute_once(raw, parsed).withColumns(
+        {"quote_date": trimmed("quote_date"), "reject_reason": reject_reason}
+    )
+    return quotes.selectExpr(
+        f"{revision} AS revision", "row_no", "quote_date", "date", "provider", *QUOTE_COLUMNS, "reject_reason"
+    )
 
 
 def reconcile_providers(quotes: DataFrame) -> DataFrame:
     """One whole quote per date: the primary provider's last valid one, else the fallback's."""
     origin = F.expr(f"if(provider = '{PRIMARY_PROVIDER}', 'primary', 'fallback') AS origin")
-    preference = F.struct(F.expr(f"provider = '{PRIMARY_PROVIDER}'"), "row_no")
+    preference = F.struct(F.expr(f"provider = '{PRIMARY_PROVIDER}'"), "revision", "row_no")
     chosen = F.max_by(F.struct(*QUOTE_COLUMNS, origin), preference).alias("quote")
     return quotes.where("reject_reason IS NULL").groupBy("date").agg(chosen).select("date", "quote.*")
 
@@ -67,7 +74,11 @@ def with_rate(rows: DataFrame, rates: DataFrame, date: str, currency: str = "cur
     ends = rates.groupBy(F.expr("currency AS _quoted")).agg(F.expr("min(date) AS _first"), F.expr("max(date) AS _last"))
     return (
         rows.join(F.broadcast(ends), F.expr(f"{currency} = _quoted"), "left")
-        .join(F.broadcast(series), F.expr(f"_quoted = _currency AND greatest(_first, least({date}, _last)) = _date"), "left")
+        .join(
+            F.broadcast(series),
+            F.expr(f"_quoted = _currency AND greatest(_first, least({date}, _last)) = _date"),
+            "left",
+        )
         .select(*rows.columns, F.expr(f"if({date} IS NULL, NULL, if({currency} = 'USD', 1D, _rate)) AS rate"))
     )
 

@@ -1,6 +1,6 @@
 """The records that explain a load: rejects, audit decisions, counts and key checks."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import as_rows, union_all
 from tallyhouse.operators.lookup import broadcast_if_small
 from tallyhouse.plans import contacts, fields, fx, schema
+from tallyhouse.plans.fields import DateField, DecimalField
 from tallyhouse.plans.load import KEYED_EXTRACTS, LoadPlan
-from tallyhouse.plans.schema import Table, Tables
+from tallyhouse.plans.schema import ForeignKey, Table
 from tallyhouse.plans.screening import raw_record, rejected
 from tallyhouse.sources import layouts
 from tallyhouse.sources.layouts import Layout
+from tallyhouse.sources.store import Snapshot
 
 # The extracts from which rows can be rejected. An unresolved CRM record is kept, not rejected.
 SCREENED_EXTRACTS = (*KEYED_EXTRACTS, layouts.FX_QUOTES)
@@ -46,17 +48,24 @@ def quarantine(plan: LoadPlan, layout: Layout) -> DataFrame:
 def _decisions(rows: DataFrame, layout: Layout, level: str, rule: str, detail: str, field: str = "''") -> DataFrame:
     """Audit rows. ``rule``, ``detail`` and ``field`` are SQL expressions over ``rows``."""
     return rows.selectExpr(
-        f"'{layout.name}' AS source", "row_no", f"{rule} AS rule", f"{field} AS field", f"'{level}' AS level", f"{detail} AS detail"
+        f"'{layout.name}' AS source",
+        "row_no",
+        f"{rule} AS rule",
+        f"{field} AS field",
+        f"'{level}' AS level",
+        f"{detail} AS detail",
     )
 
 
 def reconstructed_identities(crm: DataFrame) -> DataFrame:
-    """An audit row for each CRM record that was linked by its number instead of its reference."""
+    """An audit row for each CRM record that was linked by its number for want of a valid link."""
     detail = "concat('CRM id ', crm_id, ' linked to ', customer_id)"
-    return _decisions(crm.where("match_method = 'reconstructed'"), layouts.CRM, "INFO", "'identity_reconstructed'", detail)
+    return _decisions(
+        crm.where("match_method = 'reconstructed'"), layouts.CRM, "INFO", "'identity_reconstructed'", detail
+    )
 
 
-def _unreadable_values(plan: LoadPlan, layout: Layout, checked: list) -> DataFrame:
+def _unreadable_values(plan: LoadPlan, layout: Layout, checked: Sequence[DateField | DecimalField]) -> DataFrame:
     rows = fields.trim_text(plan.extracts[layout], layout)
     if layout is layouts.APP_EVENTS:
         rows = rows.where(f"NOT ({contacts.ANONYMOUS_EVENT})")
@@ -116,8 +125,12 @@ def _count_parts(plan: LoadPlan, layout: Layout) -> Iterator[DataFrame]:
                 },
             )
         case layouts.CUSTOMERS:
-            yield _tally(plan.customer_screening.cleaned, {"customers.duplicates": "count(*) - count(DISTINCT customer_id)"})
-            yield _tally(plan.customer_screening.winners, {"customers.clean": sound, "customers.unknown_country": faulty})
+            yield _tally(
+                plan.customer_screening.cleaned, {"customers.duplicates": "count(*) - count(DISTINCT customer_id)"}
+            )
+            yield _tally(
+                plan.customer_screening.winners, {"customers.clean": sound, "customers.unknown_country": faulty}
+            )
         case layouts.CRM:
             yield _tally(
                 plan.crm,
@@ -133,7 +146,9 @@ def _count_parts(plan: LoadPlan, layout: Layout) -> Iterator[DataFrame]:
             yield _tally(plan.parsed_ledger, {"transactions.clean": sound, "transactions.parse_errors": faulty})
             yield _tally(plan.labelled_ledger, {"transactions.fraud_flags": "count_if(fraud_flag = 1)"})
         case layouts.LOANS:
-            yield _tally(plan.loan_rows, {"loans.clean": "count(*)", "loans.status_corrections": "count_if(status_corrected)"})
+            yield _tally(
+                plan.loan_rows, {"loans.clean": "count(*)", "loans.status_corrections": "count_if(status_corrected)"}
+            )
         case layouts.TICKETS:
             yield _tally(plan.extracts[layout], {"tickets.clean": "count(*)"})
         case layouts.APP_EVENTS:
@@ -148,41 +163,46 @@ def quality_counts(plan: LoadPlan, layout: Layout) -> DataFrame:
     return union_all(_count_parts(plan, layout))
 
 
-def orphan_rows(plan: LoadPlan, children: Iterable[Table] = schema.STAR) -> DataFrame:
-    """The rows that would dangle, one per foreign key that they break."""
-    return union_all(
-        plan.screened(EXTRACT_OF_TABLE[key.child])
-        .winners.where(f"reject_reason = 'orphan' AND {key.column} IS NOT NULL")
-        .selectExpr(
-            f"'{key.child.name}' AS child_table",
-            f"'{key.column}' AS fk_column",
-            "row_no",
-            f"{key.child.key[0]} AS record_key",
-            f"{key.column} AS missing_key",
+def key_checks(plan: LoadPlan, keys: Sequence[ForeignKey] = schema.FOREIGN_KEYS) -> DataFrame:
+    """The outcome of checking foreign keys, in one pass over each child table.
+
+    Each row that would dangle is listed with its ``missing_key``. The rows that pass are only counted.
+    """
+
+    def of_child(child: Table) -> DataFrame:
+        columns = ", ".join(
+            f"struct('{key.column}' AS fk_column, {key.column} AS parent_key)" for key in keys if key.child == child
+        )
+        orphan = f"struct(row_no, {child.key[0]} AS record_key, parent_key AS missing_key)"
+        return plan.screened(EXTRACT_OF_TABLE[child]).winners.selectExpr("*", f"inline(array({columns}))").selectExpr(
+            f"'{child.name}' AS child_table",
+            "fk_column",
+            f"if(reject_reason = 'orphan' AND parent_key IS NOT NULL, {orphan}, NULL) AS orphan",
         )
-        for key in schema.FOREIGN_KEYS
-        if key.child in children
-    )
 
+    checked = union_all(map(of_child, dict.fromkeys(key.child for key in keys)))
+    counted = checked.groupBy("child_table", "fk_column", "orphan").agg(F.expr("count(*) AS n"))
+    return counted.select("child_table", "fk_column", "orphan.*", "n")
 
-def referential_integrity(plan: LoadPlan) -> DataFrame:
-    """For each foreign key, how many rows were checked and how many rows and distinct keys dangle."""
 
-    def check(key: schema.ForeignKey) -> DataFrame:
-        missing = f"if(reject_reason = 'orphan', {key.column}, NULL)"
-        return plan.screened(EXTRACT_OF_TABLE[key.child]).winners.selectExpr(
-            f"'{key.child.name}' AS child_table",
-            f"'{key.column}' AS fk_column",
-            f"'{key.parent.name}' AS parent_table",
-            "count(*) AS checked_rows",
-            f"count({missing}) AS orphan_rows",
-            f"count(DISTINCT {missing}) AS orphan_keys",
-        )
+def orphan_rows(checks: DataFrame) -> DataFrame:
+    """The rows that would dangle, one per foreign key that they break."""
+    return checks.where("missing_key IS NOT NULL").drop("n")
+
 
-    return union_all(map(check, schema.FOREIGN_KEYS))
+def referential_integrity(checks: DataFrame) -> DataFrame:
+    """For each foreign key, how many rows were checked and how many rows and distinct keys dangle."""
+    described = ", ".join(f"('{key.child.name}', '{key.column}', '{key.parent.name}')" for key in schema.FOREIGN_KEYS)
+    every_key = checks.sparkSession.sql(f"VALUES {described} AS foreign_keys (child_table, fk_column, parent_table)")
+    return union_all([checks, every_key]).groupBy("child_table", "fk_column").agg(
+        F.expr("max(parent_table) AS parent_table"),
+        F.expr("coalesce(sum(n), 0) AS checked_rows"),
+        F.expr("count(missing_key) AS orphan_rows"),
+        F.expr("count(DISTINCT missing_key) AS orphan_keys"),
+    )
 
 
-def key_violations(tables: Tables) -> DataFrame:
+def key_violations(tables: Snapshot) -> DataFrame:
     """One ``problem`` row per repeated primary key and dangling foreign key in a stored star schema."""
     repeated = (
         tables[table.name].groupBy(*table.key).count().where("count > 1")

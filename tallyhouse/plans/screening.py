@@ -37,7 +37,9 @@ def with_owner(rows: DataFrame, customers: DataFrame, hot_keys: HotKeys | None =
 
 def mark_orphans(rows: DataFrame) -> DataFrame:
     """Reject the rows without ``owner_country``, unless an earlier fault has rejected them."""
-    return rows.withColumn("reject_reason", F.expr("coalesce(reject_reason, if(owner_country IS NULL, 'orphan', NULL))"))
+    return rows.withColumn(
+        "reject_reason", F.expr("coalesce(reject_reason, if(owner_country IS NULL, 'orphan', NULL))")
+    )
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,9 @@ class Screened:
     @property
     def rejects(self) -> DataFrame:
         """The rows that a fault keeps out, before or after the contest for their id."""
-        return rejected(self.cleaned, self.layout.name, self.key).union(rejected(self.winners, self.layout.name, self.key))
+        return rejected(self.cleaned, self.layout.name, self.key).union(
+            rejected(self.winners, self.layout.name, self.key)
+        )
 
     def superseded(self, compare: bool = False) -> DataFrame:
         """The rows that lose their id, with the winner's ``kept_row_no``.

@@ -8,7 +8,7 @@ write to scratch space that lasts as long as the Spark application.
 from pyspark.sql import SparkSession
 
 from tallyhouse.plans.load import LoadPlan
-from tallyhouse.plans.schema import Tables
+from tallyhouse.plans.star import Star, StoredStar
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.store import TableStore
 
@@ -18,7 +18,7 @@ def plan_load(spark: SparkSession, data_dir: str) -> LoadPlan:
     return LoadPlan(Extracts(spark, data_dir))
 
 
-def star_schema(spark: SparkSession, data_dir: str) -> Tables:
+def star_schema(spark: SparkSession, data_dir: str) -> Star:
     """The star schema in a folder: read if the folder is a warehouse, else derived from its extracts."""
     store = TableStore(spark, data_dir)
-    return store.snapshot() if store.version() else plan_load(spark, data_dir)
+    return StoredStar(store.snapshot()) if store.version() else plan_load(spark, data_dir)

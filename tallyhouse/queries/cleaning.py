@@ -85,14 +85,16 @@ def conform_ticket_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def canonicalize_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer reference of every raw ticket beside the customer id that it is read as."""
+    """What every raw ticket gives as its customer, beside the customer id that it is read as."""
     tickets = plan_load(spark, data_dir).ticket_rows
     return tickets.select("row_no", or_empty("raw.customer_id").alias("raw_value"), "customer_id")
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, city and status of every raw customer row, trimmed and in standard case."""
-    return plan_load(spark, data_dir).customer_screening.cleaned.select("row_no", "first_name", "last_name", "city", "status")
+    return plan_load(spark, data_dir).customer_screening.cleaned.select(
+        "row_no", "first_name", "last_name", "city", "status"
+    )
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +130,7 @@ def flatten_event_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every CRM record, both of its references, the customer chosen and how."""
+    """For every CRM record, both of its candidate ids, the customer chosen and how."""
     return plan_load(spark, data_dir).crm.select("row_no", "core_ref", "number_ref", "customer_id", "match_method")
 
 

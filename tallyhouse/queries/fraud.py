@@ -5,6 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallyhouse.analytics import fraud_patterns, fraud_rules, money_flows
 from tallyhouse.config import DEFAULT
 from tallyhouse.plans import fraud
+from tallyhouse.plans.star import with_owner_country
 from tallyhouse.queries import plan_load, star_schema
 from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import Extracts
@@ -19,7 +20,9 @@ def fraud_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_source_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that the ledger itself marked as suspicious."""
-    return plan_load(spark, data_dir).parseable_ledger.where("source_flagged").select(*_HIT_COLUMNS, "status", "description")
+    return plan_load(spark, data_dir).parseable_ledger.where("source_flagged").select(
+        *_HIT_COLUMNS, "status", "description"
+    )
 
 
 def _priced_hits(spark: SparkSession, data_dir: str, rule: Column) -> DataFrame:
@@ -44,12 +47,13 @@ def fraud_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud by country, channel and hour, with all subtotals."""
-    return fraud_rules.concentration(plan_load(spark, data_dir).transactions)
+    star = star_schema(spark, data_dir)
+    return fraud_rules.concentration(with_owner_country(star.transactions, star, "txn_id"))
 
 
 def fraud_rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule catches, and how much each pair of rules shares."""
-    return fraud_rules.rule_overlap(star_schema(spark, data_dir)["fact_transactions"])
+    return fraud_rules.rule_overlap(star_schema(spark, data_dir).transactions)
 
 
 def fraud_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +69,14 @@ def fraud_rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme transaction sizes per country and channel, for setting thresholds."""
-    return fraud_rules.amount_percentiles(plan_load(spark, data_dir).priced_postings)
+    star = star_schema(spark, data_dir)
+    return fraud_rules.amount_percentiles(with_owner_country(star.priced_postings, star, "txn_id"))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of transactions from every country and combination of labels, for manual audit."""
-    return fraud_rules.audit_sample(plan_load(spark, data_dir).transactions)
+    star = star_schema(spark, data_dir)
+    return fraud_rules.audit_sample(with_owner_country(star.transactions, star, "txn_id"))
 
 
 def fraud_velocity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +91,7 @@ def fraud_structuring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions far above what their account moved in the year before."""
-    return fraud_patterns.amount_outliers(plan_load(spark, data_dir).priced_postings)
+    return fraud_patterns.amount_outliers(star_schema(spark, data_dir).priced_postings)
 
 
 def fraud_reports_matched(spark: SparkSession, data_dir: str) -> DataFrame:

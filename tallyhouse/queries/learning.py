@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.learning import anomalies, forecast, identity_links, risk, segments, ticket_categories
-from tallyhouse.queries import plan_load
+from tallyhouse.plans.star import with_owner_country
+from tallyhouse.queries import plan_load, star_schema
 from tallyhouse.sources import layouts
 from tallyhouse.sources.store import TableStore
 
@@ -16,15 +17,13 @@ def learn_fraud_score(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def learn_churn_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every customer's probability of a high churn rating, learned from the rated ones."""
-    plan = plan_load(spark, data_dir)
-    store = TableStore(spark, out_dir)
-    return risk.churn_scores(plan.enriched_customers, plan.accounts, plan.postings, plan.tickets, plan.app_events, store)
+    return risk.churn_scores(star_schema(spark, data_dir), TableStore(spark, out_dir))
 
 
 def learn_loan_default(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every loan's probability of turning non-performing."""
-    plan = plan_load(spark, data_dir)
-    return risk.default_scores(plan.loans, plan.customers, TableStore(spark, out_dir))
+    star = star_schema(spark, data_dir)
+    return risk.default_scores(star.loans, star.customers, TableStore(spark, out_dir))
 
 
 def learn_ticket_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -34,17 +33,18 @@ def learn_ticket_category(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def learn_customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Customers clustered by the channels they use."""
-    return segments.channel_segments(plan_load(spark, data_dir).postings, TableStore(spark, out_dir))
+    return segments.channel_segments(star_schema(spark, data_dir).postings, TableStore(spark, out_dir))
 
 
 def forecast_channel_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of daily transaction counts for the ledger's last four weeks, beside what happened."""
-    return forecast.backtest_volume_forecast(plan_load(spark, data_dir).postings)
+    star = star_schema(spark, data_dir)
+    return forecast.backtest_volume_forecast(with_owner_country(star.postings, star, "txn_id"))
 
 
 def learn_account_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts ranked by how unusual their timing, amounts and channels are."""
-    return anomalies.account_anomalies(plan_load(spark, data_dir).transactions)
+    return anomalies.account_anomalies(star_schema(spark, data_dir).transactions)
 
 
 def learn_identity_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,18 +14,20 @@ def customer_360(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def account_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store and return every version of each account."""
-    return TableStore(spark, out_dir).replace("account_history", accounts.account_history(plan_load(spark, data_dir).account_rows))
+    return TableStore(spark, out_dir).replace(
+        "account_history", accounts.account_history(plan_load(spark, data_dir).account_rows)
+    )
 
 
 def account_monthly_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly money in and out per account, with a running net total."""
-    return accounts.monthly_flows(plan_load(spark, data_dir).priced_postings)
+    return accounts.monthly_flows(star_schema(spark, data_dir).priced_postings)
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open accounts without a transaction for a year, with the money they hold."""
-    plan = plan_load(spark, data_dir)
-    return accounts.dormant_accounts(plan.accounts, plan.postings)
+    star = star_schema(spark, data_dir)
+    return accounts.dormant_accounts(star.accounts, star.postings)
 
 
 def deposit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,23 +42,23 @@ def fx_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan quality and arrears by the quarter in which the loans were granted."""
-    return lending.vintages(star_schema(spark, data_dir)["fact_loans"])
+    return lending.vintages(star_schema(spark, data_dir).loans)
 
 
 def loan_repayment_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled interest and principal of the active loan book by month."""
-    return lending.repayment_projection(star_schema(spark, data_dir)["fact_loans"])
+    return lending.repayment_projection(star_schema(spark, data_dir).loans)
 
 
 def loan_usd_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan's rate of return in dollars once devaluation has eroded its instalments."""
-    tables = star_schema(spark, data_dir)
-    return lending.usd_yield(tables["fact_loans"], tables["dim_fx_rates"])
+    star = star_schema(spark, data_dir)
+    return lending.usd_yield(star.loans, star.rates)
 
 
 def duplicate_customer_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of customer ids that probably belong to one person."""
-    return identity.duplicate_candidates(plan_load(spark, data_dir).customers)
+    return identity.duplicate_candidates(star_schema(spark, data_dir).customers)
 
 
 def match_orphan_crm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,13 @@
-"""Backfill each streaming job by replaying an extract as its feed, and return the table that it keeps.
+"""Run each streaming job until its feed is drained, and return the table that it keeps.
 
-Each call starts a scratch store of its own. To follow a live feed, or to resume after a stop, call
-the job in :mod:`tallyhouse.streaming` with a lasting feed folder and store.
+The data folder supplies the static inputs. Without a ``feed``, the job's own extract is replayed as
+one. Calling a job again with the same output folder resumes it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.load import Scope, load
+from tallyhouse.jobs.load import load_missing
+from tallyhouse.operators.frames import empty_frame
 from tallyhouse.plans import schema
 from tallyhouse.queries import plan_load
 from tallyhouse.session import in_parallel
@@ -17,84 +16,110 @@ from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import app, crm, ledger, takeover
-from tallyhouse.streaming.feeds import replay
+from tallyhouse.streaming.feeds import Feed, replay
 
 
-def stream_ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """The transaction table, built up batch by batch from the ledger."""
-    extracts, warehouse = Extracts(spark, data_dir), TableStore(spark)
-    dimensions = Scope(tables=[schema.DIM_ACCOUNT, schema.DIM_FX_RATES])
-    feed, _ = in_parallel(spark, [partial(replay, extracts[layouts.LEDGER]), partial(load, extracts, warehouse, dimensions)])
-    ledger.load_transactions(feed, warehouse)
+    extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)
+    preparations = [
+        lambda: feed or replay(extracts, layouts.LEDGER, warehouse),
+        lambda: load_missing(extracts, warehouse, [schema.DIM_ACCOUNT, schema.DIM_FX_RATES]),
+    ]
+    postings, _ = in_parallel(spark, preparations)
+    ledger.load_transactions(postings, warehouse)
     return warehouse.snapshot()[schema.FACT_TRANSACTIONS.name]
 
 
-def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_velocity_alerts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """An alert for every moment from which an account makes five transactions within ten minutes."""
-    store = TableStore(spark)
-    ledger.raise_velocity_alerts(replay(Extracts(spark, data_dir)[layouts.LEDGER]), store)
+    store = TableStore(spark, out_dir)
+    ledger.raise_velocity_alerts(feed or replay(Extracts(spark, data_dir), layouts.LEDGER, store), store)
     return store.snapshot()[ledger.VELOCITY_ALERTS]
 
 
-def stream_channel_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_volume(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Daily ledger traffic in dollars by country and channel."""
-    plan, store = plan_load(spark, data_dir), TableStore(spark)
-    feed, accounts, rates = in_parallel(
-        spark,
-        [
-            lambda: replay(plan.extracts[layouts.LEDGER]),
-            lambda: stage(plan.account_screening.winners.select("account_id", "customer_id", "currency", "owner_country")),
-            lambda: stage(plan.rates),
-        ],
-    )
-    ledger.monitor_channel_volume(feed, store, accounts, rates)
+    plan, store = plan_load(spark, data_dir), TableStore(spark, out_dir)
+    preparations = [
+        lambda: feed or replay(plan.extracts, layouts.LEDGER, store),
+        lambda: stage(plan.account_screening.winners.select("account_id", "customer_id", "currency", "owner_country")),
+        lambda: stage(plan.rates),
+    ]
+    postings, accounts, rates = in_parallel(spark, preparations)
+    ledger.monitor_channel_volume(postings, store, accounts, rates)
     return store.snapshot()[ledger.CHANNEL_VOLUME]
 
 
-def stream_app_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_app_uploads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """The app event table after all JSON uploads have been merged into it."""
-    extracts, warehouse = Extracts(spark, data_dir), TableStore(spark)
-    events = Scope(tables=[schema.FACT_APP_EVENTS])
-    feed, loaded = in_parallel(spark, [partial(replay, extracts[layouts.APP_UPLOADS]), partial(load, extracts, warehouse, events)])
-    app.load_uploads(feed, warehouse, stage(loaded.plan.customers.select("customer_id", "country", "segment")))
+    plan, warehouse = plan_load(spark, data_dir), TableStore(spark, out_dir)
+    preparations = [
+        lambda: feed or replay(plan.extracts, layouts.APP_UPLOADS, warehouse),
+        lambda: stage(plan.customers.select("customer_id", "country", "segment")),
+        lambda: load_missing(plan.extracts, warehouse, [schema.FACT_APP_EVENTS]),
+    ]
+    uploads, customers, _ = in_parallel(spark, preparations)
+    app.load_uploads(uploads, warehouse, customers)
     return warehouse.snapshot()[schema.FACT_APP_EVENTS.name]
 
 
-def stream_app_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_app_failure_windows(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Sliding hourly counts of app events and failures per device, with outage alerts."""
-    store = TableStore(spark)
-    app.watch_failures(replay(Extracts(spark, data_dir)[layouts.APP_EVENTS]), store)
+    store = TableStore(spark, out_dir)
+    app.watch_failures(feed or replay(Extracts(spark, data_dir), layouts.APP_EVENTS, store), store)
     return store.snapshot()[app.FAILURE_WINDOWS]
 
 
-def stream_app_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_app_sessions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
     """Each customer's app sessions, derived from the gaps between their events."""
-    store = TableStore(spark)
-    app.derive_sessions(replay(Extracts(spark, data_dir)[layouts.APP_EVENTS]), store)
+    store = TableStore(spark, out_dir)
+    app.derive_sessions(feed or replay(Extracts(spark, data_dir), layouts.APP_EVENTS, store), store)
     return store.snapshot()[app.SESSIONS]
 
 
-def stream_takeover_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_takeover_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    app_feed: Feed | None = None,
+    ledger_feed: Feed | None = None,
+) -> DataFrame:
     """Large transfers made within an hour of a change to the customer's profile."""
-    plan, store = plan_load(spark, data_dir), TableStore(spark)
-    app_feed, ledger_feed, accounts, rates = in_parallel(
-        spark,
-        [
-            lambda: replay(plan.extracts[layouts.APP_EVENTS]),
-            lambda: replay(plan.extracts[layouts.LEDGER]),
-            lambda: stage(plan.latest_account_rows.select("account_id", "customer_id", "currency")),
-            lambda: stage(plan.rates),
-        ],
-    )
-    takeover.raise_takeover_alerts(app_feed, ledger_feed, store, accounts, rates)
+    plan, store = plan_load(spark, data_dir), TableStore(spark, out_dir)
+    preparations = [
+        lambda: app_feed or replay(plan.extracts, layouts.APP_EVENTS, store),
+        lambda: ledger_feed or replay(plan.extracts, layouts.LEDGER, store),
+        lambda: stage(plan.latest_account_rows.select("account_id", "customer_id", "currency")),
+        lambda: stage(plan.rates),
+    ]
+    events, postings, accounts, rates = in_parallel(spark, preparations)
+    takeover.raise_takeover_alerts(events, postings, store, accounts, rates)
     return store.snapshot()[takeover.TAKEOVER_ALERTS]
 
 
-def stream_crm_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer dimension, loaded without any CRM values and then fed all CRM records."""
-    extracts, warehouse = Extracts(spark, data_dir), TableStore(spark)
-    records = extracts[layouts.CRM]
-    extracts[layouts.CRM] = records.where("false")
-    feed, _ = in_parallel(spark, [partial(replay, records), partial(load, extracts, warehouse, Scope(tables=[schema.DIM_CUSTOMER]))])
-    crm.merge_crm_updates(feed, warehouse)
+def stream_crm_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed | None = None
+) -> DataFrame:
+    """The customer dimension, loaded without any CRM values and then fed the CRM records."""
+    extracts, without_crm, warehouse = Extracts(spark, data_dir), Extracts(spark, data_dir), TableStore(spark, out_dir)
+    without_crm[layouts.CRM] = empty_frame(spark, layouts.CRM.schema)
+    preparations = [
+        lambda: feed or replay(extracts, layouts.CRM, warehouse),
+        lambda: load_missing(without_crm, warehouse, [schema.DIM_CUSTOMER]),
+    ]
+    records, _ = in_parallel(spark, preparations)
+    crm.merge_crm_updates(records, warehouse)
     return warehouse.snapshot()[schema.DIM_CUSTOMER.name]

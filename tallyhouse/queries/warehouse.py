@@ -1,5 +1,7 @@
 """Build, explain, update and serve the warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import DEFAULT, Policy
@@ -12,6 +14,7 @@ from tallyhouse.plans.load import KEYED_EXTRACTS
 from tallyhouse.queries import plan_load
 from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore
 
 ORPHAN_ROWS = "orphan_rows"
@@ -26,7 +29,9 @@ def _build(spark: SparkSession, data_dir: str, out_dir: str | None, table: schem
     return _load(spark, data_dir, out_dir, Scope.of_table(table)).tables[table.name]
 
 
-def refresh_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT) -> DataFrame:
+def refresh_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT
+) -> DataFrame:
     """Rebuild the star schema, quarantine, audit trail and counts in one commit; return each table's totals."""
     return _load(spark, data_dir, out_dir, EVERYTHING, policy).summary()
 
@@ -105,13 +110,15 @@ def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(plan.screened(layout).superseded(compare=True) for layout in KEYED_EXTRACTS)
 
 
-def check_referential_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def check_referential_integrity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Store the rows that would dangle and count them per foreign key; ``strict`` raises on the first instead."""
-    plan = plan_load(spark, data_dir)
+    checks = stage(quality.key_checks(plan_load(spark, data_dir)))
     if strict:
-        require_no_orphans(plan)
-    TableStore(spark, out_dir).replace(ORPHAN_ROWS, quality.orphan_rows(plan))
-    return quality.referential_integrity(plan)
+        require_no_orphans(checks)
+    TableStore(spark, out_dir).replace(ORPHAN_ROWS, quality.orphan_rows(checks))
+    return quality.referential_integrity(checks)
 
 
 def merge_ledger_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +132,11 @@ def restate_after_fx_corrections(spark: SparkSession, data_dir: str, out_dir: st
     """Load with each provider's first quotes, then apply their corrections; return the restated rows."""
     extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)
     extracts[layouts.FX_QUOTES], corrections = fx_corrections.split_first_quotes(extracts[layouts.FX_QUOTES])
-    load(extracts, warehouse, Scope(tables=[schema.FACT_TRANSACTIONS, schema.DIM_ACCOUNT, schema.FACT_LOANS, schema.DIM_FX_RATES]))
+    load(
+        extracts,
+        warehouse,
+        Scope(tables=[schema.FACT_TRANSACTIONS, schema.DIM_ACCOUNT, schema.FACT_LOANS, schema.DIM_FX_RATES]),
+    )
     return fx_corrections.apply_fx_corrections(warehouse, corrections)
 
 
@@ -140,7 +151,7 @@ def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.run_sql(warehouse, "SELECT country, count(*) AS customers FROM dim_customer GROUP BY country")
 
 
-def _warehouse_with(spark: SparkSession, data_dir: str, tables) -> TableStore:
+def _warehouse_with(spark: SparkSession, data_dir: str, tables: Sequence[schema.Table]) -> TableStore:
     """The folder itself if it is a warehouse, else a scratch warehouse loaded from its extracts."""
     warehouse = TableStore(spark, data_dir)
     if not warehouse.version():

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import broadcast_if_small
-from tallyhouse.plans.schema import ACTIVE_ACCOUNT, ACTIVE_LOAN, DEPOSIT, Tables
+from tallyhouse.plans.schema import ACTIVE_ACCOUNT, ACTIVE_LOAN, DEPOSIT
+from tallyhouse.plans.star import Star
 
 
 def per_customer(rows: DataFrame, *aggregates: str) -> DataFrame:
@@ -16,10 +17,10 @@ def per_customer(rows: DataFrame, *aggregates: str) -> DataFrame:
     return rows.groupBy("customer_id").agg(*map(F.expr, aggregates))
 
 
-def accounts(tables: Tables) -> DataFrame:
+def accounts(star: Star) -> DataFrame:
     """``deposits_usd`` covers active accounts only, ``credit_balances_usd`` accounts of any status."""
     return per_customer(
-        tables["dim_account"],
+        star.accounts,
         "count(*) AS accounts",
         f"count_if({ACTIVE_ACCOUNT}) AS active_accounts",
         "sum(balance_usd) FILTER (WHERE balance_usd > 0) AS credit_balances_usd",
@@ -27,13 +28,13 @@ def accounts(tables: Tables) -> DataFrame:
     )
 
 
-def loans(tables: Tables) -> DataFrame:
-    return per_customer(tables["fact_loans"].where(ACTIVE_LOAN), "count(*) AS active_loans", "sum(principal_usd) AS loans_usd")
+def loans(star: Star) -> DataFrame:
+    return per_customer(star.loans.where(ACTIVE_LOAN), "count(*) AS active_loans", "sum(principal_usd) AS loans_usd")
 
 
-def transactions(tables: Tables) -> DataFrame:
+def transactions(star: Star) -> DataFrame:
     return per_customer(
-        tables["fact_transactions"],
+        star.transactions,
         "count(*) AS txn_count",
         "sum(amount_usd) AS volume_usd",
         "count_if(fraud_flag = 1) AS flagged_count",
@@ -41,12 +42,12 @@ def transactions(tables: Tables) -> DataFrame:
     )
 
 
-def tickets(tables: Tables) -> DataFrame:
-    return per_customer(tables["fact_support_tickets"], "count(*) AS tickets", "max(CAST(created_at AS DATE)) AS last_ticket")
+def tickets(star: Star) -> DataFrame:
+    return per_customer(star.tickets, "count(*) AS tickets", "max(CAST(created_at AS DATE)) AS last_ticket")
 
 
-def app_events(tables: Tables) -> DataFrame:
-    return per_customer(tables["fact_app_events"], "count(*) AS app_event_count", "max(date) AS last_app_event")
+def app_events(star: Star) -> DataFrame:
+    return per_customer(star.app_events, "count(*) AS app_event_count", "max(date) AS last_app_event")
 
 
 def with_holdings(customers: DataFrame, *summaries: DataFrame) -> DataFrame:
@@ -57,6 +58,6 @@ def with_holdings(customers: DataFrame, *summaries: DataFrame) -> DataFrame:
     return customers.fillna(0, counts)
 
 
-def with_country(summary: DataFrame, tables: Tables) -> DataFrame:
+def with_country(summary: DataFrame, star: Star) -> DataFrame:
     """Add the customer's country to rows that were already reduced to a few per customer."""
-    return summary.join(broadcast_if_small(tables["dim_customer"].select("customer_id", "country")), "customer_id")
+    return summary.join(broadcast_if_small(star.customers.select("customer_id", "country")), "customer_id")

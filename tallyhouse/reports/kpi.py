@@ -6,13 +6,15 @@ row once for every combination of its customer's rows in the other joined tables
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import rounded_ratio, whole_dollars
 from tallyhouse.operators.frames import union_all
-from tallyhouse.plans.schema import ACTIVE_ACCOUNT, ACTIVE_CUSTOMER, ACTIVE_LOAN, NON_PERFORMING_LOAN, Tables
+from tallyhouse.plans.schema import ACTIVE_ACCOUNT, ACTIVE_CUSTOMER, ACTIVE_LOAN, NON_PERFORMING_LOAN
+from tallyhouse.plans.star import Star
 from tallyhouse.reports import holdings
 from tallyhouse.reports.holdings import with_country, with_holdings
 
@@ -37,17 +39,18 @@ def _repeats(legacy: bool, *sibling_counts: str) -> str:
     return " * ".join(f"greatest({count}, 1)" for count in sibling_counts) if legacy else "1"
 
 
-def executive_overview(tables: Tables) -> DataFrame:
+def executive_overview(star: Star) -> DataFrame:
     """One row: active customers, deposits, the active loan book and fraud exposure."""
     parts = (
-        tables["dim_customer"].where(ACTIVE_CUSTOMER).agg(F.count("*").alias("active_customers")),
-        tables["dim_account"].where(ACTIVE_ACCOUNT).agg(
-            F.count("*").alias("active_accounts"), _total("if(balance_usd > 0, balance_usd, NULL)").alias("total_deposits_usd")
+        star.customers.where(ACTIVE_CUSTOMER).agg(F.count("*").alias("active_customers")),
+        star.accounts.where(ACTIVE_ACCOUNT).agg(
+            F.count("*").alias("active_accounts"),
+            _total("if(balance_usd > 0, balance_usd, NULL)").alias("total_deposits_usd"),
         ),
-        tables["fact_loans"].where(ACTIVE_LOAN).agg(
+        star.loans.where(ACTIVE_LOAN).agg(
             F.count("*").alias("active_loans"), _total("principal_usd").alias("loan_portfolio_usd")
         ),
-        tables["fact_transactions"].where("fraud_flag = 1").agg(
+        star.transactions.where("fraud_flag = 1").agg(
             F.count("*").alias("flagged_transactions"), _total("amount_usd").alias("fraud_exposure_usd")
         ),
     )
@@ -62,30 +65,37 @@ def _portfolio_totals(legacy: bool, prefix: str = "") -> tuple[Column, Column]:
     )
 
 
-def _portfolios(tables: Tables) -> DataFrame:
-    return with_holdings(tables["dim_customer"], holdings.accounts(tables), holdings.loans(tables))
+def _portfolios(star: Star, customers: DataFrame) -> DataFrame:
+    return with_holdings(customers, holdings.accounts(star), holdings.loans(star))
 
 
-def portfolio_by_country(tables: Tables, legacy: bool = False) -> DataFrame:
+def portfolio_by_country(star: Star, legacy: bool = False) -> DataFrame:
     """Customers, their accounts of any status and their active loans, by the customer's country."""
     deposits, loan_book = _portfolio_totals(legacy)
-    report = _portfolios(tables).groupBy("country").agg(
-        F.expr("count(*) AS customers"), F.expr("sum(accounts) AS accounts"), deposits, F.expr("sum(active_loans) AS loans"), loan_book
+    report = _portfolios(star, star.customers).groupBy("country").agg(
+        F.expr("count(*) AS customers"),
+        F.expr("sum(accounts) AS accounts"),
+        deposits,
+        F.expr("sum(active_loans) AS loans"),
+        loan_book,
     )
     return report.orderBy(F.desc("deposits_usd"), "country")
 
 
-def legacy_portfolio_parity(tables: Tables) -> DataFrame:
+def legacy_portfolio_parity(star: Star) -> DataFrame:
     """The country totals beside their inflated legacy counterparts, to explain the difference."""
     deposits, loan_book = _portfolio_totals(legacy=False)
     legacy_deposits, legacy_loan_book = _portfolio_totals(legacy=True, prefix="legacy_")
-    return _portfolios(tables).groupBy("country").agg(deposits, legacy_deposits, loan_book, legacy_loan_book)
+    return _portfolios(star, star.customers).groupBy("country").agg(
+        deposits, legacy_deposits, loan_book, legacy_loan_book
+    )
 
 
-def churn_distribution(tables: Tables, legacy: bool = False) -> DataFrame:
+def churn_distribution(star: Star, legacy: bool = False) -> DataFrame:
     """Customers, loyalty score, active loans and deposits by churn rating and country."""
     weight = _repeats(legacy, "active_accounts", "active_loans")
-    report = _portfolios(tables).where("churn_risk IS NOT NULL").groupBy("churn_risk", "country").agg(
+    rated = star.enriched_customers.where("churn_risk IS NOT NULL")
+    report = _portfolios(star, rated).groupBy("churn_risk", "country").agg(
         F.expr(f"sum({weight}) AS customers"),
         _ratio(f"sum(nps_score * {weight})", f"sum(nvl2(nps_score, {weight}, 0))", 1).alias("avg_nps"),
         F.expr("sum(active_loans) AS active_loans"),
@@ -94,12 +104,12 @@ def churn_distribution(tables: Tables, legacy: bool = False) -> DataFrame:
     return report.orderBy("churn_risk", F.desc("deposits_usd"), "country")
 
 
-def channel_volume(tables: Tables) -> DataFrame:
+def channel_volume(star: Star) -> DataFrame:
     """Volume and fraud rate of priced transactions by the owner's country and channel."""
-    per_customer = tables["fact_transactions"].where("amount_usd IS NOT NULL").groupBy("customer_id", "channel").agg(
+    per_customer = star.transactions.where("amount_usd IS NOT NULL").groupBy("customer_id", "channel").agg(
         F.expr("count(*) AS txns"), F.expr("sum(amount_usd) AS usd"), F.expr("sum(fraud_flag) AS flagged")
     )
-    report = with_country(per_customer, tables).groupBy("country", "channel").agg(
+    report = with_country(per_customer, star).groupBy("country", "channel").agg(
         F.expr("sum(txns) AS total_transactions"),
         _total("usd").alias("volume_usd"),
         _ratio("sum(usd)", "sum(txns)", 2).alias("avg_amount_usd"),
@@ -109,9 +119,9 @@ def channel_volume(tables: Tables) -> DataFrame:
     return report.orderBy("country", F.desc("volume_usd"), "channel")
 
 
-def fraud_by_reason(tables: Tables) -> DataFrame:
+def fraud_by_reason(star: Star) -> DataFrame:
     """Exposure per combination of fraud labels, so that each transaction counts in exactly one row."""
-    report = tables["fact_transactions"].where("fraud_flag = 1 AND amount_usd IS NOT NULL").groupBy("fraud_reason").agg(
+    report = star.transactions.where("fraud_flag = 1 AND amount_usd IS NOT NULL").groupBy("fraud_reason").agg(
         F.expr("count(*) AS flagged_txns"),
         _total("amount_usd").alias("total_exposure_usd"),
         _mean("amount_usd", 2).alias("avg_amount_usd"),
@@ -124,12 +134,14 @@ def fraud_by_reason(tables: Tables) -> DataFrame:
 def _mean_rate_pct() -> Column:
     """Rates are averaged as the decimals that were written; only absurdly large ones fall back to doubles."""
     exact = _ratio("100 * sum(TRY_CAST(interest_rate AS DECIMAL(18,14)))", "count(interest_rate)", 2)
-    return F.when(F.expr("max(abs(interest_rate)) < 1000"), exact).otherwise(F.expr("round(100 * avg(interest_rate), 2)"))
+    return F.when(F.expr("max(abs(interest_rate)) < 1000"), exact).otherwise(
+        F.expr("round(100 * avg(interest_rate), 2)")
+    )
 
 
-def loan_quality(tables: Tables) -> DataFrame:
+def loan_quality(star: Star) -> DataFrame:
     """Count, principal, interest rate and arrears of loans by their own country and status."""
-    report = tables["fact_loans"].groupBy("country", "status").agg(
+    report = star.loans.groupBy("country", "status").agg(
         F.expr("count(*) AS loans"),
         _total("principal_usd").alias("principal_usd"),
         _mean_rate_pct().alias("avg_rate_pct"),
@@ -138,10 +150,10 @@ def loan_quality(tables: Tables) -> DataFrame:
     return report.orderBy("country", F.desc("loans"), "status")
 
 
-def npl_rate(tables: Tables) -> DataFrame:
+def npl_rate(star: Star) -> DataFrame:
     """The share of all loan principal, paid-off loans included, that is non-performing, per country."""
     non_performing = f"if({NON_PERFORMING_LOAN}, principal_usd, NULL)"
-    report = tables["fact_loans"].groupBy("country").agg(
+    report = star.loans.groupBy("country").agg(
         _total("principal_usd").alias("total_portfolio_usd"),
         _total(non_performing).alias("npl_usd"),
         _ratio(f"100 * sum({non_performing})", "sum(principal_usd)", 2).alias("npl_rate_pct"),
@@ -149,10 +161,10 @@ def npl_rate(tables: Tables) -> DataFrame:
     return report.orderBy(F.desc("npl_rate_pct"), "country")
 
 
-def support_resolution(tables: Tables) -> DataFrame:
+def support_resolution(star: Star) -> DataFrame:
     """Resolution time, satisfaction and escalations by the call centre's country and ticket category."""
     seconds = "CAST(resolved_at - created_at AS BIGINT)"
-    report = tables["fact_support_tickets"].groupBy("country", "category").agg(
+    report = star.tickets.groupBy("country", "category").agg(
         F.expr("count(*) AS tickets"),
         _ratio(f"sum({seconds})", f"60 * count({seconds})", 1).alias("avg_resolution_min"),
         _mean("satisfaction", 2).alias("avg_satisfaction"),
@@ -161,9 +173,9 @@ def support_resolution(tables: Tables) -> DataFrame:
     return report.orderBy("country", F.desc("tickets"), "category")
 
 
-def digital_adoption(tables: Tables) -> DataFrame:
+def digital_adoption(star: Star) -> DataFrame:
     """App users, device split and failure rate per country. The mean duration is per event."""
-    per_customer = tables["fact_app_events"].groupBy("customer_id").agg(
+    per_customer = star.app_events.groupBy("customer_id").agg(
         F.expr("count(*) AS events"),
         F.expr("sum(duration_sec) AS seconds"),
         F.expr("count(duration_sec) AS timed"),
@@ -171,7 +183,7 @@ def digital_adoption(tables: Tables) -> DataFrame:
         F.expr("count_if(device = 'android') AS android"),
         F.expr("count_if(success = 0) AS failures"),
     )
-    report = with_country(per_customer, tables).groupBy("country").agg(
+    report = with_country(per_customer, star).groupBy("country").agg(
         F.expr("count(*) AS digital_customers"),
         F.expr("sum(events) AS total_events"),
         _ratio("sum(seconds)", "sum(timed)", 1).alias("avg_session_sec"),
@@ -182,12 +194,13 @@ def digital_adoption(tables: Tables) -> DataFrame:
     return report.orderBy(F.desc("digital_customers"), "country")
 
 
-def high_value_at_risk(tables: Tables, legacy: bool = False) -> DataFrame:
+def high_value_at_risk(star: Star, legacy: bool = False) -> DataFrame:
     """The twenty largest depositors among customers rated likely to leave. Tickets of any year count."""
-    at_risk = tables["dim_customer"].where("churn_risk = 'high'")
-    customers = with_holdings(at_risk, holdings.accounts(tables), holdings.loans(tables), holdings.tickets(tables))
+    at_risk = star.enriched_customers.where("churn_risk = 'high'")
+    customers = with_holdings(at_risk, holdings.accounts(star), holdings.loans(star), holdings.tickets(star))
     deposits = whole_dollars(F.expr(f"deposits_usd * ({_repeats(legacy, 'active_loans', 'tickets')})"))
-    report = customers.withColumn("total_deposits_usd", deposits).where(f"total_deposits_usd > {HIGH_VALUE_USD}").selectExpr(
+    valuable = customers.withColumn("total_deposits_usd", deposits).where(f"total_deposits_usd > {HIGH_VALUE_USD}")
+    report = valuable.selectExpr(
         "customer_id",
         "concat_ws(' ', first_name, last_name) AS customer_name",
         "country",
@@ -201,15 +214,17 @@ def high_value_at_risk(tables: Tables, legacy: bool = False) -> DataFrame:
     return report.orderBy(F.desc("total_deposits_usd"), "customer_id").limit(WATCH_LIST_SIZE)
 
 
-STANDARD_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
-    "kpi_executive_overview": executive_overview,
-    "kpi_portfolio_by_country": portfolio_by_country,
-    "kpi_churn_distribution": churn_distribution,
-    "kpi_channel_volume": channel_volume,
-    "kpi_fraud_by_reason": fraud_by_reason,
-    "kpi_loan_quality": loan_quality,
-    "kpi_npl_rate": npl_rate,
-    "kpi_support_resolution": support_resolution,
-    "kpi_digital_adoption": digital_adoption,
-    "kpi_high_value_at_risk": high_value_at_risk,
-}
+def standard_reports(legacy: bool = False) -> dict[str, Callable[[Star], DataFrame]]:
+    """The reports that are published as one set, by name."""
+    return {
+        "kpi_executive_overview": executive_overview,
+        "kpi_portfolio_by_country": partial(portfolio_by_country, legacy=legacy),
+        "kpi_churn_distribution": partial(churn_distribution, legacy=legacy),
+        "kpi_channel_volume": channel_volume,
+        "kpi_fraud_by_reason": fraud_by_reason,
+        "kpi_loan_quality": loan_quality,
+        "kpi_npl_rate": npl_rate,
+        "kpi_support_resolution": support_resolution,
+        "kpi_digital_adoption": digital_adoption,
+        "kpi_high_value_at_risk": partial(high_value_at_risk, legacy=legacy),
+    }

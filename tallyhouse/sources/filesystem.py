@@ -44,9 +44,15 @@ class Location:
         if self.exists() or not self._fs.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(self.path)
 
-    def make_temporary_folder(self, prefix: str) -> "Location":
-        """Make a new, uniquely named subfolder that is removed when this Spark application ends."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(folder._hadoop_path)
-        self._fs.deleteOnExit(folder._hadoop_path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A newly made, uniquely named subfolder. It is removed when the Spark application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._hadoop_path)
+        self._fs.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._hadoop_path, True)
+        self._fs.cancelDeleteOnExit(self._hadoop_path)

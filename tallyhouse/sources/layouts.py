@@ -15,7 +15,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-EVENT_METADATA = StructType().add("amount", DoubleType()).add("duration_sec", IntegerType()).add("success", BooleanType())
+EVENT_METADATA = StructType().add("amount", DoubleType()).add("duration_sec", IntegerType()).add(
+    "success", BooleanType()
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,7 +74,9 @@ LEDGER = Layout(
 )
 CRM = Layout(
     "crm_records",
-    _names("crm_id core_ref full_name email phone segment assigned_exec last_contact nps_score churn_risk products_count"),
+    _names(
+        "crm_id core_ref full_name email phone segment assigned_exec last_contact nps_score churn_risk products_count"
+    ),
     export_name="crm_clients",
     export_headers=_names(
         "id core_ref full_name email phone segment assigned_exec last_contact nps_score churn_risk products_count"
@@ -88,7 +92,9 @@ LOANS = Layout(
 )
 TICKETS = Layout(
     "call_tickets",
-    _names("ticket_id customer_id created_at resolved_at category channel agent_id resolution satisfaction notes country"),
+    _names(
+        "ticket_id customer_id created_at resolved_at category channel agent_id resolution satisfaction notes country"
+    ),
     export_name="callcenter_logs",
 )
 APP_EVENTS = Layout(

@@ -1,10 +1,15 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.filesystem import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -16,9 +21,22 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors share and that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder(f"tallyhouse-{purpose}").path
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """A new folder that all executors share. It lasts as long as the application or the current scope."""
+    scope = _scope.get()
+    return TemporaryFolder(spark, scope.path if scope else _shared_folder(spark), f"tallyhouse-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free whatever the block stages as soon as it ends, so that a long-running job leaves nothing to pile up."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -28,6 +46,6 @@ def stage(rows: DataFrame) -> DataFrame:
     copy is columnar, so later steps prune columns, and the planner knows its true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage')}/rows"
+    path = f"{scratch_folder(spark, 'stage').path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

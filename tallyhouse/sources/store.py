@@ -71,7 +71,8 @@ class Snapshot:
     def _all_changes(self, entry: dict) -> DataFrame:
         schema = StructType.fromJson(entry["schema"]).add(DELETED, "boolean")
         return union_all(
-            self._read([folder], schema).withColumn("_set", F.lit(number)) for number, folder in enumerate(entry["changes"])
+            self._read([folder], schema).withColumn("_set", F.lit(number))
+            for number, folder in enumerate(entry["changes"])
         )
 
     def _latest_changes(self, entry: dict) -> DataFrame:
@@ -93,7 +94,11 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "parts": {"": [self._write(name, rows)]}, "changes": []}
+        self._tables[name] = {
+            "schema": rows.schema.jsonValue(),
+            "parts": {"": [self._write(name, rows)]},
+            "changes": [],
+        }
         return self[name]
 
     def replace_part(self, name: str, part: str, rows: DataFrame) -> None:
@@ -145,7 +150,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else scratch_folder(spark, "store")
+        self.folder = str(folder) if folder else scratch_folder(spark, "store").path
         self._root = Location(spark, self.folder)
 
     def version(self) -> int:

@@ -50,7 +50,9 @@ def _apply_uploads(transaction: Transaction, uploads: DataFrame, customers: Data
     contenders = events.where("reject_reason IS NULL OR reject_reason = 'orphan'").selectExpr(
         *FACT_APP_EVENTS.columns, f"reject_reason IS NOT NULL AS {DELETED}", "row_no", "event_pos"
     )
-    winners = increments.latest_arrivals(transaction, "applied_uploads", contenders, "event_id", ["row_no", "event_pos"])
+    winners = increments.latest_arrivals(
+        transaction, "applied_uploads", contenders, "event_id", ["row_no", "event_pos"]
+    )
     transaction.upsert(FACT_APP_EVENTS.name, winners.drop("row_no", "event_pos"), FACT_APP_EVENTS.key)
 
 
@@ -62,11 +64,15 @@ def watch_failures(feed: Feed, store: TableStore) -> None:
 
 def _revise_failure_windows(transaction: Transaction, events: DataFrame) -> None:
     key = ["window_start", "device"]
-    quarters = increments.first_sightings(transaction, "counted_app_events", events).groupBy(
-        "device", time_cell("t", SLIDE_SECONDS).alias("quarter")
-    ).agg(F.expr("count(*) AS event_count"), F.expr("count_if(success = 0) AS failure_count"))
+    unseen = increments.first_sightings(transaction, "counted_app_events", events)
+    quarters = unseen.groupBy("device", time_cell("t", SLIDE_SECONDS).alias("quarter")).agg(
+        F.expr("count(*) AS event_count"), F.expr("count_if(success = 0) AS failure_count")
+    )
     windows = quarters.selectExpr("*", f"explode(sequence(0, {WINDOW_SECONDS // SLIDE_SECONDS - 1})) AS back").select(
-        from_seconds(f"((quarter - back) * {SLIDE_SECONDS})").alias("window_start"), "device", "event_count", "failure_count"
+        from_seconds(f"((quarter - back) * {SLIDE_SECONDS})").alias("window_start"),
+        "device",
+        "event_count",
+        "failure_count",
     )
     totals = (F.expr("sum(event_count) AS event_count"), F.expr("sum(failure_count) AS failure_count"))
     revised = increments.revised_totals(transaction, FAILURE_WINDOWS, windows, key, *totals)
@@ -77,13 +83,23 @@ def _revise_failure_windows(transaction: Transaction, events: DataFrame) -> None
 def derive_sessions(feed: Feed, store: TableStore, gap: int = SESSION_GAP_SECONDS) -> None:
     """Keep each customer's sessions, which end after more than ``gap`` quiet seconds. A late event may join two."""
     events = timed_events(feed.read(store.spark, layouts.APP_EVENTS)).where("customer_id != ''")
-    follow(SESSIONS, events.select("event_id", "customer_id", "t"), store, partial(_revise_sessions, gap=gap), feed.poll_interval)
+    follow(
+        SESSIONS,
+        events.select("event_id", "customer_id", "t"),
+        store,
+        partial(_revise_sessions, gap=gap),
+        feed.poll_interval,
+    )
 
 
 def _revise_sessions(transaction: Transaction, events: DataFrame, gap: int) -> None:
     """Merge new events with the stored sessions that they may touch; sessions that are absorbed are removed."""
     arrived = increments.first_sightings(transaction, "session_events", events)
-    spans = [arrived.selectExpr("customer_id", "t AS first_t", "t AS last_t", "1L AS events", "CAST(NULL AS BIGINT) AS stored_start")]
+    spans = [
+        arrived.selectExpr(
+            "customer_id", "t AS first_t", "t AS last_t", "1L AS events", "CAST(NULL AS BIGINT) AS stored_start"
+        )
+    ]
     if SESSIONS in transaction:
         spans.append(_sessions_in_reach(transaction[SESSIONS], arrived, gap))
     cells = union_all(spans).groupBy("customer_id", time_cell("first_t", gap).alias("cell")).agg(
@@ -96,7 +112,9 @@ def _revise_sessions(transaction: Transaction, events: DataFrame, gap: int) -> N
     entries = with_session_start(cells, ["customer_id"], gap).selectExpr(
         "customer_id", "stack(2, session_start, last_t, events, stored_start, NULL, NULL) AS (start, until, n)"
     )
-    sessions = entries.where("start IS NOT NULL").groupBy("customer_id", "start").agg(F.expr("max(until) AS until"), F.expr("sum(n) AS n"))
+    sessions = entries.where("start IS NOT NULL").groupBy("customer_id", "start").agg(
+        F.expr("max(until) AS until"), F.expr("sum(n) AS n")
+    )
     revised = sessions.select(
         "customer_id",
         from_seconds("start").alias("started_at"),
@@ -109,7 +127,11 @@ def _revise_sessions(transaction: Transaction, events: DataFrame, gap: int) -> N
 
 
 def _sessions_in_reach(sessions: DataFrame, arrived: DataFrame, gap: int) -> DataFrame:
-    reach = arrived.groupBy("customer_id").agg(F.expr(f"min(t) - {gap} AS reach_from"), F.expr(f"max(t) + {gap} AS reach_until"))
+    reach = arrived.groupBy("customer_id").agg(
+        F.expr(f"min(t) - {gap} AS reach_from"), F.expr(f"max(t) + {gap} AS reach_until")
+    )
     stored = sessions.withColumns({"first_t": to_seconds("started_at"), "last_t": to_seconds("ended_at")})
-    touched = stored.join(broadcast_if_small(reach), "customer_id").where("last_t >= reach_from AND first_t <= reach_until")
+    touched = stored.join(broadcast_if_small(reach), "customer_id").where(
+        "last_t >= reach_from AND first_t <= reach_until"
+    )
     return touched.selectExpr("customer_id", "first_t", "last_t", "event_count AS events", "first_t AS stored_start")

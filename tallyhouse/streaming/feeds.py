@@ -1,21 +1,25 @@
 """Read a folder of arriving files as a stream, and apply each batch to a store exactly once."""
 
+import json
 import math
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import input_bytes
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.layouts import Layout
-from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.sources.store import TableStore, Transaction
 
-# A replay has at least this many batches, and more if a task would otherwise read over the largest size.
+# A replay takes as few batches as keep its files within these sizes.
 MIN_REPLAY_BATCHES = 3
+MAX_REPLAY_BATCHES = 100
 SMALLEST_REPLAY_FILE = 256 << 10
 LARGEST_REPLAY_FILE = 256 << 20
 
@@ -33,23 +37,36 @@ class Feed:
     poll_interval: str | None = None
 
     def read(self, spark: SparkSession, layout: Layout) -> DataFrame:
-        return spark.readStream.schema(layout.schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+        reader = spark.readStream.schema(layout.schema).option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder)
 
     def arrived(self, spark: SparkSession, layout: Layout) -> DataFrame:
         """What the folder holds right now, as an ordinary table."""
         return spark.read.schema(layout.schema).parquet(self.folder)
 
 
-def replay(rows: DataFrame) -> Feed:
-    """Lay a stored extract out as a feed of several batches in arrival order, to backfill a streaming job."""
-    spark = rows.sparkSession
+def replay(extracts: Extracts, layout: Layout, store: TableStore) -> Feed:
+    """Lay an extract out as a feed of several batches in arrival order, to backfill a streaming job.
+
+    The feed is kept beside the store's checkpoints and is made only once, so a restarted job resumes it.
+    """
+    home = Location(store.spark, store.checkpoint_folder(f"replay_of_{layout.name}"))
+    record = home / "feed.json"
+    if not record.exists():
+        feed = _write_batches(extracts[layout], f"{home.path}/{uuid.uuid4().hex}")
+        record.create_text(json.dumps(asdict(feed)))
+    return Feed(**json.loads(record.read_text()))
+
+
+def _write_batches(rows: DataFrame, folder: str) -> Feed:
     size = input_bytes(rows)
-    files = max(1, min(math.ceil(size / MIN_REPLAY_BATCHES / SMALLEST_REPLAY_FILE), shuffle_partitions(spark)))
-    batches = max(MIN_REPLAY_BATCHES, math.ceil(size / files / LARGEST_REPLAY_FILE))
+    wanted_files = math.ceil(size / MIN_REPLAY_BATCHES / SMALLEST_REPLAY_FILE)
+    files = max(1, min(wanted_files, shuffle_partitions(rows.sparkSession)))
+    batches = max(MIN_REPLAY_BATCHES, min(math.ceil(size / files / LARGEST_REPLAY_FILE), MAX_REPLAY_BATCHES))
     cuts = rows.approxQuantile("row_no", [number / batches for number in range(1, batches)], 0.1 / batches)
-    folder = scratch_folder(spark, "feed")
-    for low, high in pairwise([-math.inf, *cuts, math.inf]):
-        batch = rows.where((F.col("row_no") > low) & (F.col("row_no") <= high))
+    before = ["false", *(f"row_no <= {int(cut)}" for cut in cuts), "true"]
+    for earlier, included in pairwise(before):
+        batch = rows.where(f"{included} AND NOT {earlier}")
         batch.repartition(files, "row_no").write.mode("append").parquet(folder)
     return Feed(folder, files)
 
@@ -69,7 +86,7 @@ def follow(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        with store.transaction() as transaction:
+        with scratch_scope(store.spark), store.transaction() as transaction:
             if number > transaction.last_batch(name):
                 apply_batch(transaction, batch)
                 transaction.mark_batch(name, number)

@@ -37,12 +37,18 @@ def raise_velocity_alerts(feed: Feed, store: TableStore, rules: FraudRules = DEF
 def _revise_velocity_alerts(transaction: Transaction, rows: DataFrame, rules: FraudRules) -> None:
     """Count again only the windows that a new row can fall in. Counts only rise, so no alert is withdrawn."""
     span = rules.burst_seconds
-    arrived = transaction.append(LEDGER_TICKS, rows.groupBy("account_id", "t").agg(F.expr("count(*) AS n")).sortWithinPartitions("t"))
+    arrived = transaction.append(
+        LEDGER_TICKS, rows.groupBy("account_id", "t").agg(F.expr("count(*) AS n")).sortWithinPartitions("t")
+    )
     ticks = near(transaction[LEDGER_TICKS], arrived, ["account_id"], span, row_id=["t"])
     timeline = Timeline(["account_id"], 0, span)
-    counted = timeline.split(ticks).withColumns({"row_count": timeline.total("n", 0, span), "closer": timeline.latest("n", 0, span)})
+    counted = timeline.split(ticks).withColumns(
+        {"row_count": timeline.total("n", 0, span), "closer": timeline.latest("n", 0, span)}
+    )
     windows = timeline.rejoin(counted).where(f"precedes_recent AND row_count >= {rules.burst_rows}")
-    alerts = windows.select("account_id", from_seconds("t").alias("window_start"), "row_count", from_seconds("closer.t").alias("last_ts"))
+    alerts = windows.select(
+        "account_id", from_seconds("t").alias("window_start"), "row_count", from_seconds("closer.t").alias("last_ts")
+    )
     transaction.upsert(VELOCITY_ALERTS, alerts.distinct(), ["account_id", "window_start"])
 
 
@@ -54,9 +60,12 @@ def monitor_channel_volume(feed: Feed, store: TableStore, accounts: DataFrame, r
     """
     parsed = ledger.parse_ledger(feed.read(store.spark, layouts.LEDGER)).where("reject_reason IS NULL")
     attached = ledger.attach_account(parsed, accounts, ledger.busy_accounts(feed.arrived(store.spark, layouts.LEDGER)))
-    totals = ledger.price_ledger(ledger.with_date_and_hour(attached), rates).groupBy(
-        "date", F.expr("coalesce(owner_country, 'unknown') AS country"), "channel"
-    ).agg(F.expr("count(*) AS row_count"), F.expr("count_if(amount_usd IS NULL) AS unpriced_count"), usd_sum("amount_usd").alias("volume_usd"))
+    priced = ledger.price_ledger(ledger.with_date_and_hour(attached), rates)
+    totals = priced.groupBy("date", F.expr("coalesce(owner_country, 'unknown') AS country"), "channel").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(amount_usd IS NULL) AS unpriced_count"),
+        usd_sum("amount_usd").alias("volume_usd"),
+    )
 
     def store_totals(transaction: Transaction, revised: DataFrame) -> None:
         transaction.upsert(CHANNEL_VOLUME, revised, ["date", "country", "channel"])

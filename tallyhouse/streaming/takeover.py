@@ -26,7 +26,9 @@ LARGE_TRANSFER_USD = 5000
 MAX_LAG_SECONDS = HOUR
 
 
-def raise_takeover_alerts(app_feed: Feed, ledger_feed: Feed, store: TableStore, accounts: DataFrame, rates: DataFrame) -> None:
+def raise_takeover_alerts(
+    app_feed: Feed, ledger_feed: Feed, store: TableStore, accounts: DataFrame, rates: DataFrame
+) -> None:
     """Keep an alert for each profile change and each large transfer of that customer within the next hour.
 
     Both sides are remembered, so it does not matter which feed runs ahead or how late a row is.
@@ -40,10 +42,14 @@ def raise_takeover_alerts(app_feed: Feed, ledger_feed: Feed, store: TableStore,
     both = union_all(
         [
             changes.selectExpr("struct(customer_id, event_id, t) AS change"),
-            transfers.selectExpr("struct(row_no, txn_id, account_id, currency, amount, ts, t, reject_reason) AS transfer"),
+            transfers.selectExpr(
+                "struct(row_no, txn_id, account_id, currency, amount, ts, t, reject_reason) AS transfer"
+            ),
         ]
     )
-    follow(TAKEOVER_ALERTS, both, store, partial(_revise_alerts, accounts=accounts, rates=rates), ledger_feed.poll_interval)
+    follow(
+        TAKEOVER_ALERTS, both, store, partial(_revise_alerts, accounts=accounts, rates=rates), ledger_feed.poll_interval
+    )
 
 
 def _revise_alerts(transaction: Transaction, batch: DataFrame, accounts: DataFrame, rates: DataFrame) -> None:
@@ -55,7 +61,11 @@ def _revise_alerts(transaction: Transaction, batch: DataFrame, accounts: DataFra
     )
     transfers = large.groupBy("customer_id", "txn_id", "t").agg(F.expr("max(amount_usd) AS amount_usd"))
     new_changes, new_transfers = in_parallel(
-        transaction.spark, [partial(transaction.append, PROFILE_CHANGES, changes), partial(transaction.append, LARGE_TRANSFERS, transfers)]
+        transaction.spark,
+        [
+            partial(transaction.append, PROFILE_CHANGES, changes),
+            partial(transaction.append, LARGE_TRANSFERS, transfers),
+        ],
     )
 
     # A pair of two new rows is found from both sides, which the minimum and maximum below absorb.
@@ -64,7 +74,9 @@ def _revise_alerts(transaction: Transaction, batch: DataFrame, accounts: DataFra
     )
     key = ["customer_id", "event_id", "txn_id"]
     extremes = (F.expr("min(lag_sec) AS lag_sec"), F.expr("max(amount_usd) AS amount_usd"))
-    transaction.upsert(TAKEOVER_ALERTS, increments.revised_totals(transaction, TAKEOVER_ALERTS, pairs, key, *extremes), key)
+    transaction.upsert(
+        TAKEOVER_ALERTS, increments.revised_totals(transaction, TAKEOVER_ALERTS, pairs, key, *extremes), key
+    )
 
 
 def _pairs(changes: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -72,6 +84,12 @@ def _pairs(changes: DataFrame, transfers: DataFrame) -> DataFrame:
     reach = changes.withColumn("own", time_cell("t", MAX_LAG_SECONDS)).selectExpr(
         "customer_id", "event_id", "t AS changed", "explode(array(own, own + 1)) AS cell"
     )
-    met = lookup(transfers.withColumn("cell", time_cell("t", MAX_LAG_SECONDS)), reach, ["customer_id", "cell"], "inner", ["txn_id"])
+    met = lookup(
+        transfers.withColumn("cell", time_cell("t", MAX_LAG_SECONDS)),
+        reach,
+        ["customer_id", "cell"],
+        "inner",
+        ["txn_id"],
+    )
     lagged = met.selectExpr("customer_id", "event_id", "txn_id", "t - changed AS lag_sec", "amount_usd")
     return lagged.where(f"lag_sec >= 0 AND lag_sec <= {MAX_LAG_SECONDS}")
