@@ -1,11 +1,15 @@
 import os
+import shutil
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.jobs.load import load
 from tallyhouse.session import build_session
+from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.store import TableStore
 from tests.hostile_bank import HostileBank
-from tests.support import AS_IF_LARGE, settings, write_extracts
+from tests.support import AS_IF_LARGE, read_extracts, settings, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +17,11 @@ def spark() -> SparkSession:
     """A session in a time zone with daylight saving, on which no result may depend."""
     session = build_session(
         "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York", "spark.driver.memory": "6g"},
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "6g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -36,10 +44,30 @@ def large_sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def hostile_dir(tmp_path_factory) -> str:
-    return write_extracts(tmp_path_factory.mktemp("hostile"), **HostileBank(seed=1).extracts())
+def bank_dir(tmp_path_factory) -> str:
+    """The smallest sample mixed with the hostile bank, whose rows are placed to win the ids that both use."""
+    sample = read_extracts(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    mixed = {
+        name: rows + sample[name] if name == "core_customers" else sample[name] + rows
+        for name, rows in HostileBank(seed=1).extracts().items()
+    }
+    return write_extracts(tmp_path_factory.mktemp("bank"), **mixed)
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_extracts(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def warehouse(spark, bank_dir, tmp_path_factory) -> TableStore:
+    """A full load of the bank, for tests that only read."""
+    store = TableStore(spark, tmp_path_factory.mktemp("warehouse"))
+    load(Extracts(spark, bank_dir), store)
+    return store
+
+
+@pytest.fixture
+def own_warehouse(spark, warehouse, tmp_path) -> TableStore:
+    """A copy of the full load that a test may change."""
+    return TableStore(spark, shutil.copytree(warehouse.folder, tmp_path / "warehouse"))

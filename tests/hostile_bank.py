@@ -18,7 +18,17 @@ CLOCK_CHANGE = datetime(2023, 3, 12, 2, 0)
 GAPS = (0, 0, 1, 59, 60, 300, 301, 599, 600, 601, 1200, 1800, 1801, 3600, 3601, 10799, 10800)
 DAY_SHIFTS = (0, 0, 0, 0, 1, 7, 8, 30, 31, 300, 365, 366, -500)
 
-BAD_DATES = ("", None, "None", "INVALID_DATE", " INVALID_DATE", "31/02/2021", "0000-01-01", "2021-03-04 10:11:12", "s/d")
+BAD_DATES = (
+    "",
+    None,
+    "None",
+    "INVALID_DATE",
+    " INVALID_DATE",
+    "31/02/2021",
+    "0000-01-01",
+    "2021-03-04 10:11:12",
+    "s/d",
+)
 BAD_TIMES = (*BAD_DATES, "2023-03-12", "2023-03-12T24:00:00", "2023-03-12T10:00:60", "2023-03-12T10:00:00Z")
 BAD_NUMBERS = ("", " ", None, "NaN", "7d", "-1", "7.0", "1e999", "99999999999", "+3", "007", "(100)", "IDR 100")
 DOLLARS = (0, 0.004, 2.675, 18.125, 25, 25, 25, 3999.99, 4000, 4500, 4500, 4999.99, 5000, 5000.01, 7500, 10000, 12000)
@@ -48,11 +58,15 @@ class HostileBank:
         return CLOCK_CHANGE + timedelta(days=self.pick(*DAY_SHIFTS), seconds=self.pick(*GAPS) * self.pick(1, 1, -1))
 
     def time_text(self):
-        layout = self.pick("%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%d/%m/%Y %H:%M", "%Y%m%d%H%M%S", "%Y-%m-%d %H:%M:%S")
+        layout = self.pick(
+            "%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%d/%m/%Y %H:%M", "%Y%m%d%H%M%S", "%Y-%m-%d %H:%M:%S"
+        )
         return self.dirty(self.moment().strftime(layout), BAD_TIMES)
 
     def date_text(self, day: date):
-        return self.dirty(day.strftime(self.pick("%Y-%m-%d", "%d/%m/%Y", "%m-%d-%y", "%Y%m%d", "%d-%m-%Y")), BAD_DATES, 0.1)
+        return self.dirty(
+            day.strftime(self.pick("%Y-%m-%d", "%d/%m/%Y", "%m-%d-%y", "%Y%m%d", "%d-%m-%Y")), BAD_DATES, 0.1
+        )
 
     def amount_text(self, dollars=None):
         shape = self.pick("{}", "{}", "-{}", "{} DR", "{} CR", "${:,}", "USD {:,}", "$-{}")
@@ -97,7 +111,9 @@ class HostileBank:
             "amount": self.amount_text(400_000 if self.random.random() < 0.01 else None),
             "currency": self.currency(),
             "channel": self.dirty(self.pick("mobile", "MOBILE", "atm", "pos", "online", "branch")),
-            "description": self.dirty(f"TO {self.pick(*self.account_ids)}", ("[SUSPICIOUS]", "[suspicious]", 'a, "b"\nc', None)),
+            "description": self.dirty(
+                f"TO {self.pick(*self.account_ids)}", ("[SUSPICIOUS]", "[suspicious]", 'a, "b"\nc', None)
+            ),
             "status": self.dirty("completed", ("FLAGGED", None)),
         }
 
@@ -107,8 +123,12 @@ class HostileBank:
             "crm_id": self.dirty(customer_id[1:], ("x1", "0" * 30 + "2", "9" * 30, None), 0.25),
             "core_ref": self.dirty(customer_id, ("", "c00001", "C00002", None), 0.35),
             "full_name": self.dirty(f"{self.pick(*FIRST_NAMES[:-1])} {self.pick(*LAST_NAMES)}"),
-            "email": self.dirty(self.pick("none@bank.test", "NONE@bank.test", f"box{self.random.randrange(50)}@bank.test")),
-            "phone": self.dirty(self.pick("+999 {}", "999-{}").format(self.random.randrange(200)), ("n/a", "", None), 0.3),
+            "email": self.dirty(
+                self.pick("none@bank.test", "NONE@bank.test", f"box{self.random.randrange(50)}@bank.test")
+            ),
+            "phone": self.dirty(
+                self.pick("+999 {}", "999-{}").format(self.random.randrange(200)), ("n/a", "", None), 0.3
+            ),
             "segment": self.dirty(self.pick("Personal", "high value", "Corp", "Business", "")),
             "assigned_exec": self.dirty("Exec One"),
             "last_contact": self.date_text(self.moment()),
@@ -158,7 +178,9 @@ class HostileBank:
             "event_id": self.dirty(f"EVT{self.random.randrange(900)}"),
             "event_time": self.time_text(),
             "customer_id": self.dirty(self.skewed(self.customer_ids), (" ", "", None)),
-            "event_type": self.dirty(self.pick("login", "LOGIN", "apply_loan", "transfer", "pay_bill", "update_profile")),
+            "event_type": self.dirty(
+                self.pick("login", "LOGIN", "apply_loan", "transfer", "pay_bill", "update_profile")
+            ),
             "device": self.dirty(self.pick("iOS", "android")),
             "app_version": self.dirty("3.1.4"),
             "session_id": self.dirty("SES1"),
@@ -182,20 +204,34 @@ class HostileBank:
             "confirmed": self.pick(True, False, None),
         }
 
-    def deliveries(self) -> list[dict]:
+    def deliveries(self, ledger: list[dict]) -> list[dict]:
+        """Interleaved files with new postings and corrections; the last moves known ids to no account."""
         standard = list(layouts.LEDGER.headers)
-        headers = {"a.csv": standard, "b.csv": ["BATCH", *reversed(standard)], "c.csv": standard[1:], "d.csv": [*standard, "TYPE"]}
+        headers = {
+            "a.csv": standard,
+            "b.csv": ["BATCH", *reversed(standard)],
+            "c.csv": standard[1:],
+            "d.csv": [*standard, "TYPE"],
+        }
         records = [{"file_name": name, "record_text": _csv_line(header)} for name, header in headers.items()]
         for _ in range(250):
             name = self.pick("a.csv", "a.csv", "a.csv", "b.csv", "b.csv", "c.csv", "d.csv")
             values = dict(zip(standard, self.posting().values()))
             line = _csv_line(values.get(header) for header in headers[name])
             damaged = (line[:20], line + ",surplus", line + '"', 'x"y,' + line, "", None)
-            records.append({"file_name": name, "record_text": self.pick(*damaged) if self.random.random() < 0.15 else line})
+            records.append(
+                {"file_name": name, "record_text": self.pick(*damaged) if self.random.random() < 0.15 else line}
+            )
+        for posting in ledger[:5]:
+            records.append(
+                {"file_name": "a.csv", "record_text": _csv_line((posting | {"acc_num": "UNKNOWN"}).values())}
+            )
         return records
 
     def upload(self) -> dict:
-        events = [dict(zip(layouts.APP_EVENTS.headers, self.event().values())) for _ in range(self.random.randrange(12))]
+        events = [
+            dict(zip(layouts.APP_EVENTS.headers, self.event().values())) for _ in range(self.random.randrange(12))
+        ]
         payload = json.dumps(events, indent=self.pick(None, 2))
         return {"payload": self.pick(payload[:-9], "upload failed", None) if self.random.random() < 0.15 else payload}
 
@@ -209,18 +245,28 @@ class HostileBank:
 
         main_customer = self.customer("C00001") | {"cust_id": "C00001", "pais": "AR"}
         main_account = self.account("ACC000001") | {"acc_num": "ACC000001", "cust_id": "C00001", "moneda": "USD"}
-        revised_accounts = [self.account(self.skewed(self.account_ids)) for _ in range(60)]
+        revised_accounts = [
+            self.account(self.pick(self.account_ids[0], self.pick(*self.account_ids))) for _ in range(60)
+        ]
+        namesakes = [main_customer | {"cust_id": f"C7000{n}", "nombre": "Jo", "apellido": "O'Nel"} for n in range(3)]
+        ledger = many(self.posting, 1500)
         return {
-            "core_customers": self.resent([main_customer, *map(self.customer, self.customer_ids + self.customer_ids[:9])]),
-            "core_accounts": [*self.resent([*map(self.account, self.account_ids), *revised_accounts]), main_account, main_account],
-            "ledger_entries": many(self.posting, 1500),
-            "crm_records": many(self.crm_record, 110),
+            "core_customers": self.resent(
+                [main_customer, *namesakes, *map(self.customer, self.customer_ids + self.customer_ids[:9])]
+            ),
+            "core_accounts": [
+                *self.resent([*map(self.account, self.account_ids), *revised_accounts]),
+                main_account,
+                main_account,
+            ],
+            "ledger_entries": ledger,
+            "crm_records": [*many(self.crm_record, 110), {"crm_id": "x2", "full_name": " JO ONEL"}],
             "loan_records": many(self.loan, 200),
             "call_tickets": many(self.ticket, 250),
             "app_events": many(self.event, 700),
             "fx_quotes": many(self.quote, 60),
             "fraud_reviews": many(self.review, 200),
-            "ledger_deliveries": self.deliveries(),
+            "ledger_deliveries": self.deliveries(ledger),
             "app_uploads": many(self.upload, 50),
         }
 

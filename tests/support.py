@@ -24,7 +24,7 @@ def write_extracts(folder: Path, **tables: Sequence[Mapping]) -> str:
     """Write every input as Parquet. Rows are numbered in order; what is not given is null or empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for layout in ALL_LAYOUTS:
-        rows = [{"row_no": number, **row} for number, row in enumerate(tables.get(layout.name, ()), start=1)]
+        rows = [{**row, "row_no": number} for number, row in enumerate(tables.get(layout.name, ()), start=1)]
         pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(layout.schema)), folder / f"{layout.name}.parquet")
     return str(folder)
 
@@ -32,7 +32,8 @@ def write_extracts(folder: Path, **tables: Sequence[Mapping]) -> str:
 def read_extracts(folder: str) -> dict[str, list[dict]]:
     """Every input of a folder as plain rows in arrival order."""
     return {
-        layout.name: pq.read_table(f"{folder}/{layout.name}.parquet").sort_by("row_no").to_pylist() for layout in ALL_LAYOUTS
+        layout.name: pq.read_table(f"{folder}/{layout.name}.parquet").sort_by("row_no").to_pylist()
+        for layout in ALL_LAYOUTS
     }
 
 
@@ -49,6 +50,11 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def tuples_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns of every row, sorted by the first."""
+    return [tuple(row.values()) for row in rows_of(frame.select(*columns).orderBy(*columns))]
+
+
 def assert_same_rows(actual: DataFrame | Iterable[Mapping], expected: DataFrame | Iterable[Mapping]) -> None:
     """The same columns in the same order and the same rows in any order; doubles may differ by rounding noise."""
 
