@@ -1,6 +1,6 @@
 """The loan book: quality by vintage, scheduled receipts, and yield in dollars."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, usd_sum
@@ -16,6 +16,9 @@ SCHEDULED = "principal_usd > 0 AND interest_rate BETWEEN 0 AND 1 AND term_months
 NEWTON_STEPS = 40
 NEWTON_TOLERANCE = 1e-13
 
+# No single discounted flow can be worth more than the whole principal, which limits the discount factor.
+_DISCOUNT_CEILING = "array_min(transform(flows, (flow, index) -> pow(flow, -1 / (index + 1))))"
+
 
 def _annuity(months: str) -> str:
     """The present value of 1 paid monthly for ``months``, in a form that stays accurate for tiny rates."""
@@ -81,40 +84,32 @@ def usd_yield(loans: DataFrame, rates: DataFrame) -> DataFrame:
         F.expr("sort_array(collect_list(struct(k, rate))).rate AS path")
     )
     priced = lookup(scheduled, stage(paths), cohort, "inner", ["loan_id"])
-    instalment = compute_once(priced, {"instalment": F.expr(f"path[0] / {_annuity('term_months')}")})
-    flows = compute_once(
-        instalment, {"flows": F.expr("transform(slice(path, 2, term_months), rate -> instalment / rate)")}
-    )
-    factor = F.exp(_log_return(F.col("flows"), guess=F.log1p("monthly_rate")))
-    return flows.select("loan_id", "currency", factor.alias("monthly_factor"))
+    flows = f"transform(slice(path, 2, term_months), rate -> path[0] / rate / {_annuity('term_months')})"
+    dollar_flows = compute_once(priced, {"flows": F.expr(flows)}).withColumn("ceiling", F.expr(_DISCOUNT_CEILING))
+    discount = _solved_discount(guess="1 / (1 + monthly_rate)")
+    return dollar_flows.selectExpr("loan_id", "currency", f"1 / {discount} AS monthly_factor")
 
 
-def _log_return(flows: Column, guess: Column) -> Column:
-    """The ``x`` at which flow ``k``, discounted by ``exp(-k * x)``, sums to 1 over all ``k`` from 1.
+def _solved_discount(guess: str) -> str:
+    """SQL for the ``v`` at which flow ``k`` times ``v ^ k`` sums to 1 over the ``flows``, by Newton's method.
 
-    The logarithm of that sum is convex and falling in ``x``, so Newton's method converges from any
-    guess. No single discounted flow can exceed 1, which gives a floor that also rules out overflow.
+    That sum is convex and rising in ``v``, so the method converges from any guess. Horner's rule
+    gives its value and slope in one pass over the flows, and the ``ceiling`` rules out overflow.
+    """
+    improved = """
+        aggregate(
+            reverse(flows),
+            struct(0D AS value, 0D AS slope),
+            (later, flow) -> struct((later.value + flow) * now.v AS value,
+                                    later.value + flow + later.slope * now.v AS slope),
+            total -> least(now.v - try_divide(total.value - 1, total.slope), ceiling))
+    """
+    return f"""
+        aggregate(
+            sequence(1, {NEWTON_STEPS}),
+            struct(least({guess}, ceiling) AS v, 0D AS previous),
+            (now, step) -> if(abs(now.v - now.previous) <= now.v * {NEWTON_TOLERANCE},
+                              now,
+                              struct({improved} AS v, now.v AS previous)),
+            solved -> solved.v)
     """
-
-    def present_value(last_first: Column, discount: Column) -> Column:
-        return F.aggregate(last_first, F.lit(0.0), lambda later, flow: (later + flow) * discount)
-
-    def improve(state: Column, _: Column) -> Column:
-        def advance(value: Column) -> Column:
-            step = F.try_divide(F.log(value) * value, present_value(state["timed_flows"], state["discount"]))
-            discount = F.least(state["discount"] * F.exp(-step), state["ceiling"])
-            return state.withField("previous", state["discount"]).withField("discount", discount)
-
-        value = F.array(present_value(state["flows"], state["discount"]))
-        has_settled = F.abs(state["discount"] - state["previous"]) <= state["discount"] * NEWTON_TOLERANCE
-        return F.when(has_settled, state).otherwise(F.transform(value, advance)[0])
-
-    floor = F.array_max(F.transform(flows, lambda flow, index: F.log(flow) / (index + 1)))
-    start = F.struct(
-        F.exp(-F.greatest(guess, floor)).alias("discount"),
-        F.lit(0.0).alias("previous"),
-        F.exp(-floor).alias("ceiling"),
-        F.reverse(flows).alias("flows"),
-        F.reverse(F.transform(flows, lambda flow, index: flow * (index + 1))).alias("timed_flows"),
-    )
-    return -F.log(F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), start, improve)["discount"])

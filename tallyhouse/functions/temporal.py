@@ -28,12 +28,13 @@ _SECOND = r"(?::[0-5]?\d)"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def _fits(name: str, layout: str) -> Column:
-    return F.rlike(name, F.lit(rf"^{layout}\z"))
+def _if_fits(name: str, layout: str, iso: str) -> str:
+    """SQL that gives ``iso`` where the whole text fits the layout, and null elsewhere."""
+    return rf"if({name} RLIKE r'^{layout}\z', {iso}, NULL)"
 
 
-def _reordered(name: str, layout: str, iso: str) -> Column:
-    return F.when(_fits(name, layout), F.regexp_replace(name, f"^{layout}", iso))
+def _reordered(name: str, layout: str, groups: str) -> str:
+    return _if_fits(name, layout, f"regexp_replace({name}, r'^{layout}', '{groups}')")
 
 
 def parse_date(name: str, first_year: int = DEFAULT_FIRST_YEAR) -> Column:
@@ -42,17 +43,16 @@ def parse_date(name: str, first_year: int = DEFAULT_FIRST_YEAR) -> Column:
     Slash dates are day-first unless that is impossible. Dash dates are month-first with a two-digit
     year, which falls in the hundred years from ``first_year``, and day-first with a four-digit one.
     """
-    short_year = F.substring(name, -2, 2).try_cast("int")
-    full_year = F.pmod(short_year - first_year, F.lit(100)) + first_year
-    iso = F.coalesce(
-        F.when(_fits(name, f"{_YEAR}-{_MONTH}-{_DAY}(T{_HOUR_MINUTE}{_SECOND})?"), F.substring_index(name, "T", 1)),
+    full_year = f"{first_year} + pmod(TRY_CAST(substr({name}, -2) AS INT) - {first_year}, 100)"
+    attempts = (
+        _if_fits(name, f"{_YEAR}-{_MONTH}-{_DAY}(T{_HOUR_MINUTE}{_SECOND})?", f"substring_index({name}, 'T', 1)"),
         _reordered(name, f"{_DAY}/{_MONTH}/{_YEAR}", "$3-$2-$1"),
-        F.when(_fits(name, rf"{_MONTH}-{_DAY}-\d\d"), F.concat_ws("-", full_year, F.substring_index(name, "-", 2))),
+        _if_fits(name, rf"{_MONTH}-{_DAY}-\d\d", f"concat({full_year}, '-', substring_index({name}, '-', 2))"),
         _reordered(name, f"{_MONTH}/{_DAY}/{_YEAR}", "$3-$1-$2"),
         _reordered(name, rf"{_YEAR}(\d\d)(\d\d)", "$1-$2-$3"),
         _reordered(name, f"{_DAY}-{_MONTH}-{_YEAR}", "$3-$2-$1"),
     )
-    return iso.try_cast("date")
+    return F.expr(f"TRY_CAST(coalesce({', '.join(attempts)}) AS DATE)")
 
 
 def date_outcome(text: Column, parsed: Column) -> Column:
@@ -73,16 +73,12 @@ def parse_timestamp(name: str) -> Column:
         f"substr({name}, 9, 2), ':', substr({name}, 11, 2), ':', substr({name}, 13, 2))"
     )
 
-    def read(layout: str, iso: str) -> Column:
-        return F.when(_fits(name, layout), F.expr(iso))
-
     # This runs on every ledger row, so the separator picks the one layout worth testing.
-    iso = (
-        F.when(F.contains(name, F.lit("-")), read(f"{_YEAR}-{_MONTH}-{_DAY}[T ]{clock}", name))
-        .when(F.contains(name, F.lit("/")), read(f"{_DAY}/{_MONTH}/{_YEAR} {clock}", from_slashes))
-        .otherwise(read(rf"{_YEAR}\d{{10}}", from_digits))
-    )
-    return iso.try_cast("timestamp_ntz")
+    with_dashes = _if_fits(name, f"{_YEAR}-{_MONTH}-{_DAY}[T ]{clock}", name)
+    with_slashes = _if_fits(name, f"{_DAY}/{_MONTH}/{_YEAR} {clock}", from_slashes)
+    compact = _if_fits(name, rf"{_YEAR}\d{{10}}", from_digits)
+    iso = f"if(contains({name}, '-'), {with_dashes}, if(contains({name}, '/'), {with_slashes}, {compact}))"
+    return F.expr(f"TRY_CAST({iso} AS TIMESTAMP_NTZ)")
 
 
 def parse_timestamp_or_date(name: str) -> Column:

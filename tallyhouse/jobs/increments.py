@@ -45,14 +45,15 @@ def latest_arrivals(
 ) -> DataFrame:
     """Each key's last row, unless an earlier batch held a later one. This makes batch order irrelevant.
 
-    The table ``memory`` remembers the arrival of each key's latest row. ``rows`` are read twice.
+    The table ``memory`` remembers when each returned row arrived. Only its rows from this batch's
+    first ``row_no`` on are read, and while batches come in order there are none. ``rows`` are read twice.
     """
     contest = rows.withColumn("_is_new", F.lit(True))
     if memory in transaction:
-        rivals = transaction[memory].join(broadcast_if_small(rows.select(key).distinct()), key, "left_semi")
+        rivals = transaction[memory].where(F.col("row_no") >= rows.agg(F.min("row_no")).scalar())
         contest = union_all([contest, rivals])
     latest = stage(keep_last(contest, [key], [*arrival, "_is_new"]).where("_is_new").drop("_is_new"))
-    transaction.upsert(memory, latest.select(key, *arrival), [key])
+    transaction.append(memory, latest.select(key, *arrival))
     return latest
 
 

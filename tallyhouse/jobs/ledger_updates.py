@@ -43,8 +43,8 @@ def apply_ledger_rows(
     def upsert_winners() -> DataFrame:
         new_history = parsed.drop("raw")
         transaction.declare(LEDGER_HISTORY, new_history.schema)
-        history = transaction[LEDGER_HISTORY].where("reject_reason IS NULL")
-        arrived = transaction.append(LEDGER_HISTORY, new_history).where("reject_reason IS NULL")
+        history = _parseable(transaction[LEDGER_HISTORY])
+        arrived = _parseable(transaction.append(LEDGER_HISTORY, new_history))
         affected = stage(_affected_rows(history, arrived, rules))
         winners = ledger.attach_account(_still_winning(affected, history), accounts, HotKeys(affected, ["account_id"]))
         priced = ledger.price_ledger(ledger.with_date_and_hour(winners), transaction[DIM_FX_RATES.name])
@@ -56,6 +56,10 @@ def apply_ledger_rows(
     return upserts
 
 
+def _parseable(history: DataFrame) -> DataFrame:
+    return history.where("reject_reason IS NULL").drop("description")
+
+
 def _affected_rows(history: DataFrame, arrived: DataFrame, rules: FraudRules) -> DataFrame:
     """The new rows, and the earlier rows around them that lie in a burst, each with its ``bursts``.
 
@@ -64,15 +68,30 @@ def _affected_rows(history: DataFrame, arrived: DataFrame, rules: FraudRules) ->
     """
     neighbours = near(history, arrived, ["account_id"], rules.burst_seconds, ["row_no"]).drop("precedes_recent")
     nearby = union_all([arrived.withColumn("is_new", F.lit(True)), neighbours])
-    return fraud.with_bursts(nearby, fraud.find_bursts(nearby, rules)).where("is_new OR bursts > 0").drop("is_new")
+    return fraud.with_bursts(nearby, fraud.find_bursts(nearby, rules)).where("is_new OR bursts > 0")
+
+
+def _arrived_since(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """The history from the first of ``rows`` on. It is stored in arrival order, so the scan skips the rest."""
+    first = rows.agg(F.min(F.struct(*ledger.ARRIVAL))).first()[0]
+    if first is None:
+        return history.where("false")
+    return history.where(f"delivered {'AND' if first.delivered else 'OR'} row_no >= {first.row_no}")
 
 
 def _still_winning(affected: DataFrame, history: DataFrame) -> DataFrame:
-    """The affected rows that are the last of their transaction id."""
-    rivals = lookup(
-        history.select("txn_id", *ledger.ARRIVAL), affected.select("txn_id").distinct(), ["txn_id"], "left_semi"
+    """The affected rows that are the last of their transaction id.
+
+    Only a row that arrived later can beat one. While batches come in order no stored row is later
+    than a new one, so just the few relabelled neighbours have to be looked up in the history.
+    """
+    arrivals = history.select("txn_id", *ledger.ARRIVAL)
+    neighbours = stage(affected.where("is_new IS NULL").select(arrivals.columns))
+    later_copies = lookup(
+        _arrived_since(arrivals, neighbours), neighbours.select("txn_id").distinct(), ["txn_id"], "left_semi"
     )
-    contest = union_all([affected.withColumn("is_affected", F.lit(True)), rivals])
+    overtaking = _arrived_since(arrivals, affected.where("is_new"))
+    contest = union_all([affected.withColumn("is_affected", F.lit(True)), later_copies, overtaking])
     return keep_last(contest, ["txn_id"], [*ledger.ARRIVAL, "is_affected"]).where("is_affected")
 
 

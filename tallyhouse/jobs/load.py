@@ -12,7 +12,7 @@ from tallyhouse.config import DEFAULT, Policy
 from tallyhouse.functions.numbers import USD_TOTAL
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import quality, schema
-from tallyhouse.plans.load import LoadPlan
+from tallyhouse.plans.load import BURSTS, LoadPlan
 from tallyhouse.plans.schema import Table
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
@@ -144,12 +144,13 @@ def _keep_step(transaction: Transaction, scope: Scope, name: str, rows: DataFram
         return transaction.replace(name, rows)
     reused = {layout.name for layout in scope.audited}
     if layouts.LEDGER in scope.audited:
-        reused |= {schema.LEDGER_HISTORY, "bursts"}
+        reused |= {schema.LEDGER_HISTORY, BURSTS}
     return stage(rows) if name in reused and len(scope.tables) + len(scope.records) > 1 else rows
 
 
 def _write_table(transaction: Transaction, plan: LoadPlan, table: Table) -> None:
-    transaction.replace(table.name, plan[table.name])
+    rows = plan[table.name]
+    transaction.replace(table.name, rows.sortWithinPartitions(table.date_column) if table.date_column else rows)
 
 
 def _write_record(transaction: Transaction, plan: LoadPlan, record: str, layout: Layout, run_at: datetime) -> None:

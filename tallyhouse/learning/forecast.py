@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.scratch import stage
 
+SERIES = ("country", "channel")
+
 # A week counts this much less than the next one; the weight halves in about four months.
 WEEKLY_DECAY = 0.96
 
@@ -13,45 +15,41 @@ WEEKLY_DECAY = 0.96
 POOLING_ROWS = 500
 
 
-def backtest_volume_forecast(transactions: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Forecast the ledger's last ``horizon_days`` from the days before, beside what happened.
+def _weekday_forecasts(past: DataFrame) -> DataFrame:
+    """A ``forecast`` and ``baseline`` for each series and weekday, from daily counts whose ``day`` is negative.
 
-    A forecast is a series' recency-weighted weekly volume times the weekday's share of it. That
-    share leans on the whole bank's pattern where the series is thin. ``baseline`` repeats the last week.
+    A forecast is the series' recency-weighted weekly volume times the weekday's share of it. That
+    share leans on the pattern of all series together where the series is thin.
     """
-    series = ["country", "channel"]
-    daily = stage(
-        transactions.groupBy(F.expr("owner_country AS country"), "channel", "date").agg(F.expr("count(*) AS n"))
-    )
-    first_test_day = daily.selectExpr(f"date_sub(max(date), {horizon_days - 1})").scalar()
-    dated = daily.withColumn("origin", first_test_day).selectExpr("*", "datediff(date, origin) AS day")
-    past = dated.where("day < 0").selectExpr(
-        "*",
-        "pmod(day, 7) AS weekday",
-        f"n * pow({WEEKLY_DECAY}D, (-day - 1) DIV 7) AS weighted",
-        "(-day - 1) DIV 7 + 1 AS weeks",
+    weighted = past.selectExpr("*", "pmod(day, 7) AS weekday", "(-day - 1) DIV 7 AS weeks_ago").withColumn(
+        "weighted", F.expr(f"n * pow({WEEKLY_DECAY}D, weeks_ago)")
     )
-
-    grid = past.select(*series, "origin").distinct().selectExpr("*", "explode(sequence(0, 6)) AS weekday")
-    weekdays = union_all([past, grid]).groupBy(*series, "origin", "weekday").agg(
+    every_weekday = past.select(*SERIES, "origin").distinct().selectExpr("*", "explode(sequence(0, 6)) AS weekday")
+    weekdays = union_all([weighted, every_weekday]).groupBy(*SERIES, "origin", "weekday").agg(
         F.expr("coalesce(sum(weighted), 0) AS own"),
-        F.expr("max(weeks) AS weeks"),
-        F.expr("sum(if(day >= -7, n, 0)) AS baseline"),
-    )
-    whole_series = Window.partitionBy(*series)
-    bank_shares = ", ".join(f"try_divide(sum(if(weekday = {day}, weighted, 0)), sum(weighted))" for day in range(7))
-    fitted = weekdays.withColumns(
-        {"total": F.sum("own").over(whole_series), "weeks": F.max("weeks").over(whole_series)}
+        F.expr("max(weeks_ago) + 1 AS weeks"),
+        F.expr("sum(if(weeks_ago = 0, n, 0)) AS baseline"),
     )
-    fitted = fitted.withColumn("bank", past.selectExpr(f"array({bank_shares})").scalar())
+    whole_series = Window.partitionBy(*SERIES)
+    totals = {"total": F.sum("own").over(whole_series), "weeks": F.max("weeks").over(whole_series)}
+    shares = ", ".join(f"try_divide(sum(if(weekday = {day}, weighted, 0)), sum(weighted))" for day in range(7))
+    fitted = weekdays.withColumns(totals).withColumn("pooled", weighted.selectExpr(f"array({shares})").scalar())
+
     weekly_volume = f"total * (1 - {WEEKLY_DECAY}D) / (1 - pow({WEEKLY_DECAY}D, weeks))"
-    weekday_share = f"(own + {POOLING_ROWS} * coalesce(bank[weekday], 0)) / (total + {POOLING_ROWS})"
-    test_days = fitted.where(f"weekday < {horizon_days}").selectExpr(
-        "*", f"explode(sequence(weekday, {horizon_days - 1}, 7)) AS day"
-    )
-    forecasts = test_days.selectExpr(
-        *series, "date_add(origin, day) AS date", "baseline", f"{weekly_volume} * {weekday_share} AS forecast"
+    weekday_share = f"(own + {POOLING_ROWS} * coalesce(pooled[weekday], 0)) / (total + {POOLING_ROWS})"
+    return fitted.selectExpr(*SERIES, "origin", "weekday", "baseline", f"{weekly_volume} * {weekday_share} AS forecast")
+
+
+def backtest_volume_forecast(transactions: DataFrame, horizon_weeks: int = 4) -> DataFrame:
+    """Forecast the ledger's last weeks from the days before, beside what happened and a repeat of the week before."""
+    located = transactions.withColumnRenamed("owner_country", "country")
+    daily = stage(located.groupBy(*SERIES, "date").agg(F.expr("count(*) AS n")))
+    first_test_day = daily.selectExpr(f"date_sub(max(date), {7 * horizon_weeks - 1})").scalar()
+    dated = daily.withColumn("origin", first_test_day).selectExpr("*", "datediff(date, origin) AS day")
+    test_days = _weekday_forecasts(dated.where("day < 0")).selectExpr(
+        "*", f"explode(sequence(0, {horizon_weeks - 1})) AS week"
     )
-    return forecasts.join(daily, [*series, "date"], "left").selectExpr(
-        *series, "date", "coalesce(n, 0) AS actual", "baseline", "forecast"
+    forecasts = test_days.withColumn("date", F.expr("date_add(origin, 7 * week + weekday)"))
+    return forecasts.join(daily, [*SERIES, "date"], "left").selectExpr(
+        *SERIES, "date", "coalesce(n, 0) AS actual", "baseline", "forecast"
     )

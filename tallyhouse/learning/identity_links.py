@@ -86,6 +86,7 @@ def identity_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
 
     records = _doubtful_links(crm, customers).join(crm.drop("customer_id"), "row_no")
     links = _compared(lookup(stage(records), profiles, ["customer_id"], "inner"))
+    # A comparison has six levels at most, so its ratios are always broadcast.
     for comparison in _COMPARISONS:
         links = links.join(F.broadcast(_likelihood_ratios(tallies, comparison)), comparison, "left")
     odds = F.expr(" * ".join(["prior_odds", *(f"coalesce({comparison}_ratio, 1)" for comparison in _COMPARISONS)]))

@@ -48,7 +48,7 @@ CHURN_FEATURES = {
 }
 
 LOAN_FEATURES = {
-    "interest_rate": "if(interest_rate BETWEEN 0 AND 1, interest_rate, NULL)",
+    "interest_rate": "if(interest_rate BETWEEN 0 AND 1, 10 * (interest_rate - 0.25), NULL)",
     "rate_missing": "NOT coalesce(interest_rate BETWEEN 0 AND 1, false)",
     "term": "ln(if(term_months > 0, term_months, 36))",
     "principal": "log1p(coalesce(abs(principal_usd), 0))",

@@ -18,9 +18,11 @@ from tallyhouse.sources.store import TableStore
 MODEL_QUALITY = "model_quality"
 
 HASHED_FEATURES = 1 << 13
-RIDGE_PENALTY = 0.01
 MAX_ITERATIONS = 30
 
+# The ridge penalty is this over the number of examples, so it holds thin evidence back and then fades.
+PRIOR_STRENGTH = 10
+
 # Scores are rounded so that the order in which tasks finish cannot show in them.
 SCORE_PLACES = 6
 
@@ -74,7 +76,7 @@ def learn_probability(
 ) -> DataFrame:
     """Score every row with the probability of a true ``label``, by logistic regression on the train split.
 
-    ``features`` are SQL expressions: text is a category, a number is used as it is, and null leaves
+    ``features`` are SQL expressions: text is a category, a number should vary by about 1, and null leaves
     the feature out. The model is saved, scoring uses the saved copy, and its test quality is stored
     beside that of the ``baseline`` expression.
     """
@@ -83,14 +85,16 @@ def learn_probability(
     examples = stage(
         rows.selectExpr(key, "split", "label", "CAST(label AS DOUBLE) AS target", f"{baseline} AS baseline", *described)
     )
-    pipeline = Pipeline(
-        stages=[
-            FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(
-                labelCol="target", weightCol="weight", regParam=RIDGE_PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4
-            ),
-        ]
+    regression = LogisticRegression(
+        labelCol="target",
+        weightCol="weight",
+        regParam=PRIOR_STRENGTH / max(examples.where("split = 'train'").count(), 1),
+        standardization=False,
+        maxIter=MAX_ITERATIONS,
+        tol=1e-4,
     )
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
+    pipeline = Pipeline(stages=[hasher, regression])
     path = fit_and_save(name, pipeline, examples, key, 2, store)
     score = F.round(vector_to_array(F.col("probability"))[1], SCORE_PLACES)
     scored = PipelineModel.load(path).transform(examples).withColumn("score", score)

@@ -15,6 +15,9 @@ from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.layouts import Layout
 
+# Shared steps go by the name of their extract or history table, except for this one.
+BURSTS = "bursts"
+
 
 class step(cached_property):
     """A cached property that is computed only once even when several threads ask for it together."""
@@ -30,7 +33,9 @@ class LoadPlan:
     """The steps from extracts to star schema. Asking for a step reads only the extracts it depends on.
 
     ``plan["fact_loans"]`` is a warehouse table. The attributes are the same rows with their working
-    columns, such as a transaction's exact time or its owner's country.
+    columns, such as a transaction's exact time or its owner's country. For each source, ``*_rows``
+    is every raw row cleaned, ``*_screening`` decides each row's fate, and the plural is what is kept.
+    The ``*_ledger`` steps keep repeats and orphans; postings and transactions do not.
 
     A job that uses a step more than once passes ``keep``, which is handed each shared step's name
     and rows and returns a stored copy. By default nothing is stored.
@@ -158,7 +163,7 @@ class LoadPlan:
     @step
     def bursts(self) -> DataFrame:
         """Where the velocity rule fires. Every parseable row counts, even if another replaces it."""
-        return self._shared("bursts", fraud.find_bursts(self.parseable_ledger, self.policy.fraud))
+        return self._shared(BURSTS, fraud.find_bursts(self.parseable_ledger, self.policy.fraud))
 
     def _with_account(self, rows: DataFrame) -> DataFrame:
         return ledger.attach_account(rows, self.latest_account_rows, self.busy_accounts)

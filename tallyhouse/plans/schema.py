@@ -6,10 +6,13 @@ from typing import NamedTuple
 
 @dataclass(frozen=True)
 class Table:
+    """A warehouse table. Its files are sorted by ``date_column``, so that filters on it skip most pages."""
+
     name: str
     key: tuple[str, ...]
     columns: tuple[str, ...]
     usd_column: str | None = None
+    date_column: str | None = None
 
 
 def _names(text: str) -> tuple[str, ...]:
@@ -34,6 +37,7 @@ FACT_TRANSACTIONS = Table(
         "fraud_flag fraud_reason"
     ),
     usd_column="amount_usd",
+    date_column="date",
 )
 FACT_LOANS = Table(
     "fact_loans",
@@ -53,6 +57,7 @@ FACT_APP_EVENTS = Table(
     "fact_app_events",
     ("event_id",),
     _names("event_id customer_id date event_type device app_version session_id amount duration_sec success"),
+    date_column="date",
 )
 DIM_FX_RATES = Table("dim_fx_rates", ("date", "currency"), _names("date currency rate_to_usd"))
 

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.config import DEFAULT, Policy
+from tallyhouse.analytics import assurance
+from tallyhouse.config import DEFAULT, LEGACY, Policy
 from tallyhouse.jobs import fx_corrections, ledger_updates, publish
 from tallyhouse.jobs.load import EVERYTHING, Load, Scope, load, load_missing, require_no_orphans
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import quality, schema
 from tallyhouse.plans.customers import CRM_RECORD_COLUMNS
-from tallyhouse.plans.load import KEYED_EXTRACTS
+from tallyhouse.plans.load import KEYED_EXTRACTS, LoadPlan
 from tallyhouse.queries import plan_load
 from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import Extracts
@@ -121,6 +122,18 @@ def check_referential_integrity(
     return quality.referential_integrity(checks)
 
 
+def fx_rate_reliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's ledger was priced at a fallback, carried or out-of-range rate."""
+    plan = plan_load(spark, data_dir)
+    return assurance.rate_reliance(plan.priced_postings, plan.rates)
+
+
+def legacy_load_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored columns whose values change when the legacy quirks are dropped, and in how many rows."""
+    extracts = Extracts(spark, data_dir)
+    return assurance.load_differences(LoadPlan(extracts), LoadPlan(extracts, LEGACY))
+
+
 def merge_ledger_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the late ledger files into the transaction table, loading it first if need be; return the changes."""
     extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)

@@ -5,14 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import input_bytes
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ordered import OrderedBlocks
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.layouts import Layout
+from tallyhouse.sources.layouts import Layout, text_schema
 from tallyhouse.sources.scratch import stage
 
 FORMATS = ("parquet", "csv", "json", "jsonl")
@@ -56,15 +56,15 @@ class Extracts:
         self._supplied.add(layout)
 
     def check(self, layouts: Iterable[Layout]) -> None:
-        """Raise :class:`ExtractError` unless every input is there with all its columns."""
+        """Raise :class:`ExtractError` unless every input is there with all its columns. Text inputs are read now."""
         in_parallel(self.spark, [partial(self._check, layout) for layout in layouts if layout not in self._supplied])
 
     def _check(self, layout: Layout) -> None:
         path, file_format = self._locate(layout)
         if file_format == "parquet":
             _require(path, layout.schema.names, self.spark.read.parquet(path).columns)
-        elif file_format == "csv":
-            self._csv_header(path, layout)
+        elif layout not in self._frames:
+            self._frames[layout] = self._read(layout)
 
     def _locate(self, layout: Layout) -> tuple[str, str]:
         for stem in filter(None, (layout.name, layout.export_name)):
@@ -78,18 +78,23 @@ class Extracts:
         if file_format == "parquet":
             return _spread(self.spark.read.schema(layout.schema).parquet(path))
         if file_format == "csv":
-            schema = StructType([StructField(name, StringType()) for name in self._csv_header(path, layout)])
-            records = self.spark.read.schema(schema).options(**self._csv_options).csv(path)
-        else:
-            schema = StructType([StructField(h, layout.type_of(c)) for h, c in zip(layout.headers, layout.columns)])
-            records = self.spark.read.schema(schema).json(path, multiLine=file_format == "json")
-        return _numbered_in_file_order(records, layout)
-
-    def _csv_header(self, path: str, layout: Layout) -> list[str]:
-        """The columns of one file. Spark checks the header of every other file against them."""
-        header = self.spark.read.options(**self._csv_options).csv(path).columns
+            return _numbered_in_file_order(self._read_csv(path, layout), layout)
+        return _numbered_in_file_order(self._read_json(path, layout, is_array=file_format == "json"), layout)
+
+    def _read_csv(self, path: str, layout: Layout) -> DataFrame:
+        """The columns are taken from one file's header. Spark checks every other file's against it."""
+        reader = self.spark.read.options(**self._csv_options)
+        header = reader.csv(path).columns
         _require(path, layout.headers, header)
-        return header
+        return reader.schema(text_schema(header)).csv(path)
+
+    def _read_json(self, path: str, layout: Layout, is_array: bool) -> DataFrame:
+        """Values are read as text, so that a wrongly typed one cannot spoil its record or file.
+
+        A broken array would lose a whole file and is an error. A broken line gives an empty record.
+        """
+        reader = self.spark.read.schema(text_schema(layout.headers))
+        return reader.json(path, multiLine=is_array, mode="FAILFAST" if is_array else "PERMISSIVE")
 
 
 def _require(path: str, needed: Sequence[str], found: Sequence[str]) -> None:
@@ -105,7 +110,7 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 
 def _numbered_in_file_order(records: DataFrame, layout: Layout) -> DataFrame:
-    """Land text records as Parquet and number them from 1, by file name and position in the file.
+    """Land text records as Parquet, type them and number them from 1, by file name and position in the file.
 
     Spark reads splits in any order but counts up within each, so it is enough to order the splits
     and add up their sizes. The records themselves are not sorted.
@@ -124,4 +129,8 @@ def _numbered_in_file_order(records: DataFrame, layout: Layout) -> DataFrame:
     ends = in_order.with_running_total(in_order.split(splits), F.col("records"), "last_row_no", "all_records")
     offsets = ends.selectExpr("split", "last_row_no - last_counter AS offset")
     numbered = lookup(landed, offsets, ["split"], "inner", row_id=["counter"])
-    return numbered.selectExpr("counter + offset AS row_no", *layout.columns)
+    nested = {
+        column: F.from_json(column, struct) for column, struct in layout.types.items() if isinstance(struct, StructType)
+    }
+    plain = {column: F.col(column).try_cast(kind) for column, kind in layout.types.items() if column not in nested}
+    return numbered.selectExpr("counter + offset AS row_no", *layout.columns).withColumns(nested | plain)

@@ -1,6 +1,6 @@
 """The declared layout of every input."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
@@ -50,6 +50,11 @@ class Layout:
         return StructType([StructField("row_no", LongType()), *(StructField(c, self.type_of(c)) for c in self.columns)])
 
 
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema in which all of these columns are text."""
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _names(text: str) -> tuple[str, ...]:
     return tuple(text.split())
 

@@ -13,6 +13,7 @@ from tallyhouse.operators.timeline import time_cell, with_session_start
 from tallyhouse.plans.contacts import clean_app_events
 from tallyhouse.plans.schema import FACT_APP_EVENTS
 from tallyhouse.plans.screening import raw_record, rejected, with_owner
+from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
 from tallyhouse.sources.deliveries import parse_json_uploads
 from tallyhouse.sources.scratch import stage
@@ -22,6 +23,13 @@ from tallyhouse.streaming.feeds import Feed, follow
 FAILURE_WINDOWS = "app_failure_windows"
 SESSIONS = "app_sessions"
 
+# What each job remembers of earlier batches.
+APPLIED_UPLOADS = "applied_uploads"
+COUNTED_EVENTS = "counted_app_events"
+SESSION_EVENTS = "session_events"
+
+UPLOAD_ORDER = ("row_no", "event_pos")
+
 WINDOW_SECONDS = HOUR
 SLIDE_SECONDS = 15 * MINUTE
 MIN_ALERT_FAILURES = 3
@@ -44,16 +52,19 @@ def _apply_uploads(transaction: Transaction, uploads: DataFrame, customers: Data
     logged = parse_json_uploads(uploads).withColumn("metadata", F.struct(*layouts.EVENT_METADATA.names))
     cleaned = clean_app_events(logged).withColumn("reject_reason", F.expr("if(outcome = 'ok', reject_reason, outcome)"))
     events = stage(with_owner(cleaned, customers))
-    evidence = F.when(F.expr("outcome = 'ok'"), raw_record("raw")).otherwise(F.col("payload")).alias("raw_record")
-    increments.quarantine(transaction, source, rejected(events, source, "event_id", evidence))
 
-    contenders = events.where("reject_reason IS NULL OR reject_reason = 'orphan'").selectExpr(
-        *FACT_APP_EVENTS.columns, f"reject_reason IS NOT NULL AS {DELETED}", "row_no", "event_pos"
-    )
-    winners = increments.latest_arrivals(
-        transaction, "applied_uploads", contenders, "event_id", ["row_no", "event_pos"]
-    )
-    transaction.upsert(FACT_APP_EVENTS.name, winners.drop("row_no", "event_pos"), FACT_APP_EVENTS.key)
+    def upsert_winners() -> None:
+        contenders = events.where("reject_reason IS NULL OR reject_reason = 'orphan'").selectExpr(
+            *FACT_APP_EVENTS.columns, f"reject_reason IS NOT NULL AS {DELETED}", *UPLOAD_ORDER
+        )
+        winners = increments.latest_arrivals(transaction, APPLIED_UPLOADS, contenders, "event_id", UPLOAD_ORDER)
+        transaction.upsert(FACT_APP_EVENTS.name, winners.drop(*UPLOAD_ORDER), FACT_APP_EVENTS.key)
+
+    def quarantine_faults() -> None:
+        evidence = F.when(F.expr("outcome = 'ok'"), raw_record("raw")).otherwise(F.col("payload")).alias("raw_record")
+        increments.quarantine(transaction, source, rejected(events, source, "event_id", evidence))
+
+    in_parallel(transaction.spark, [upsert_winners, quarantine_faults])
 
 
 def watch_failures(feed: Feed, store: TableStore) -> None:
@@ -64,7 +75,7 @@ def watch_failures(feed: Feed, store: TableStore) -> None:
 
 def _revise_failure_windows(transaction: Transaction, events: DataFrame) -> None:
     key = ["window_start", "device"]
-    unseen = increments.first_sightings(transaction, "counted_app_events", events)
+    unseen = increments.first_sightings(transaction, COUNTED_EVENTS, events)
     quarters = unseen.groupBy("device", time_cell("t", SLIDE_SECONDS).alias("quarter")).agg(
         F.expr("count(*) AS event_count"), F.expr("count_if(success = 0) AS failure_count")
     )
@@ -94,7 +105,7 @@ def derive_sessions(feed: Feed, store: TableStore, gap: int = SESSION_GAP_SECOND
 
 def _revise_sessions(transaction: Transaction, events: DataFrame, gap: int) -> None:
     """Merge new events with the stored sessions that they may touch; sessions that are absorbed are removed."""
-    arrived = increments.first_sightings(transaction, "session_events", events)
+    arrived = increments.first_sightings(transaction, SESSION_EVENTS, events)
     spans = [
         arrived.selectExpr(
             "customer_id", "t AS first_t", "t AS last_t", "1L AS events", "CAST(NULL AS BIGINT) AS stored_start"
@@ -130,8 +141,9 @@ def _sessions_in_reach(sessions: DataFrame, arrived: DataFrame, gap: int) -> Dat
     reach = arrived.groupBy("customer_id").agg(
         F.expr(f"min(t) - {gap} AS reach_from"), F.expr(f"max(t) + {gap} AS reach_until")
     )
-    stored = sessions.withColumns({"first_t": to_seconds("started_at"), "last_t": to_seconds("ended_at")})
-    touched = stored.join(broadcast_if_small(reach), "customer_id").where(
-        "last_t >= reach_from AND first_t <= reach_until"
-    )
+    # The semi-join reaches the scan, so other customers' sessions are dropped before versions are resolved.
+    active = sessions.join(broadcast_if_small(reach), "customer_id", "left_semi")
+    stored = active.withColumns({"first_t": to_seconds("started_at"), "last_t": to_seconds("ended_at")})
+    in_reach = "last_t >= reach_from AND first_t <= reach_until"
+    touched = stored.join(broadcast_if_small(reach), "customer_id").where(in_reach)
     return touched.selectExpr("customer_id", "first_t", "last_t", "event_count AS events", "first_t AS stored_start")

@@ -1,28 +1,38 @@
 """Keep the customer dimension current from the CRM feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.jobs import increments
 from tallyhouse.operators.lookup import broadcast_if_small
 from tallyhouse.plans import customers, quality
 from tallyhouse.plans.schema import CRM_COLUMNS, DIM_CUSTOMER, MASTER_COLUMNS
+from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.streaming.feeds import Feed, follow
 
+APPLIED_RECORDS = "applied_crm_records"
+
 
 def merge_crm_updates(feed: Feed, warehouse: TableStore) -> None:
     """Give each customer the CRM values of their latest record so far. No customer is added or removed."""
     # The feed never changes the master columns, so they are read from the tables as they stand now.
     master = warehouse.snapshot()[DIM_CUSTOMER.name].select(*MASTER_COLUMNS)
+    stream = feed.read(warehouse.spark, layouts.CRM)
+    follow(DIM_CUSTOMER.name, stream, warehouse, partial(_apply_records, master=master), feed.poll_interval)
+
+
+def _apply_records(transaction: Transaction, raw: DataFrame, master: DataFrame) -> None:
+    records = stage(customers.resolve_identities(customers.clean_crm(raw), master))
 
-    def apply_records(transaction: Transaction, raw: DataFrame) -> None:
-        records = stage(customers.resolve_identities(customers.clean_crm(raw), master))
-        increments.audit(transaction, layouts.CRM.name, quality.reconstructed_identities(records))
+    def update_customers() -> None:
         resolved = records.where("customer_id IS NOT NULL").select("customer_id", "row_no", *CRM_COLUMNS)
-        latest = increments.latest_arrivals(transaction, "applied_crm_records", resolved, "customer_id", ["row_no"])
+        latest = increments.latest_arrivals(transaction, APPLIED_RECORDS, resolved, "customer_id", ["row_no"])
         updated = master.join(broadcast_if_small(latest), "customer_id")
         transaction.upsert(DIM_CUSTOMER.name, updated.select(*DIM_CUSTOMER.columns), DIM_CUSTOMER.key)
 
-    follow(DIM_CUSTOMER.name, feed.read(warehouse.spark, layouts.CRM), warehouse, apply_records, feed.poll_interval)
+    audit = partial(increments.audit, transaction, layouts.CRM.name, quality.reconstructed_identities(records))
+    in_parallel(transaction.spark, [update_customers, audit])

@@ -38,11 +38,15 @@ def read_extracts(folder: str) -> dict[str, list[dict]]:
 
 
 def sql_rows(folder: str, name: str) -> list[dict]:
-    """The result of a query's plain SQL statement over a folder of extracts."""
+    """The result of the named plain SQL statement over a folder of extracts."""
+    return run_sql(folder, plain_sql.statement(name))
+
+
+def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for layout in ALL_LAYOUTS:
             connection.execute(f"CREATE VIEW {layout.name} AS SELECT * FROM '{folder}/{layout.name}.parquet'")
-        result = connection.sql(plain_sql.statement(name))
+        result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 

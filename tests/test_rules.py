@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.config import DEFAULT, LEGACY, FraudRules, Policy
 from tallyhouse.plans.load import LoadPlan
 from tallyhouse.queries import cleaning, plan_load
+from tallyhouse.queries.warehouse import legacy_load_differences
 from tallyhouse.reports import kpi
 from tallyhouse.sources.extracts import Extracts
 from tests.support import tuples_of, write_extracts
@@ -142,3 +143,14 @@ def test_legacy_quirks(spark, quirks_dir, policy, born, minutes, portfolios, rat
     assert tuples_of(kpi.churn_distribution(plan, policy.legacy), "customers") == [(rated,)]
     assert tuples_of(kpi.high_value_at_risk(plan, policy.legacy), "total_deposits_usd") == at_risk
     assert labels(spark, quirks_dir, policy) == ["velocity"] + [last_label] * 5
+
+
+def test_legacy_differences_name_each_quirk(spark, quirks_dir):
+    differences = legacy_load_differences(spark, quirks_dir)
+    assert tuples_of(differences, *differences.columns) == [
+        ("dim_account", "balance_usd", 1, 3),
+        ("dim_customer", "dob", 1, 2),
+        ("fact_support_tickets", "created_at", 3, 3),
+        ("fact_support_tickets", "resolved_at", 3, 3),
+        ("fact_transactions", "fraud_reason", 1, 1),
+    ]

@@ -93,6 +93,27 @@ def test_rows_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     assert tuples_of(numbered, "row_no", "acc_num") == [(number, str(number)) for number in range(1, 1001)]
 
 
+def test_odd_json_exports(spark, tmp_path):
+    """The damaged files are made up for the test."""
+    mistyped = '{"event_id": 7, "metadata": {"amount": "n/a", "duration_sec": 3}}'
+    texts = {
+        "array/app_events.json": f"[{mistyped}, {{}}]",
+        "lines/app_events.jsonl": f'{mistyped}\n{{"cut',
+        "cut/app_events.json": "[{}, {",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(text)
+    for folder in ("array", "lines"):
+        events = Extracts(spark, tmp_path / folder)[layouts.APP_EVENTS].select("*", "metadata.*")
+        assert tuples_of(events, "row_no", "event_id", "amount", "duration_sec") == [
+            (1, "7", None, 3),
+            (2, None, None, None),
+        ]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Extracts(spark, tmp_path / "cut").check([layouts.APP_EVENTS])
+
+
 def test_bad_input_fails_before_any_write(spark, bank_dir, tmp_path):
     extracts, target = shutil.copytree(bank_dir, tmp_path / "extracts"), TableStore(spark, tmp_path / "warehouse")
     with pytest.raises(IntegrityError, match="refers to unknown"):
