@@ -1,16 +1,20 @@
 """Suspicious patterns in the ledger that the four rules do not describe on their own."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT, FraudRules
 from tallyhouse.functions.numbers import USD_TOTAL
 from tallyhouse.functions.temporal import DAY, WEEK, from_seconds, to_seconds
 from tallyhouse.functions.text import trimmed
-from tallyhouse.operators.lookup import HotKeys, lookup
+from tallyhouse.operators.frames import compute_once
+from tallyhouse.operators.lookup import HotKeys, lookup, with_true_size
 from tallyhouse.operators.timeline import Timeline, time_cell, with_session_start
 from tallyhouse.sources.scratch import stage
 
+# Squares of amounts from here on could overflow a decimal sum.
+_HUGE_USD = 10**11
+
 
 def velocity_episodes(rapid_rows: DataFrame, rules: FraudRules = DEFAULT.fraud) -> DataFrame:
     """Group the ledger rows that lie in bursts into one case per unbroken run on an account.
@@ -54,53 +58,50 @@ def structuring(transactions: DataFrame, low_usd: int = 4000, high_usd: int = 50
     )
 
 
-def amount_outliers(transactions: DataFrame, days: int = 365, min_history: int = 10, min_z: float = 4.0) -> DataFrame:
-    """Transactions more than ``min_z`` standard deviations above their account's preceding ``days``.
+def _daily_histories(priced: DataFrame, days: int, min_history: int) -> DataFrame:
+    """Per account and day: its largest amount, and the count, mean and deviation of the preceding ``days``.
 
-    The history is summed from one row per account and day, so the window's length is bounded by the
-    calendar. Only days whose largest amount stands out are joined back to their transactions.
+    The window runs over one row per day, so it is bounded by the calendar. Sums are decimals, which
+    makes the deviation of equal amounts exactly 0; doubles take over only where those would overflow.
     """
-    priced = stage(transactions.where("amount_usd IS NOT NULL").select("txn_id", "account_id", "date", "amount_usd"))
     daily = priced.groupBy("account_id", "date").agg(
+        F.expr("max(amount_usd) AS largest"),
         F.expr("count(*) AS n"),
         F.expr("sum(amount_usd) AS total"),
-        F.expr("try_sum(amount_usd * amount_usd) AS squares"),
-        F.expr("sum(pow(amount_usd, 2)) AS rough_squares"),
-        F.expr("max(amount_usd) AS largest"),
+        F.expr(f"sum(if(amount_usd < {_HUGE_USD}, amount_usd * amount_usd, 0)) AS squares"),
+        F.expr(f"sum(if(amount_usd < {_HUGE_USD}, 0, pow(amount_usd, 2))) AS huge_squares"),
     )
-    past = Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
-    sums = {name: F.try_sum(name).over(past) for name in ("n", "total", "squares", "rough_squares")}
 
-    # Decimals keep the variance exact, so equal amounts give exactly 0; doubles take over where they would overflow.
+    def running(name: str, until: int) -> Column:
+        by_day = Window.partitionBy("account_id").orderBy("day")
+        return F.zeroifnull(F.sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, until)))
+
+    sums = {name: running(name, -1) - running(name, -days - 1) for name in ("n", "total", "squares", "huge_squares")}
     exact = (
         "CAST(n AS DECIMAL(13,0)) * CAST(squares AS DECIMAL(38,4))"
         " - CAST(total AS DECIMAL(18,2)) * CAST(total AS DECIMAL(18,2))"
     )
-    spread = f"if(n * rough_squares < 1e31, CAST({exact} AS DOUBLE), n * rough_squares - pow(total, 2))"
-    history = daily.withColumns(sums).where(f"n >= {min_history}").selectExpr(
-        "account_id",
-        "date",
-        "largest",
-        "n AS history_count",
-        "CAST(total AS DOUBLE) / n AS mean_usd",
-        f"sqrt(greatest({spread}, 0) / n / (n - 1)) AS stddev_usd",
-    )
+    scaled = "n * (huge_squares + squares)"
+    spread = f"if(huge_squares = 0 AND {scaled} < 1e31, CAST({exact} AS DOUBLE), greatest({scaled} - pow(total, 2), 0))"
+    histories = daily.withColumn("day", F.unix_date("date")).withColumns(sums).where(f"n >= {min_history}")
+    moments = {"mean_usd": F.expr("CAST(total AS DOUBLE) / n"), "stddev_usd": F.expr(f"sqrt({spread} / n / (n - 1))")}
+    return compute_once(histories, moments).selectExpr("account_id", "date", "largest", "n AS history_count", *moments)
 
-    def z_score(amount: str) -> str:
-        return f"try_divide({amount} - mean_usd, stddev_usd)"
 
-    suspects = lookup(
-        priced, history.where(f"{z_score('largest')} > {min_z}"), ["account_id", "date"], "inner", ["txn_id"]
-    )
-    return suspects.selectExpr(
-        "txn_id",
-        "account_id",
-        "amount_usd",
-        "history_count",
-        "mean_usd",
-        "stddev_usd",
-        f"{z_score('amount_usd')} AS z_score",
-    ).where(f"z_score > {min_z}")
+def amount_outliers(transactions: DataFrame, days: int = 365, min_history: int = 10, min_z: float = 4.0) -> DataFrame:
+    """Transactions more than ``min_z`` standard deviations above their account's preceding ``days``.
+
+    Only the days whose largest amount stands out are joined back to their transactions.
+    """
+
+    def z_score(amount: str) -> Column:
+        return F.expr(f"try_divide({amount} - mean_usd, stddev_usd)")
+
+    priced = stage(transactions.where("amount_usd IS NOT NULL").select("txn_id", "account_id", "date", "amount_usd"))
+    suspect_days = with_true_size(_daily_histories(priced, days, min_history).where(z_score("largest") > min_z))
+    suspects = lookup(priced, suspect_days, ["account_id", "date"], "inner", ["txn_id"])
+    outliers = suspects.withColumn("z_score", z_score("amount_usd")).where(f"z_score > {min_z}")
+    return outliers.select("txn_id", "account_id", "amount_usd", "history_count", "mean_usd", "stddev_usd", "z_score")
 
 
 def reports_matched(tickets: DataFrame, transactions: DataFrame) -> DataFrame:

@@ -1,14 +1,24 @@
 """Iterative graph algorithms. Each step is staged in shared storage, so a lost executor costs one step."""
 
-from itertools import count
+from collections.abc import Iterator
+from itertools import chain, count, repeat
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.temporal import WEEK
+from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.lookup import lookup, repeated_lookup
+from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.scratch import stage
 
+# Most searches end within this many steps, so shortcuts are not worth building before then.
+PLAIN_STEPS = 12
+
+# Shortcuts link a move only to an arrival this recent. Slower relays are still followed move by move.
+RELAY_SECONDS = WEEK
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the undirected edges ``(source, target)``.
@@ -42,19 +52,24 @@ def _renamed(rows: DataFrame, column: str, merge: DataFrame, row_id: str) -> Dat
     return joined.withColumn(column, F.coalesce("_into", column)).drop("_into")
 
 
-def earliest_arrivals(moves: DataFrame, starts: DataFrame) -> DataFrame:
+def earliest_arrivals(moves: DataFrame, starts: DataFrame, plain_steps: int = PLAIN_STEPS) -> DataFrame:
     """``(node, reached)``: the earliest time at which each node can be reached from ``starts``.
 
-    ``starts`` are ``(node, reached)`` too. A move ``(source, target, t)`` can be taken if its source
-    was reached at or before ``t``. Each step follows only the nodes whose time has just improved,
-    and the search ends when none has, so paths may have any length.
+    ``starts`` are ``(node, reached)`` too. A stored move ``(source, target, t)`` can be taken if its
+    source was reached at or before ``t``. Each step follows the moves of the nodes whose time has just
+    improved, and the search ends only when none has. A search that outlasts ``plain_steps`` also
+    takes shortcuts of doubling length, so a long chain does not cost a step per move.
     """
     known = stage(starts.groupBy("node").agg(F.min("reached").alias("reached"), F.lit(True).alias("improved")))
+    shortcuts = chain(repeat(None, plain_steps), _relays(moves))
     with repeated_lookup(moves, ["source"], row_id=["target", "t"]) as moves_from:
         while not (frontier := known.where("improved")).isEmpty():
-            departures = moves_from(frontier.selectExpr("node AS source", "reached")).where("t >= reached")
-            times = union_all([known, departures.selectExpr("target AS node", "t AS arrived")])
-            best = times.groupBy("node").agg(
+            routes = moves_from(frontier.selectExpr("node AS source", "reached")).selectExpr("*", "t AS arrived")
+            if (paths := next(shortcuts)) is not None:
+                sources = known.selectExpr("node AS source", "reached")
+                routes = union_all([routes, lookup(paths, sources, ["source"], "inner", ["target", "arrived"])])
+            arrivals = routes.where("t >= reached").selectExpr("target AS node", "arrived")
+            best = union_all([known, arrivals]).groupBy("node").agg(
                 F.expr("least(min(reached), min(arrived)) AS reached"),
                 F.expr("min(reached) IS NULL OR min(arrived) < min(reached) AS improved"),
             )
@@ -62,6 +77,28 @@ def earliest_arrivals(moves: DataFrame, starts: DataFrame) -> DataFrame:
     return known.drop("improved")
 
 
+def _relays(moves: DataFrame) -> Iterator[DataFrame]:
+    """Paths ``(source, t, target, arrived)`` of 2, 4, 8 and more moves, starting over when none is left.
+
+    Each arrival is traced back along one route only, through whatever last ``fed`` its sender, so the
+    paths never outnumber the moves. They are all real paths, but not all that there are.
+    """
+    hops = top_per_key(moves.selectExpr("source", "t", "target", "t AS arrived"), ["target", "arrived"], ["source"])
+    receipts = hops.selectExpr("target AS source", "arrived AS t", "true AS received")
+    timeline = Timeline(["source"], RELAY_SECONDS, 0)
+    singles = stage(
+        timeline.answer(hops, "target", receipts, {"fed": timeline.latest("received", -RELAY_SECONDS, 0)["t"]})
+    )
+    paths = singles
+    while True:
+        heads = paths.selectExpr("source", "t", "fed", "target AS via", "arrived AS via_time")
+        tails = paths.where("fed IS NOT NULL").selectExpr("source AS via", "fed AS via_time", "target", "arrived")
+        paths = stage(lookup(tails, heads, ["via", "via_time"], "inner", ["target", "arrived"]).select(singles.columns))
+        yield paths
+        if paths.isEmpty():
+            paths = singles
+
+
 def personalised_pagerank(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
     """``(node, base, score)`` after a fixed number of simultaneous steps, starting from the base weights.
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import input_bytes
 from tallyhouse.session import broadcast_threshold, shuffle_partitions
+from tallyhouse.sources.scratch import stage
 
 LANE = "_lane"
 
@@ -40,6 +41,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def with_true_size(table: DataFrame) -> DataFrame:
+    """Store a table that is usually a sliver of large inputs, so that the size check sees how small it is."""
+    return table if fits_broadcast(table) else stage(table)
+
+
 class HotKeys:
     """Gives each key that dominates ``rows`` a number of lanes in proportion to its share.
 

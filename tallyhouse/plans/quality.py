@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import as_rows, union_all
-from tallyhouse.operators.lookup import broadcast_if_small
+from tallyhouse.operators.lookup import broadcast_if_small, with_true_size
 from tallyhouse.plans import contacts, fields, fx, schema
 from tallyhouse.plans.fields import DateField, DecimalField
 from tallyhouse.plans.load import KEYED_EXTRACTS, LoadPlan
@@ -40,7 +40,7 @@ def rejects(plan: LoadPlan, layout: Layout) -> DataFrame:
 
 def quarantine(plan: LoadPlan, layout: Layout) -> DataFrame:
     """The rejects with their raw values, which are fetched again rather than carried through every shuffle."""
-    faulty = rejects(plan, layout)
+    faulty = with_true_size(rejects(plan, layout))
     with_values = plan.extracts[layout].join(broadcast_if_small(faulty), "row_no")
     return with_values.select(*faulty.columns, raw_record(F.struct(*layout.columns)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import or_empty, trimmed
-from tallyhouse.operators.lookup import HotKeys, lookup
+from tallyhouse.operators.lookup import HotKeys, lookup, with_true_size
 from tallyhouse.sources.layouts import Layout
 
 OWNER_COLUMNS = ("owner_country", "owner_segment")
@@ -87,7 +87,8 @@ class Screened:
             kept.append(pick_by("content", "row_no").alias("kept_content"))
             result.append(F.expr("content <=> kept_content AS identical"))
         repeated = rows.groupBy("record_key").agg(F.count("*").alias("copies"), *kept).where("copies > 1")
-        return lookup(rows, repeated, ["record_key"], "inner").where("row_no != kept_row_no").select(result)
+        contested = lookup(rows, with_true_size(repeated), ["record_key"], "inner")
+        return contested.where("row_no != kept_row_no").select(result)
 
     def _comparable_content(self) -> Column:
         text = [or_empty(f"raw.{name}").alias(name) for name in self.layout.text_columns]

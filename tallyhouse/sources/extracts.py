@@ -20,6 +20,7 @@ FORMATS = ("parquet", "csv", "json", "jsonl")
 # A Parquet input between these sizes is worth parsing on all cores but may be a single row group.
 SPREAD_FROM_BYTES = 1 << 20
 SPREAD_UNTIL_BYTES = 128 << 20
+MAX_SPREAD = 64
 
 
 class ExtractError(Exception):
@@ -104,8 +105,9 @@ def _require(path: str, needed: Sequence[str], found: Sequence[str]) -> None:
 
 
 def _spread(rows: DataFrame) -> DataFrame:
-    if SPREAD_FROM_BYTES <= input_bytes(rows) <= SPREAD_UNTIL_BYTES:
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_no")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if SPREAD_FROM_BYTES <= input_bytes(rows) <= SPREAD_UNTIL_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(min(cores, MAX_SPREAD), "row_no")
     return rows
 
 

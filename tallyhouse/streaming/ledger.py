@@ -70,4 +70,4 @@ def monitor_channel_volume(feed: Feed, store: TableStore, accounts: DataFrame, r
     def store_totals(transaction: Transaction, revised: DataFrame) -> None:
         transaction.upsert(CHANNEL_VOLUME, revised, ["date", "country", "channel"])
 
-    follow(CHANNEL_VOLUME, totals, store, store_totals, feed.poll_interval, output_mode="update")
+    follow(CHANNEL_VOLUME, totals, store, store_totals, feed.poll_interval, aggregated=True)

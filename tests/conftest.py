@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyhouse.jobs.load import load
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, overridden
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.store import TableStore
 from tests.hostile_bank import HostileBank
-from tests.support import AS_IF_LARGE, read_extracts, settings, write_extracts
+from tests.support import AS_IF_LARGE, read_extracts, write_extracts
 
 
 @pytest.fixture(scope="session")
@@ -29,7 +29,7 @@ def spark() -> SparkSession:
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 

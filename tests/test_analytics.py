@@ -3,16 +3,19 @@
 import calendar
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import combinations
+from statistics import stdev
 
 import pytest
 
+from tallyhouse.analytics.fraud_patterns import amount_outliers
 from tallyhouse.analytics.fraud_rules import audit_sample
 from tallyhouse.analytics.money_flows import transfer_risk_rank
 from tallyhouse.plans.star import StoredStar, with_owner_country
 from tallyhouse.queries import cleaning, fraud, plan_load, portfolio, service
 from tallyhouse.sources import layouts
-from tests.support import assert_same_rows, edit_distance, read_extracts, rows_of, sql_rows, write_extracts
+from tests.support import assert_same_rows, edit_distance, read_extracts, rows_of, sql_rows, tuples_of, write_extracts
 
 
 def grouped(rows: list[dict], *keys: str) -> dict[tuple, list[dict]]:
@@ -125,6 +128,24 @@ def test_dollar_yield_discounts_the_instalments_to_the_principal(spark, bank_dir
     assert not factors
 
 
+def test_outliers_need_a_history_that_varies_and_recover_from_a_huge_amount(spark):
+    start = date(2021, 1, 1)
+    histories = {
+        "steady": [(400, "0.10")] * 12,
+        "varied": [(400, "10"), (400, "11")] * 6,
+        "huge long ago": [(0, "9e15"), *[(400, "10"), (400, "11")] * 6],
+        "huge lately": [(399, "9e15"), *[(400, "10"), (400, "11")] * 6],
+    }
+    rows = [
+        (f"{account} {number}", account, start + timedelta(day), Decimal(amount))
+        for account, history in histories.items()
+        for number, (day, amount) in enumerate([*history, (401, "100")])
+    ]
+    transactions = spark.createDataFrame(rows, "txn_id string, account_id string, date date, amount_usd decimal(18,2)")
+    found = tuples_of(amount_outliers(transactions), "account_id", "stddev_usd")
+    assert found == [(account, pytest.approx(stdev([10, 11] * 6))) for account in ("huge long ago", "varied")]
+
+
 def test_profile(spark, bank_dir):
     raw = read_extracts(bank_dir)
     profiles = {

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import accumulate, groupby, pairwise, product
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -150,3 +151,24 @@ def test_earliest_arrivals_never_go_back_in_time(spark):
         stage(moves), spark.createDataFrame([("a", 10), ("a", 40)], "node string, reached bigint")
     )
     assert tuples_of(reached, "node", "reached") == [("a", 10), ("b", 10), ("c", 10), ("d", 15), ("e", 20)]
+
+
+def test_earliest_arrivals_take_shortcuts_along_a_long_chain(spark, monkeypatch):
+    generator = random.Random(5)
+    relay = [(node, node + 1, node // 2 * 60) for node in range(600) if node != 550]
+    side_payments = [
+        (generator.randrange(700), generator.randrange(601, 700), generator.randrange(18_000)) for _ in range(200)
+    ]
+    decoys = [(999, node, node // 2 * 60) for node in (200, 400)]
+    moves = relay + side_payments + decoys
+    expected = {0: 0}
+    for source, target, t in sorted(moves, key=lambda move: (move[2], move[0])):
+        if source in expected:
+            expected.setdefault(target, t)
+
+    counted_stage = Mock(wraps=stage)
+    monkeypatch.setattr("tallyhouse.operators.graph.stage", counted_stage)
+    stored = stage(spark.createDataFrame(moves, "source int, target int, t bigint"))
+    reached = earliest_arrivals(stored, spark.createDataFrame([(0, 0)], "node int, reached bigint"), plain_steps=0)
+    assert dict(reached.collect()) == expected
+    assert 550 in expected and counted_stage.call_count < 100

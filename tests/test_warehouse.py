@@ -17,10 +17,11 @@ from tallyhouse.jobs.load import IntegrityError, Scope, load
 from tallyhouse.plans import quality, schema
 from tallyhouse.plans.load import KEYED_EXTRACTS
 from tallyhouse.queries.warehouse import merge_ledger_deliveries, restate_after_fx_corrections
+from tallyhouse.session import overridden
 from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import ExtractError, Extracts
 from tallyhouse.sources.store import TableStore
-from tests.support import assert_same_rows, read_extracts, rows_of, settings, sql_rows, tuples_of, write_extracts
+from tests.support import assert_same_rows, read_extracts, rows_of, sql_rows, tuples_of, write_extracts
 from tests.test_deliveries import expected_records
 
 STATEMENT_OF_TABLE = {
@@ -88,7 +89,7 @@ def test_rows_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     rows = [dict.fromkeys(layouts.ACCOUNTS.columns, str(number)) for number in range(1, 1001)]
     for name, part in (("1.csv", rows[:50]), ("2.csv", rows[50:900]), ("3.csv", rows[900:])):
         write_csv(tmp_path / "core_accounts.csv" / name, layouts.ACCOUNTS, part)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         numbered = Extracts(spark, tmp_path, multiline_csv=False)[layouts.ACCOUNTS]
     assert tuples_of(numbered, "row_no", "acc_num") == [(number, str(number)) for number in range(1, 1001)]
 
