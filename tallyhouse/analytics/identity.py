@@ -13,6 +13,9 @@ from tallyhouse.sources.scratch import stage
 # An email or phone that more customers than this share is a placeholder, not a contact.
 MAX_SHARERS = 20
 
+# The holders of a name are dealt over lanes, so that the pairs of a very common name come from many tasks.
+NAME_LANES = 64
+
 
 def _named(customers: DataFrame) -> DataFrame:
     """The customers with both names, and ``text``: their full name in lower case."""
@@ -30,10 +33,9 @@ def duplicate_candidates(customers: DataFrame) -> DataFrame:
     people = stage(lookup(people, shared_blocks, block, "left_semi", ["customer_id"]))
     names = people.select(*block, "text").distinct()
 
-    # The holders of a name are dealt over lanes, so the pairs of a very common name come from many tasks.
     first = people.selectExpr(*block, "text AS left_text", "customer_id AS customer_id_a")
     second = people.selectExpr(*block, "text AS right_text", "customer_id AS customer_id_b")
-    second = second.withColumn(LANE, lane_of(customers.sparkSession, "customer_id_b"))
+    second = second.withColumn(LANE, lane_of("customer_id_b", NAME_LANES))
     laned = similar_texts(names, names, block).join(second.drop("customer_id_b").distinct(), [*block, "right_text"])
     pairs = laned.join(first, [*block, "left_text"]).join(second, [*block, "right_text", LANE])
     return pairs.where("customer_id_a < customer_id_b").select("customer_id_a", "customer_id_b", "edit_distance")
@@ -50,14 +52,10 @@ def match_orphan_crm(crm: DataFrame, customers: DataFrame) -> DataFrame:
     Ties go to the smallest id. Both sides are reduced to distinct names before they are compared.
     """
     orphans = stage(crm.where("customer_id IS NULL").selectExpr("row_no", "crm_id", "crm_name AS text"))
-    holders = stage(
-        unclaimed_customers(customers, crm).groupBy("text").agg(
-            F.expr("count(*) AS holders"), F.expr("min(customer_id) AS customer_id")
-        )
-    )
-    matches = similar_texts(orphans.select("text").distinct(), holders).join(
-        holders.withColumnRenamed("text", "right_text"), "right_text"
-    )
+    by_name = unclaimed_customers(customers, crm).groupBy("text")
+    holders = stage(by_name.agg(F.expr("count(*) AS holders"), F.expr("min(customer_id) AS customer_id")))
+    close = similar_texts(orphans.select("text").distinct(), holders)
+    matches = close.join(holders.withColumnRenamed("text", "right_text"), "right_text")
     best = matches.groupBy(F.expr("left_text AS text")).agg(
         F.expr("sum(holders) AS candidates"), F.expr("min(struct(edit_distance, customer_id)) AS best")
     )
@@ -90,12 +88,9 @@ def contact_clusters(customers: DataFrame, crm: DataFrame, max_sharers: int = MA
     )
     held = stage(held.where("contact != ''").distinct())
     shared = held.groupBy("kind", "contact").agg(F.expr("count(*) AS sharers"), F.expr("min(customer_id) AS target"))
-    linked = lookup(
-        held, shared.where(f"sharers > 1 AND sharers <= {max_sharers}"), ["kind", "contact"], "inner", ["customer_id"]
-    )
-    members = stage(
-        connected_components(linked.selectExpr("customer_id AS source", "target").where("source != target"))
-    )
+    genuine = shared.where(f"sharers > 1 AND sharers <= {max_sharers}")
+    linked = lookup(held, genuine, ["kind", "contact"], "inner", ["customer_id"]).where("customer_id != target")
+    members = stage(connected_components(linked.selectExpr("customer_id AS source", "target")))
     clusters = members.groupBy("component").agg(F.expr("min(node) AS cluster_id"), F.expr("count(*) AS cluster_size"))
     clustered = lookup(members, clusters, ["component"], "inner", ["node"]).withColumnRenamed("node", "customer_id")
     return customers.join(broadcast_if_small(clustered), "customer_id", "left").selectExpr(

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import Policy
 from tallyhouse.jobs import fx_corrections, ledger_updates, publish
-from tallyhouse.jobs.load import load
+from tallyhouse.jobs.load import IntegrityError, load
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources import layouts
-from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.extracts import ExtractError, Extracts
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.feeds import Feed
 
@@ -55,9 +55,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any query by name."""
+    query = all_queries()[args.name]
     feeds = [Feed(folder, args.files_per_batch, args.poll) for folder in args.feed]
-    storage = [args.out, *feeds] if args.out or feeds else []
-    return all_queries()[args.name](spark, args.input, *storage)
+    arguments = [spark, args.input, args.out, *feeds] if args.out or feeds else [spark, args.input]
+    if len(arguments) > len(inspect.signature(query).parameters):
+        raise argparse.ArgumentError(None, f"{args.name} has no use for these --out or --feed options")
+    return query(*arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,9 +87,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_publish, "warehouse", "reports").add_argument("--legacy", **legacy)
     command(_sql, "warehouse", "statement")
     command(_compact, "warehouse")
-    run = command(_run, "name", "input")
+    run = command(_run)
+    run.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that 'list' prints")
+    run.add_argument("input")
     run.add_argument("--out", metavar="FOLDER", help="where the query keeps its tables, models or stream progress")
-    run.add_argument("--feed", action="append", default=[], metavar="FOLDER", help="a live feed for a streaming query")
+    run.add_argument(
+        "--feed", action="append", default=[], metavar="FOLDER", help="a live feed, once for each that the query reads"
+    )
     run.add_argument("--poll", metavar="INTERVAL", help="keep watching the feed, for example every '1 minute'")
     run.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch, help="the largest batch of a feed")
     return parser
@@ -99,9 +106,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
         return
-    if args.command == "run" and args.name not in all_queries():
-        parser.error(f"there is no query {args.name}; see 'tallyhouse list'")
-    result = args.action(build_session(), args)
+    try:
+        result = args.action(build_session(), args)
+    except (argparse.ArgumentError, ExtractError, IntegrityError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if result is None:
         return
     if args.save:

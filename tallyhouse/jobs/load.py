@@ -117,9 +117,11 @@ def load(extracts: Extracts, warehouse: TableStore, scope: Scope = EVERYTHING, p
             for layout in scope.audited
             if record != schema.QUARANTINE or layout in quality.SCREENED_EXTRACTS
         ]
-        in_parallel(extracts.spark, writes)
-        if is_full and (violation := quality.key_violations(transaction).first()):
-            raise IntegrityError(violation.problem)
+        # The bursts do not depend on the ledger's screening, so they need not wait for it.
+        head_start = [lambda: plan.bursts] if schema.FACT_TRANSACTIONS in scope.tables else []
+        in_parallel(extracts.spark, head_start + writes)
+        if is_full:
+            in_parallel(extracts.spark, [partial(_require_sound_keys, transaction, table) for table in scope.tables])
     return Load(plan, warehouse.snapshot())
 
 
@@ -138,6 +140,11 @@ def require_no_orphans(checks: DataFrame) -> None:
         )
 
 
+def _require_sound_keys(tables: Snapshot, table: Table) -> None:
+    if problem := quality.key_violations(tables, table).agg(F.min("problem")).first()[0]:
+        raise IntegrityError(problem)
+
+
 def _keep_step(transaction: Transaction, scope: Scope, name: str, rows: DataFrame) -> DataFrame:
     """Store a step of the plan if it belongs in the warehouse or if several writes will read it."""
     if name in (_HISTORY_OF_TABLE.get(table) for table in scope.tables):

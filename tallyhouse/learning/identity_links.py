@@ -35,10 +35,9 @@ def _training_pairs(trusted: DataFrame) -> DataFrame:
     deck = F.pmod(F.hash("row_no"), F.lit(shuffle_partitions(trusted.sparkSession)))
     shuffled = Window.partitionBy(deck).orderBy(F.xxhash64("row_no"))
     dealt = trusted.withColumn("other", F.lag(F.struct("customer_id", "core_name", "segment")).over(shuffled))
-    strangers = dealt.where("other.customer_id != customer_id").selectExpr(
-        "crm_name", "segment_crm", "other.*", "false AS is_match"
-    )
-    return _compared(union_all([strangers, trusted.selectExpr(*strangers.columns[:-1], "true AS is_match")]))
+    strangers = dealt.where("other.customer_id != customer_id").select("crm_name", "segment_crm", "other.*")
+    pairs = [trusted.withColumn("is_match", F.lit(True)), strangers.withColumn("is_match", F.lit(False))]
+    return _compared(union_all(pairs))
 
 
 def _likelihood_ratios(tallies: DataFrame, comparison: str) -> DataFrame:

@@ -15,7 +15,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the planner knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).where("false").select(*columns)
 
 
 def as_rows(records: Iterable[Mapping[str, Column]]) -> Column:
@@ -31,7 +32,7 @@ def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     every row again. A filter stays above a generator, so the columns pass through a one-row one.
     """
     others = [name for name in rows.columns if name not in columns]
-    return rows.withColumns(dict(columns)).select(*others, F.inline(F.array(F.struct(*columns))))
+    return rows.withColumns(dict(columns)).selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
 def input_bytes(rows: DataFrame) -> int:

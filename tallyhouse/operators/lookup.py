@@ -6,13 +6,12 @@ A hot key's rows are dealt over several *lanes*, and the join runs on the key an
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import input_bytes
-from tallyhouse.session import broadcast_threshold, shuffle_partitions
+from tallyhouse.session import broadcast_threshold, shared_property, shuffle_partitions
 from tallyhouse.sources.scratch import stage
 
 LANE = "_lane"
@@ -20,15 +19,16 @@ LANE = "_lane"
 # At most this many keys are split, which covers every key with 0.1% of the rows or more.
 MAX_HOT_KEYS = 1000
 
+# A key that owned every row would get this many lanes per shuffle partition, so that hashing evens out.
+LANES_PER_PARTITION = 4
 
-def lane_count(spark: SparkSession) -> int:
-    """The most lanes that a key can have: a few per shuffle partition, so that hashing evens out."""
-    return 4 * shuffle_partitions(spark)
 
+def lane_of(row_id: str, lanes: int = 2048) -> Column:
+    """A lane for every row, hot or not, for joins whose other side is built for just the lanes that occur.
 
-def lane_of(spark: SparkSession, row_id: str) -> Column:
-    """A row's lane. It is a hash of the row's identity, so a retried task assigns the same lane."""
-    return F.expr(f"pmod(hash({row_id}), {lane_count(spark)})")
+    It is a hash of the row's identity, so a retried task assigns the same lane.
+    """
+    return F.expr(f"pmod(hash({row_id}), {lanes})")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -57,12 +57,12 @@ class HotKeys:
         self._rows = rows
         self._hash = f"xxhash64({', '.join(keys)})"
 
-    @cached_property
+    @shared_property
     def _lanes(self) -> str:
         spark = self._rows.sparkSession
         hashes = self._rows.selectExpr(f"{self._hash} AS key").coalesce(spark.sparkContext.defaultParallelism)
         total, top = hashes.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})").first()
-        rows_per_lane = max(total / lane_count(spark), 1)
+        rows_per_lane = max(total / (LANES_PER_PARTITION * shuffle_partitions(spark)), 1)
         cases = [f"WHEN {key}L THEN {math.ceil(rows / rows_per_lane)}" for key, rows in top if rows > rows_per_lane]
         return f"CASE {self._hash} {' '.join(cases)} ELSE 1 END" if cases else "1"
 

@@ -72,7 +72,7 @@ class Timeline:
         which share a second do not all meet in one task.
         """
         address = [*self._keys, "t", LANE]
-        probes = probes.withColumn(LANE, lane_of(probes.sparkSession, probe_id))
+        probes = probes.withColumn(LANE, lane_of(probe_id))
         merged = self.split(union_all([ticks, probes.select(address).distinct()]))
         answers = self.rejoin(merged.withColumns(dict(questions))).where(f"{LANE} IS NOT NULL")
         return probes.join(broadcast_if_small(answers.select(*address, *questions)), address).drop(LANE)

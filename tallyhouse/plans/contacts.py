@@ -10,7 +10,7 @@ from tallyhouse.functions.text import or_empty
 from tallyhouse.plans import fields
 from tallyhouse.sources import layouts
 
-ANONYMOUS_EVENT = "coalesce(raw.customer_id, '') = ''"
+ANONYMOUS_EVENT = "coalesce(raw_customer_id, '') = ''"
 
 
 def clean_tickets(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
@@ -19,7 +19,7 @@ def clean_tickets(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "customer_id": F.coalesce(customer_id_from_number("customer_id"), "customer_id"),
         "created_at": fields.TICKET_CREATED.parse(policy),
         "resolved_at": fields.TICKET_RESOLVED.parse(policy),
-        "category": category_code("raw.category"),
+        "category": category_code("raw_category"),
         "channel": F.lower("channel"),
         "resolution": F.lower("resolution"),
         "satisfaction": fields.SATISFACTION.parse(),
@@ -27,7 +27,7 @@ def clean_tickets(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "reject_reason": F.expr("CAST(NULL AS STRING)"),
     }
     tickets = fields.trim_text(raw, layouts.TICKETS).withColumns(columns)
-    return tickets.select("row_no", "raw", "ticket_id", "agent_id", "notes", *columns)
+    return tickets.selectExpr("row_no", "raw", "raw_customer_id", "ticket_id", "agent_id", "notes", *columns)
 
 
 def clean_app_events(raw: DataFrame) -> DataFrame:
@@ -38,19 +38,21 @@ def clean_app_events(raw: DataFrame) -> DataFrame:
     """
     reject_reason = f"""
         CASE WHEN {ANONYMOUS_EVENT} THEN 'missing_customer'
-             WHEN raw.event_time = 'INVALID_DATE' THEN 'invalid_date' END
+             WHEN raw_event_time = 'INVALID_DATE' THEN 'invalid_date' END
     """
     columns = {
-        "event_id": or_empty("raw.event_id"),
+        "event_id": or_empty("raw_event_id"),
         "date": fields.EVENT_DATE.parse(),
         "ts": parse_timestamp("event_time"),
-        "event_type": F.lower(or_empty("raw.event_type")),
-        "device": F.lower(or_empty("raw.device")),
-        "app_version": or_empty("raw.app_version"),
-        "session_id": or_empty("raw.session_id"),
+        "event_type": F.lower(or_empty("raw_event_type")),
+        "device": F.lower(or_empty("raw_device")),
+        "app_version": or_empty("raw_app_version"),
+        "session_id": or_empty("raw_session_id"),
         "amount": F.col("metadata.amount"),
         "duration_sec": F.col("metadata.duration_sec"),
         "success": F.expr("if(metadata.success, 1, 0)"),
         "reject_reason": F.expr(reject_reason),
     }
-    return fields.trim_text(raw, layouts.APP_EVENTS).withColumns(columns).drop("event_time", "metadata")
+    passed_on = [name for name in raw.columns if name not in (*layouts.APP_EVENTS.columns, *columns)]
+    events = fields.trim_text(raw, layouts.APP_EVENTS).withColumns(columns)
+    return events.selectExpr(*passed_on, "raw", "customer_id", *columns)

@@ -25,14 +25,14 @@ def clean_customers(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "first_name": title_case("nombre"),
         "last_name": title_case("apellido"),
         "dob": fields.BIRTH_DATE.parse(policy),
-        "country": country_code("raw.pais"),
+        "country": country_code("raw_pais"),
         "city": title_case("ciudad"),
-        "segment": segment_code("raw.segmento", policy.legacy),
+        "segment": segment_code("raw_segmento", policy.legacy),
         "registered_at": fields.REGISTERED.parse(policy),
         "status": F.upper("estado"),
         "reject_reason": F.expr("CAST(NULL AS STRING)"),
     }
-    return fields.trim_text(raw, layouts.CUSTOMERS).withColumns(columns).select("row_no", "raw", *columns)
+    return fields.trim_text(raw, layouts.CUSTOMERS).withColumns(columns).selectExpr("row_no", "raw", *columns)
 
 
 def first_registrations(customers: DataFrame) -> DataFrame:
@@ -49,14 +49,14 @@ def clean_crm(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "crm_name": F.lower("full_name"),
         "email": empty_to_null("email"),
         "phone": empty_to_null("phone"),
-        "segment_crm": segment_code("raw.segment", policy.legacy),
+        "segment_crm": segment_code("raw_segment", policy.legacy),
         "assigned_exec": empty_to_null("assigned_exec"),
         "last_contact": fields.LAST_CONTACT.parse(policy),
         "nps_score": fields.NPS.parse(),
         "churn_risk": F.lower("churn_risk"),
         "products_count": fields.PRODUCTS.parse(),
     }
-    return fields.trim_text(raw, layouts.CRM).withColumns(columns).select("row_no", "crm_id", *columns)
+    return fields.trim_text(raw, layouts.CRM).withColumns(columns).selectExpr("row_no", "crm_id", *columns)
 
 
 def resolve_identities(crm: DataFrame, customers: DataFrame) -> DataFrame:

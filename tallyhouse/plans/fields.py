@@ -18,9 +18,13 @@ from tallyhouse.sources.layouts import Layout
 
 
 def trim_text(raw: DataFrame, layout: Layout) -> DataFrame:
-    """Trim every text column of an extract. The struct ``raw`` keeps the values as they arrived."""
-    text = {name: trimmed(name) for name in layout.text_columns}
-    return raw.withColumns({"raw": F.struct(*layout.columns)} | text)
+    """Trim every text column of an extract, keeping each value as it arrived in ``raw_<column>``.
+
+    The struct ``raw`` holds the whole original record. Using any field of it makes Spark read them all.
+    """
+    originals = (f"{name} AS raw_{name}" for name in layout.text_columns)
+    kept = raw.selectExpr("*", f"struct({', '.join(layout.columns)}) AS raw", *originals)
+    return kept.withColumns({name: trimmed(name) for name in layout.text_columns})
 
 
 @dataclass(frozen=True)

@@ -43,7 +43,7 @@ def find_bursts(ledger: DataFrame, rules: FraudRules) -> DataFrame:
     Only account, time and a count are shuffled. Each second is kept once per lane that its rows
     fall in, so that :func:`with_bursts` stays balanced even if one second holds a flood of rows.
     """
-    laned = ledger.withColumn(LANE, lane_of(ledger.sparkSession, "row_no"))
+    laned = ledger.withColumn(LANE, lane_of("row_no"))
     ticks = laned.groupBy(_BURST_ADDRESS).agg(F.count("*").alias("n"))
     counted = count_bursts(ticks, ["account_id"], {"bursts": Burst(rules.burst_rows, rules.burst_seconds)})
     return counted.where("bursts > 0").select(*_BURST_ADDRESS, "bursts")
@@ -51,7 +51,7 @@ def find_bursts(ledger: DataFrame, rules: FraudRules) -> DataFrame:
 
 def with_bursts(rows: DataFrame, bursts: DataFrame, how: str = "left") -> DataFrame:
     """Add ``bursts`` to any of the rows that :func:`find_bursts` saw; null outside a burst."""
-    laned = rows.withColumn(LANE, lane_of(rows.sparkSession, "row_no"))
+    laned = rows.withColumn(LANE, lane_of("row_no"))
     return laned.join(broadcast_if_small(bursts), _BURST_ADDRESS, how).drop(LANE)
 
 

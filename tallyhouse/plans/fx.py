@@ -79,7 +79,7 @@ def with_rate(rows: DataFrame, rates: DataFrame, date: str, currency: str = "cur
             F.expr(f"_quoted = _currency AND greatest(_first, least({date}, _last)) = _date"),
             "left",
         )
-        .select(*rows.columns, F.expr(f"if({date} IS NULL, NULL, if({currency} = 'USD', 1D, _rate)) AS rate"))
+        .selectExpr(*rows.columns, f"if({date} IS NULL, NULL, if({currency} = 'USD', 1D, _rate)) AS rate")
     )
 
 

@@ -39,7 +39,7 @@ def parse_ledger(raw: DataFrame, delivered: bool = False) -> DataFrame:
         "reject_reason": F.expr("CASE WHEN amount IS NULL THEN 'bad_amount' WHEN ts IS NULL THEN 'bad_timestamp' END"),
     }
     parsed = compute_once(fields.trim_text(raw, layouts.LEDGER), costly).withColumns(columns)
-    return parsed.select("row_no", "raw", "txn_id", "currency", "description", *costly, *columns)
+    return parsed.selectExpr("row_no", "raw", "txn_id", "currency", "description", *costly, *columns)
 
 
 def busy_accounts(raw: DataFrame) -> HotKeys:

@@ -1,8 +1,6 @@
 """The whole load as one lazy plan: every cleaned table, built on demand from the raw extracts."""
 
-import threading
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -11,6 +9,7 @@ from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.lookup import HotKeys
 from tallyhouse.plans import contacts, customers, fraud, fx, ledger, products, schema
 from tallyhouse.plans.screening import Screened, with_owner
+from tallyhouse.session import shared_property
 from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.layouts import Layout
@@ -19,16 +18,6 @@ from tallyhouse.sources.layouts import Layout
 BURSTS = "bursts"
 
 
-class step(cached_property):
-    """A cached property that is computed only once even when several threads ask for it together."""
-
-    def __get__(self, instance, owner=None):
-        if instance is None:
-            return self
-        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
-
-
 class LoadPlan:
     """The steps from extracts to star schema. Asking for a step reads only the extracts it depends on.
 
@@ -67,67 +56,67 @@ class LoadPlan:
         winners = with_owner(latest, self.customers, HotKeys(cleaned, ["customer_id"]))
         return Screened(layout, key, cleaned, self._shared(layout.name, winners))
 
-    @step
+    @shared_property
     def quotes(self) -> DataFrame:
         return self._shared(schema.QUOTE_HISTORY, fx.parse_quotes(self.extracts[layouts.FX_QUOTES]))
 
-    @step
+    @shared_property
     def rates(self) -> DataFrame:
         return self._shared(layouts.FX_QUOTES.name, fx.daily_rates(self.quotes))
 
-    @step
+    @shared_property
     def customer_screening(self) -> Screened:
         cleaned = customers.clean_customers(self.extracts[layouts.CUSTOMERS], self.policy)
         winners = self._shared(layouts.CUSTOMERS.name, customers.first_registrations(cleaned))
         return Screened(layouts.CUSTOMERS, "customer_id", cleaned, winners, first_wins=True)
 
-    @step
+    @shared_property
     def customers(self) -> DataFrame:
         return self.customer_screening.accepted.select(*schema.MASTER_COLUMNS)
 
-    @step
+    @shared_property
     def crm(self) -> DataFrame:
         records = customers.clean_crm(self.extracts[layouts.CRM], self.policy)
         return self._shared(layouts.CRM.name, customers.resolve_identities(records, self.customers))
 
-    @step
+    @shared_property
     def enriched_customers(self) -> DataFrame:
         return customers.enrich_customers(self.customers, self.crm)
 
-    @step
+    @shared_property
     def account_rows(self) -> DataFrame:
         return products.clean_accounts(self.extracts[layouts.ACCOUNTS], self.policy)
 
-    @step
+    @shared_property
     def latest_account_rows(self) -> DataFrame:
         """Each account's last row, whether or not its owner exists."""
         return keep_last(self.account_rows, ["account_id"])
 
-    @step
+    @shared_property
     def account_screening(self) -> Screened:
         return self._screen_by_owner(layouts.ACCOUNTS, "account_id", self.account_rows)
 
-    @step
+    @shared_property
     def accounts(self) -> DataFrame:
         return products.price_accounts(self.account_screening.accepted, self.rates)
 
-    @step
+    @shared_property
     def loan_rows(self) -> DataFrame:
         return products.clean_loans(self.extracts[layouts.LOANS], self.policy)
 
-    @step
+    @shared_property
     def loan_screening(self) -> Screened:
         return self._screen_by_owner(layouts.LOANS, "loan_id", self.loan_rows)
 
-    @step
+    @shared_property
     def loans(self) -> DataFrame:
         return products.price_loans(self.loan_screening.accepted, self.rates)
 
-    @step
+    @shared_property
     def ticket_rows(self) -> DataFrame:
         return contacts.clean_tickets(self.extracts[layouts.TICKETS], self.policy)
 
-    @step
+    @shared_property
     def ticket_screening(self) -> Screened:
         return self._screen_by_owner(layouts.TICKETS, "ticket_id", self.ticket_rows)
 
@@ -135,11 +124,11 @@ class LoadPlan:
     def tickets(self) -> DataFrame:
         return self.ticket_screening.accepted
 
-    @step
+    @shared_property
     def app_event_rows(self) -> DataFrame:
         return contacts.clean_app_events(self.extracts[layouts.APP_EVENTS])
 
-    @step
+    @shared_property
     def app_event_screening(self) -> Screened:
         return self._screen_by_owner(layouts.APP_EVENTS, "event_id", self.app_event_rows)
 
@@ -147,20 +136,20 @@ class LoadPlan:
     def app_events(self) -> DataFrame:
         return self.app_event_screening.accepted
 
-    @step
+    @shared_property
     def parsed_ledger(self) -> DataFrame:
         return self._shared(schema.LEDGER_HISTORY, ledger.parse_ledger(self.extracts[layouts.LEDGER]))
 
-    @step
+    @shared_property
     def busy_accounts(self) -> HotKeys:
         return ledger.busy_accounts(self.extracts[layouts.LEDGER])
 
-    @step
+    @shared_property
     def parseable_ledger(self) -> DataFrame:
         """Every ledger row whose amount and time can be read, repeats and orphans included."""
         return self.parsed_ledger.where("reject_reason IS NULL")
 
-    @step
+    @shared_property
     def bursts(self) -> DataFrame:
         """Where the velocity rule fires. Every parseable row counts, even if another replaces it."""
         return self._shared(BURSTS, fraud.find_bursts(self.parseable_ledger, self.policy.fraud))
@@ -168,41 +157,41 @@ class LoadPlan:
     def _with_account(self, rows: DataFrame) -> DataFrame:
         return ledger.attach_account(rows, self.latest_account_rows, self.busy_accounts)
 
-    @step
+    @shared_property
     def attached_ledger(self) -> DataFrame:
         return ledger.with_date_and_hour(self._with_account(self.parseable_ledger))
 
-    @step
+    @shared_property
     def priced_ledger(self) -> DataFrame:
         return ledger.price_ledger(self.attached_ledger, self.rates)
 
-    @step
+    @shared_property
     def velocity_ledger(self) -> DataFrame:
         """The priced ledger rows that lie in a burst. The others are dropped before they are priced."""
         rapid = fraud.with_bursts(self.parseable_ledger, self.bursts, "inner")
         return ledger.price_ledger(ledger.with_date_and_hour(self._with_account(rapid)), self.rates)
 
-    @step
+    @shared_property
     def labelled_ledger(self) -> DataFrame:
         return fraud.with_labels(fraud.with_bursts(self.priced_ledger, self.bursts), self.policy)
 
-    @step
+    @shared_property
     def ledger_screening(self) -> Screened:
         latest = ledger.latest_postings(self.parsed_ledger)
         winners = ledger.attach_account(latest, self.account_screening.winners, self.busy_accounts)
         return Screened(layouts.LEDGER, "txn_id", self.parsed_ledger, self._shared(layouts.LEDGER.name, winners))
 
-    @step
+    @shared_property
     def postings(self) -> DataFrame:
         """The transactions before pricing and labelling, for analyses that need neither."""
         return ledger.with_date_and_hour(self.ledger_screening.accepted)
 
-    @step
+    @shared_property
     def priced_postings(self) -> DataFrame:
         """The transactions before labelling, which is the costliest step."""
         return ledger.price_ledger(self.postings, self.rates)
 
-    @step
+    @shared_property
     def transactions(self) -> DataFrame:
         return fraud.with_labels(fraud.with_bursts(self.priced_postings, self.bursts), self.policy)
 

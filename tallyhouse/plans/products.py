@@ -17,13 +17,13 @@ def clean_accounts(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "customer_id": F.col("cust_id"),
         "product": F.lower("producto"),
         "currency": F.col("moneda"),
-        "pricing_currency": F.col("raw.moneda" if policy.legacy else "moneda"),
+        "pricing_currency": F.col("raw_moneda" if policy.legacy else "moneda"),
         "balance": parse_amount("saldo"),
         "opened_at": fields.OPENED.parse(policy),
         "status": F.upper("estado_cta"),
         "reject_reason": F.expr("CAST(NULL AS STRING)"),
     }
-    return fields.trim_text(raw, layouts.ACCOUNTS).withColumns(columns).select("row_no", "raw", *columns)
+    return fields.trim_text(raw, layouts.ACCOUNTS).withColumns(columns).selectExpr("row_no", "raw", *columns)
 
 
 def price_accounts(accounts: DataFrame, rates: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def price_accounts(accounts: DataFrame, rates: DataFrame) -> DataFrame:
 
 def clean_loans(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
     """Every row of the loan extract, typed. ``status_corrected`` ignores a mere change of case."""
-    status = loan_status_code("raw.status", policy.legacy)
+    status = loan_status_code("raw_status", policy.legacy)
     columns = {
         "customer_id": F.col("customer_ref"),
         "principal": parse_amount("principal"),
@@ -48,7 +48,7 @@ def clean_loans(raw: DataFrame, policy: Policy = DEFAULT) -> DataFrame:
         "reject_reason": F.expr("CAST(NULL AS STRING)"),
     }
     loans = fields.trim_text(raw, layouts.LOANS).withColumns(columns)
-    return loans.select("row_no", "raw", "loan_id", "country", "currency", *columns)
+    return loans.selectExpr("row_no", "raw", "loan_id", "country", "currency", *columns)
 
 
 def price_loans(loans: DataFrame, rates: DataFrame) -> DataFrame:

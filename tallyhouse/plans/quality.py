@@ -202,17 +202,19 @@ def referential_integrity(checks: DataFrame) -> DataFrame:
     )
 
 
-def key_violations(tables: Snapshot) -> DataFrame:
-    """One ``problem`` row per repeated primary key and dangling foreign key in a stored star schema."""
-    repeated = (
-        tables[table.name].groupBy(*table.key).count().where("count > 1")
-        .selectExpr(f"concat_ws(' ', '{table.name} repeats', {', '.join(table.key)}) AS problem")
-        for table in schema.STAR
-    )
-    dangling = (
-        tables[key.child.name].select(key.column).distinct()
-        .join(tables[key.parent.name].select(key.column), key.column, "left_anti")
-        .selectExpr(f"concat_ws(' ', '{key.child.name} refers to unknown {key.column}', {key.column}) AS problem")
-        for key in schema.FOREIGN_KEYS
+def key_violations(tables: Snapshot, table: Table) -> DataFrame:
+    """One ``problem`` row per repeated primary key and dangling foreign key of a stored table."""
+    rows = tables[table.name]
+
+    def described(keys: DataFrame, fault: str) -> DataFrame:
+        return keys.selectExpr(f"concat_ws(' ', '{table.name} {fault}', {', '.join(keys.columns)}) AS problem")
+
+    def dangling(key: ForeignKey) -> DataFrame:
+        parents = broadcast_if_small(tables[key.parent.name].select(key.column))
+        unknown = rows.select(key.column).distinct().join(parents, key.column, "left_anti")
+        return described(unknown, f"refers to unknown {key.column}")
+
+    repeated = rows.groupBy(*table.key).count().where("count > 1").drop("count")
+    return union_all(
+        [described(repeated, "repeats"), *(dangling(key) for key in schema.FOREIGN_KEYS if key.child == table)]
     )
-    return union_all((*repeated, *dangling))

@@ -87,7 +87,7 @@ def conform_ticket_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonicalize_customer_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every raw ticket gives as its customer, beside the customer id that it is read as."""
     tickets = plan_load(spark, data_dir).ticket_rows
-    return tickets.select("row_no", or_empty("raw.customer_id").alias("raw_value"), "customer_id")
+    return tickets.select("row_no", or_empty("raw_customer_id").alias("raw_value"), "customer_id")
 
 
 def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Start a Spark session for the jobs, and run independent actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,7 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 16
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -59,3 +61,13 @@ def in_parallel(spark: SparkSession, actions: Iterable[Callable]) -> list:
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+class shared_property(cached_property):
+    """A cached property that has one value even when parallel actions ask for it together."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with vars(instance).setdefault(f"_{self.attrname}_lock", threading.Lock()):
+            return super().__get__(instance, owner)

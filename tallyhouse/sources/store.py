@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.dedup import keep_last
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import empty_frame, union_all
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -66,6 +66,8 @@ class Snapshot:
             self[name].createOrReplaceTempView(name)
 
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(f"{self._root.path}/{folder}" for folder in folders))
 
     def _all_changes(self, entry: dict) -> DataFrame:

@@ -13,8 +13,8 @@ from tallyhouse.queries import streams
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.feeds import Feed, follow
+from tests.plain_parsers import expected_events
 from tests.support import assert_same_rows, read_extracts, sql_rows, tuples_of, write_extracts
-from tests.test_deliveries import expected_events
 
 FEEDS_OF_QUERY = {
     "stream_ledger_load": ["ledger_entries"],

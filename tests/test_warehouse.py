@@ -21,8 +21,8 @@ from tallyhouse.session import overridden
 from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import ExtractError, Extracts
 from tallyhouse.sources.store import TableStore
+from tests.plain_parsers import expected_records
 from tests.support import assert_same_rows, read_extracts, rows_of, sql_rows, tuples_of, write_extracts
-from tests.test_deliveries import expected_records
 
 STATEMENT_OF_TABLE = {
     schema.DIM_CUSTOMER: "enrich_customers",
@@ -137,7 +137,7 @@ def test_a_stopped_refresh_is_invisible_and_a_finished_one_replaces_everything(
         tables = own_warehouse.snapshot()
         return {name: tables[name].count() for name in tables}
 
-    def stop(_):
+    def stop(*_):
         raise InterruptedError
 
     own_warehouse.replace("left_over", spark.range(1))
@@ -157,7 +157,7 @@ def test_broken_keys_are_found(own_warehouse):
             "* EXCEPT (customer_id)", "'X' AS customer_id"
         )
         transaction.append(schema.FACT_LOANS.name, stray)
-        problems = tuples_of(quality.key_violations(transaction), "problem")
+        problems = tuples_of(quality.key_violations(transaction, schema.FACT_LOANS), "problem")
     assert problems == [("fact_loans refers to unknown customer_id X",), ("fact_loans repeats ",)]
 
 
@@ -230,3 +230,13 @@ def test_queries_are_listed_and_run_by_name(warehouse, capsys):
     assert "kpi_npl_rate" in capsys.readouterr().out
     cli.main(["run", "kpi_npl_rate", warehouse.folder])
     assert "npl_rate_pct" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    "name, options, message",
+    [("kpi_npl_rate", ["--out", "unused"], "has no use for"), ("fraud_structuring", [], "has no ledger_entries")],
+)
+def test_the_command_line_explains_misuse(warehouse, capsys, name, options, message):
+    with pytest.raises(SystemExit):
+        cli.main(["run", name, warehouse.folder, *options])
+    assert message in capsys.readouterr().err
