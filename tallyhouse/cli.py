@@ -58,9 +58,12 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.name]
     feeds = [Feed(folder, args.files_per_batch, args.poll) for folder in args.feed]
     arguments = [spark, args.input, args.out, *feeds] if args.out or feeds else [spark, args.input]
-    if len(arguments) > len(inspect.signature(query).parameters):
-        raise argparse.ArgumentError(None, f"{args.name} has no use for these --out or --feed options")
-    return query(*arguments)
+    options = {"retrain": False} if args.saved_model else {}
+    try:
+        inspect.signature(query).bind(*arguments, **options)
+    except TypeError:
+        raise argparse.ArgumentError(None, f"{args.name} has no use for one of these options") from None
+    return query(*arguments, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,6 +99,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.add_argument("--poll", metavar="INTERVAL", help="keep watching the feed, for example every '1 minute'")
     run.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch, help="the largest batch of a feed")
+    run.add_argument("--saved-model", action="store_true", help="score with the model in --out instead of training")
     return parser
 
 

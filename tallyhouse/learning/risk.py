@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analytics.fraud_rules import with_verdicts
-from tallyhouse.learning.training import learn_probability, split_by
+from tallyhouse.learning.training import ModelRegistry, learn_probability, split_by
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans import fraud
 from tallyhouse.plans.schema import ACTIVE_ACCOUNT, DEPOSIT, NON_PERFORMING_LOAN, PERFORMING_LOAN
 from tallyhouse.plans.star import Star
 from tallyhouse.reports.holdings import per_customer, with_holdings
-from tallyhouse.sources.store import TableStore
 
 _AMOUNT_BAND = "coalesce(string(floor(2 * log2(1 + amount_usd))), 'unpriced')"
 _WIDE_AMOUNT_BAND = "floor(log2(1 + amount_usd) / 2)"
@@ -62,15 +61,15 @@ LOAN_FEATURES = {
 
 
 def fraud_scores(
-    transactions: DataFrame, reviews: DataFrame, store: TableStore, test_from: str = "2024-01-01"
+    transactions: DataFrame, reviews: DataFrame, models: ModelRegistry, test_from: str = "2024-01-01"
 ) -> DataFrame:
     """Each transaction's probability of being confirmed as fraud, compared with the rules' own flag."""
     labelled = with_verdicts(transactions, reviews, "left").withColumnRenamed("confirmed", "label")
     rows = labelled.selectExpr("*", split_by(f"date >= DATE '{test_from}'"))
-    return learn_probability("fraud_score", rows, "txn_id", FRAUD_FEATURES, "fraud_flag", store)
+    return learn_probability("fraud_score", rows, "txn_id", FRAUD_FEATURES, "fraud_flag", models)
 
 
-def churn_scores(star: Star, store: TableStore, test_from: str = "2020-01-01") -> DataFrame:
+def churn_scores(star: Star, models: ModelRegistry, test_from: str = "2020-01-01") -> DataFrame:
     """Each customer's probability of being rated a high churn risk, compared with their loyalty score alone."""
     behaviour = with_holdings(
         star.enriched_customers,
@@ -96,11 +95,11 @@ def churn_scores(star: Star, store: TableStore, test_from: str = "2020-01-01") -
     )
     label = F.expr("CASE WHEN churn_risk = 'high' THEN true WHEN churn_risk IN ('low', 'medium') THEN false END")
     rows = behaviour.withColumn("label", label).selectExpr("*", split_by(f"registered_at >= DATE '{test_from}'"))
-    return learn_probability("churn_risk", rows, "customer_id", CHURN_FEATURES, "-coalesce(nps_score, 7)", store)
+    return learn_probability("churn_risk", rows, "customer_id", CHURN_FEATURES, "-coalesce(nps_score, 7)", models)
 
 
 def default_scores(
-    loans: DataFrame, customers: DataFrame, store: TableStore, test_from: str = "2024-01-01"
+    loans: DataFrame, customers: DataFrame, models: ModelRegistry, test_from: str = "2024-01-01"
 ) -> DataFrame:
     """Each loan's probability of turning non-performing, from what was known when it was granted."""
     borrowers = customers.selectExpr("customer_id", "country AS home_country", "segment", "dob", "registered_at")
@@ -108,5 +107,5 @@ def default_scores(
     labelled = lookup(loans, borrowers, ["customer_id"], row_id=["loan_id"]).withColumn("label", label)
     rows = labelled.selectExpr("*", split_by(f"start_date >= DATE '{test_from}'"))
     return learn_probability(
-        "loan_default", rows, "loan_id", LOAN_FEATURES, "round(coalesce(interest_rate, 0), 6)", store
+        "loan_default", rows, "loan_id", LOAN_FEATURES, "round(coalesce(interest_rate, 0), 6)", models
     )

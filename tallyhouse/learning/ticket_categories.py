@@ -6,9 +6,8 @@ from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.learning.training import fit_and_save, report_quality, split_by
+from tallyhouse.learning.training import ModelRegistry, split_by
 from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.store import TableStore
 
 # The call centre's standard categories.
 CATEGORIES = (
@@ -19,7 +18,7 @@ CATEGORIES = (
 HASHED_WORDS = 1 << 14
 
 
-def predict_categories(tickets: DataFrame, store: TableStore, test_from: str = "2024-01-01") -> DataFrame:
+def predict_categories(tickets: DataFrame, models: ModelRegistry, test_from: str = "2024-01-01") -> DataFrame:
     """A standard category for every ticket, by naive Bayes on the whole text of its notes.
 
     The model is saved, prediction uses the saved copy, and its accuracy on the test period is stored.
@@ -42,12 +41,12 @@ def predict_categories(tickets: DataFrame, store: TableStore, test_from: str = "
             NaiveBayes(labelCol="target", weightCol="weight", smoothing=0.1),
         ]
     )
-    path = fit_and_save("ticket_category", pipeline, examples, "ticket_id", len(CATEGORIES), store)
+    path = models.saved_model("ticket_category", pipeline, examples, "ticket_id", len(CATEGORIES))
     predicted = PipelineModel.load(path).transform(examples).select(
         "ticket_id", "split", "label", F.get(categories, F.col("prediction").cast("int")).alias("predicted")
     )
     accuracy = predicted.where("split = 'test'").selectExpr(
         "'predicted' AS scorer", "'accuracy' AS metric", "avg(int(predicted = label)) AS value", "count(*) AS test_rows"
     )
-    report_quality("ticket_category", path, accuracy, store)
+    models.report_quality("ticket_category", path, accuracy)
     return predicted

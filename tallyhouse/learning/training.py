@@ -7,7 +7,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
@@ -32,34 +32,53 @@ def split_by(test_period: str) -> str:
     return f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {test_period} THEN 'test' ELSE 'train' END AS split"
 
 
-def fit_and_save(name: str, pipeline: Pipeline, examples: DataFrame, key: str, classes: int, store: TableStore) -> str:
-    """Fit the pipeline to ``target`` on the train rows, save it under a new path and return that path.
+class ModelRegistry:
+    """A folder of saved models. Its quality table names the current model of each kind.
 
-    One nearly weightless example without features is added per class. The model thus knows every
-    class, and gives even odds when there is nothing to train on.
+    With ``retrain=False`` nothing is fitted, and the current models are applied to the data as they are.
     """
-    anchors = store.spark.range(classes, numPartitions=1).selectExpr("CAST(id AS DOUBLE) AS target", "0.001D AS weight")
-    train = examples.where("split = 'train'").withColumn("weight", F.lit(1.0))
-    training = union_all([train, anchors]).fillna("").repartition(key).sortWithinPartitions(key, "target")
-    path = f"{store.folder}/models/{name}/{uuid.uuid4().hex}"
-    pipeline.fit(training).save(path)
-    return path
 
-
-def report_quality(name: str, model_path: str, measures: DataFrame, store: TableStore) -> None:
-    """Make the saved model the current one of its name, with its ``(scorer, metric, value, test_rows)``."""
-    report = measures.select(F.lit(name).alias("model"), F.lit(model_path).alias("model_path"), "*")
-    with store.transaction() as transaction:
-        transaction.replace_part(MODEL_QUALITY, name, report)
+    def __init__(self, spark: SparkSession, folder: str | None = None, retrain: bool = True):
+        self._store = TableStore(spark, folder)
+        self._retrain = retrain
+
+    def saved_model(self, name: str, pipeline: Pipeline, examples: DataFrame, key: str, classes: int) -> str:
+        """The path of the model to score with: the pipeline fitted to ``target`` on the train rows, and saved.
+
+        One nearly weightless example without features is added per class. The model thus knows every
+        class, and gives even odds when there is nothing to train on.
+        """
+        if not self._retrain:
+            return self._current_path(name)
+        anchors = examples.sparkSession.range(classes).selectExpr("CAST(id AS DOUBLE) AS target", "0.001D AS weight")
+        train = examples.where("split = 'train'").withColumn("weight", F.lit(1.0))
+        training = union_all([train, anchors]).fillna("").repartition(key).sortWithinPartitions(key, "target")
+        path = f"{self._store.folder}/models/{name}/{uuid.uuid4().hex}"
+        pipeline.fit(training).save(path)
+        return path
+
+    def report_quality(self, name: str, model_path: str, measures: DataFrame) -> None:
+        """Make the saved model the current one of its name, with its ``(scorer, metric, value, test_rows)``."""
+        report = measures.select(F.lit(name).alias("model"), F.lit(model_path).alias("model_path"), "*")
+        with self._store.transaction() as transaction:
+            transaction.replace_part(MODEL_QUALITY, name, report)
+
+    def _current_path(self, name: str) -> str:
+        current = self._store.snapshot()[MODEL_QUALITY].where(F.col("model") == name).first()
+        if current is None:
+            raise KeyError(f"{self._store.folder} has no {name} model")
+        return current.model_path
 
 
 def area_under_roc(rows: DataFrame, scorers: Sequence[str]) -> DataFrame:
     """How well each score column ranks true ``label`` rows above false ones, ties counting half.
 
-    It is computed from a histogram of the scores, so they should be rounded or few.
+    It is computed from a histogram of the scores, so they should be rounded or few. It is null
+    unless both labels occur.
     """
     scores = rows.unpivot("label", [F.col(name).cast("double").alias(name) for name in scorers], "scorer", "level")
-    levels = scores.groupBy("scorer", "level").agg(
+    every_scorer = rows.sparkSession.range(1).select(F.explode(F.lit(list(scorers))).alias("scorer"))
+    levels = union_all([scores, every_scorer]).groupBy("scorer", "level").agg(
         F.expr("CAST(count_if(label) AS DOUBLE) AS positives"),
         F.expr("CAST(count_if(NOT label) AS DOUBLE) AS negatives"),
     )
@@ -72,7 +91,7 @@ def area_under_roc(rows: DataFrame, scorers: Sequence[str]) -> DataFrame:
 
 
 def learn_probability(
-    name: str, rows: DataFrame, key: str, features: Mapping[str, str], baseline: str, store: TableStore
+    name: str, rows: DataFrame, key: str, features: Mapping[str, str], baseline: str, models: ModelRegistry
 ) -> DataFrame:
     """Score every row with the probability of a true ``label``, by logistic regression on the train split.
 
@@ -95,8 +114,8 @@ def learn_probability(
     )
     hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=HASHED_FEATURES)
     pipeline = Pipeline(stages=[hasher, regression])
-    path = fit_and_save(name, pipeline, examples, key, 2, store)
+    path = models.saved_model(name, pipeline, examples, key, classes=2)
     score = F.round(vector_to_array(F.col("probability"))[1], SCORE_PLACES)
     scored = PipelineModel.load(path).transform(examples).withColumn("score", score)
-    report_quality(name, path, area_under_roc(scored.where("split = 'test'"), ["score", "baseline"]), store)
+    models.report_quality(name, path, area_under_roc(scored.where("split = 'test'"), ["score", "baseline"]))
     return scored.select(key, "split", "label", "score")

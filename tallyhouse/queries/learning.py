@@ -1,34 +1,50 @@
-"""Train each model and return its scores. Models and their test quality go to the output folder."""
+"""Train each model and return its scores. Models and their test quality go to the output folder.
+
+The four classifiers take ``retrain=False`` to score new data with the model that is already there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.learning import anomalies, forecast, identity_links, risk, segments, ticket_categories
+from tallyhouse.learning.training import ModelRegistry
 from tallyhouse.plans.star import with_owner_country
 from tallyhouse.queries import plan_load, star_schema
 from tallyhouse.sources import layouts
 from tallyhouse.sources.store import TableStore
 
 
-def learn_fraud_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_fraud_score(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, retrain: bool = True
+) -> DataFrame:
     """Every transaction's fraud probability, learned from investigators' verdicts."""
     plan = plan_load(spark, data_dir)
-    return risk.fraud_scores(plan.transactions, plan.extracts[layouts.FRAUD_REVIEWS], TableStore(spark, out_dir))
+    return risk.fraud_scores(
+        plan.transactions, plan.extracts[layouts.FRAUD_REVIEWS], ModelRegistry(spark, out_dir, retrain)
+    )
 
 
-def learn_churn_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_churn_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, retrain: bool = True
+) -> DataFrame:
     """Every customer's probability of a high churn rating, learned from the rated ones."""
-    return risk.churn_scores(star_schema(spark, data_dir), TableStore(spark, out_dir))
+    return risk.churn_scores(star_schema(spark, data_dir), ModelRegistry(spark, out_dir, retrain))
 
 
-def learn_loan_default(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_loan_default(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, retrain: bool = True
+) -> DataFrame:
     """Every loan's probability of turning non-performing."""
     star = star_schema(spark, data_dir)
-    return risk.default_scores(star.loans, star.customers, TableStore(spark, out_dir))
+    return risk.default_scores(star.loans, star.customers, ModelRegistry(spark, out_dir, retrain))
 
 
-def learn_ticket_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def learn_ticket_category(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, retrain: bool = True
+) -> DataFrame:
     """A standard category for every ticket, predicted from the agent's notes."""
-    return ticket_categories.predict_categories(plan_load(spark, data_dir).tickets, TableStore(spark, out_dir))
+    return ticket_categories.predict_categories(
+        plan_load(spark, data_dir).tickets, ModelRegistry(spark, out_dir, retrain)
+    )
 
 
 def learn_customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ def _build(spark: SparkSession, data_dir: str, out_dir: str | None, table: schem
 
 
 def refresh_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, policy: Policy = DEFAULT
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, policy: Policy = DEFAULT
 ) -> DataFrame:
     """Rebuild the star schema, quarantine, audit trail and counts in one commit; return each table's totals."""
     return _load(spark, data_dir, out_dir, EVERYTHING, policy).summary()
@@ -112,7 +112,7 @@ def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_referential_integrity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, strict: bool = False
 ) -> DataFrame:
     """Store the rows that would dangle and count them per foreign key; ``strict`` raises on the first instead."""
     checks = stage(quality.key_checks(plan_load(spark, data_dir)))

@@ -93,14 +93,9 @@ def _revise_failure_windows(transaction: Transaction, events: DataFrame) -> None
 
 def derive_sessions(feed: Feed, store: TableStore, gap: int = SESSION_GAP_SECONDS) -> None:
     """Keep each customer's sessions, which end after more than ``gap`` quiet seconds. A late event may join two."""
-    events = timed_events(feed.read(store.spark, layouts.APP_EVENTS)).where("customer_id != ''")
-    follow(
-        SESSIONS,
-        events.select("event_id", "customer_id", "t"),
-        store,
-        partial(_revise_sessions, gap=gap),
-        feed.poll_interval,
-    )
+    identified = timed_events(feed.read(store.spark, layouts.APP_EVENTS)).where("customer_id != ''")
+    events = identified.select("event_id", "customer_id", "t")
+    follow(SESSIONS, events, store, partial(_revise_sessions, gap=gap), feed.poll_interval)
 
 
 def _revise_sessions(transaction: Transaction, events: DataFrame, gap: int) -> None:

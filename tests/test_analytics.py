@@ -4,13 +4,14 @@ import calendar
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, product
 from statistics import stdev
 
 import pytest
 
 from tallyhouse.analytics.fraud_patterns import amount_outliers
 from tallyhouse.analytics.fraud_rules import audit_sample
+from tallyhouse.analytics.lending import usd_yield
 from tallyhouse.analytics.money_flows import transfer_risk_rank
 from tallyhouse.plans.star import StoredStar, with_owner_country
 from tallyhouse.queries import cleaning, fraud, plan_load, portfolio, service
@@ -128,6 +129,23 @@ def test_dollar_yield_discounts_the_instalments_to_the_principal(spark, bank_dir
     assert not factors
 
 
+def test_dollar_yield_converges_under_any_steady_devaluation(spark):
+    """If a currency loses the same factor every month, the yield is the loan's own divided by that factor."""
+    start, months = date(2000, 1, 1), (1, 12, 600)
+    drifts = {"flat": 1.0, "collapsing": 2.5, "sliding": 1.02, "soaring": 0.5}
+    rates = [(months_later(start, k), name, drift**k) for name, drift in drifts.items() for k in range(max(months) + 1)]
+    terms = list(product(drifts, months, (0.0, 1e-12, 0.3, 1.0)))
+    loans = spark.createDataFrame(
+        [(number, *term, start, 1) for number, term in enumerate(terms)],
+        "loan_id int, currency string, term_months int, interest_rate double, start_date date, principal_usd int",
+    )
+    yields = usd_yield(loans, spark.createDataFrame(rates, "date date, currency string, rate_to_usd double"))
+    expected = [(1 + yearly / 12) / drifts[currency] for currency, _, yearly in terms]
+    assert [
+        factor for _, factor in tuples_of(yields, "loan_id", "monthly_factor")
+    ] == pytest.approx(expected, rel=1e-12)
+
+
 def test_outliers_need_a_history_that_varies_and_recover_from_a_huge_amount(spark):
     start = date(2021, 1, 1)
     histories = {

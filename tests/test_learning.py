@@ -59,16 +59,27 @@ def test_verdicts_of_the_test_period_change_no_score(spark, bank_dir, tmp_path):
         assert (row["label"] != scored[row["txn_id"]]["label"]) == (row["txn_id"] in held_out)
 
 
-def test_models_answer_with_nothing_to_train_on(spark, tmp_path):
-    folder = write_extracts(
-        tmp_path,
+@pytest.fixture
+def blank_dir(tmp_path) -> str:
+    """One customer with a loan and a ticket about which nothing is known."""
+    return write_extracts(
+        tmp_path / "blank",
         core_customers=[{"cust_id": "C1", "pais": "AR"}],
         loan_records=[{"loan_id": "L1", "customer_ref": "C1"}],
         call_tickets=[{"ticket_id": "T1", "customer_id": "C1"}],
     )
-    assert learning.learn_loan_default(spark, folder).collect() == [("L1", "unlabelled", None, 0.5)]
-    assert learning.learn_churn_risk(spark, folder).collect() == [("C1", "unlabelled", None, 0.5)]
-    assert learning.learn_ticket_category(spark, folder).first().predicted in CATEGORIES
+
+
+def test_models_answer_with_nothing_to_train_on(spark, blank_dir):
+    assert learning.learn_loan_default(spark, blank_dir).collect() == [("L1", "unlabelled", None, 0.5)]
+    assert learning.learn_churn_risk(spark, blank_dir).collect() == [("C1", "unlabelled", None, 0.5)]
+    assert learning.learn_ticket_category(spark, blank_dir).first().predicted in CATEGORIES
+
+
+def test_a_saved_model_scores_new_data_without_training(spark, blank_dir, bank_dir, tmp_path):
+    learning.learn_loan_default(spark, blank_dir, tmp_path / "models")
+    scored = learning.learn_loan_default(spark, bank_dir, tmp_path / "models", retrain=False)
+    assert scored.select("score").distinct().collect() == [(0.5,)]
 
 
 def test_ticket_categories(spark, large_sample_dir, tmp_path):
