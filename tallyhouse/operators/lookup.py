@@ -4,6 +4,7 @@ A hot key's rows are dealt over several *lanes*, and the join runs on the key an
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -63,8 +64,12 @@ class HotKeys:
         hashes = self._rows.selectExpr(f"{self._hash} AS key").coalesce(spark.sparkContext.defaultParallelism)
         total, top = hashes.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})").first()
         rows_per_lane = max(total / (LANES_PER_PARTITION * shuffle_partitions(spark)), 1)
-        cases = [f"WHEN {key}L THEN {math.ceil(rows / rows_per_lane)}" for key, rows in top if rows > rows_per_lane]
-        return f"CASE {self._hash} {' '.join(cases)} ELSE 1 END" if cases else "1"
+        keys_by_lanes = defaultdict(list)
+        for key, rows in top:
+            if rows > rows_per_lane:
+                keys_by_lanes[math.ceil(rows / rows_per_lane)].append(f"{key}L")
+        cases = [f"WHEN {self._hash} IN ({', '.join(keys)}) THEN {lanes}" for lanes, keys in keys_by_lanes.items()]
+        return f"CASE {' '.join(cases)} ELSE 1 END" if cases else "1"
 
     def deal(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
         """Put each row of the large side in one of its key's lanes."""

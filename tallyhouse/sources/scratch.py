@@ -1,7 +1,7 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -45,7 +45,17 @@ def stage(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor. Unlike a checkpoint the
     copy is columnar, so later steps prune columns, and the planner knows its true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'stage').path}/rows"
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+def stage_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and free everything that it staged on the way."""
+    folder = scratch_folder(spark, "stage")
+    with scratch_scope(spark):
+        return _written(build(), folder)
+
+
+def _written(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
