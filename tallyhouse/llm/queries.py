@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import mixing
+from tallyhouse.llm.hmm import train_hmm
+from tallyhouse.llm.jaccard import similar_groups
 from tallyhouse.llm.language import fit_language_filters
+from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import fit_quality_rules
 from tallyhouse.llm.resharding import Shards, stored_size
+from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.top_k import quantised, top_k_by_inner_product
+from tallyhouse.llm.wrappers import extract_main_text
 from tallyhouse.sources.scratch import scratch_folder
 
 
@@ -33,6 +38,26 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, where documents are linked if their 3-word shingles are 90% alike or more."""
+    return similar_groups(_documents(spark, folder), shingle_words=3, similarity=0.9)
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = pack_documents(_documents(spark, folder, "source"), window=1024, end_id=0)
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    return checked.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
+
+
+def hmm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a hidden Markov model that never saw a seventh of the documents."""
+    docs = _documents(spark, folder).withColumn("held_out", _held_out(7, 2))
+    model = train_hmm(docs.where("NOT held_out"))
+    scores = model.score(docs).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def top_k_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding, on components rounded down to 256ths."""
     embeddings = spark.read.parquet(f"{folder}/embeddings.parquet")
@@ -40,12 +65,25 @@ def top_k_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     return top_k_by_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 20 words, with a digest of the words that stay."""
+    cut = remove_repeats(_documents(spark, folder), min_words=20)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts of words, symbols and repeats, its perplexity, and whether it is kept."""
     docs = _documents(spark, folder, "lang")
     return fit_quality_rules(docs).assess(docs).drop("text", "lang")
 
 
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    texts = extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, as predicted by filters that never saw a third of the documents."""
     docs = _documents(spark, folder, "lang").withColumn("held_out", _held_out(3, 1))
