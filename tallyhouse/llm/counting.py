@@ -1,6 +1,6 @@
 """Counts over a whole corpus, and the bounded parts of them that may leave the cluster."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -8,13 +8,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.kernels.arrays import distinct
+from tallyhouse.llm.kernels.arrays import row_sums, run_bounds
 from tallyhouse.llm.kernels.text import byte_ngrams
-from tallyhouse.llm.tasks import Columns, map_partitions, slices, small_table, step
+from tallyhouse.llm.tasks import Columns, gathered, map_partitions, slices, small_table, step
 
 # Sources and languages are settings of a job, held on the driver. More of them than this is an error.
 MAX_LABELS = 10_000
 
+# A task adds up this many partial counts before it hands them to Spark.
+MAX_HELD_COUNTS = 1_500_000
+
 
 def label_totals(rows: DataFrame, label: str, amount: str) -> dict[str | None, int]:
     """The sum of ``amount`` per label, in order of code points with null last."""
@@ -30,11 +33,15 @@ def with_label_values(rows: DataFrame, label: str, records: Iterable[tuple], sch
     return rows.join(F.broadcast(table), F.col(label).eqNullSafe(F.col("_label"))).drop("_label")
 
 
-def tally(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values of all parts and how often each occurs, holding only one part at a time."""
-    counted = pa.concat_arrays([pc.value_counts(part) for part in parts])
-    values, places = distinct(counted.field("values").to_numpy())
-    return values, np.bincount(places, counted.field("counts").to_numpy()).astype(np.int64)
+def tallies(parts: Iterable[tuple[Hashable, np.ndarray]]) -> Iterator[tuple[Hashable, np.ndarray, np.ndarray]]:
+    """Partial counts of labelled values: a label, distinct values and how often each occurred under it."""
+    counted = ((label, *np.unique(values, return_counts=True)) for label, values in parts)
+    for held in gathered(counted, lambda part: len(part[1]), MAX_HELD_COUNTS):
+        for label in dict.fromkeys(part[0] for part in held):
+            values, counts = map(np.concatenate, zip(*(part[1:] for part in held if part[0] == label)))
+            order = np.argsort(values, kind="stable")
+            runs = run_bounds(values[order])
+            yield label, values[order[runs[:-1]]], row_sums(counts[order], runs)
 
 
 @step
@@ -44,11 +51,14 @@ def count_byte_ngrams(texts: DataFrame, order: int) -> DataFrame:
         raise ValueError("An n-gram must have from 1 to 7 bytes.")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            for lang in batch["lang"].unique():
-                parts = slices(batch.filter(pc.equal(batch["lang"], lang)))
-                ngrams, occurrences = tally(byte_ngrams(part["text"], order)[0] for part in parts)
-                yield pa.repeat(lang, len(ngrams)), ngrams, occurrences
+        parts = (
+            (lang, byte_ngrams(part["text"], order)[0])
+            for batch in batches
+            for lang in batch["lang"].unique().to_pylist()
+            for part in slices(batch.filter(pc.equal(batch["lang"], lang)))
+        )
+        for lang, ngrams, occurrences in tallies(parts):
+            yield pa.repeat(lang, len(ngrams)), ngrams, occurrences
 
     partial = map_partitions(texts, count, "lang string, ngram long, occurrences long")
     return partial.groupBy("lang", "ngram").agg(F.sum("occurrences").alias("occurrences"))

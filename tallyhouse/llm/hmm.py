@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.counting import frequency_cutoffs, tally
+from tallyhouse.llm.counting import frequency_cutoffs, tallies
 from tallyhouse.llm.documents import unwrapped, wrapped
 from tallyhouse.llm.kernels.arrays import (
     bounds_of,
@@ -35,7 +35,7 @@ from tallyhouse.llm.kernels.arrays import (
 )
 from tallyhouse.llm.kernels.markov import HiddenMarkov
 from tallyhouse.llm.kernels.text import Words
-from tallyhouse.llm.tasks import Columns, map_partitions, map_slices, slices, step, workspace
+from tallyhouse.llm.tasks import Columns, gathered, map_partitions, map_slices, slices, step, workspace
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import stage
 
@@ -46,6 +46,8 @@ END_TOKEN = 0
 # Each state's emissions are smoothed with this many tokens drawn from the corpus at large.
 PRIOR_TOKENS = 500
 
+SCORING_BYTES = 24 << 20
+
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts, fold_case=True)
@@ -141,8 +143,8 @@ def train_hmm(
 @step
 def _count_tokens(texts: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield tally(_tokens(part["text"])[0] for part in slices(batch))
+        for _, *counts in tallies((None, _tokens(part["text"])[0]) for batch in batches for part in slices(batch)):
+            yield counts
 
     partial = map_partitions(texts, count, "token long, occurrences long")
     return partial.groupBy("token").agg(F.sum("occurrences").alias("occurrences"))
@@ -213,11 +215,13 @@ def _score_frequent(rows: DataFrame, markov: HiddenMarkov, frequent: _FrequentTo
         return symbols[places], np.diff(bounds), *sums, tokens[is_rare], row_counts(is_rare, bounds)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            parts = [summarise(part["text"]) for part in slices(batch)]
+        # The forward recursion takes as many steps as the longest text, so it pays to run it on many at once.
+        for some in gathered(batches, lambda batch: batch.nbytes, SCORING_BYTES):
+            parts = [summarise(part["text"]) for batch in some for part in slices(batch)]
             symbols, lengths, log_counts, log_mass, rare, n_rare = map(np.concatenate, zip(*parts))
             of_symbols = markov.log10_likelihoods(symbols, bounds_of(lengths)[:-1], lengths)
-            yield batch["row"], lengths, log_counts, of_symbols - log_mass, n_rare, to_lists(rare, bounds_of(n_rare))
+            carried = pa.concat_arrays([batch["row"] for batch in some])
+            yield carried, lengths, log_counts, of_symbols - log_mass, n_rare, to_lists(rare, bounds_of(n_rare))
 
     found = "n_tokens long, log_counts double, log_per_count double, n_rare long, rare array<long>"
     scored = map_partitions(rows, score, StructType([rows.schema["row"], *StructType.fromDDL(found)]))

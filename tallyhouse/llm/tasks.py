@@ -25,6 +25,7 @@ _WORKSPACE_SETTINGS = {
     # Once a step is in shared storage nothing reads its shuffles again, so they need not await garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * SLICE_BYTES),
 }
 
 
@@ -56,6 +57,18 @@ def slices(batch: pa.RecordBatch, by: str = "text", size: int = SLICE_BYTES) ->
         yield batch.slice(start, end - start)
 
 
+def gathered(items: Iterable, weight: Callable[..., int], limit: int) -> Iterator[list]:
+    """Lists of consecutive items, each closed as soon as its weights reach ``limit``."""
+    held, total = [], 0
+    for item in items:
+        held.append(item)
+        if (total := total + weight(item)) >= limit:
+            yield held
+            held, total = [], 0
+    if held:
+        yield held
+
+
 def map_partitions(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
