@@ -12,8 +12,8 @@ from tallyhouse.operators.lookup import HotKeys, lookup, with_true_size
 from tallyhouse.operators.timeline import Timeline, time_cell, with_session_start
 from tallyhouse.sources.scratch import stage
 
-# Squares of amounts from here on could overflow a decimal sum.
-_HUGE_USD = 10**11
+# Cents are written as two digits in this base, so that sums of their products fit a decimal.
+_BASE = 10**9
 
 
 def velocity_episodes(rapid_rows: DataFrame, rules: FraudRules = DEFAULT.fraud) -> DataFrame:
@@ -61,30 +61,37 @@ def structuring(transactions: DataFrame, low_usd: int = 4000, high_usd: int = 50
 def _daily_histories(priced: DataFrame, days: int, min_history: int) -> DataFrame:
     """Per account and day: its largest amount, and the count, mean and deviation of the preceding ``days``.
 
-    The window runs over one row per day, so it is bounded by the calendar. Sums are decimals, which
-    makes the deviation of equal amounts exactly 0; doubles take over only where those would overflow.
+    The window runs over one row per day, so it is bounded by the calendar. All sums are of whole
+    numbers and exact, whatever the amounts, which makes the deviation of equal amounts exactly 0.
     """
-    daily = priced.groupBy("account_id", "date").agg(
+    terms = {"h": "high", "l": "low", "hh": "high * high", "hl": "high * low", "ll": "low * low"}
+    digits = priced.withColumn("cents", F.expr("bigint(amount_usd * 100)")).selectExpr(
+        "*", f"cents DIV {_BASE} AS high", f"cents % {_BASE} AS low"
+    )
+    daily = digits.groupBy("account_id", "date").agg(
         F.expr("max(amount_usd) AS largest"),
         F.expr("count(*) AS n"),
-        F.expr("sum(amount_usd) AS total"),
-        F.expr(f"sum(if(amount_usd < {_HUGE_USD}, amount_usd * amount_usd, 0)) AS squares"),
-        F.expr(f"sum(if(amount_usd < {_HUGE_USD}, 0, pow(amount_usd, 2))) AS huge_squares"),
+        *(F.expr(f"sum(CAST({term} AS DECIMAL(18,0))) AS {name}") for name, term in terms.items()),
     )
 
     def running(name: str, until: int) -> Column:
         by_day = Window.partitionBy("account_id").orderBy("day")
         return F.zeroifnull(F.sum(name).over(by_day.rangeBetween(Window.unboundedPreceding, until)))
 
-    sums = {name: running(name, -1) - running(name, -days - 1) for name in ("n", "total", "squares", "huge_squares")}
-    exact = (
-        "CAST(n AS DECIMAL(13,0)) * CAST(squares AS DECIMAL(38,4))"
-        " - CAST(total AS DECIMAL(18,2)) * CAST(total AS DECIMAL(18,2))"
-    )
-    scaled = "n * (huge_squares + squares)"
-    spread = f"if(huge_squares = 0 AND {scaled} < 1e31, CAST({exact} AS DOUBLE), greatest({scaled} - pow(total, 2), 0))"
+    sums = {name: running(name, -1) - running(name, -days - 1) for name in ("n", *terms)}
     histories = daily.withColumn("day", F.unix_date("date")).withColumns(sums).where(f"n >= {min_history}")
-    moments = {"mean_usd": F.expr("CAST(total AS DOUBLE) / n"), "stddev_usd": F.expr(f"sqrt({spread} / n / (n - 1))")}
+    # The three digits of n * sum(cents^2) - sum(cents)^2. After carrying, none is negative and so nothing cancels.
+    carry = f"CAST(({{0}} - pmod({{0}}, {_BASE})) / {_BASE} AS DECIMAL(38,0))".format
+    histories = (
+        histories.withColumn("ones", F.expr("n * ll - l * l"))
+        .withColumn("middle", F.expr(f"2 * (n * hl - h * l) + {carry('ones')}"))
+        .withColumn("top", F.expr(f"n * hh - h * h + {carry('middle')}"))
+    )
+    spread = f"((double(top) * {_BASE} + pmod(middle, {_BASE})) * {_BASE} + pmod(ones, {_BASE}))"
+    moments = {
+        "mean_usd": F.expr(f"double((h * {_BASE} + l) / 100) / n"),
+        "stddev_usd": F.expr(f"sqrt({spread} / n / (n - 1)) / 100"),
+    }
     return compute_once(histories, moments).selectExpr("account_id", "date", "largest", "n AS history_count", *moments)
 
 

@@ -132,11 +132,18 @@ def fraud_by_reason(star: Star) -> DataFrame:
 
 
 def _mean_rate_pct() -> Column:
-    """Rates are averaged as the decimals that were written; only absurdly large ones fall back to doubles."""
-    exact = _ratio("100 * sum(TRY_CAST(interest_rate AS DECIMAL(18,14)))", "count(interest_rate)", 2)
-    return F.when(F.expr("max(abs(interest_rate)) < 1000"), exact).otherwise(
-        F.expr("round(100 * avg(interest_rate), 2)")
-    )
+    """The mean of the rates as the decimals that were written, down to the 22nd place, rounded once.
+
+    No single decimal type spans all rates, so each is summed in three parts: down to the fifth place, below it,
+    and from 1e18 on, where a double has no fraction. Ties lie on the fifth place, so cutting the total off there
+    changes no rounding.
+    """
+    written, large = "TRY_CAST(interest_rate AS DECIMAL(38,22))", "TRY_CAST(interest_rate AS DECIMAL(18,0))"
+    coarse = f"sum(coalesce(floor({written}, 5), {large}, 0))"
+    fine = f"sum(coalesce(pmod({written}, 0.00001), 0))"
+    total = f"{coarse} + if({coarse} + floor({fine}, 5) >= 0, floor({fine}, 5), ceil({fine}, 5))"
+    beyond = F.expr(f"round(100 * avg(if({large} IS NULL, interest_rate, 0)), 2)")
+    return _ratio(f"100 * ({total})", "count(interest_rate)", 2) + beyond
 
 
 def loan_quality(star: Star) -> DataFrame:
