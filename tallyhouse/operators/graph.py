@@ -6,19 +6,15 @@ from itertools import chain, count, repeat
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.temporal import WEEK
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.lookup import lookup, repeated_lookup
-from tallyhouse.operators.timeline import Timeline
+from tallyhouse.operators.ordered import OrderedBlocks
 from tallyhouse.sources.scratch import stage
 
 # Most searches end within this many steps, so shortcuts are not worth building before then.
 PLAIN_STEPS = 12
 
-# Shortcuts link a move only to an arrival this recent. Slower relays are still followed move by move.
-RELAY_SECONDS = WEEK
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the undirected edges ``(source, target)``.
@@ -80,15 +76,15 @@ def earliest_arrivals(moves: DataFrame, starts: DataFrame, plain_steps: int = PL
 def _relays(moves: DataFrame) -> Iterator[DataFrame]:
     """Paths ``(source, t, target, arrived)`` of 2, 4, 8 and more moves, starting over when none is left.
 
-    Each arrival is traced back along one route only, through whatever last ``fed`` its sender, so the
-    paths never outnumber the moves. They are all real paths, but not all that there are.
+    Each arrival is traced back along one route only, through whatever last ``fed`` its sender, however
+    long ago, so the paths never outnumber the moves. They are all real paths, but not all that there are.
     """
     hops = top_per_key(moves.selectExpr("source", "t", "target", "t AS arrived"), ["target", "arrived"], ["source"])
-    receipts = hops.selectExpr("target AS source", "arrived AS t", "true AS received")
-    timeline = Timeline(["source"], RELAY_SECONDS, 0)
-    singles = stage(
-        timeline.answer(hops, "target", receipts, {"fed": timeline.latest("received", -RELAY_SECONDS, 0)["t"]})
-    )
+    receipts = hops.selectExpr("target AS source", "arrived AS t", "arrived AS received")
+    # A receipt has no target, so it sorts before the moves of its own second.
+    in_time = OrderedBlocks(["source"], ["t", "target"])
+    linked = in_time.with_latest(in_time.split(union_all([hops, receipts])), "received", "fed")
+    singles = stage(linked.where("received IS NULL").select(*hops.columns, "fed"))
     paths = singles
     while True:
         heads = paths.selectExpr("source", "t", "fed", "target AS via", "arrived AS via_time")

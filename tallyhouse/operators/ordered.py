@@ -65,3 +65,10 @@ class OrderedBlocks:
     def with_next(self, blocks: DataFrame, value: str, name: str) -> DataFrame:
         """Add the next row's ``value``, which must never be null; null for a key's last row."""
         return self._with_neighbour(blocks, value, name, towards=F.lead, away=F.lag)
+
+    def with_latest(self, blocks: DataFrame, value: str, name: str) -> DataFrame:
+        """Add the greatest ``value`` up to and including each row, skipping nulls."""
+        earlier = self._across_blocks.rowsBetween(Window.unboundedPreceding, -1)
+        summaries = blocks.groupBy(*self._keys, BLOCK).agg(F.max(value).alias("_greatest"))
+        carried = self._with_carry(blocks, summaries, {"_earlier": F.max("_greatest").over(earlier)})
+        return carried.withColumn(name, F.greatest(F.max(value).over(self._in_block), "_earlier")).drop("_earlier")

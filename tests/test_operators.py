@@ -153,13 +153,14 @@ def test_earliest_arrivals_never_go_back_in_time(spark):
     assert tuples_of(reached, "node", "reached") == [("a", 10), ("b", 10), ("c", 10), ("d", 15), ("e", 20)]
 
 
-def test_earliest_arrivals_take_shortcuts_along_a_long_chain(spark, monkeypatch):
+@pytest.mark.parametrize("gap", [60, 31 * 86_400])
+def test_earliest_arrivals_take_shortcuts_along_a_long_chain(spark, monkeypatch, gap):
     generator = random.Random(5)
-    relay = [(node, node + 1, node // 2 * 60) for node in range(600) if node != 550]
+    relay = [(node, node + 1, node // 2 * gap) for node in range(600) if node != 550]
     side_payments = [
-        (generator.randrange(700), generator.randrange(601, 700), generator.randrange(18_000)) for _ in range(200)
+        (generator.randrange(700), generator.randrange(601, 700), generator.randrange(300 * gap)) for _ in range(200)
     ]
-    decoys = [(999, node, node // 2 * 60) for node in (200, 400)]
+    decoys = [(999, node, node // 2 * gap) for node in (200, 400)]
     moves = relay + side_payments + decoys
     expected = {0: 0}
     for source, target, t in sorted(moves, key=lambda move: (move[2], move[0])):
