@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import full_name, trimmed
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.graph import connected_components
-from tallyhouse.operators.lookup import LANE, broadcast_if_small, lane_of, lookup
+from tallyhouse.operators.lookup import broadcast_if_small, lookup, pair_up
 from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.plans.customers import latest_crm
 from tallyhouse.sources.scratch import stage
@@ -13,8 +14,8 @@ from tallyhouse.sources.scratch import stage
 # An email or phone that more customers than this share is a placeholder, not a contact.
 MAX_SHARERS = 20
 
-# The holders of a name are dealt over lanes, so that the pairs of a very common name come from many tasks.
-NAME_LANES = 64
+# What two registrations must share before their names are compared.
+_BLOCK = ["country", "city", "dob"]
 
 
 def _named(customers: DataFrame) -> DataFrame:
@@ -22,25 +23,47 @@ def _named(customers: DataFrame) -> DataFrame:
     return customers.where("first_name != '' AND last_name != ''").withColumn("text", F.lower(full_name()))
 
 
+def _lookalikes(customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customers who share their block with another, and the pairs of similar names in each block."""
+    people = stage(_named(customers).where("dob IS NOT NULL").select("customer_id", *_BLOCK, "text"))
+    shared_blocks = people.groupBy(_BLOCK).count().where("count > 1")
+    people = stage(lookup(people, shared_blocks, _BLOCK, "left_semi", ["customer_id"]))
+    names = people.select(*_BLOCK, "text").distinct()
+    return people, stage(similar_texts(names, names, _BLOCK))
+
+
 def duplicate_candidates(customers: DataFrame) -> DataFrame:
     """Pairs of customers with the same country, city and birth date whose names are within two edits.
 
     Only similar names ever meet, so a placeholder birth date shared by a whole city stays cheap.
     """
-    block = ["country", "city", "dob"]
-    people = stage(_named(customers).where("dob IS NOT NULL").select("customer_id", *block, "text"))
-    shared_blocks = people.groupBy(block).count().where("count > 1")
-    people = stage(lookup(people, shared_blocks, block, "left_semi", ["customer_id"]))
-    names = people.select(*block, "text").distinct()
-
-    first = people.selectExpr(*block, "text AS left_text", "customer_id AS customer_id_a")
-    second = people.selectExpr(*block, "text AS right_text", "customer_id AS customer_id_b")
-    second = second.withColumn(LANE, lane_of("customer_id_b", NAME_LANES))
-    laned = similar_texts(names, names, block).join(second.drop("customer_id_b").distinct(), [*block, "right_text"])
-    pairs = laned.join(first, [*block, "left_text"]).join(second, [*block, "right_text", LANE])
+    people, similar = _lookalikes(customers)
+    first = people.selectExpr(*_BLOCK, "text AS left_text", "customer_id AS customer_id_a")
+    second = people.selectExpr(*_BLOCK, "text AS right_text", "customer_id AS customer_id_b")
+    seeking = stage(lookup(first, similar, [*_BLOCK, "left_text"], "inner", ["customer_id_a"]))
+    pairs = pair_up(seeking, second, [*_BLOCK, "right_text"], ["customer_id_a"], ["customer_id_b"])
     return pairs.where("customer_id_a < customer_id_b").select("customer_id_a", "customer_id_b", "edit_distance")
 
 
+def with_person(customers: DataFrame) -> DataFrame:
+    """Add ``person``, which is the same for all customers that chains of duplicate candidates connect.
+
+    The holders of a name are linked through the first of them, so a common name makes no pairs.
+    """
+    people, similar = _lookalikes(customers)
+    holders = stage(people.groupBy(*_BLOCK, "text").agg(F.expr("min(customer_id) AS holder")))
+    sources, targets = (
+        holders.selectExpr(*_BLOCK, f"text AS {side}_text", f"holder AS {end}")
+        for side, end in (("left", "source"), ("right", "target"))
+    )
+    namesakes = people.selectExpr(*_BLOCK, "text AS right_text", "customer_id AS source")
+    linked = union_all([namesakes, similar.join(sources, [*_BLOCK, "left_text"])])
+    edges = lookup(linked, targets, [*_BLOCK, "right_text"], "inner", ["source"]).where("source != target")
+    members = stage(connected_components(edges)).withColumnRenamed("node", "customer_id")
+    grouped = customers.join(broadcast_if_small(members), "customer_id", "left")
+    return grouped.withColumn("person", F.coalesce("component", "customer_id")).drop("component")
+
+
 def unclaimed_customers(customers: DataFrame, crm: DataFrame) -> DataFrame:
     """The named customers that no CRM record resolves to."""
     return _named(customers).join(broadcast_if_small(crm.select("customer_id").distinct()), "customer_id", "left_anti")

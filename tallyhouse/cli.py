@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.config import Policy
-from tallyhouse.jobs import fx_corrections, ledger_updates, publish
+from tallyhouse.jobs import fx_corrections, ledger_updates, publish, readmit, update
 from tallyhouse.jobs.load import IntegrityError, load
 from tallyhouse.queries.catalog import all_queries
 from tallyhouse.session import build_session
@@ -19,21 +19,31 @@ from tallyhouse.streaming.feeds import Feed
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the warehouse from the eight extracts."""
-    extracts = Extracts(spark, args.input, multiline_csv=not args.splittable_csv)
+    extracts = Extracts(spark, args.input)
     policy = Policy(strict=args.strict, legacy=args.legacy)
     return load(extracts, TableStore(spark, args.warehouse), policy=policy).summary()
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a folder of new quotes, ledger deliveries and app uploads to the warehouse."""
+    return update.counts_with_totals(update.update(TableStore(spark, args.warehouse), Extracts(spark, args.input))[-1])
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge late ledger deliveries into the warehouse."""
     deliveries = Extracts(spark, args.input)[layouts.LEDGER_DELIVERIES]
-    return ledger_updates.merge_deliveries(TableStore(spark, args.warehouse), deliveries)
+    return ledger_updates.merge_deliveries(TableStore(spark, args.warehouse), deliveries, origin=args.input)
 
 
 def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply new or corrected exchange quotes to the warehouse."""
     quotes = Extracts(spark, args.input)[layouts.FX_QUOTES]
-    return fx_corrections.apply_fx_corrections(TableStore(spark, args.warehouse), quotes)
+    return fx_corrections.apply_fx_corrections(TableStore(spark, args.warehouse), quotes, origin=args.input)
+
+
+def _readmit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Repair customers rejected for their country, and load what was quarantined with them."""
+    return readmit.readmit(TableStore(spark, args.warehouse), Extracts(spark, args.input))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,9 +94,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command(_refresh, "input", "warehouse")
     refresh.add_argument("--strict", action="store_true", help="fail on an orphan row instead of quarantining it")
     refresh.add_argument("--legacy", **legacy)
-    refresh.add_argument("--splittable-csv", action="store_true", help="no CSV field holds a line break")
+    command(_update, "input", "warehouse")
     command(_merge, "input", "warehouse")
     command(_restate, "input", "warehouse")
+    command(_readmit, "input", "warehouse")
     command(_publish, "warehouse", "reports").add_argument("--legacy", **legacy)
     command(_sql, "warehouse", "statement")
     command(_compact, "warehouse")

@@ -5,15 +5,34 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.config import DEFAULT, FraudRules, Policy
-from tallyhouse.operators.frames import union_all
-from tallyhouse.plans import fraud, fx, ledger, products
-from tallyhouse.plans.schema import DIM_ACCOUNT, DIM_FX_RATES, FACT_LOANS, FACT_TRANSACTIONS, QUOTE_HISTORY, Table
+from tallyhouse.functions.numbers import USD
+from tallyhouse.jobs import increments
+from tallyhouse.jobs.intake import Intake
+from tallyhouse.jobs.ledger_updates import known_accounts, parseable_history
+from tallyhouse.operators.dedup import keep_first
+from tallyhouse.operators.frames import empty_frame, union_all
+from tallyhouse.operators.timeline import near
+from tallyhouse.plans import fraud, fx, ledger, products, quality
+from tallyhouse.plans.schema import (
+    DIM_ACCOUNT,
+    DIM_FX_RATES,
+    FACT_LOANS,
+    FACT_TRANSACTIONS,
+    QUALITY_COUNTS,
+    QUOTE_HISTORY,
+    Table,
+)
+from tallyhouse.plans.screening import raw_record, rejected
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.layouts import FX_QUOTES, LEDGER
+from tallyhouse.sources.scratch import stage, stage_outcome
 from tallyhouse.sources.store import TableStore, Transaction
 
+_CHANGES = f"table_name string, record_key string, old_usd {USD}, new_usd {USD}, old_reason string, new_reason string"
+
 
 def split_first_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw quotes into each provider's first valid quote per date, and all the others."""
@@ -22,23 +41,72 @@ def split_first_quotes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return raw.join(first, "row_no", "left_semi"), raw.join(first, "row_no", "left_anti")
 
 
-def apply_fx_corrections(warehouse: TableStore, quotes: DataFrame, rules: FraudRules = DEFAULT.fraud) -> DataFrame:
-    """Add raw quotes to a warehouse and bring its tables to what a full load with them would give.
+def split_first_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw quotes into the first row, valid or not, per date and provider as written, and all the others."""
+    written = raw.selectExpr("row_no", "coalesce(quote_date, '') AS day", "coalesce(provider, '') AS provider")
+    first = keep_first(written, ["day", "provider"])
+    return raw.join(first, "row_no", "left_semi"), raw.join(first, "row_no", "left_anti")
+
+
+def apply_fx_corrections(
+    warehouse: TableStore, quotes: DataFrame, rules: FraudRules = DEFAULT.fraud, origin: str = ""
+) -> DataFrame:
+    """Add raw quotes to a warehouse and bring its tables and records to what a full load with them would give.
 
-    The stored tables hold everything needed to price a row again, so no extract is read and nothing
-    large is shuffled. Only rows that change are written. Returns their old and new values.
+    The stored tables hold everything needed to price a row again, so no extract is read. Quotes seen before are
+    skipped, and only rows that change are written. Returns their old and new values.
     """
-    with warehouse.transaction() as transaction:
-        transaction.append(QUOTE_HISTORY, fx.parse_quotes(quotes, revision=warehouse.version()))
-        rates = stage(fx.daily_rates(transaction[QUOTE_HISTORY]).select(*DIM_FX_RATES.columns))
-        transaction.upsert(DIM_FX_RATES.name, rates.subtract(transaction[DIM_FX_RATES.name]), DIM_FX_RATES.key)
-        repricers = {
-            DIM_ACCOUNT: partial(fx.with_usd, rates=rates, amount="balance", date="opened_at"),
-            FACT_LOANS: partial(products.price_loans, rates=rates),
-            FACT_TRANSACTIONS: partial(_reprice_transactions, rates=rates, rules=rules),
-        }
-        changes = in_parallel(warehouse.spark, [partial(_restate, transaction, *item) for item in repricers.items()])
-    return union_all(changes)
+
+    def apply() -> DataFrame:
+        with warehouse.transaction() as transaction:
+            intake = Intake(transaction, FX_QUOTES, quotes, origin)
+            if intake.rows.isEmpty():
+                return empty_frame(warehouse.spark, StructType.fromDDL(_CHANGES))
+            return _add_quotes(transaction, intake.rows, intake.register(), rules)
+
+    return stage_outcome(warehouse.spark, apply)
+
+
+def _add_quotes(transaction: Transaction, raw: DataFrame, revision: int, rules: FraudRules) -> DataFrame:
+    parsed = transaction.append(QUOTE_HISTORY, fx.parse_quotes(raw, revision))
+    old_rates, rates = transaction[DIM_FX_RATES.name], fx.daily_rates(transaction[QUOTE_HISTORY])
+    repricers = {
+        DIM_ACCOUNT: partial(fx.with_usd, rates=rates, amount="balance", date="opened_at"),
+        FACT_LOANS: partial(products.price_loans, rates=rates),
+        FACT_TRANSACTIONS: partial(_reprice_transactions, rates=rates, rules=rules),
+    }
+    changed_rates = rates.select(*DIM_FX_RATES.columns).subtract(old_rates)
+    actions = [
+        *(partial(_restate, transaction, *item) for item in repricers.items()),
+        partial(transaction.upsert, DIM_FX_RATES.name, changed_rates, DIM_FX_RATES.key),
+        partial(_record_quotes, transaction, raw, parsed, rates),
+        partial(_recount_flags, transaction, old_rates, rates, rules),
+    ]
+    return union_all(in_parallel(transaction.spark, actions)[: len(repricers)])
+
+
+def _record_quotes(transaction: Transaction, raw: DataFrame, parsed: DataFrame, rates: DataFrame) -> None:
+    invalid = rejected(parsed, FX_QUOTES.name, "quote_date")
+    with_values = invalid.join(raw, "row_no").select(*invalid.columns, raw_record(F.struct(*FX_QUOTES.columns)))
+    increments.quarantine(transaction, FX_QUOTES.name, with_values)
+    increments.audit(transaction, FX_QUOTES.name, quality.reject_decisions(invalid, FX_QUOTES))
+    if transaction.part(QUALITY_COUNTS, FX_QUOTES.name) is not None:
+        transaction.replace_part(QUALITY_COUNTS, FX_QUOTES.name, transaction.stamped(quality.rate_counts(rates)))
+
+
+def _recount_flags(transaction: Transaction, old_rates: DataFrame, rates: DataFrame, rules: FraudRules) -> None:
+    """Adjust the count of flagged ledger rows by those whose only label comes or goes with the new rates."""
+    if transaction.part(QUALITY_COUNTS, LEDGER.name) is None:
+        return
+    history = parseable_history(transaction)
+    by_dollars = F.coalesce(fraud.large_at_night(rules) | fraud.large_and_round(rules), F.lit(False))
+    rows = ledger.with_date_and_hour(ledger.attach_account(history.where("NOT source_flagged"), known_accounts(transaction)))
+    for name, series in (("was_flagged", old_rates), ("is_flagged", rates)):
+        rows = ledger.price_ledger(rows, series).withColumn(name, by_dollars).drop("rate", "amount_usd")
+    flipped = stage(rows.where("was_flagged != is_flagged").select("row_no", "account_id", "t", "is_flagged"))
+    bursts = fraud.find_bursts(near(history, flipped, ["account_id"], rules.burst_seconds, ["row_no"]), rules)
+    change = {"transactions.fraud_flags": "count_if(is_flagged) - count_if(NOT is_flagged)"}
+    increments.adjust_counts(transaction, LEDGER, quality.tally(fraud.with_bursts(flipped, bursts, "left_anti"), change))
 
 
 def _reprice_transactions(transactions: DataFrame, rates: DataFrame, rules: FraudRules) -> DataFrame:

@@ -5,37 +5,55 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.text import trimmed
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.lookup import broadcast_if_small
-from tallyhouse.operators.timeline import since_earliest
-from tallyhouse.plans import schema
+from tallyhouse.operators.timeline import around
+from tallyhouse.plans import quality, schema
+from tallyhouse.sources.layouts import Layout
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import Transaction
 
 
 def quarantine(transaction: Transaction, source: str, rejects: DataFrame) -> None:
     """Add a batch's ``(source, row_no, record_key, reason, raw_record)`` rows to the quarantine."""
-    transaction.append(schema.QUARANTINE, rejects.withColumn("run_at", F.current_timestamp()), part=source)
+    transaction.append(schema.QUARANTINE, transaction.stamped(rejects), part=source)
 
 
 def audit(transaction: Transaction, source: str, decisions: DataFrame) -> None:
     """Add a batch's decisions to the audit trail."""
-    transaction.append(schema.AUDIT_TRAIL, decisions.withColumn("run_at", F.current_timestamp()), part=source)
+    transaction.append(schema.AUDIT_TRAIL, transaction.stamped(decisions), part=source)
+
+
+def release(transaction: Transaction, layout: Layout, orphans: DataFrame) -> None:
+    """Take the stored ``orphans``, as ``(row_no, record_key)``, out of the quarantine and the audit trail."""
+    if orphans.isEmpty():
+        return
+    rejects = orphans.select("row_no", trimmed("record_key").alias("record_key"), F.lit("orphan").alias("reason"))
+    for record, gone in ((schema.QUARANTINE, rejects), (schema.AUDIT_TRAIL, quality.reject_decisions(rejects, layout))):
+        if (stored := transaction.part(record, layout.name)) is not None:
+            remaining = stored.join(broadcast_if_small(gone), gone.columns, "left_anti")
+            transaction.replace_part(record, layout.name, remaining.select(stored.columns))
+
+
+def adjust_counts(transaction: Transaction, layout: Layout, *changes: DataFrame) -> None:
+    """Add ``(stage, metric, value)`` rows to an extract's quality counts, if the warehouse keeps those."""
+    if (stored := transaction.part(schema.QUALITY_COUNTS, layout.name)) is not None:
+        counts = union_all([stored, *changes]).groupBy("stage", "metric").agg(F.expr("sum(value) AS value"))
+        transaction.replace_part(schema.QUALITY_COUNTS, layout.name, transaction.stamped(counts))
 
 
 def first_sightings(transaction: Transaction, memory: str, rows: DataFrame) -> DataFrame:
     """The distinct ``rows`` that no earlier batch held. The table ``memory`` remembers them.
 
-    The rows have a time ``t`` and no nulls. The memory is only scanned, from the batch's earliest
-    time on, and is narrowed to the batch's rows before it meets them.
+    The rows have a time ``t`` and no nulls. The memory is only scanned, in the batch's own periods,
+    and is narrowed to the batch's rows before it meets them.
     """
     distinct = rows.distinct()
     if memory in transaction:
         distinct = stage(distinct)
-        known = since_earliest(transaction[memory], distinct).join(
-            broadcast_if_small(distinct), rows.columns, "left_semi"
-        )
+        known = around(transaction[memory], distinct).join(broadcast_if_small(distinct), rows.columns, "left_semi")
         distinct = distinct.join(known, rows.columns, "left_anti")
     return transaction.append(memory, distinct.sortWithinPartitions("t"))
 
@@ -57,11 +75,14 @@ def latest_arrivals(
     return latest
 
 
-def revised_totals(
-    transaction: Transaction, table: str, partials: DataFrame, key: Sequence[str], *totals: Column
-) -> DataFrame:
-    """Combine a batch's partial results with the stored ones, for the keys that the batch touches."""
-    combined = partials.withColumn("_is_new", F.lit(True))
-    if table in transaction:
-        combined = union_all([combined, transaction[table].select(partials.columns)])
-    return combined.groupBy(*key).agg(*totals, F.expr("bool_or(_is_new) AS _is_new")).where("_is_new").drop("_is_new")
+def revised_totals(stored: DataFrame | None, partials: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
+    """Combine a batch's partial results with any ``stored`` ones, for the keys that the batch touches.
+
+    The stored rows are narrowed to those keys at the scan, so the others are never shuffled.
+    """
+    fresh = partials.groupBy(*key).agg(*totals)
+    if stored is None:
+        return fresh
+    fresh = stage(fresh)
+    touched = stored.select(fresh.columns).join(broadcast_if_small(fresh), list(key), "left_semi")
+    return union_all([fresh, touched]).groupBy(*key).agg(*totals)

@@ -1,74 +1,128 @@
 """Add ledger rows to a stored transaction table so that it equals a full load of the longer ledger."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT, FraudRules, Policy
 from tallyhouse.jobs import increments
+from tallyhouse.jobs.decisions import DELIVERIES
+from tallyhouse.jobs.intake import Intake
 from tallyhouse.operators.dedup import keep_last
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.lookup import HotKeys, broadcast_if_small, lookup
 from tallyhouse.operators.timeline import near
-from tallyhouse.plans import fraud, ledger
-from tallyhouse.plans.schema import DIM_ACCOUNT, DIM_FX_RATES, FACT_TRANSACTIONS, LEDGER_HISTORY
-from tallyhouse.plans.screening import raw_record, rejected, unreadable
+from tallyhouse.plans import fraud, ledger, quality
+from tallyhouse.plans.schema import DIM_ACCOUNT, DIM_FX_RATES, FACT_TRANSACTIONS, KNOWN_ACCOUNTS, LEDGER_HISTORY
+from tallyhouse.plans.screening import raw_record, rejected
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
 from tallyhouse.sources.deliveries import parse_csv_records
-from tallyhouse.sources.scratch import stage
-from tallyhouse.sources.store import DELETED, TableStore, Transaction
-
-APPLIED_DELIVERIES = "applied_deliveries"
+from tallyhouse.sources.scratch import scratch_scope, stage
+from tallyhouse.sources.store import DELETED, Snapshot, TableStore, Transaction
 
 
-def apply_ledger_rows(
-    transaction: Transaction, raw: DataFrame, delivered: bool = False, rules: FraudRules = DEFAULT.fraud
+def merge_deliveries(
+    warehouse: TableStore, deliveries: DataFrame, rules: FraudRules = DEFAULT.fraud, origin: str = ""
 ) -> DataFrame:
-    """Upsert a batch of raw ledger rows and quarantine its faulty ones. Returns the upserted rows.
+    """Merge late and corrected ledger files, read from ``origin``, and return the transactions that changed.
 
-    The warehouse must hold the accounts and rates. Only the batch's own transactions and the
-    neighbours that it draws into a burst are written again. Batches may come in any order.
+    A file is applied once however often the job is started, and again only if its content or the table has been
+    replaced. Deliveries that are numbered on their own beat all earlier ones. The quarantine, audit trail and
+    quality counts are brought up to date in the same commit.
     """
-    parsed = ledger.parse_ledger(raw, delivered)
-    accounts = transaction[DIM_ACCOUNT.name]
-    source = (layouts.LEDGER_DELIVERIES if delivered else layouts.LEDGER).name
+    with scratch_scope(warehouse.spark), warehouse.transaction() as transaction:
+        before = transaction[FACT_TRANSACTIONS.name]
+        intake = Intake(transaction, layouts.LEDGER_DELIVERIES, deliveries, origin, file="file_name")
+        nothing = before.where("false").withColumn(DELETED, F.lit(False))
+        upserts = nothing if intake.rows.isEmpty() else _merge(transaction, intake, rules)
+    return _changes(before, upserts)
+
+
+def apply_ledger_rows(transaction: Transaction, raw: DataFrame, rules: FraudRules = DEFAULT.fraud) -> None:
+    """Upsert a batch of the ledger's own rows, and quarantine each that is unparseable or an orphan.
+
+    The warehouse must hold the accounts and rates. Batches may come in any order.
+    """
+    parsed, source = ledger.parse_ledger(raw), layouts.LEDGER.name
 
     def quarantine_faults() -> None:
-        attached = ledger.attach_account(parsed, accounts, ledger.busy_accounts(raw))
-        judged = attached.withColumn(
-            "reject_reason", F.expr("coalesce(reject_reason, nvl2(customer_id, NULL, 'orphan'))")
-        )
+        attached = ledger.attach_account(parsed, transaction[DIM_ACCOUNT.name], ledger.busy_accounts(raw))
+        reason = F.expr("coalesce(reject_reason, nvl2(customer_id, NULL, 'orphan'))")
+        judged = attached.withColumn("reject_reason", reason)
         increments.quarantine(transaction, source, rejected(judged, source, "txn_id", raw_record("raw")))
 
-    def upsert_winners() -> DataFrame:
-        new_history = parsed.drop("raw")
-        transaction.declare(LEDGER_HISTORY, new_history.schema)
-        history = _parseable(transaction[LEDGER_HISTORY])
-        arrived = _parseable(transaction.append(LEDGER_HISTORY, new_history))
-        affected = stage(_affected_rows(history, arrived, rules))
-        winners = ledger.attach_account(_still_winning(affected, history), accounts, HotKeys(affected, ["account_id"]))
-        priced = ledger.price_ledger(ledger.with_date_and_hour(winners), transaction[DIM_FX_RATES.name])
-        labelled = fraud.with_labels(priced, Policy(fraud=rules))
-        upserts = labelled.selectExpr(*FACT_TRANSACTIONS.columns, f"customer_id IS NULL AS {DELETED}")
-        return transaction.upsert(FACT_TRANSACTIONS.name, upserts, FACT_TRANSACTIONS.key)
-
-    upserts, _ = in_parallel(transaction.spark, [upsert_winners, quarantine_faults])
+    in_parallel(transaction.spark, [lambda: _upsert(transaction, parsed, rules), quarantine_faults])
+
+
+def parseable_history(tables: Snapshot) -> DataFrame:
+    """Every ledger row so far whose amount and time can be read, superseded ones and orphans included."""
+    return _parseable(tables[LEDGER_HISTORY])
+
+
+def known_accounts(tables: Snapshot) -> DataFrame:
+    """Every account with its currency. One that is quarantined has no ``customer_id``."""
+    owners = tables[DIM_ACCOUNT.name].select("account_id", "customer_id")
+    return tables[KNOWN_ACCOUNTS].join(broadcast_if_small(owners), "account_id", "left")
+
+
+def _merge(transaction: Transaction, intake: Intake, rules: FraudRules) -> DataFrame:
+    records = stage(parse_csv_records(intake.rows))
+    postings = records.where("outcome = 'ok'").select(layouts.LEDGER.schema.names)
+    revision = intake.register(accepted=records.where("outcome != 'bad_header'"))
+    parsed = stage(ledger.parse_ledger(postings, revision))
+
+    arrival = "revision", "row_no", F.expr("0 AS event_pos"), F.expr("coalesce(txn_id, '') AS record_key")
+    readable = ledger.attach_account(parsed, transaction[DIM_ACCOUNT.name]).select(
+        *arrival, F.expr("reject_reason AS fault"), F.expr("customer_id IS NULL AS is_orphan"), raw_record("raw")
+    )
+    broken = records.where("outcome != 'ok'").withColumn("revision", F.lit(revision))
+    unreadable = broken.select(*arrival, F.expr("outcome AS fault"), raw_record(F.struct("file_name", "record_text")))
+    judged = DELIVERIES.judge(transaction, union_all([readable, unreadable]), parseable_history(transaction).select(*arrival))
+
+    upserts, relabelled = _upsert(transaction, parsed, rules)
+    newly_flagged = f"count_if(if(is_new, fraud_flag = 1, fraud_reason = '{fraud.VELOCITY}'))"
+    sound = {"transactions.clean": "count_if(reject_reason IS NULL)", "transactions.parse_errors": "count(reject_reason)"}
+    counts = quality.tally(parsed, sound).union(quality.tally(relabelled, {"transactions.fraud_flags": newly_flagged}))
+    DELIVERIES.record(transaction, judged, counts)
     return upserts
 
 
+def _upsert(transaction: Transaction, parsed: DataFrame, rules: FraudRules) -> tuple[DataFrame, DataFrame]:
+    """Write the new rows' transactions and those of the neighbours that they draw into a burst, and no others.
+
+    Returns the upserts, and all those rows with their labels, whether or not they win their id.
+    """
+    new_history = parsed.drop("raw")
+    transaction.declare(LEDGER_HISTORY, new_history.schema)
+    history = parseable_history(transaction)
+    arrived = _parseable(transaction.append(LEDGER_HISTORY, new_history))
+    affected = _affected_rows(history, arrived, rules)
+    attached = ledger.attach_account(affected, known_accounts(transaction), HotKeys(arrived, ["account_id"]))
+    priced = ledger.price_ledger(ledger.with_date_and_hour(attached), transaction[DIM_FX_RATES.name])
+    labelled = stage(fraud.with_labels(priced, Policy(fraud=rules)))
+    winners = _still_winning(labelled, history).selectExpr(*FACT_TRANSACTIONS.columns, f"customer_id IS NULL AS {DELETED}")
+    return transaction.upsert(FACT_TRANSACTIONS.name, winners, FACT_TRANSACTIONS.key), labelled
+
+
 def _parseable(history: DataFrame) -> DataFrame:
     return history.where("reject_reason IS NULL").drop("description")
 
 
 def _affected_rows(history: DataFrame, arrived: DataFrame, rules: FraudRules) -> DataFrame:
-    """The new rows, and the earlier rows around them that lie in a burst, each with its ``bursts``.
+    """The new rows, and the earlier rows that lie in a burst only now, each with its ``bursts``.
 
-    A burst that did not exist before contains a new row, so it lies within one window of that row.
-    Labels are only ever gained, so earlier rows outside such a burst stay as they are.
+    A burst that did not exist before lies within one window of a new row, and whether its rows were in
+    one already shows within another. Labels are only ever gained, so all other rows stay as they are.
     """
-    neighbours = near(history, arrived, ["account_id"], rules.burst_seconds, ["row_no"]).drop("precedes_recent")
-    nearby = union_all([arrived.withColumn("is_new", F.lit(True)), neighbours])
-    return fraud.with_bursts(nearby, fraud.find_bursts(nearby, rules)).where("is_new OR bursts > 0")
+    reach = 2 * rules.burst_seconds
+    neighbours = stage(near(history, arrived, ["account_id"], reach, ["row_no"]).drop("precedes_recent"))
+    arrived = arrived.withColumn("is_new", F.lit(True))
+    searches = [partial(fraud.find_bursts, rows, rules) for rows in (neighbours, union_all([arrived, neighbours]))]
+    before, after = in_parallel(history.sparkSession, searches)
+    calm = fraud.with_bursts(neighbours, before, "left_anti")
+    return fraud.with_bursts(union_all([arrived, calm]), after).where("is_new OR bursts > 0")
 
 
 def _arrived_since(history: DataFrame, rows: DataFrame) -> DataFrame:
@@ -76,7 +130,7 @@ def _arrived_since(history: DataFrame, rows: DataFrame) -> DataFrame:
     first = rows.agg(F.min(F.struct(*ledger.ARRIVAL))).first()[0]
     if first is None:
         return history.where("false")
-    return history.where(f"delivered {'AND' if first.delivered else 'OR'} row_no >= {first.row_no}")
+    return history.where(f"revision > {first.revision} OR revision = {first.revision} AND row_no >= {first.row_no}")
 
 
 def _still_winning(affected: DataFrame, history: DataFrame) -> DataFrame:
@@ -95,25 +149,6 @@ def _still_winning(affected: DataFrame, history: DataFrame) -> DataFrame:
     return keep_last(contest, ["txn_id"], [*ledger.ARRIVAL, "is_affected"]).where("is_affected")
 
 
-def merge_deliveries(warehouse: TableStore, deliveries: DataFrame, rules: FraudRules = DEFAULT.fraud) -> DataFrame:
-    """Merge late and corrected ledger files, and return the transactions that changed.
-
-    The names of merged files are committed together with their rows, so a file is applied once
-    however often the job is started.
-    """
-    source = layouts.LEDGER_DELIVERIES.name
-    with warehouse.transaction() as transaction:
-        before = transaction[FACT_TRANSACTIONS.name]
-        if APPLIED_DELIVERIES in transaction:
-            deliveries = lookup(deliveries, transaction[APPLIED_DELIVERIES], ["file_name"], "left_anti")
-        records = stage(parse_csv_records(deliveries))
-        increments.quarantine(transaction, source, unreadable(records, source, "file_name", "record_text"))
-        postings = records.where("outcome = 'ok'").select(layouts.LEDGER.schema.names)
-        upserts = apply_ledger_rows(transaction, postings, delivered=True, rules=rules)
-        transaction.append(APPLIED_DELIVERIES, records.select("file_name").distinct())
-    return _changes(before, upserts)
-
-
 def _changes(before: DataFrame, upserts: DataFrame) -> DataFrame:
     """The upserts that made a difference, as 'inserted', 'updated' or 'deleted' with their new values."""
     values = f"struct({', '.join(name for name in FACT_TRANSACTIONS.columns if name != 'txn_id')})"

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from tallyhouse.config import DEFAULT, Policy
 from tallyhouse.functions.numbers import USD_TOTAL
 from tallyhouse.operators.frames import union_all
 from tallyhouse.plans import quality, schema
-from tallyhouse.plans.load import BURSTS, LoadPlan
+from tallyhouse.plans.load import LoadPlan
 from tallyhouse.plans.schema import Table
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
@@ -34,6 +33,14 @@ _PREREQUISITES = {
 # The parsed rows that are stored beside a table, so that later jobs can update it without the extracts.
 _HISTORY_OF_TABLE = {schema.FACT_TRANSACTIONS: schema.LEDGER_HISTORY, schema.DIM_FX_RATES: schema.QUOTE_HISTORY}
 
+# The input that updates each table, and what is remembered of those updates. A new load of the table voids them.
+_UPDATES_OF_TABLE = {
+    schema.FACT_TRANSACTIONS: (layouts.LEDGER_DELIVERIES, [schema.DELIVERY_DECISIONS]),
+    schema.FACT_APP_EVENTS: (layouts.APP_UPLOADS, [schema.UPLOAD_DECISIONS, schema.APPLIED_UPLOADS]),
+    schema.DIM_FX_RATES: (layouts.FX_QUOTES, []),
+    schema.DIM_CUSTOMER: (layouts.CRM, [schema.APPLIED_CRM_RECORDS]),
+}
+
 _RECORDERS = {
     schema.QUARANTINE: quality.quarantine,
     schema.AUDIT_TRAIL: quality.audit_trail,
@@ -107,24 +114,31 @@ def load(extracts: Extracts, warehouse: TableStore, scope: Scope = EVERYTHING, p
     if policy.strict and (keys := [key for key in schema.FOREIGN_KEYS if key.child in scope.tables]):
         require_no_orphans(quality.key_checks(LoadPlan(extracts, policy), keys))
     is_full = scope == EVERYTHING
-    run_at = datetime.now(UTC)
     with warehouse.transaction(start_empty=is_full) as transaction:
-        plan = LoadPlan(extracts, policy, keep=partial(_keep_step, transaction, scope))
-        writes = [partial(_write_table, transaction, plan, table) for table in scope.tables]
-        writes += [
-            partial(_write_record, transaction, plan, record, layout, run_at)
-            for record in scope.records
-            for layout in scope.audited
-            if record != schema.QUARANTINE or layout in quality.SCREENED_EXTRACTS
-        ]
-        # The bursts do not depend on the ledger's screening, so they need not wait for it.
-        head_start = [lambda: plan.bursts] if schema.FACT_TRANSACTIONS in scope.tables else []
-        in_parallel(extracts.spark, head_start + writes)
+        plan = load_into(transaction, extracts, scope, policy)
         if is_full:
-            in_parallel(extracts.spark, [partial(_require_sound_keys, transaction, table) for table in scope.tables])
+            require_sound_keys(transaction)
     return Load(plan, warehouse.snapshot())
 
 
+def load_into(transaction: Transaction, extracts: Extracts, scope: Scope, policy: Policy = DEFAULT) -> LoadPlan:
+    """Write the scope as part of a larger transaction."""
+    plan = LoadPlan(extracts, policy, keep=partial(_keep_step, transaction, scope))
+    for table in scope.tables:
+        _void_updates(transaction, table)
+    # Rates and bursts do not depend on the ledger's screening, so they need not wait for it.
+    actions = [lambda: plan.rates, lambda: plan.bursts] if schema.FACT_TRANSACTIONS in scope.tables else []
+    actions += [partial(write, transaction, plan, table) for write in (_write_table, _write_memory) for table in scope.tables]
+    actions += [
+        partial(_write_record, transaction, plan, record, layout)
+        for record in scope.records
+        for layout in scope.audited
+        if record != schema.QUARANTINE or layout in quality.SCREENED_EXTRACTS
+    ]
+    in_parallel(extracts.spark, actions)
+    return plan
+
+
 def load_missing(extracts: Extracts, warehouse: TableStore, tables: Sequence[Table]) -> None:
     """Load those of the tables that the warehouse lacks, so that a restarted job keeps its earlier updates."""
     stored = warehouse.snapshot()
@@ -140,25 +154,60 @@ def require_no_orphans(checks: DataFrame) -> None:
         )
 
 
-def _require_sound_keys(tables: Snapshot, table: Table) -> None:
-    if problem := quality.key_violations(tables, table).agg(F.min("problem")).first()[0]:
-        raise IntegrityError(problem)
+def require_sound_keys(tables: Snapshot) -> None:
+    """Raise :class:`IntegrityError` if a primary key of the star schema repeats or a foreign key dangles."""
+
+    def check(table: Table) -> None:
+        if problem := quality.key_violations(tables, table).agg(F.min("problem")).first()[0]:
+            raise IntegrityError(problem)
+
+    in_parallel(tables.spark, [partial(check, table) for table in schema.STAR])
+
+
+def _void_updates(transaction: Transaction, table: Table) -> None:
+    """Forget that the table was ever updated, so that the same updates apply again."""
+    if table not in _UPDATES_OF_TABLE:
+        return
+    layout, memories = _UPDATES_OF_TABLE[table]
+    transaction.restart_feed(table.name)
+    transaction.forget(schema.RECEIVED_INPUTS, layout.name)
+    for memory in memories:
+        transaction.forget(memory)
+    if layout not in layouts.EXTRACTS:
+        transaction.forget(schema.QUARANTINE, layout.name)
+        transaction.forget(schema.AUDIT_TRAIL, layout.name)
 
 
 def _keep_step(transaction: Transaction, scope: Scope, name: str, rows: DataFrame) -> DataFrame:
     """Store a step of the plan if it belongs in the warehouse or if several writes will read it."""
-    if name in (_HISTORY_OF_TABLE.get(table) for table in scope.tables):
-        return transaction.replace(name, rows)
+    for table in scope.tables:
+        if name == table.name:
+            return _replace(transaction, table, rows)
+        if name == _HISTORY_OF_TABLE.get(table):
+            return transaction.replace(name, rows)
     reused = {layout.name for layout in scope.audited}
     if layouts.LEDGER in scope.audited:
-        reused |= {schema.LEDGER_HISTORY, BURSTS}
+        reused.add(schema.LEDGER_HISTORY)
     return stage(rows) if name in reused and len(scope.tables) + len(scope.records) > 1 else rows
 
 
-def _write_table(transaction: Transaction, plan: LoadPlan, table: Table) -> None:
-    rows = plan[table.name]
-    transaction.replace(table.name, rows.sortWithinPartitions(table.date_column) if table.date_column else rows)
+def _replace(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:
+    return transaction.replace(table.name, rows.sortWithinPartitions(table.date_column) if table.date_column else rows)
+
+
+def _write_table(transaction: Transaction, plan: LoadPlan, table: Table) -> DataFrame:
+    """The transactions are a shared step, since the count of fraud flags reads them back."""
+    return plan.transaction_table if table == schema.FACT_TRANSACTIONS else _replace(transaction, table, plan[table.name])
+
+
+def _write_memory(transaction: Transaction, plan: LoadPlan, table: Table) -> None:
+    """Keep what updates need and the table lacks: the currency of orphan accounts, and when each event arrived."""
+    if table == schema.DIM_ACCOUNT:
+        transaction.replace(schema.KNOWN_ACCOUNTS, plan.latest_account_rows.select("account_id", "currency"))
+    if table == schema.FACT_APP_EVENTS:
+        arrivals = plan.app_event_screening.contenders.selectExpr("event_id", "0 AS revision", "row_no", "0 AS event_pos")
+        transaction.replace(schema.EVENT_HISTORY, arrivals)
 
 
-def _write_record(transaction: Transaction, plan: LoadPlan, record: str, layout: Layout, run_at: datetime) -> None:
-    transaction.replace_part(record, layout.name, _RECORDERS[record](plan, layout).withColumn("run_at", F.lit(run_at)))
+def _write_record(transaction: Transaction, plan: LoadPlan, record: str, layout: Layout) -> None:
+    transaction.replace_part(record, layout.name, transaction.stamped(_RECORDERS[record](plan, layout)))

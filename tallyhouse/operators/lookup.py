@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import input_bytes
@@ -23,13 +23,9 @@ MAX_HOT_KEYS = 1000
 # A key that owned every row would get this many lanes per shuffle partition, so that hashing evens out.
 LANES_PER_PARTITION = 4
 
-
-def lane_of(row_id: str, lanes: int = 2048) -> Column:
-    """A lane for every row, hot or not, for joins whose other side is built for just the lanes that occur.
-
-    It is a hash of the row's identity, so a retried task assigns the same lane.
-    """
-    return F.expr(f"pmod(hash({row_id}), {lanes})")
+# A sketch is taken per so many bytes of input. One task merges them all, so their number is limited.
+BYTES_PER_SKETCH = 32 << 20
+MIN_SKETCHES, MAX_SKETCHES = 8, 2000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -51,18 +47,28 @@ class HotKeys:
     """Gives each key that dominates ``rows`` a number of lanes in proportion to its share.
 
     The shares come from a frequent-items sketch, taken on first use in one pass that shuffles no
-    rows. They only steer the balance of a join and never its result.
+    rows. If ``rows`` has one row per key, the column ``counts`` may give the shares instead. They only
+    steer the balance of a join and never its result.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counts: str | None = None):
         self._rows = rows
+        self._counts = counts
         self._hash = f"xxhash64({', '.join(keys)})"
 
+    def _commonest(self) -> tuple[int, list]:
+        """The number of rows, and the commonest keys' hashes with their numbers."""
+        if self._counts:
+            top = self._rows.selectExpr(self._hash, self._counts).orderBy(F.desc(self._counts)).take(MAX_HOT_KEYS)
+            return self._rows.agg(F.zeroifnull(F.sum(self._counts))).first()[0], top
+        sketches = min(max(input_bytes(self._rows) // BYTES_PER_SKETCH, MIN_SKETCHES), MAX_SKETCHES)
+        hashes = self._rows.selectExpr(f"{self._hash} AS key").coalesce(sketches)
+        return hashes.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})").first()
+
     @shared_property
     def _lanes(self) -> str:
         spark = self._rows.sparkSession
-        hashes = self._rows.selectExpr(f"{self._hash} AS key").coalesce(spark.sparkContext.defaultParallelism)
-        total, top = hashes.selectExpr("count(*)", f"approx_top_k(key, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})").first()
+        total, top = self._commonest()
         rows_per_lane = max(total / (LANES_PER_PARTITION * shuffle_partitions(spark)), 1)
         keys_by_lanes = defaultdict(list)
         for key, rows in top:
@@ -100,6 +106,21 @@ def lookup(
     return hot_keys.deal(rows, row_id).join(hot_keys.copy(table), [*keys, LANE], how).drop(LANE)
 
 
+def pair_up(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: Sequence[str], right_id: Sequence[str]
+) -> DataFrame:
+    """An inner join of two stored tables in which a key may be hot on either side, or on both.
+
+    Each side deals its own hot keys over lanes and is copied into the lanes of the other.
+    """
+    if fits_broadcast(left) and fits_broadcast(right):
+        return left.join(right, list(keys))
+    hot_left, hot_right = HotKeys(left, keys), HotKeys(right, keys)
+    left = hot_right.copy(hot_left.deal(left, left_id).withColumnRenamed(LANE, "_left_lane"))
+    right = hot_right.deal(hot_left.copy(right).withColumnRenamed(LANE, "_left_lane"), right_id)
+    return left.join(right, [*keys, "_left_lane", LANE]).drop("_left_lane", LANE)
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str], row_id: Sequence[str]

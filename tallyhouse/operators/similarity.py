@@ -15,7 +15,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.lookup import pair_up
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.scratch import stage
 
 MAX_EDITS = 2
 SHORT_TEXT = 40
@@ -44,17 +46,16 @@ def _class_signatures(texts: DataFrame) -> DataFrame:
     return masked.selectExpr(*texts.columns, f"xxhash64(mask, translate(text, {deleted}, '')) AS signature")
 
 
-def _signed(texts: DataFrame, block: Sequence[str], name: str) -> DataFrame:
+def _signed(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """A pair whose shorter text is short meets on deletions; any other pair meets on classes.
 
     Each text turns into a hundred rows or more, so even a small input is spread over all tasks first.
+    A text's repeated signatures then lie in one task, and go without another shuffle.
     """
-    spread = texts.select(*block, "text").repartition(
-        shuffle_partitions(texts.sparkSession), F.xxhash64(*block, "text")
-    )
+    spread = texts.select(*block, "text").repartition(shuffle_partitions(texts.sparkSession), *block, "text")
     short = _deletion_signatures(spread.where(f"length(text) <= {SHORT_TEXT + MAX_EDITS}"))
     long = _class_signatures(spread.where(f"length(text) > {SHORT_TEXT}"))
-    return short.union(long).withColumnRenamed("text", name)
+    return stage(short.distinct().union(long.distinct()))
 
 
 def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str] = ()) -> DataFrame:
@@ -63,10 +64,11 @@ def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str] = ())
     Both sides must be distinct rows of the block columns and ``text``, so that copies of a text are
     compared once. An edit inserts, deletes or replaces one code point.
     """
-    # Spark's size estimate does not see the signatures multiply the rows, so a broadcast is ruled out.
-    met = _signed(left, block, "left_text").join(
-        _signed(right, block, "right_text").hint("merge"), [*block, "signature"]
-    )
+    signed = _signed(left, block)
+    others = signed if right is left else _signed(right, block)
+    # Stored signatures take far less room than they do in memory, so a broadcast is ruled out.
+    sides = signed.withColumnRenamed("text", "left_text"), others.withColumnRenamed("text", "right_text").hint("merge")
+    met = pair_up(*sides, [*block, "signature"], ["left_text"], ["right_text"])
     candidates = met.select(*block, "left_text", "right_text").distinct()
     measured = candidates.withColumn("edit_distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
     return measured.where("edit_distance >= 0")

@@ -7,17 +7,22 @@ work linear however dense the range is. Times are whole seconds in the column ``
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.temporal import DAY
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.lookup import LANE, broadcast_if_small, lane_of, lookup
+from tallyhouse.operators.lookup import lookup
 
 # A slice is this many times as long as its two margins, which bounds the copied ticks at an eighth.
 SLICE_TO_MARGIN = 8
 
+# A scan of history is narrowed to at most this many periods. Those closest together are joined first.
+MAX_PERIODS = 32
+
 
 class Timeline:
     """Window expressions over ticks that look up to ``before`` seconds back and ``after`` ahead."""
@@ -68,14 +73,13 @@ class Timeline:
     def answer(self, probes: DataFrame, probe_id: str, ticks: DataFrame, questions: Mapping[str, Column]) -> DataFrame:
         """A range join: add to each probe the value of these window expressions at its own key and ``t``.
 
-        ``ticks`` has one row per key and ``t``. Each lane of probes asks separately, so that probes
-        which share a second do not all meet in one task.
+        ``ticks`` has one row per key and ``t``. Probes that share a second ask once between them, so a
+        window never sees more than two rows per second.
         """
-        address = [*self._keys, "t", LANE]
-        probes = probes.withColumn(LANE, lane_of(probe_id))
-        merged = self.split(union_all([ticks, probes.select(address).distinct()]))
-        answers = self.rejoin(merged.withColumns(dict(questions))).where(f"{LANE} IS NOT NULL")
-        return probes.join(broadcast_if_small(answers.select(*address, *questions)), address).drop(LANE)
+        address = [*self._keys, "t"]
+        asked = probes.select(address).distinct().withColumn("_is_asked", F.lit(True))
+        answers = self.rejoin(self.split(union_all([ticks, asked])).withColumns(dict(questions))).where("_is_asked")
+        return lookup(probes, answers.select(*address, *questions), address, "inner", [probe_id])
 
 
 def _stamped(value: str) -> Column:
@@ -110,12 +114,25 @@ def time_cell(time: str, seconds: int) -> Column:
     return F.expr(f"floor(({time}) / {seconds})")
 
 
-def since_earliest(history: DataFrame, recent: DataFrame, reach: int = 0) -> DataFrame:
-    """The part of ``history`` from ``reach`` seconds before the earliest of ``recent``.
+def periods_of(rows: DataFrame, before: int = 0, after: int = 0) -> list[tuple[int, int]]:
+    """A few ranges of ``t``, ends included, that cover every row with so many seconds ``before`` and ``after`` it.
+
+    Only distinct days are collected, so the calendar bounds what the driver sees.
+    """
+    days = sorted(day for (day,) in rows.select(time_cell("t", DAY)).distinct().collect())
+    gaps = [(earlier, later) for earlier, later in pairwise(days) if later - earlier > 1]
+    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PERIODS - 1])
+    firsts, lasts = [*days[:1], *(later for _, later in widest)], [*(earlier for earlier, _ in widest), *days[-1:]]
+    return [(first * DAY - before, (last + 1) * DAY - 1 + after) for first, last in zip(firsts, lasts)]
+
+
+def around(history: DataFrame, recent: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+    """The part of ``history`` in the periods of ``recent``.
 
-    The bound reaches the Parquet scan, which then skips the row groups of older history.
+    The bounds reach the Parquet scan, so one very late row adds its own day and not all days since.
     """
-    return history.where(F.col("t") >= recent.selectExpr(f"min(t) - {reach}").scalar())
+    periods = periods_of(recent, before, after)
+    return history.where(" OR ".join(f"t >= {start} AND t <= {end}" for start, end in periods) or "false")
 
 
 def near(history: DataFrame, recent: DataFrame, keys: Sequence[str], reach: int, row_id: Sequence[str]) -> DataFrame:
@@ -126,9 +143,9 @@ def near(history: DataFrame, recent: DataFrame, keys: Sequence[str], reach: int,
     ``reach`` seconds are in the result as well.
     """
     cell = time_cell("t", reach)
-    around = recent.select(*keys, cell.alias("_cell"), F.expr("explode(array(-1, 0, 1)) AS _step"))
-    wanted = around.groupBy(*keys, F.expr("_cell + _step AS _cell")).agg(F.expr("min(_step) <= 0 AS precedes_recent"))
-    candidates = since_earliest(history, recent, 2 * reach).withColumn("_cell", cell)
+    cells = recent.select(*keys, cell.alias("_cell"), F.expr("explode(array(-1, 0, 1)) AS _step"))
+    wanted = cells.groupBy(*keys, F.expr("_cell + _step AS _cell")).agg(F.expr("min(_step) <= 0 AS precedes_recent"))
+    candidates = around(history, recent, 2 * reach, 2 * reach).withColumn("_cell", cell)
     return lookup(candidates, wanted, [*keys, "_cell"], "inner", row_id).drop("_cell")
 
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT, FraudRules, Policy
-from tallyhouse.operators.lookup import LANE, broadcast_if_small, lane_of
+from tallyhouse.operators.lookup import HotKeys, lookup
 from tallyhouse.operators.timeline import Burst, count_bursts
+from tallyhouse.sources.scratch import stage
 
 SOURCE = "flagged_by_source"
 NIGHT = "unusual_hour_large_amount"
@@ -15,7 +16,7 @@ VELOCITY = "velocity"
 # The order in which labels appear in ``fraud_reason``.
 LABELS = (SOURCE, NIGHT, ROUND, VELOCITY)
 
-_BURST_ADDRESS = ["account_id", "t", LANE]
+_BURST_ADDRESS = ["account_id", "t"]
 
 
 def flagged_by_source() -> Column:
@@ -38,21 +39,18 @@ def has_label(label: str) -> Column:
 
 
 def find_bursts(ledger: DataFrame, rules: FraudRules) -> DataFrame:
-    """The seconds of each account that lie in a burst, with the number of ``bursts`` that cover them.
+    """The seconds of each account that lie in a burst, with their ``n`` rows and the ``bursts`` that cover them.
 
-    Only account, time and a count are shuffled. Each second is kept once per lane that its rows
-    fall in, so that :func:`with_bursts` stays balanced even if one second holds a flood of rows.
+    Only one count per account and second is shuffled. Bursts are rare, so they are stored to show their true size.
     """
-    laned = ledger.withColumn(LANE, lane_of("row_no"))
-    ticks = laned.groupBy(_BURST_ADDRESS).agg(F.count("*").alias("n"))
+    ticks = ledger.groupBy(_BURST_ADDRESS).agg(F.count("*").alias("n"))
     counted = count_bursts(ticks, ["account_id"], {"bursts": Burst(rules.burst_rows, rules.burst_seconds)})
-    return counted.where("bursts > 0").select(*_BURST_ADDRESS, "bursts")
+    return stage(counted.where("bursts > 0"))
 
 
 def with_bursts(rows: DataFrame, bursts: DataFrame, how: str = "left") -> DataFrame:
     """Add ``bursts`` to any of the rows that :func:`find_bursts` saw; null outside a burst."""
-    laned = rows.withColumn(LANE, lane_of("row_no"))
-    return laned.join(broadcast_if_small(bursts), _BURST_ADDRESS, how).drop(LANE)
+    return lookup(rows, bursts.drop("n"), _BURST_ADDRESS, how, hot_keys=HotKeys(bursts, _BURST_ADDRESS, counts="n"))
 
 
 def with_labels(rows: DataFrame, policy: Policy = DEFAULT) -> DataFrame:

@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import parse_decimal, round_to_cents
 from tallyhouse.functions.text import trimmed
-from tallyhouse.operators.frames import compute_once
+from tallyhouse.operators.frames import compute_once, input_bytes
+from tallyhouse.sources.scratch import stage
 
 # The providers in order of preference, and the quote column of each local currency.
 PRIMARY_PROVIDER = "Provider_A"
 FALLBACK_PROVIDER = "Provider_B"
 QUOTE_COLUMNS = {"ARS": "ars_usd", "UYU": "uyu_usd"}
 
+# A stored series up to this size, which is some centuries, is broadcast. One wild date can make it far longer.
+MAX_BROADCAST_SERIES_BYTES = 1 << 20
+
 
 def parse_quotes(raw: DataFrame, revision: int = 0) -> DataFrame:
     """Every quote with its date, a rate column per currency, and a ``reject_reason`` if it is invalid.
@@ -39,7 +43,7 @@ def reconcile_providers(quotes: DataFrame) -> DataFrame:
     """One whole quote per date: the primary provider's last valid one, else the fallback's."""
     origin = F.expr(f"if(provider = '{PRIMARY_PROVIDER}', 'primary', 'fallback') AS origin")
     preference = F.struct(F.expr(f"provider = '{PRIMARY_PROVIDER}'"), "revision", "row_no")
-    chosen = F.max_by(F.struct(*QUOTE_COLUMNS, origin), preference).alias("quote")
+    chosen = F.max_by(F.struct("provider", "row_no", *QUOTE_COLUMNS, origin), preference).alias("quote")
     return quotes.where("reject_reason IS NULL").groupBy("date").agg(chosen).select("date", "quote.*")
 
 
@@ -55,27 +59,39 @@ def forward_fill(rates: DataFrame) -> DataFrame:
         "*", "explode(sequence(0, datediff(until, date))) AS age"
     )
     return days.selectExpr(
-        "date_add(date, age) AS date", "currency", "rate_to_usd", "if(age = 0, origin, 'carried') AS origin"
+        "date_add(date, age) AS date",
+        "currency",
+        "rate_to_usd",
+        "if(age = 0, origin, 'carried') AS origin",
+        "age AS age_days",
     )
 
 
 def daily_rates(quotes: DataFrame) -> DataFrame:
-    """The gap-free series of each local currency, from the first to the last valid quote."""
-    return forward_fill(unpivot_rates(reconcile_providers(quotes)))
+    """The gap-free series of each local currency, from the first to the last valid quote, stored."""
+    return stage(forward_fill(unpivot_rates(reconcile_providers(quotes))).drop("age_days"))
+
+
+def rate_calendar(quotes: DataFrame) -> DataFrame:
+    """One row per day with all its rates, the day on which they were quoted, and their age."""
+    filled = forward_fill(unpivot_rates(reconcile_providers(quotes)))
+    rates = (F.expr(f"max(if(currency = '{code}', rate_to_usd, NULL)) AS {name}") for code, name in QUOTE_COLUMNS.items())
+    return filled.groupBy("date", F.expr("date_sub(date, age_days) AS quoted_on"), "age_days").agg(*rates)
 
 
 def with_rate(rows: DataFrame, rates: DataFrame, date: str, currency: str = "currency") -> DataFrame:
     """Add ``rate``: 1 for dollars, else the day's rate, or that of the nearer end outside the series.
 
-    It is null without a date or for a currency without rates. ``rates`` has one row per currency and
-    calendar day whatever the size of the bank, so it is always broadcast and ``rows`` never move.
+    It is null without a date or for a currency without rates. ``rates`` must be stored. They have one row per
+    currency and day whatever the size of the bank, so as a rule they are broadcast and ``rows`` never move.
     """
+    is_short = input_bytes(rates) <= MAX_BROADCAST_SERIES_BYTES
     series = rates.selectExpr("currency AS _currency", "date AS _date", "rate_to_usd AS _rate")
     ends = rates.groupBy(F.expr("currency AS _quoted")).agg(F.expr("min(date) AS _first"), F.expr("max(date) AS _last"))
     return (
         rows.join(F.broadcast(ends), F.expr(f"{currency} = _quoted"), "left")
         .join(
-            F.broadcast(series),
+            F.broadcast(series) if is_short else series,
             F.expr(f"_quoted = _currency AND greatest(_first, least({date}, _last)) = _date"),
             "left",
         )

@@ -13,8 +13,8 @@ from tallyhouse.plans import fields, fraud, fx
 from tallyhouse.plans.screening import OWNER_COLUMNS, mark_orphans
 from tallyhouse.sources import layouts
 
-# Rows of late deliveries arrive after every row of the ledger itself.
-ARRIVAL = ("delivered", "row_no")
+# The ledger itself is revision 0, and each separately numbered set of deliveries has a higher one.
+ARRIVAL = ("revision", "row_no")
 
 CLEAN_COLUMNS = (
     "row_no", "txn_id", "account_id", "customer_id", "ts", "txn_type", "amount", "amount_usd", "currency", "channel",
@@ -22,14 +22,14 @@ CLEAN_COLUMNS = (
 )
 
 
-def parse_ledger(raw: DataFrame, delivered: bool = False) -> DataFrame:
+def parse_ledger(raw: DataFrame, revision: int = 0) -> DataFrame:
     """Every ledger row, typed, with a ``reject_reason`` if its amount or time cannot be read.
 
     Amounts are absolute because the ledger's signs are unreliable. ``t`` is ``ts`` in seconds.
     """
     costly = {"amount": F.abs(parse_amount("amount")), "ts": parse_timestamp("txn_time")}
     columns = {
-        "delivered": F.lit(delivered),
+        "revision": F.lit(revision),
         "account_id": F.col("acc_num"),
         "t": to_seconds("ts"),
         "txn_type": F.lower("txn_type"),

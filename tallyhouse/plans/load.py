@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import DEFAULT, Policy
 from tallyhouse.operators.dedup import keep_last
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.lookup import HotKeys
 from tallyhouse.plans import contacts, customers, fraud, fx, ledger, products, schema
 from tallyhouse.plans.screening import Screened, with_owner
@@ -14,9 +15,6 @@ from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.layouts import Layout
 
-# Shared steps go by the name of their extract or history table, except for this one.
-BURSTS = "bursts"
-
 
 class LoadPlan:
     """The steps from extracts to star schema. Asking for a step reads only the extracts it depends on.
@@ -26,8 +24,8 @@ class LoadPlan:
     is every raw row cleaned, ``*_screening`` decides each row's fate, and the plural is what is kept.
     The ``*_ledger`` steps keep repeats and orphans; postings and transactions do not.
 
-    A job that uses a step more than once passes ``keep``, which is handed each shared step's name
-    and rows and returns a stored copy. By default nothing is stored.
+    A job that uses a step more than once passes ``keep``, which is handed each shared step's rows with
+    the name of its extract or table, and returns a stored copy. By default only rates and bursts are stored.
     """
 
     def __init__(
@@ -62,7 +60,7 @@ class LoadPlan:
 
     @shared_property
     def rates(self) -> DataFrame:
-        return self._shared(layouts.FX_QUOTES.name, fx.daily_rates(self.quotes))
+        return fx.daily_rates(self.quotes)
 
     @shared_property
     def customer_screening(self) -> Screened:
@@ -152,7 +150,7 @@ class LoadPlan:
     @shared_property
     def bursts(self) -> DataFrame:
         """Where the velocity rule fires. Every parseable row counts, even if another replaces it."""
-        return self._shared(BURSTS, fraud.find_bursts(self.parseable_ledger, self.policy.fraud))
+        return fraud.find_bursts(self.parseable_ledger, self.policy.fraud)
 
     def _with_account(self, rows: DataFrame) -> DataFrame:
         return ledger.attach_account(rows, self.latest_account_rows, self.busy_accounts)
@@ -195,6 +193,18 @@ class LoadPlan:
     def transactions(self) -> DataFrame:
         return fraud.with_labels(fraud.with_bursts(self.priced_postings, self.bursts), self.policy)
 
+    @shared_property
+    def transaction_table(self) -> DataFrame:
+        return self._shared(schema.FACT_TRANSACTIONS.name, self[schema.FACT_TRANSACTIONS.name])
+
+    @shared_property
+    def left_out_postings(self) -> DataFrame:
+        """The few parseable rows that are superseded or orphans, labelled. The transactions are all the others."""
+        screening = self.ledger_screening
+        rows = union_all([self._with_account(screening.losers), screening.winners.where("reject_reason IS NOT NULL")])
+        priced = ledger.price_ledger(ledger.with_date_and_hour(rows), self.rates)
+        return fraud.with_labels(fraud.with_bursts(priced, self.bursts), self.policy)
+
 
 _SCREENING_OF_EXTRACT = {
     layouts.CUSTOMERS: "customer_screening",

@@ -5,10 +5,10 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.config import DEFAULT, Policy
 from tallyhouse.operators.frames import as_rows, union_all
 from tallyhouse.operators.lookup import broadcast_if_small, with_true_size
 from tallyhouse.plans import contacts, fields, fx, schema
-from tallyhouse.plans.fields import DateField, DecimalField
 from tallyhouse.plans.load import KEYED_EXTRACTS, LoadPlan
 from tallyhouse.plans.schema import ForeignKey, Table
 from tallyhouse.plans.screening import raw_record, rejected
@@ -30,6 +30,8 @@ EXTRACT_OF_TABLE = {
     schema.DIM_FX_RATES: layouts.FX_QUOTES,
 }
 
+_TYPED_FIELDS = (*fields.DATES, fields.TICKET_CREATED, fields.TICKET_RESOLVED, *fields.NUMBERS)
+
 
 def rejects(plan: LoadPlan, layout: Layout) -> DataFrame:
     """The raw rows of one extract that a fault keeps out of the warehouse, each with its first fault."""
@@ -65,30 +67,48 @@ def reconstructed_identities(crm: DataFrame) -> DataFrame:
     )
 
 
-def _unreadable_values(plan: LoadPlan, layout: Layout, checked: Sequence[DateField | DecimalField]) -> DataFrame:
-    rows = fields.trim_text(plan.extracts[layout], layout)
+def repaired_countries(repairs: DataFrame) -> DataFrame:
+    """An audit row for each customer whose ``country`` was taken from their later row ``copy_row_no``."""
+    detail = "concat(country, ' taken from row ', copy_row_no, ' for ', customer_id)"
+    return _decisions(repairs, layouts.CUSTOMERS, "INFO", "'country_repaired'", detail)
+
+
+def reject_decisions(faulty: DataFrame, layout: Layout) -> DataFrame:
+    """An audit row for each quarantined row."""
+    return _decisions(faulty, layout, "WARN", "reason", "concat('quarantined: ', record_key)")
+
+
+def duplicate_decisions(superseded: DataFrame, layout: Layout) -> DataFrame:
+    """An audit row for each row that lost its id to the row ``kept_row_no``."""
+    detail = "concat('row ', kept_row_no, ' kept for ', record_key)"
+    return _decisions(superseded, layout, "INFO", "'duplicate_removed'", detail)
+
+
+def unreadable_values(raw: DataFrame, layout: Layout, policy: Policy = DEFAULT) -> DataFrame:
+    """An audit row for each date or number of these raw rows that is read as null although it is not blank."""
+    checked = [field for field in _TYPED_FIELDS if field.layout is layout]
+    rows = fields.trim_text(raw, layout)
     if layout is layouts.APP_EVENTS:
         rows = rows.where(f"NOT ({contacts.ANONYMOUS_EVENT})")
-    outcomes = rows.withColumns({f"{f.column}_outcome": f.outcome(f.parse(plan.policy)) for f in checked})
+    outcomes = rows.withColumns({f"{f.column}_outcome": f.outcome(f.parse(policy)) for f in checked})
     values = as_rows(
         {"field": F.lit(f.column), "value": F.col(f.column), "outcome": F.col(f"{f.column}_outcome")} for f in checked
     )
     faults = outcomes.select("row_no", values).where("outcome IN ('unparseable', 'malformed')")
-    if layout is layouts.CUSTOMERS:
-        faults = plan.customer_screening.accepted.select("row_no").join(broadcast_if_small(faults), "row_no")
     rule = "if(outcome = 'malformed', 'malformed_number', 'unparseable_date')"
     return _decisions(faults, layout, "WARN", rule, "concat('read as null: ', value)", "field")
 
 
 def _audit_parts(plan: LoadPlan, layout: Layout) -> Iterator[DataFrame]:
     if layout in SCREENED_EXTRACTS:
-        yield _decisions(rejects(plan, layout), layout, "WARN", "reason", "concat('quarantined: ', record_key)")
+        yield reject_decisions(rejects(plan, layout), layout)
     if layout in KEYED_EXTRACTS:
-        detail = "concat('row ', kept_row_no, ' kept for ', record_key)"
-        yield _decisions(plan.screened(layout).superseded(), layout, "INFO", "'duplicate_removed'", detail)
-    typed = (*fields.DATES, fields.TICKET_CREATED, fields.TICKET_RESOLVED, *fields.NUMBERS)
-    if checked := [field for field in typed if field.layout is layout]:
-        yield _unreadable_values(plan, layout, checked)
+        yield duplicate_decisions(plan.screened(layout).losers, layout)
+    if any(field.layout is layout for field in _TYPED_FIELDS):
+        faults = unreadable_values(plan.extracts[layout], layout, plan.policy)
+        if layout is layouts.CUSTOMERS:
+            faults = plan.customer_screening.accepted.select("row_no").join(broadcast_if_small(faults), "row_no")
+        yield faults
     if layout is layouts.CRM:
         yield reconstructed_identities(plan.crm)
     if layout is layouts.LOANS:
@@ -101,7 +121,7 @@ def audit_trail(plan: LoadPlan, layout: Layout) -> DataFrame:
     return union_all(_audit_parts(plan, layout))
 
 
-def _tally(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
+def tally(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
     """A ``(stage, metric, value)`` row for each 'stage.metric' in ``counts``, from one pass over ``rows``."""
     records = (
         "struct('{}' AS stage, '{}' AS metric, {} AS value)".format(*name.split("."), aggregate)
@@ -110,29 +130,32 @@ def _tally(rows: DataFrame, counts: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(f"inline(array({', '.join(records)}))")
 
 
+def rate_counts(rates: DataFrame) -> DataFrame:
+    """How many days of the series were quoted, taken from the fallback provider and carried forward."""
+    days = "count_if({}) DIV " + str(len(fx.QUOTE_COLUMNS))
+    counts = {
+        "fx.dates_loaded": days.format("origin != 'carried'"),
+        "fx.fallback_dates": days.format("origin = 'fallback'"),
+        "fx.carried_dates": days.format("origin = 'carried'"),
+        f"load.{schema.DIM_FX_RATES.name}": "count(*)",
+    }
+    return tally(rates, counts)
+
+
 def _count_parts(plan: LoadPlan, layout: Layout) -> Iterator[DataFrame]:
     sound, faulty = "count_if(reject_reason IS NULL)", "count(reject_reason)"
     match layout:
         case layouts.FX_QUOTES:
-            days = "count_if({}) DIV " + str(len(fx.QUOTE_COLUMNS))
-            yield _tally(
-                plan.rates,
-                {
-                    "fx.dates_loaded": days.format("origin != 'carried'"),
-                    "fx.fallback_dates": days.format("origin = 'fallback'"),
-                    "fx.carried_dates": days.format("origin = 'carried'"),
-                    f"load.{schema.DIM_FX_RATES.name}": "count(*)",
-                },
-            )
+            yield rate_counts(plan.rates)
         case layouts.CUSTOMERS:
-            yield _tally(
+            yield tally(
                 plan.customer_screening.cleaned, {"customers.duplicates": "count(*) - count(DISTINCT customer_id)"}
             )
-            yield _tally(
+            yield tally(
                 plan.customer_screening.winners, {"customers.clean": sound, "customers.unknown_country": faulty}
             )
         case layouts.CRM:
-            yield _tally(
+            yield tally(
                 plan.crm,
                 {
                     "crm.resolved": "count(customer_id)",
@@ -141,21 +164,22 @@ def _count_parts(plan: LoadPlan, layout: Layout) -> Iterator[DataFrame]:
                 },
             )
         case layouts.ACCOUNTS:
-            yield _tally(plan.extracts[layout], {"accounts.clean": "count(*)"})
+            yield tally(plan.extracts[layout], {"accounts.clean": "count(*)"})
         case layouts.LEDGER:
-            yield _tally(plan.parsed_ledger, {"transactions.clean": sound, "transactions.parse_errors": faulty})
-            yield _tally(plan.labelled_ledger, {"transactions.fraud_flags": "count_if(fraud_flag = 1)"})
+            yield tally(plan.parsed_ledger, {"transactions.clean": sound, "transactions.parse_errors": faulty})
+            flags = plan.left_out_postings.select("fraud_flag").union(plan.transaction_table.select("fraud_flag"))
+            yield tally(flags, {"transactions.fraud_flags": "count_if(fraud_flag = 1)"})
         case layouts.LOANS:
-            yield _tally(
+            yield tally(
                 plan.loan_rows, {"loans.clean": "count(*)", "loans.status_corrections": "count_if(status_corrected)"}
             )
         case layouts.TICKETS:
-            yield _tally(plan.extracts[layout], {"tickets.clean": "count(*)"})
+            yield tally(plan.extracts[layout], {"tickets.clean": "count(*)"})
         case layouts.APP_EVENTS:
-            yield _tally(plan.app_event_screening.cleaned, {"app_events.clean": sound, "app_events.rejected": faulty})
+            yield tally(plan.app_event_screening.cleaned, {"app_events.clean": sound, "app_events.rejected": faulty})
     for table, extract in EXTRACT_OF_TABLE.items():
         if extract is layout and layout in KEYED_EXTRACTS:
-            yield _tally(plan.screened(layout).winners, {f"load.{table.name}": sound})
+            yield tally(plan.screened(layout).winners, {f"load.{table.name}": sound})
 
 
 def quality_counts(plan: LoadPlan, layout: Layout) -> DataFrame:

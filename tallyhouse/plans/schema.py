@@ -85,6 +85,15 @@ AUDIT_TRAIL = "audit_trail"
 QUALITY_COUNTS = "quality_counts"
 LEDGER_HISTORY = "ledger_history"
 QUOTE_HISTORY = "quote_history"
+EVENT_HISTORY = "event_history"
+KNOWN_ACCOUNTS = "known_accounts"
+
+# What the jobs that update a warehouse remember of earlier updates.
+RECEIVED_INPUTS = "received_inputs"
+DELIVERY_DECISIONS = "delivery_decisions"
+UPLOAD_DECISIONS = "upload_decisions"
+APPLIED_UPLOADS = "applied_uploads"
+APPLIED_CRM_RECORDS = "applied_crm_records"
 
 # Business definitions shared by the reports, as SQL predicates.
 ACTIVE_CUSTOMER = "status = 'A'"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import or_empty, trimmed
 from tallyhouse.operators.lookup import HotKeys, lookup, with_true_size
+from tallyhouse.session import shared_property
 from tallyhouse.sources.layouts import Layout
 
 OWNER_COLUMNS = ("owner_country", "owner_segment")
@@ -73,22 +74,23 @@ class Screened:
             rejected(self.winners, self.layout.name, self.key)
         )
 
-    def superseded(self, compare: bool = False) -> DataFrame:
-        """The rows that lose their id, with the winner's ``kept_row_no``.
-
-        With ``compare``, ``identical`` tells whether the two rows arrived with the same raw values.
-        """
-        pick, pick_by = (F.min, F.min_by) if self.first_wins else (F.max, F.max_by)
-        rows = self.contenders.withColumn("record_key", F.col(self.key))
-        kept = [pick("row_no").alias("kept_row_no")]
-        result = [F.lit(self.layout.name).alias("source"), "row_no", "record_key", "kept_row_no"]
-        if compare:
-            rows = rows.withColumn("content", self._comparable_content())
-            kept.append(pick_by("content", "row_no").alias("kept_content"))
-            result.append(F.expr("content <=> kept_content AS identical"))
-        repeated = rows.groupBy("record_key").agg(F.count("*").alias("copies"), *kept).where("copies > 1")
-        contested = lookup(rows, with_true_size(repeated), ["record_key"], "inner")
-        return contested.where("row_no != kept_row_no").select(result)
+    @shared_property
+    def losers(self) -> DataFrame:
+        """The rows that lose their ``record_key``, with the winner's ``kept_row_no``."""
+        return self._losing(self.contenders)
+
+    def superseded(self) -> DataFrame:
+        """The losers, with ``identical`` telling whether each arrived with the same raw values as the winner."""
+        kept_content = (F.min_by if self.first_wins else F.max_by)("content", "row_no").alias("kept_content")
+        losers = self._losing(self.contenders.withColumn("content", self._comparable_content()), kept_content)
+        described = f"'{self.layout.name}' AS source", "row_no", "record_key", "kept_row_no"
+        return losers.selectExpr(*described, "content <=> kept_content AS identical")
+
+    def _losing(self, rows: DataFrame, *of_winner: Column) -> DataFrame:
+        rows = rows.withColumn("record_key", F.col(self.key))
+        kept = (F.min if self.first_wins else F.max)("row_no").alias("kept_row_no")
+        repeated = rows.groupBy("record_key").agg(F.count("*").alias("copies"), kept, *of_winner).where("copies > 1")
+        return lookup(rows, with_true_size(repeated), ["record_key"], "inner").where("row_no != kept_row_no")
 
     def _comparable_content(self) -> Column:
         text = [or_empty(f"raw.{name}").alias(name) for name in self.layout.text_columns]

@@ -11,6 +11,7 @@ from tallyhouse.plans.screening import rejected, unreadable
 from tallyhouse.queries import plan_load
 from tallyhouse.sources import deliveries, layouts
 from tallyhouse.sources.extracts import Extracts
+from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore
 
 
@@ -27,6 +28,7 @@ def scan_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
 
 
 def _set_aside(parsed: DataFrame, source: str, key: str, raw_text: str, out_dir: str | None) -> DataFrame:
+    parsed = stage(parsed)
     with TableStore(parsed.sparkSession, out_dir).transaction() as transaction:
         faults = unreadable(parsed, source, key, raw_text).withColumn("run_at", F.current_timestamp())
         transaction.replace_part(QUARANTINE, source, faults)

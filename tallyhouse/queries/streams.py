@@ -50,7 +50,7 @@ def stream_channel_volume(
     preparations = [
         lambda: feed or replay(plan.extracts, layouts.LEDGER, store),
         lambda: stage(plan.account_screening.winners.select("account_id", "customer_id", "currency", "owner_country")),
-        lambda: stage(plan.rates),
+        lambda: plan.rates,
     ]
     postings, accounts, rates = in_parallel(spark, preparations)
     ledger.monitor_channel_volume(postings, store, accounts, rates)
@@ -103,7 +103,7 @@ def stream_takeover_alerts(
         lambda: app_feed or replay(plan.extracts, layouts.APP_EVENTS, store),
         lambda: ledger_feed or replay(plan.extracts, layouts.LEDGER, store),
         lambda: stage(plan.latest_account_rows.select("account_id", "customer_id", "currency")),
-        lambda: stage(plan.rates),
+        lambda: plan.rates,
     ]
     events, postings, accounts, rates = in_parallel(spark, preparations)
     takeover.raise_takeover_alerts(events, postings, store, accounts, rates)

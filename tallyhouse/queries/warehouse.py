@@ -4,12 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.analytics import assurance
+from tallyhouse.analytics import assurance, control_totals
 from tallyhouse.config import DEFAULT, LEGACY, Policy
-from tallyhouse.jobs import fx_corrections, ledger_updates, publish
+from tallyhouse.jobs import consolidate, decisions, event_updates, fx_corrections, ledger_updates, publish, readmit, update
 from tallyhouse.jobs.load import EVERYTHING, Load, Scope, load, load_missing, require_no_orphans
-from tallyhouse.operators.frames import union_all
-from tallyhouse.plans import quality, schema
+from tallyhouse.operators.frames import empty_frame, union_all
+from tallyhouse.plans import fx, quality, schema
 from tallyhouse.plans.customers import CRM_RECORD_COLUMNS
 from tallyhouse.plans.load import KEYED_EXTRACTS, LoadPlan
 from tallyhouse.queries import plan_load
@@ -19,6 +19,8 @@ from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore
 
 ORPHAN_ROWS = "orphan_rows"
+CONTROL_TOTALS = "control_totals"
+IMBALANCES = "control_imbalances"
 
 
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None, scope: Scope, policy: Policy = DEFAULT) -> Load:
@@ -47,6 +49,22 @@ def build_fx_rates(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return _load(spark, data_dir, out_dir, Scope.of_table(schema.DIM_FX_RATES)).plan.rates
 
 
+def reconcile_fx_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw quote that is taken for each day: the primary provider's last valid one, else the fallback's."""
+    chosen = fx.reconcile_providers(plan_load(spark, data_dir).quotes)
+    return chosen.drop("origin").withColumnsRenamed(fx.QUOTE_COLUMNS)
+
+
+def forward_fill_fx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's rates with the day on which they were quoted, showing how stale a carried rate is."""
+    return fx.rate_calendar(plan_load(spark, data_dir).quotes)
+
+
+def unpivot_fx_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily rates as one row per day and currency, the form in which amounts are joined to them."""
+    return plan_load(spark, data_dir)[schema.DIM_FX_RATES.name]
+
+
 def build_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The customer master. Customers of unknown country are quarantined and duplicates are counted."""
     return _load(spark, data_dir, out_dir, Scope(audited=[layouts.CUSTOMERS])).plan.customers
@@ -108,7 +126,7 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
 def superseded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duplicates that a load discards, the row that beat each, and whether the two differ."""
     plan = plan_load(spark, data_dir)
-    return union_all(plan.screened(layout).superseded(compare=True) for layout in KEYED_EXTRACTS)
+    return union_all(plan.screened(layout).superseded() for layout in KEYED_EXTRACTS)
 
 
 def check_referential_integrity(
@@ -138,7 +156,7 @@ def merge_ledger_deliveries(spark: SparkSession, data_dir: str, out_dir: str | N
     """Merge the late ledger files into the transaction table, loading it first if need be; return the changes."""
     extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)
     load_missing(extracts, warehouse, [schema.FACT_TRANSACTIONS, schema.DIM_ACCOUNT, schema.DIM_FX_RATES])
-    return ledger_updates.merge_deliveries(warehouse, extracts[layouts.LEDGER_DELIVERIES])
+    return ledger_updates.merge_deliveries(warehouse, extracts[layouts.LEDGER_DELIVERIES], origin=extracts.folder)
 
 
 def restate_after_fx_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,6 +171,57 @@ def restate_after_fx_corrections(spark: SparkSession, data_dir: str, out_dir: st
     return fx_corrections.apply_fx_corrections(warehouse, corrections)
 
 
+def update_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load with the first quotes, then add later quotes, deliveries and uploads; return the counts after each run."""
+    extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)
+    first, later = (extracts.replacing({layouts.FX_QUOTES: quotes}) for quotes in fx_corrections.split_first_rows(extracts[layouts.FX_QUOTES]))
+    states = [load(first, warehouse).tables, *update.update(warehouse, later)]
+    counts = (update.counts_with_totals(tables) for tables in states)
+    return union_all(rows.selectExpr(f"{run_no} AS run_no", "*") for run_no, rows in enumerate(counts))
+
+
+def audit_increments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the deliveries and uploads, loading their tables first if need be; return what became of each record."""
+    extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)
+    # No decision depends on a rate or a CRM record, so a folder may lack those.
+    absent = [layout for layout in (layouts.FX_QUOTES, layouts.CRM) if layout not in extracts]
+    extracts = extracts.replacing({layout: empty_frame(spark, layout.schema) for layout in absent})
+    unneeded = (schema.FACT_LOANS, schema.FACT_TICKETS)
+    load_missing(extracts, warehouse, [table for table in schema.STAR if table not in unneeded])
+    ledger_updates.merge_deliveries(warehouse, extracts[layouts.LEDGER_DELIVERIES], origin=extracts.folder)
+    event_updates.merge_uploads(warehouse, extracts[layouts.APP_UPLOADS], extracts.folder)
+    return decisions.stored_decisions(warehouse.snapshot())
+
+
+def readmit_quarantined(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load, then repair customers of unknown country from a later copy; return the rows that leave the quarantine."""
+    extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)
+    load(extracts, warehouse)
+    return readmit.readmit(warehouse, extracts)
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store a copy of the star schema with one customer per person; return each customer's survivor."""
+    tables = _warehouse_with(spark, data_dir, schema.STAR).snapshot()
+    return consolidate.consolidate_customers(tables, TableStore(spark, out_dir))
+
+
+def reconcile_control_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Balance the money read against that stored, superseded and quarantined; store the totals and any imbalance.
+
+    The output folder may hold a full load of these extracts, which is then the one that is checked.
+    """
+    extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)
+    if not warehouse.version():
+        tables = [schema.DIM_ACCOUNT, schema.FACT_LOANS, schema.FACT_TRANSACTIONS]
+        audited = [quality.EXTRACT_OF_TABLE[table] for table in tables]
+        load(extracts, warehouse, Scope(tables, audited, [schema.QUARANTINE, schema.AUDIT_TRAIL]))
+    with warehouse.transaction() as transaction:
+        totals = transaction.replace(CONTROL_TOTALS, control_totals.control_totals(LoadPlan(extracts), transaction))
+        transaction.replace(IMBALANCES, control_totals.imbalances(totals))
+    return totals
+
+
 def publish_kpi_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the ten standard reports as one set; return each one's size and dollar total."""
     return publish.publish_reports(_warehouse_with(spark, data_dir, schema.STAR), TableStore(spark, out_dir))

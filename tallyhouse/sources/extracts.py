@@ -1,19 +1,20 @@
 """Read the inputs of a folder, as Parquet or as the source systems export them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from tallyhouse.operators.frames import input_bytes
+from tallyhouse.operators.frames import compute_once, input_bytes
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ordered import OrderedBlocks
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.csv_files import read_records, split_fields
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.layouts import Layout, text_schema
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.layouts import LEDGER_DELIVERIES, ExtractError, Layout, text_schema
+from tallyhouse.sources.scratch import stage, stage_outcome
 
 FORMATS = ("parquet", "csv", "json", "jsonl")
 
@@ -23,10 +24,6 @@ SPREAD_UNTIL_BYTES = 128 << 20
 MAX_SPREAD = 64
 
 
-class ExtractError(Exception):
-    """An input, or one of its columns, is missing."""
-
-
 class Extracts:
     """The inputs in one folder, each as a DataFrame of its layout.
 
@@ -34,15 +31,14 @@ class Extracts:
     ``.parquet``, ``.csv``, ``.json`` (one array per file) or ``.jsonl`` (one object per line).
     Parquet brings its own ``row_no``; text rows are numbered by file name and position.
 
-    A JSON array cannot be split between tasks, nor can CSV whose quoted fields may hold line breaks.
-    Deliver large inputs as many files, or pass ``multiline_csv=False`` if no field holds a break.
+    Many tasks read one CSV or JSON Lines file, but a JSON array cannot be split, so deliver large ones as many
+    files. ``ledger_deliveries.csv`` holds the delivered ledger files themselves.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, multiline_csv: bool = True):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._folder = Location(spark, folder)
-        self._present = set(self._folder.names())
-        self._csv_options = {"header": True, "escape": '"', "multiLine": multiline_csv, "enforceSchema": False}
+        self.folder = str(folder).rstrip("/")
+        self._present = set(Location(spark, folder).names())
         self._frames: dict[Layout, DataFrame] = {}
         self._supplied: set[Layout] = set()
 
@@ -56,6 +52,16 @@ class Extracts:
         self._frames[layout] = rows.select(layout.schema.names)
         self._supplied.add(layout)
 
+    def __contains__(self, layout: Layout) -> bool:
+        return layout in self._frames or self._find(layout) is not None
+
+    def replacing(self, inputs: Mapping[Layout, DataFrame]) -> "Extracts":
+        """The same inputs, except for the given ones."""
+        changed = Extracts(self.spark, self.folder)
+        for layout, rows in {**self._frames, **inputs}.items():
+            changed[layout] = rows
+        return changed
+
     def check(self, layouts: Iterable[Layout]) -> None:
         """Raise :class:`ExtractError` unless every input is there with all its columns. Text inputs are read now."""
         in_parallel(self.spark, [partial(self._check, layout) for layout in layouts if layout not in self._supplied])
@@ -67,27 +73,34 @@ class Extracts:
         elif layout not in self._frames:
             self._frames[layout] = self._read(layout)
 
-    def _locate(self, layout: Layout) -> tuple[str, str]:
+    def _find(self, layout: Layout) -> tuple[str, str] | None:
         for stem in filter(None, (layout.name, layout.export_name)):
             for file_format in FORMATS:
                 if f"{stem}.{file_format}" in self._present:
-                    return f"{self._folder.path}/{stem}.{file_format}", file_format
-        raise ExtractError(f"{self._folder.path} has no {layout.name} extract")
+                    return f"{self.folder}/{stem}.{file_format}", file_format
+        return None
+
+    def _locate(self, layout: Layout) -> tuple[str, str]:
+        if found := self._find(layout):
+            return found
+        raise ExtractError(f"{self.folder} has no {layout.name} extract")
 
     def _read(self, layout: Layout) -> DataFrame:
         path, file_format = self._locate(layout)
         if file_format == "parquet":
             return _spread(self.spark.read.schema(layout.schema).parquet(path))
         if file_format == "csv":
-            return _numbered_in_file_order(self._read_csv(path, layout), layout)
+            return self._read_csv(path, layout)
         return _numbered_in_file_order(self._read_json(path, layout, is_array=file_format == "json"), layout)
 
     def _read_csv(self, path: str, layout: Layout) -> DataFrame:
-        """The columns are taken from one file's header. Spark checks every other file's against it."""
-        reader = self.spark.read.options(**self._csv_options)
-        header = reader.csv(path).columns
-        _require(path, layout.headers, header)
-        return reader.schema(text_schema(header)).csv(path)
+        def read() -> DataFrame:
+            records = read_records(self.spark, path)
+            if layout is LEDGER_DELIVERIES:
+                return records.selectExpr("row_no", "substring_index(file_name, '/', -1) AS file_name", "record_text")
+            return _by_header(records, path, layout)
+
+        return stage_outcome(self.spark, read)
 
     def _read_json(self, path: str, layout: Layout, is_array: bool) -> DataFrame:
         """Values are read as text, so that a wrongly typed one cannot spoil its record or file.
@@ -104,6 +117,26 @@ def _require(path: str, needed: Sequence[str], found: Sequence[str]) -> None:
         raise ExtractError(f"{path} lacks the columns {', '.join(missing)}")
 
 
+def _by_header(records: DataFrame, path: str, layout: Layout) -> DataFrame:
+    """Type CSV records, finding each column by the header of the record's own file. An empty field is null."""
+    headers = stage(records.where("is_header").select("file_name", split_fields("record_text").alias("names")))
+    lacking = F.size(F.array_except(F.lit(list(layout.headers)), "names"))
+    worst = headers.orderBy(lacking.desc(), "file_name").first()
+    _require(worst.file_name if worst else path, layout.headers, worst.names if worst else ())
+
+    places = F.array(*(F.array_position("names", header).cast("int") - 1 for header in layout.headers))
+    placed = lookup(records.where("NOT is_header"), headers.select("file_name", places.alias("places")), ["file_name"])
+    values = (f"nullif(get(fields, places[{place}]), '') AS {name}" for place, name in enumerate(layout.columns))
+    return _typed(compute_once(placed, {"fields": split_fields("record_text")}).selectExpr("row_no", *values), layout)
+
+
+def _typed(texts: DataFrame, layout: Layout) -> DataFrame:
+    def typed(column: str, kind: DataType) -> Column:
+        return F.from_json(column, kind) if isinstance(kind, StructType) else F.col(column).try_cast(kind)
+
+    return texts.withColumns({column: typed(column, kind) for column, kind in layout.types.items()})
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if SPREAD_FROM_BYTES <= input_bytes(rows) <= SPREAD_UNTIL_BYTES and len(rows.inputFiles()) < cores:
@@ -131,8 +164,4 @@ def _numbered_in_file_order(records: DataFrame, layout: Layout) -> DataFrame:
     ends = in_order.with_running_total(in_order.split(splits), F.col("records"), "last_row_no", "all_records")
     offsets = ends.selectExpr("split", "last_row_no - last_counter AS offset")
     numbered = lookup(landed, offsets, ["split"], "inner", row_id=["counter"])
-    nested = {
-        column: F.from_json(column, struct) for column, struct in layout.types.items() if isinstance(struct, StructType)
-    }
-    plain = {column: F.col(column).try_cast(kind) for column, kind in layout.types.items() if column not in nested}
-    return numbered.selectExpr("counter + offset AS row_no", *layout.columns).withColumns(nested | plain)
+    return _typed(numbered.selectExpr("counter + offset AS row_no", *layout.columns), layout)

@@ -20,6 +20,10 @@ EVENT_METADATA = StructType().add("amount", DoubleType()).add("duration_sec", In
 )
 
 
+class ExtractError(Exception):
+    """An input is missing, lacks a column or is cut short."""
+
+
 @dataclass(frozen=True, eq=False)
 class Layout:
     """An input's columns, which are text unless ``types`` says otherwise.

@@ -11,6 +11,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,16 @@ class Snapshot:
         changed = self._latest_changes(entry).where(f"NOT {DELETED}")
         return untouched.select(written.columns).union(changed.select(written.columns))
 
+    def get(self, name: str) -> DataFrame | None:
+        return self[name] if name in self else None
+
+    def part(self, name: str, part: str) -> DataFrame | None:
+        """One named part of a table that several sources share, if it was ever written."""
+        entry = self._tables.get(name)
+        if entry is None or part not in entry["parts"]:
+            return None
+        return self._read(entry["parts"][part], StructType.fromJson(entry["schema"]))
+
     def last_batch(self, feed: str) -> int:
         """The number of the feed's last batch that these tables include, -1 before the first."""
         return self._manifest["feeds"].get(feed, -1)
@@ -90,6 +101,14 @@ class Transaction(Snapshot):
     Different tables, or different parts of one table, may be written from concurrent threads.
     """
 
+    def __init__(self, root: Location, manifest: dict):
+        super().__init__(root, manifest)
+        self.started_at = datetime.now(UTC)
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """Add ``run_at``, the time at which this transaction began."""
+        return rows.withColumn("run_at", F.lit(self.started_at))
+
     def declare(self, name: str, schema: StructType) -> dict:
         """Make sure that the table exists, empty if it is new."""
         return self._tables.setdefault(name, {"schema": schema.jsonValue(), "parts": {}, "changes": []})
@@ -137,6 +156,18 @@ class Transaction(Snapshot):
             if len(folders) > 1:
                 self.replace_part(name, part, self._read(folders, StructType.fromJson(entry["schema"])))
 
+    def forget(self, name: str, part: str | None = None) -> None:
+        """Leave a table, or one part of it, out of the commit. Its files stay."""
+        if part is None:
+            self._tables.pop(name, None)
+        elif name in self:
+            self._tables[name]["parts"].pop(part, None)
+
+    def restart_feed(self, feed: str) -> None:
+        """Make the streaming job of this name read its feed from the beginning."""
+        if self._manifest["feeds"].pop(feed, None) is not None:
+            self._manifest.setdefault("restarts", {})[feed] = uuid.uuid4().hex
+
     def mark_batch(self, feed: str, batch: int) -> None:
         """Record, atomically with the writes, that they include this batch of the feed."""
         self._manifest["feeds"][feed] = batch
@@ -181,7 +212,8 @@ class TableStore:
 
     def checkpoint_folder(self, feed: str) -> str:
         """Where a streaming job keeps its progress. Once the store has started empty again, so does the job."""
-        return f"{self.folder}/checkpoints/{feed}/{self._manifest(self.version())['generation']}"
+        manifest = self._manifest(self.version())
+        return f"{self.folder}/checkpoints/{feed}/{manifest.get('restarts', {}).get(feed, manifest['generation'])}"
 
     def _commit_file(self, version: int) -> Location:
         return self._root / f"commits/{version:010d}.json"

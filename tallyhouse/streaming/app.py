@@ -1,22 +1,22 @@
 """Jobs on the app's feeds: the event table, outage windows and sessions."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.temporal import HOUR, MINUTE, from_seconds, to_seconds
 from tallyhouse.jobs import increments
+from tallyhouse.jobs.event_updates import screen_uploads, upload_evidence
 from tallyhouse.operators.frames import compute_once, union_all
 from tallyhouse.operators.lookup import broadcast_if_small
-from tallyhouse.operators.timeline import time_cell, with_session_start
+from tallyhouse.operators.timeline import periods_of, time_cell, with_session_start
 from tallyhouse.plans.contacts import clean_app_events
-from tallyhouse.plans.schema import FACT_APP_EVENTS
-from tallyhouse.plans.screening import raw_record, rejected, with_owner
+from tallyhouse.plans.schema import APPLIED_UPLOADS, FACT_APP_EVENTS
+from tallyhouse.plans.screening import rejected
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
-from tallyhouse.sources.deliveries import parse_json_uploads
-from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import DELETED, TableStore, Transaction
 from tallyhouse.streaming.feeds import Feed, follow
 
@@ -24,7 +24,6 @@ FAILURE_WINDOWS = "app_failure_windows"
 SESSIONS = "app_sessions"
 
 # What each job remembers of earlier batches.
-APPLIED_UPLOADS = "applied_uploads"
 COUNTED_EVENTS = "counted_app_events"
 SESSION_EVENTS = "session_events"
 
@@ -49,9 +48,7 @@ def load_uploads(feed: Feed, warehouse: TableStore, customers: DataFrame) -> Non
 
 def _apply_uploads(transaction: Transaction, uploads: DataFrame, customers: DataFrame) -> None:
     source = layouts.APP_UPLOADS.name
-    logged = parse_json_uploads(uploads).withColumn("metadata", F.struct(*layouts.EVENT_METADATA.names))
-    cleaned = clean_app_events(logged).withColumn("reject_reason", F.expr("if(outcome = 'ok', reject_reason, outcome)"))
-    events = stage(with_owner(cleaned, customers))
+    events = screen_uploads(uploads, customers)
 
     def upsert_winners() -> None:
         contenders = events.where("reject_reason IS NULL OR reject_reason = 'orphan'").selectExpr(
@@ -61,8 +58,7 @@ def _apply_uploads(transaction: Transaction, uploads: DataFrame, customers: Data
         transaction.upsert(FACT_APP_EVENTS.name, winners.drop(*UPLOAD_ORDER), FACT_APP_EVENTS.key)
 
     def quarantine_faults() -> None:
-        evidence = F.when(F.expr("outcome = 'ok'"), raw_record("raw")).otherwise(F.col("payload")).alias("raw_record")
-        increments.quarantine(transaction, source, rejected(events, source, "event_id", evidence))
+        increments.quarantine(transaction, source, rejected(events, source, "event_id", upload_evidence()))
 
     in_parallel(transaction.spark, [upsert_winners, quarantine_faults])
 
@@ -86,11 +82,20 @@ def _revise_failure_windows(transaction: Transaction, events: DataFrame) -> None
         "failure_count",
     )
     totals = (F.expr("sum(event_count) AS event_count"), F.expr("sum(failure_count) AS failure_count"))
-    revised = increments.revised_totals(transaction, FAILURE_WINDOWS, windows, key, *totals)
+    stored = transaction.get(FAILURE_WINDOWS)
+    if stored is not None:
+        stored = stored.where(_overlaps("window_start", "window_start", periods_of(unseen, before=WINDOW_SECONDS)))
+    revised = increments.revised_totals(stored, windows, key, *totals)
     is_alert = f"failure_count >= {MIN_ALERT_FAILURES} AND 2 * failure_count >= event_count AS is_alert"
     transaction.upsert(FAILURE_WINDOWS, revised.selectExpr("*", is_alert), key)
 
 
+def _overlaps(first: str, last: str, periods: list[tuple[int, int]]) -> Column:
+    """Whether the span between two time columns meets a period, in a form that reaches the Parquet scan."""
+    meets = ((F.col(last) >= from_seconds(f"{start}L")) & (F.col(first) <= from_seconds(f"{end}L")) for start, end in periods)
+    return reduce(or_, meets, F.lit(False))
+
+
 def derive_sessions(feed: Feed, store: TableStore, gap: int = SESSION_GAP_SECONDS) -> None:
     """Keep each customer's sessions, which end after more than ``gap`` quiet seconds. A late event may join two."""
     identified = timed_events(feed.read(store.spark, layouts.APP_EVENTS)).where("customer_id != ''")
@@ -136,8 +141,9 @@ def _sessions_in_reach(sessions: DataFrame, arrived: DataFrame, gap: int) -> Dat
     reach = arrived.groupBy("customer_id").agg(
         F.expr(f"min(t) - {gap} AS reach_from"), F.expr(f"max(t) + {gap} AS reach_until")
     )
+    recent = sessions.where(_overlaps("started_at", "ended_at", periods_of(arrived, gap, gap)))
     # The semi-join reaches the scan, so other customers' sessions are dropped before versions are resolved.
-    active = sessions.join(broadcast_if_small(reach), "customer_id", "left_semi")
+    active = recent.join(broadcast_if_small(reach), "customer_id", "left_semi")
     stored = active.withColumns({"first_t": to_seconds("started_at"), "last_t": to_seconds("ended_at")})
     in_reach = "last_t >= reach_from AND first_t <= reach_until"
     touched = stored.join(broadcast_if_small(reach), "customer_id").where(in_reach)

@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame
 from tallyhouse.jobs import increments
 from tallyhouse.operators.lookup import broadcast_if_small
 from tallyhouse.plans import customers, quality
-from tallyhouse.plans.schema import CRM_COLUMNS, DIM_CUSTOMER, MASTER_COLUMNS
+from tallyhouse.plans.schema import APPLIED_CRM_RECORDS, CRM_COLUMNS, DIM_CUSTOMER, MASTER_COLUMNS
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore, Transaction
 from tallyhouse.streaming.feeds import Feed, follow
 
-APPLIED_RECORDS = "applied_crm_records"
-
 
 def merge_crm_updates(feed: Feed, warehouse: TableStore) -> None:
     """Give each customer the CRM values of their latest record so far. No customer is added or removed."""
@@ -30,7 +28,7 @@ def _apply_records(transaction: Transaction, raw: DataFrame, master: DataFrame)
 
     def update_customers() -> None:
         resolved = records.where("customer_id IS NOT NULL").select("customer_id", "row_no", *CRM_COLUMNS)
-        latest = increments.latest_arrivals(transaction, APPLIED_RECORDS, resolved, "customer_id", ["row_no"])
+        latest = increments.latest_arrivals(transaction, APPLIED_CRM_RECORDS, resolved, "customer_id", ["row_no"])
         updated = master.join(broadcast_if_small(latest), "customer_id")
         transaction.upsert(DIM_CUSTOMER.name, updated.select(*DIM_CUSTOMER.columns), DIM_CUSTOMER.key)
 

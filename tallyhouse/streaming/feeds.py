@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.frames import input_bytes
-from tallyhouse.session import overridden, shuffle_partitions
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.layouts import Layout
@@ -84,8 +84,8 @@ def follow(
     A batch's writes and its number are committed together. After a stop Spark may present the last
     batch again; the store then knows it and the batch is not applied twice.
 
-    An ``aggregated`` stream hands over only its revised groups. Spark keeps a state store per shuffle
-    partition and cannot merge small ones, so such a stream starts with no more partitions than cores.
+    An ``aggregated`` stream hands over only its revised groups. Its state keeps the shuffle width that
+    the session had when the job first started.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -101,7 +101,4 @@ def follow(
     writer = stream.writeStream.outputMode(
         "update" if aggregated else "append"
     ).foreachBatch(on_batch).trigger(**trigger)
-    partitions = min(shuffle_partitions(store.spark), store.spark.sparkContext.defaultParallelism)
-    with overridden(store.spark, {"spark.sql.shuffle.partitions": str(partitions)} if aggregated else {}):
-        query = writer.option("checkpointLocation", store.checkpoint_folder(name)).start()
-    query.awaitTermination()
+    writer.option("checkpointLocation", store.checkpoint_folder(name)).start().awaitTermination()

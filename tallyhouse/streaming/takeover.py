@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.temporal import HOUR
 from tallyhouse.jobs import increments
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.timeline import since_earliest, time_cell
+from tallyhouse.operators.lookup import pair_up
+from tallyhouse.operators.timeline import around, time_cell
 from tallyhouse.plans import ledger
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
@@ -69,14 +69,13 @@ def _revise_alerts(transaction: Transaction, batch: DataFrame, accounts: DataFra
     )
 
     # A pair of two new rows is found from both sides, which the minimum and maximum below absorb.
-    pairs = _pairs(new_changes, since_earliest(transaction[LARGE_TRANSFERS], new_changes)).union(
-        _pairs(since_earliest(transaction[PROFILE_CHANGES], new_transfers, MAX_LAG_SECONDS), new_transfers)
+    pairs = _pairs(new_changes, around(transaction[LARGE_TRANSFERS], new_changes, after=MAX_LAG_SECONDS)).union(
+        _pairs(around(transaction[PROFILE_CHANGES], new_transfers, before=MAX_LAG_SECONDS), new_transfers)
     )
     key = ["customer_id", "event_id", "txn_id"]
     extremes = (F.expr("min(lag_sec) AS lag_sec"), F.expr("max(amount_usd) AS amount_usd"))
-    transaction.upsert(
-        TAKEOVER_ALERTS, increments.revised_totals(transaction, TAKEOVER_ALERTS, pairs, key, *extremes), key
-    )
+    revised = increments.revised_totals(transaction.get(TAKEOVER_ALERTS), pairs, key, *extremes)
+    transaction.upsert(TAKEOVER_ALERTS, revised, key)
 
 
 def _pairs(changes: DataFrame, transfers: DataFrame) -> DataFrame:
@@ -84,12 +83,7 @@ def _pairs(changes: DataFrame, transfers: DataFrame) -> DataFrame:
     reach = changes.withColumn("own", time_cell("t", MAX_LAG_SECONDS)).selectExpr(
         "customer_id", "event_id", "t AS changed", "explode(array(own, own + 1)) AS cell"
     )
-    met = lookup(
-        transfers.withColumn("cell", time_cell("t", MAX_LAG_SECONDS)),
-        reach,
-        ["customer_id", "cell"],
-        "inner",
-        ["txn_id"],
-    )
+    timed = transfers.withColumn("cell", time_cell("t", MAX_LAG_SECONDS))
+    met = pair_up(timed, reach, ["customer_id", "cell"], ["txn_id"], ["event_id"])
     lagged = met.selectExpr("customer_id", "event_id", "txn_id", "t - changed AS lag_sec", "amount_usd")
     return lagged.where(f"lag_sec >= 0 AND lag_sec <= {MAX_LAG_SECONDS}")

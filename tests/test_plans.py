@@ -7,8 +7,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.config import DEFAULT
+from tallyhouse.functions.temporal import DAY
+from tallyhouse.jobs.increments import revised_totals
+from tallyhouse.operators.lookup import pair_up
+from tallyhouse.operators.timeline import Timeline, around
+from tallyhouse.plans.fraud import find_bursts, with_bursts
 from tallyhouse.queries import fraud, plan_load, reports
 from tallyhouse.session import overridden
+from tallyhouse.sources.scratch import stage
 from tests.support import write_extracts
 
 
@@ -52,3 +59,65 @@ def test_bursts_stay_valid_when_the_shuffle_width_changes(spark, tmp_path):
     assert not plan.bursts.isEmpty()
     with overridden(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert plan.labelled_ledger.where("fraud_flag = 1").count() == 50
+
+
+def executed_nodes(frame: DataFrame) -> list:
+    """Run the frame, and return the nodes of the plan that ran, with their metrics."""
+
+    def walk(node) -> list:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return walk(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        return [node, *(below for place in range(node.children().size()) for below in walk(node.children().apply(place)))]
+
+    frame.collect()
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(frame: DataFrame, key: str = "") -> list[int]:
+    """The rows that pass through each shuffle whose keys include ``key``."""
+    shuffles = (node for node in executed_nodes(frame) if node.nodeName() == "Exchange")
+    chosen = (node for node in shuffles if key in node.outputPartitioning().toString())
+    return [node.metrics().apply("shuffleRecordsWritten").value() for node in chosen]
+
+
+def test_time_windows_see_each_second_once_however_many_rows_share_it(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.fraud.stage", lambda rows: rows)
+    flood = spark.range(50_000).selectExpr("id AS row_no", "'A1' AS account_id", "2000 + id % 100 AS t")
+    assert shuffled_rows(find_bursts(flood, DEFAULT.fraud), "_slice") == [100]
+
+    timeline, ticks = Timeline(["account_id"], 600, 0), flood.groupBy("account_id", "t").count()
+    answered = timeline.answer(flood, "row_no", ticks, {"recent": timeline.total("count", -600, 0)})
+    assert shuffled_rows(answered.agg(F.sum("recent")), "_slice") == [200]
+
+
+def test_a_few_bursts_in_a_large_ledger_do_not_shuffle_it(spark):
+    ledger = stage(spark.range(50_000).selectExpr("id AS row_no", "'A1' AS account_id", "if(id < 9, 0, id * 999) AS t"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        labelled = with_bursts(ledger, find_bursts(ledger, DEFAULT.fraud))
+        assert not shuffled_rows(labelled.agg(F.sum("bursts")), "account_id")
+
+
+def test_a_batch_with_one_very_late_row_costs_only_what_it_touches(spark):
+    history = stage(spark.range(0, 400 * DAY, 600, 40).selectExpr("id AS t", "1L AS n"))
+    batch = stage(history.where(F.col("t").isin(5 * DAY, 395 * DAY)))
+    [scan] = (node for node in executed_nodes(around(history, batch, 600, 600)) if "Scan" in node.nodeName())
+    assert scan.metrics().apply("numOutputRows").value() <= history.count() / 20
+
+    revised = revised_totals(history, batch, ["t"], F.sum("n").alias("n"))
+    assert sum(shuffled_rows(revised)) == 4 and [row.n for row in revised.collect()] == [2, 2]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_pairs_are_spread_whichever_side_is_hot(spark):
+    many, few = (stage(spark.range(rows).selectExpr("'hot' AS key", f"id AS {name}")) for rows, name in ((9000, "a"), (1, "b")))
+    for pairs in (pair_up(many, few, ["key"], ["a"], ["b"]), pair_up(few, many, ["key"], ["b"], ["a"])):
+        tasks = Counter(pairs.select(F.spark_partition_id()).collect())
+        assert tasks.total() == 9000 and max(tasks.values()) < 9000 / 3
+
+
+def test_a_series_stretched_by_wild_dates_is_not_broadcast(spark, tmp_path, explain):
+    quotes = [{"quote_date": f"{year}-01-01", "provider": "Provider_A", "ars_usd": "2", "uyu_usd": "3"} for year in (2021, 3021)]
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = explain(plan_load(spark, write_extracts(tmp_path, fx_quotes=quotes)).loans)
+    assert "SortMergeJoin" in plan

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.plans.schema import QUARANTINE
-from tallyhouse.queries import streams
+from tallyhouse.queries import streams, warehouse
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.feeds import Feed, follow
@@ -80,14 +80,26 @@ def test_each_batch_is_applied_exactly_once(spark, tmp_path, monkeypatch, after_
 
 
 @pytest.mark.parametrize("shuffled", [False, True])
-def test_uploads_equal_loading_the_longer_log(spark, bank_dir, tmp_path, shuffled):
+def test_uploads_equal_loading_the_longer_log(spark, bank_dir, tmp_path, monkeypatch, shuffled):
     raw = read_extracts(bank_dir)
     uploaded = [row for row in expected_events(raw["app_uploads"]) if row["outcome"] == "ok"]
     raw["app_events"] += [row | {"metadata": row} for row in uploaded]
     longer_dir = write_extracts(tmp_path / "longer", **raw)
 
     feed = shuffled_feed(bank_dir, "app_uploads", tmp_path) if shuffled else None
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_at_first_batch(patch, after_commit=shuffled)
+        streams.stream_app_uploads(spark, bank_dir, tmp_path / "store", feed)
     events = streams.stream_app_uploads(spark, bank_dir, tmp_path / "store", feed)
     assert_same_rows(events, sql_rows(longer_dir, "build_app_events"))
     reasons = TableStore(spark, tmp_path / "store").snapshot()[QUARANTINE].select("reason").distinct()
     assert tuples_of(reasons, "reason") == [("invalid_date",), ("malformed",), ("missing_customer",), ("orphan",)]
+
+
+def test_a_stream_starts_again_when_its_table_is_rebuilt(spark, tmp_path):
+    upload = {"payload": '[{"event_id": "E1", "customer_id": "C1"}]'}
+    extracts = write_extracts(tmp_path / "in", core_customers=[{"cust_id": "C1", "pais": "AR"}], app_uploads=[upload])
+    feed = Feed(shuffled_feed(extracts, "app_uploads", tmp_path).folder)
+    for _ in range(2):
+        assert warehouse.build_app_events(spark, extracts, tmp_path / "store").isEmpty()
+        assert streams.stream_app_uploads(spark, extracts, tmp_path / "store", feed).count() == 1

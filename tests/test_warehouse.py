@@ -90,7 +90,7 @@ def test_rows_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     for name, part in (("1.csv", rows[:50]), ("2.csv", rows[50:900]), ("3.csv", rows[900:])):
         write_csv(tmp_path / "core_accounts.csv" / name, layouts.ACCOUNTS, part)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        numbered = Extracts(spark, tmp_path, multiline_csv=False)[layouts.ACCOUNTS]
+        numbered = Extracts(spark, tmp_path)[layouts.ACCOUNTS]
     assert tuples_of(numbered, "row_no", "acc_num") == [(number, str(number)) for number in range(1, 1001)]
 
 
