@@ -7,6 +7,9 @@ from tallyhouse.operators.ordered import OrderedBlocks
 from tallyhouse.plans.schema import LEDGER_CHANNELS, TRANSACTION_TYPES
 from tallyhouse.sources.scratch import stage
 
+# Activity is judged in spells of this many days.
+SPELL_DAYS = 3
+
 # Each aspect of a transaction is one of a few dozen bands, so the learned model has a fixed size.
 _CONTEXT = f"if(txn_type IN {TRANSACTION_TYPES}, txn_type, 'other') AS context"
 _ASPECTS = {
@@ -32,33 +35,42 @@ def _surprise_of_bands(histogram: DataFrame, aspect: str) -> DataFrame:
 
 
 def account_anomalies(transactions: DataFrame) -> DataFrame:
-    """Each account with transactions, scored by its most unusual day and ranked from 1.
+    """Each account with transactions, scored by its most unusual spell that no rule flagged, and ranked from 1.
 
-    The bank's own transactions teach how likely each hour, size and channel is for each type. A day's
-    score is the summed excess surprise of its transactions over the root of their number, so one odd
-    evening is not diluted by years of normal use, and mere volume does not score. The three parts
-    show what was unusual, and ``rule_flagged`` whether the fraud rules caught anything on that day.
+    What the fraud rules caught is known already, so it neither teaches nor scores. The other transactions
+    teach how likely each hour, size and channel is for each type. A spell's score is the summed excess
+    surprise of its transactions over the root of their number, so a few odd days are not diluted by years
+    of normal use, and mere volume does not score. The three parts show what was unusual in the spell that
+    ends on ``peak_date``, and ``rule_flagged`` whether the rules caught anything else in it.
     """
     banded = stage(
         transactions.selectExpr(
             "account_id", "date", "fraud_flag", _CONTEXT, *(f"{band} AS {name}" for name, band in _ASPECTS.items())
         )
     )
-    histogram = stage(banded.groupBy("context", *_ASPECTS).agg(F.expr("count(*) AS n")))
+    histogram = stage(banded.where("fraud_flag = 0").groupBy("context", *_ASPECTS).agg(F.expr("count(*) AS n")))
     scored = banded
     for aspect in _ASPECTS:
-        scored = scored.join(F.broadcast(_surprise_of_bands(histogram, aspect)), ["context", aspect])
+        scored = scored.join(F.broadcast(_surprise_of_bands(histogram, aspect)), ["context", aspect], "left")
 
     parts = [f"{aspect}_surprise" for aspect in _ASPECTS]
     days = scored.groupBy("account_id", "date").agg(
         F.expr("count(*) AS n"),
-        F.expr("max(fraud_flag) = 1 AS rule_flagged"),
-        *(F.expr(f"round(sum({part}) / sqrt(count(*)), 6) AS {part}") for part in parts),
+        F.expr("count_if(fraud_flag = 0) AS unflagged"),
+        *(F.expr(f"sum(if(fraud_flag = 0, {part}, 0)) AS {part}") for part in parts),
+    )
+    # The window runs over one row per day, so it is bounded by the calendar.
+    spell = Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(1 - SPELL_DAYS, 0)
+    judged = F.sum("unflagged").over(spell)
+    spells = days.withColumns(
+        {part: F.round(F.sum(part).over(spell) / F.sqrt(F.greatest(judged, F.lit(1))), 6) for part in parts}
+        | {"peak_txns": judged, "rule_flagged": F.sum("n").over(spell) > judged}
     )
     score = F.round(F.expr(" + ".join(parts)), 6).alias("anomaly_score")
-    day = F.struct(score, F.expr("date AS peak_date"), F.expr("n AS peak_txns"), *parts, "rule_flagged")
-    peaks = days.groupBy("account_id").agg(F.expr("sum(n) AS txn_count"), F.max(day).alias("peak"))
+    peak = F.struct(score, F.expr("date AS peak_date"), "peak_txns", *parts, "rule_flagged")
+    peaks = spells.groupBy("account_id").agg(F.expr("sum(n) AS txn_count"), F.max(peak).alias("peak"))
     accounts = peaks.select("account_id", "txn_count", "peak.*")
+
     worst_first = OrderedBlocks(["scope"], [F.desc("anomaly_score"), "account_id"])
     blocks = worst_first.split(accounts.withColumn("scope", F.lit("bank")))
     return worst_first.with_running_total(blocks, F.lit(1), "anomaly_rank", "accounts").select(

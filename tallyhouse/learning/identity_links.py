@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.analytics.identity import match_orphan_crm, unclaimed_customers
+from tallyhouse.analytics.identity import unclaimed_customers
 from tallyhouse.functions.text import full_name
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.lookup import lookup
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.operators.lookup import lookup, pair_up
+from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.sources.scratch import stage
 
+# Non-matches are drawn within decks of about this many trusted links.
+DECK_SIZE = 10_000
+
 _NAME_AGREEMENT = """
     CASE WHEN crm_name = '' OR core_name = '' THEN 'missing'
          WHEN crm_name = core_name THEN 'same'
@@ -32,7 +35,7 @@ def _compared(pairs: DataFrame) -> DataFrame:
 
 def _training_pairs(trusted: DataFrame) -> DataFrame:
     """Each trusted link as a match, and its record with a randomly chosen other customer as a non-match."""
-    deck = F.pmod(F.hash("row_no"), F.lit(shuffle_partitions(trusted.sparkSession)))
+    deck = F.pmod(F.hash("row_no"), F.lit(trusted.count() // DECK_SIZE + 1))
     shuffled = Window.partitionBy(deck).orderBy(F.xxhash64("row_no"))
     dealt = trusted.withColumn("other", F.lag(F.struct("customer_id", "core_name", "segment")).over(shuffled))
     strangers = dealt.where("other.customer_id != customer_id").select("crm_name", "segment_crm", "other.*")
@@ -47,22 +50,25 @@ def _likelihood_ratios(tallies: DataFrame, comparison: str) -> DataFrame:
     return levels.select(comparison, (F.expr("m / u") * balance).alias(f"{comparison}_ratio"))
 
 
+def _namesakes(crm: DataFrame, unclaimed: DataFrame) -> DataFrame:
+    """Each unresolved record with every unclaimed customer whose name is within two edits of its own."""
+    orphans = crm.where("customer_id IS NULL").selectExpr("row_no", "crm_name AS left_text")
+    close = similar_texts(orphans.selectExpr("left_text AS text").distinct(), unclaimed.select("text").distinct())
+    seeking = stage(lookup(orphans, stage(close), ["left_text"], "inner"))
+    return pair_up(seeking, unclaimed.withColumnRenamed("text", "right_text"), ["right_text"], ["row_no"], ["customer_id"])
+
+
 def _doubtful_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
-    """Links that rest on one piece of evidence, with their prior odds and the number of equally good rivals."""
+    """Links that rest on one piece of evidence, with their prior odds."""
     disputed = crm.where("customer_id IS NOT NULL AND NOT (core_ref <=> number_ref)").selectExpr(
         "row_no",
         "stack(2, 'core_ref', core_ref, 'crm_number', number_ref) AS (link_basis, customer_id)",
         "1D AS prior_odds",
-        "1L AS ties",
     )
     # A name was searched for among all unclaimed customers, so each of them starts out unlikely.
-    one_of_all = unclaimed_customers(customers, crm).selectExpr("1 / greatest(count(*), 1)").scalar()
-    suggested = match_orphan_crm(crm, customers).select(
-        "row_no",
-        F.lit("similar_name").alias("link_basis"),
-        "customer_id",
-        one_of_all.alias("prior_odds"),
-        F.expr("candidate_count AS ties"),
+    unclaimed = stage(unclaimed_customers(customers, crm).select("customer_id", "text"))
+    suggested = _namesakes(crm, unclaimed).selectExpr(
+        "row_no", "'similar_name' AS link_basis", "customer_id", f"1 / {max(unclaimed.count(), 1)} AS prior_odds"
     )
     return union_all([disputed, suggested]).where("customer_id IS NOT NULL")
 
@@ -89,7 +95,9 @@ def identity_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
     for comparison in _COMPARISONS:
         links = links.join(F.broadcast(_likelihood_ratios(tallies, comparison)), comparison, "left")
     odds = F.expr(" * ".join(["prior_odds", *(f"coalesce({comparison}_ratio, 1)" for comparison in _COMPARISONS)]))
-    probability = odds / (1 + F.sum(odds * F.col("ties")).over(Window.partitionBy("row_no")))
+    # A fixed order of addition keeps even the last digit independent of how the rows were shuffled.
+    rivals = Window.partitionBy("row_no").orderBy(odds).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    probability = odds / (1 + F.sum(odds).over(rivals))
     return links.select(
         "row_no", "crm_id", "customer_id", "link_basis", *_COMPARISONS, probability.alias("match_probability")
     )

@@ -95,15 +95,14 @@ def learn_probability(
 ) -> DataFrame:
     """Score every row with the probability of a true ``label``, by logistic regression on the train split.
 
-    ``features`` are SQL expressions: text is a category, a number should vary by about 1, and null leaves
-    the feature out. The model is saved, scoring uses the saved copy, and its test quality is stored
-    beside that of the ``baseline`` expression.
+    ``features`` are SQL expressions: text is a category, and so is missing text. A number should vary by
+    about 1, and a missing one is left out. The model is saved, scoring uses the saved copy, and its test
+    quality is stored beside that of the ``baseline`` expression.
     """
     inputs = [f"feature_{feature}" for feature in features]
     described = (f"{expression} AS {column}" for column, expression in zip(inputs, features.values()))
-    examples = stage(
-        rows.selectExpr(key, "split", "label", "CAST(label AS DOUBLE) AS target", f"{baseline} AS baseline", *described)
-    )
+    outcomes = "split", "label", "double(label) AS target", f"round(double({baseline}), {SCORE_PLACES}) AS baseline"
+    examples = stage(rows.selectExpr(key, *outcomes, *described).fillna("", inputs))
     regression = LogisticRegression(
         labelCol="target",
         weightCol="weight",

@@ -5,15 +5,20 @@ from collections import Counter
 from statistics import mean
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
 from tallyhouse.learning.segments import SEGMENT_CENTRES, SHARES
 from tallyhouse.learning.ticket_categories import CATEGORIES
-from tallyhouse.learning.training import MODEL_QUALITY
-from tallyhouse.queries import learning
+from tallyhouse.learning.training import MODEL_QUALITY, ModelRegistry, learn_probability
+from tallyhouse.queries import learning, plan_load
+from tallyhouse.session import overridden
 from tallyhouse.sources.store import TableStore
-from tests.support import read_extracts, rows_of, sql_rows, write_extracts
+from tests.support import read_extracts, rows_of, sql_rows, tuples_of, write_extracts
+
+CHURN_LABELS = {"high": True, "medium": False, "low": False}
+DEFAULT_LABELS = {"defaulted": True, "written_off": True, "restructured": True, "active": False, "paid_off": False}
 
 
 def area_under_roc(labelled_scores) -> float:
@@ -127,18 +132,25 @@ def test_forecast_covers_every_series_and_day(spark, bank_dir):
     assert len(days) == len(expected) and all(0 <= day.forecast < len(transactions) for day in days)
 
 
-def test_anomalies_find_confirmed_fraud_that_the_rules_miss(spark, large_sample_dir):
-    ranked = rows_of(learning.learn_account_anomalies(spark, large_sample_dir).orderBy("anomaly_rank"))
+def latest_findings(folder: str, table: str, key: str, finding: str) -> dict:
+    reviews = pq.read_table(f"{folder}/{table}.parquet").sort_by("row_no").to_pylist()
+    return {(row[key] or "").strip(): row[finding] for row in reviews if row[finding] is not None}
+
+
+def test_anomalies_find_confirmed_fraud_that_the_rules_miss(spark, large_sample_dir, tmp_path):
+    """Investigators judged accounts on the ledger and its backfill, so the model is given both."""
+    raw = read_extracts(large_sample_dir)
+    raw["ledger_entries"] += pq.read_table(f"{large_sample_dir}/ledger_backfill.parquet").to_pylist()
+    folder = write_extracts(tmp_path, **raw)
+    ranked = rows_of(learning.learn_account_anomalies(spark, folder).orderBy("anomaly_rank"))
     assert [row["anomaly_rank"] for row in ranked] == list(range(1, len(ranked) + 1))
 
-    unflagged = [row for row in sql_rows(large_sample_dir, "build_transactions") if not row["fraud_flag"]]
-    verdicts = {row["id"]: row["confirmed"] for row in sql_rows(large_sample_dir, "verdicts")}
-    examined = {row["account_id"] for row in unflagged if row["txn_id"] in verdicts}
-    defrauded = {row["account_id"] for row in unflagged if verdicts.get(row["txn_id"])}
-    outcomes = [
-        (row["account_id"] in defrauded, row["anomaly_score"]) for row in ranked if row["account_id"] in examined
-    ]
-    assert area_under_roc(outcomes) > 0.7
+    flagged = set(tuples_of(plan_load(spark, folder).transactions.where("fraud_flag = 1"), "account_id"))
+    verdicts = latest_findings(large_sample_dir, "account_reviews", "acc_num", "confirmed")
+    reviewed = [(verdicts[key], row["anomaly_score"], (key,) in flagged) for row in ranked if (key := row["account_id"]) in verdicts]
+    by_rules = area_under_roc((verdict, is_flagged) for verdict, _, is_flagged in reviewed)
+    assert area_under_roc((verdict, score) for verdict, score, _ in reviewed) > max(by_rules + 0.05, 0.7)
+    assert area_under_roc((verdict, score) for verdict, score, is_flagged in reviewed if not is_flagged) > 0.7
 
 
 def test_anomalies_surface_a_planted_pattern_that_no_rule_catches(spark, sample_dir, tmp_path):
@@ -172,3 +184,44 @@ def test_identity_links_tell_right_links_from_wrong_ones(spark, sample_dir, tmp_
         (link["match_probability"] > 0.5) == is_right[link["row_no"]] for link in links if link["row_no"] in is_right
     ]
     assert len(judged) > 190 and mean(judged) > 0.95
+
+
+def test_every_namesake_is_scored_alike_on_any_cluster(spark, sample_dir, tmp_path):
+    raw = read_extracts(sample_dir)
+    namesake = {"nombre": "Zyx", "apellido": "Wvutsr", "pais": "AR"}
+    raw["core_customers"] += [namesake | {"cust_id": "N1", "segmento": "SME"}, namesake | {"cust_id": "N2", "segmento": "CORP"}]
+    raw["crm_records"].append({"crm_id": "unknown", "full_name": "Zyx Wvutsr", "segment": "Corp"})
+    folder, results = write_extracts(tmp_path, **raw), []
+    for partitions in ("4", "37"):
+        with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
+            results.append(tuples_of(learning.learn_identity_links(spark, folder), "row_no", "customer_id", "match_probability"))
+    assert results[0] == results[1]
+    chances = {customer: chance for row_no, customer, chance in results[0] if row_no == len(raw["crm_records"])}
+    assert chances["N2"] > 0.5 > chances["N1"] > 0 and sum(chances.values()) < 1
+
+
+def test_a_missing_value_counts_in_the_scores_as_it_did_in_training(spark):
+    rows = spark.range(400).selectExpr("id", "id % 4 = 0 AS label", "'train' AS split")
+    scored = learn_probability("gaps", rows, "id", {"contact": "if(label, NULL, 'known')"}, "0", ModelRegistry(spark))
+    assert all((score > 0.5) == label for label, score in tuples_of(scored, "label", "score"))
+
+
+@pytest.mark.parametrize(
+    "query, statement, date, first_test_year, label",
+    [
+        (learning.learn_fraud_score, "build_transactions", "date", 2024, None),
+        (learning.learn_churn_risk, "enrich_customers", "registered_at", 2020, ("churn_risk", CHURN_LABELS)),
+        (learning.learn_loan_default, "build_loans", "start_date", 2024, ("status", DEFAULT_LABELS)),
+        (learning.learn_ticket_category, "build_tickets", "created_at", 2024, ("category", dict(zip(CATEGORIES, CATEGORIES)))),
+    ],
+)
+def test_labels_and_split_dates(spark, bank_dir, query, statement, date, first_test_year, label):
+    scored = query(spark, bank_dir)
+    key = scored.columns[0]
+    facts = {row[key]: row for row in sql_rows(bank_dir, statement)}
+    for row in rows_of(scored):
+        fact = facts.pop(row[key])
+        assert label is None or row["label"] == label[1].get(fact[label[0]])
+        period = "test" if fact[date] and fact[date].year >= first_test_year else "train"
+        assert row["split"] == ("unlabelled" if row["label"] is None else period)
+    assert not facts
