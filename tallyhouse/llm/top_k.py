@@ -3,12 +3,12 @@
 The dimensions are cut into ``lists`` slices, so a score is the sum of one partial score from each list. Blocks
 of queries meet blocks of candidates in tiles, and each tile holds its part of every list.
 
-1. Every list names its k best entries in the tile. The k-th highest score among all that are named is a safe
-   cutoff: the true k-th score cannot be lower.
-2. The cutoffs go back to all tiles. A candidate that reaches its query's cutoff must reach an equal share of it
-   in at least one list, so the entries above that share are sufficient.
-3. The partial scores that those candidates still lack are looked up, and those that reach the cutoff are ranked.
-   A tile has whole vectors, so it does this on the spot and sends little more than the answer.
+1. Every list names its k best entries. The k-th highest score among those candidates is a safe cutoff: the true
+   k-th score cannot be lower.
+2. The cutoffs go back to all tiles. A candidate that reaches its query's cutoff must reach an equal share of it in
+   at least one list, so the entries above one uniform threshold are sufficient. A candidate that all lists report
+   has its score. Any other has an upper bound, and is dropped if k known scores exceed that.
+3. The remaining candidates are looked up, and all are ranked by their exact scores.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,8 +21,13 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.kernels.arrays import from_lists, owners, ranges
 from tallyhouse.llm.tasks import Columns, map_partitions, step
 from tallyhouse.operators.dedup import top_per_key
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.sources.scratch import stage
 
 _QUERY = ["query_id", "query_hash"]
+_CANDIDATE = ["vec_id", "vec_hash"]
+_PAIR = "query_id long, query_hash long, vec_id long, vec_hash long"
+_LARGEST = 2**63 - 1
 
 # Partial scores are computed for this many queries at once, which bounds a tile's memory.
 _STRIP = 256
@@ -34,6 +39,7 @@ def quantised(vector: str, levels: int) -> Column:
     return F.expr(f"transform({vector}, x -> if(abs({scaled}) < 9e18, floor({scaled}), NULL))")
 
 
+@step
 def top_k_by_inner_product(
     queries: DataFrame, candidates: DataFrame, k: int = 5, lists: int = 2, block_rows: int = 4096
 ) -> DataFrame:
@@ -46,32 +52,38 @@ def top_k_by_inner_product(
     could exceed 64 bits. A shorter vector, even an empty one, is padded with zeros. Repeated rows count once, and
     different vectors under one id count separately. If either side is empty, so is the result.
     """
-    queries = _usable(queries).selectExpr("vec_id AS query_id", "xxhash64(vector) AS query_hash", "vector")
-    candidates = _usable(candidates)
+    queries, candidates = _usable(queries).toDF(*_QUERY, "vector"), _usable(candidates).toDF(*_CANDIDATE, "vector")
     query_blocks, candidate_blocks = (side.count() // block_rows + 1 for side in (queries, candidates))
     blocked = _blocks(candidates, "candidates", candidate_blocks, "queries", query_blocks)
 
-    def in_tiles(asking: DataFrame, choose: Callable) -> DataFrame:
-        tiles = _blocks(asking, "queries", query_blocks, "candidates", candidate_blocks).join(
-            blocked, ["queries_block", "candidates_block"]
-        )
-
+    def in_tiles(asking: DataFrame, choose: Callable, schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
                 for asked, held in zip(batch["queries"], batch["candidates"]):
                     yield _Tile(asked.values, held.values, lists, k).report(choose)
 
-        return map_partitions(tiles, run, "query_id long, query_hash long, vec_id long, score long")
+        copies = _blocks(asking, "queries", query_blocks, "candidates", candidate_blocks)
+        return map_partitions(copies.join(blocked, ["queries_block", "candidates_block"]), run, f"{_PAIR}, {schema}")
+
+    named = in_tiles(queries, _Tile.list_leaders, "list int, partial long")
+    leaders = top_per_key(named, [*_QUERY, "list"], [F.desc("partial"), *_CANDIDATE], k)
+    cutoffs = _kth_scores(_resolved(leaders, queries, candidates), k)
 
-    cutoffs = _kth_scores(in_tiles(queries, _Tile.list_leaders), k)
-    found = in_tiles(queries.join(cutoffs, _QUERY, "left"), _Tile.above_cutoff)
+    informed = queries.join(cutoffs, _QUERY, "left")
+    entries = stage(in_tiles(informed, _Tile.sufficient_entries, "score long, is_exact boolean"))
+    raised = _kth_scores(entries.where("is_exact"), k)
+    remaining = entries.join(raised, _QUERY, "left").where("cutoff IS NULL OR score >= cutoff")
+
+    resolved = _resolved(remaining.where("NOT is_exact"), queries, candidates)
+    scores = resolved.union(remaining.where("is_exact").select(resolved.columns))
     rank = "row_number() OVER (PARTITION BY query_id, query_hash ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    return scores.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
-    return typed.where("vec_id IS NOT NULL AND aggregate(vector, 0D, (norm, x) -> norm + double(x) * x) < 9e18")
+    typed = rows.selectExpr("bigint(vec_id) AS id", "CAST(vector AS array<bigint>) AS vector")
+    usable = typed.where("id IS NOT NULL AND aggregate(vector, 0D, (norm, x) -> norm + double(x) * x) < 9e18")
+    return usable.select("id", F.xxhash64("vector"), "vector")
 
 
 def _blocks(rows: DataFrame, side: str, count: int, other_side: str, other_count: int) -> DataFrame:
@@ -82,23 +94,31 @@ def _blocks(rows: DataFrame, side: str, count: int, other_side: str, other_count
     return copies.hint("merge")
 
 
-@step
+def _resolved(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The exact score of each pair. One candidate may be wanted by most queries."""
+    wanted = stage(pairs.select(*_QUERY, *_CANDIDATE))
+    held = lookup(wanted, candidates.withColumnRenamed("vector", "held"), _CANDIDATE, "inner", _QUERY)
+    score = "aggregate(zip_with(vector, held, (x, y) -> coalesce(x * y, 0)), 0L, (total, term) -> total + term)"
+    return held.join(queries, _QUERY).selectExpr(*wanted.columns, f"{score} AS score").distinct()
+
+
 def _kth_scores(scores: DataFrame, k: int) -> DataFrame:
+    """Each query's k-th highest score as its ``cutoff``; null if it has fewer."""
     best = top_per_key(scores, _QUERY, [F.desc("score")], k).groupBy(*_QUERY)
-    return best.agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS cutoff"))
+    return stage(best.agg(F.expr(f"if(count(*) = {k}, min(score), NULL) AS cutoff")))
 
 
 class _Tile:
     """A block of queries against a block of candidates."""
 
     def __init__(self, queries: pa.StructArray, candidates: pa.StructArray, lists: int, k: int):
-        self._queries, self._k = queries, k
+        self._queries, self._candidates, self._k = queries, candidates, k
         self._ids = candidates.field("vec_id").to_numpy()
         sides = [from_lists(side.field("vector")) for side in (queries, candidates)]
         width = max(int(np.diff(bounds).max()) for _, bounds in sides)
         # Doubles multiply faster, and are exact as long as no sum can reach 2**53.
         largest = max(int(np.abs(values).max(initial=0)) for values, _ in sides)
-        dtype = np.float64 if width * largest**2 < 2**53 else np.int64
+        dtype, self._sum_type = (np.float64, np.int64) if width * largest**2 < 2**53 else (np.int64, object)
         self._query_parts, self._candidate_parts = (
             np.array_split(self._matrix(*side, width, dtype), lists, axis=1) for side in sides
         )
@@ -111,17 +131,13 @@ class _Tile:
         return matrix
 
     def report(self, choose: Callable) -> Columns:
-        """For each query, the best k of the candidates that ``choose`` picks from its lists, with exact scores."""
+        """The candidates that ``choose`` picks from each query's lists, with whatever it says about them."""
         query_ids = self._queries.field("query_id").to_numpy()
-        ids, scores = [], []
-        for query, partial_scores in enumerate(self._lists()):
-            others = self._ids != query_ids[query]
-            chosen, totals = choose(self, query, partial_scores, others)
-            best = np.lexsort((self._ids[chosen], -totals))[: self._k]
-            ids.append(self._ids[chosen[best]])
-            scores.append(totals[best].astype(np.int64))
-        asker = owners([len(found) for found in ids])
-        return query_ids[asker], self._queries.field("query_hash").take(asker), np.concatenate(ids), np.concatenate(scores)
+        found = [choose(self, query, lists, self._ids != query_ids[query]) for query, lists in enumerate(self._lists())]
+        asker = owners([len(chosen) for chosen, *_ in found])
+        chosen, *details = map(np.concatenate, zip(*found))
+        askers = (self._queries.field(name).take(asker) for name in _QUERY)
+        return *askers, *(self._candidates.field(name).take(chosen) for name in _CANDIDATE), *details
 
     def _lists(self) -> Iterator[np.ndarray]:
         """For each query, a row of partial scores per list."""
@@ -129,18 +145,30 @@ class _Tile:
             parts = zip(self._query_parts, self._candidate_parts)
             yield from np.stack([asked[first : first + _STRIP] @ held.T for asked, held in parts], axis=1)
 
-    def list_leaders(self, query: int, partial_scores: np.ndarray, others: np.ndarray):
-        """Phase 1. Each list names one entry more than k, since one may be the query itself."""
-        depth = min(self._k + 1, len(others))
-        named = np.unique(np.argpartition(partial_scores, -depth, axis=1)[:, -depth:])
-        named = named[others[named]]
-        return named, partial_scores[:, named].sum(axis=0)
+    def list_leaders(self, query: int, lists: np.ndarray, others: np.ndarray) -> Columns:
+        """The k best entries of each list: candidate, list and partial score."""
+        others = np.flatnonzero(others)
+        scores = lists[:, others]
+        best = np.argpartition(scores, -self._k)[:, -self._k :] if len(others) > self._k else np.argsort(scores)
+        in_list = owners([best.shape[1]] * len(lists))
+        return others[best.ravel()], in_list, scores[in_list, best.ravel()].astype(np.int64)
 
-    def above_cutoff(self, query: int, partial_scores: np.ndarray, others: np.ndarray):
-        """Phases 2 and 3. A query has no cutoff if fewer than k candidates were named."""
+    def sufficient_entries(self, query: int, lists: np.ndarray, others: np.ndarray) -> Columns:
+        """The candidates that may be among the best k, each with its score or upper bound, and which of the two."""
         cutoff = self._queries.field("cutoff")[query].as_py()
-        cutoff = -(2**63) if cutoff is None else cutoff
-        share = -(-cutoff // len(partial_scores))
-        sufficient = np.flatnonzero((partial_scores >= share).any(axis=0) & others)
-        totals = partial_scores[:, sufficient].sum(axis=0)
-        return sufficient[totals >= cutoff], totals[totals >= cutoff]
+        if cutoff is None:
+            cutoff = threshold = -_LARGEST
+        else:
+            # Half of the equal share collects more entries than it must, which makes the upper bounds tight.
+            threshold = cutoff // len(lists) // (2 if cutoff > 0 else 1)
+        seen = np.flatnonzero((lists >= threshold).any(axis=0) & others)
+        entries = lists[:, seen].astype(self._sum_type)
+        is_exact = (entries >= threshold).all(axis=0)
+        bounds = np.minimum(np.maximum(entries, threshold - 1).sum(axis=0), _LARGEST).astype(np.int64)
+
+        best = np.flatnonzero(is_exact)[np.lexsort((self._ids[seen[is_exact]], -bounds[is_exact]))[: self._k]]
+        if len(best) == self._k:
+            cutoff = max(cutoff, bounds[best[-1]])
+        chosen = np.concatenate((best, np.flatnonzero(~is_exact)))
+        chosen = chosen[bounds[chosen] >= cutoff]
+        return seen[chosen], bounds[chosen], is_exact[chosen]
