@@ -142,7 +142,8 @@ def _members(rows: DataFrame, shingler: Shingler, block_shingles: int) -> DataFr
 @step
 def _nodes(sketches: DataFrame) -> DataFrame:
     """The first document of each distinct set, numbered, and whether its prefix leaves it a chance of a link."""
-    nodes = stage(top_per_key(sketches.where("size > 0"), _DIGEST, KEY).withColumn("node", F.monotonically_increasing_id()))
+    firsts = top_per_key(sketches.where("size > 0"), _DIGEST, KEY)
+    nodes = stage(firsts.withColumn("node", F.monotonically_increasing_id()))
     lists = nodes.selectExpr("node", "explode(prefix) AS shingle").groupBy("shingle")
     alone = lists.agg(F.expr("min(node) AS node"), F.expr("count(*) AS length")).where("length = 1")
     judged = nodes.drop("prefix").join(alone.groupBy("node").count(), "node", "left")
@@ -223,7 +224,8 @@ def _visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
 def _tiles(visits: DataFrame, homes: DataFrame, block_shingles: int) -> DataFrame:
     """Admit a block's visitors in bounded parts, each with its own copy of the residents."""
     parts = _parts(visits, "block", block_shingles)
-    visitors = lookup(visits, parts, ["block"], row_id=["node"]).withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+    dealt = lookup(visits, parts, ["block"], row_id=["node"])
+    visitors = dealt.withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
     residents = homes.join(parts, "block").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
     columns = "node", "group", "xxhash64(block, part) AS tile"
     return visitors.selectExpr(*columns, "true AS visits").union(residents.selectExpr(*columns, "false AS visits"))

@@ -69,7 +69,8 @@ class InvertedLists:
         aside = min(threshold - 1, int(threshold / (_PROBE_COST * math.log2(self._lengths[lists[0]]) + 1)))
         long, short = np.sort(lists[:aside]) * len(self.sizes), lists[aside : self.shared[query]]
         spans = list(zip(self._starts[short].tolist(), self._starts[short + 1].tolist()))
-        for candidate, count in merge_skip(self._members, spans, threshold - aside, lambda start: wanted.find(1, start)):
+        candidates = merge_skip(self._members, spans, threshold - aside, lambda start: wanted.find(1, start))
+        for candidate, count in candidates:
             probes = long + candidate
             found = self._postings.take(self._postings.searchsorted(probes), mode="clip") == probes
             if count + np.count_nonzero(found) >= required[candidate]:

@@ -22,7 +22,14 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta param sour
 _BLOCK_TAGS = PROSE_TAGS | _BOX_TAGS | (_FURNITURE_TAGS - {"button", "select", "textarea"})
 
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(

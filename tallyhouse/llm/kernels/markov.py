@@ -26,7 +26,7 @@ class HiddenMarkov:
         return totals[np.argsort(order)]
 
     def expected_counts(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Per state, side by side: how often it is expected to come first, to precede each state and to emit each symbol."""
+        """Per state, side by side: the expected times that it comes first, precedes each state, emits each symbol."""
         order = np.argsort(-lengths)
         steps = list(self._forward(symbols, starts[order], lengths[order]))
         moves, ahead = np.zeros_like(self.transitions), np.zeros((len(self.initial), 0))
@@ -42,8 +42,8 @@ class HiddenMarkov:
         emitted = [np.bincount(seen, weights, minlength=self.emissions.shape[1]) for weights in posteriors]
         return np.hstack([steps[0][1].sum(axis=1, keepdims=True), moves * self.transitions, emitted])
 
-    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """At each step, for the sequences not yet ended: the symbol, P(state | symbols so far) and P(symbol | earlier)."""
+    def _forward(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple]:
+        """At each step, for each open sequence: its symbol, P(state | symbols so far) and P(symbol | earlier ones)."""
         predicted = np.repeat(self.initial[:, None], len(lengths), axis=1)
         for time, active in enumerate(np.searchsorted(-lengths, -np.arange(lengths[0])).tolist()):
             seen = symbols[starts[:active] + time].astype(np.intp)

@@ -108,7 +108,8 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
 
 def _discounts(ngrams: DataFrame) -> DataFrame:
     """Per language and length, the discounts for counts of 1, 2 and more; fixed ones if the data give none."""
-    spectrum = ngrams.groupBy("language", "length").agg(*(F.expr(f"count_if(count = {k}) AS n{k}") for k in range(1, 5)))
+    counts_of_counts = (F.expr(f"count_if(count = {k}) AS n{k}") for k in range(1, 5))
+    spectrum = ngrams.groupBy("language", "length").agg(*counts_of_counts)
     estimates = [f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)]
     usable = " AND ".join(f"{estimate} > 0" for estimate in estimates)
     discounts = f"if({usable}, array({', '.join(estimates)}), array(0.5D, 1D, 1.5D)) AS discounts"

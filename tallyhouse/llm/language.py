@@ -100,7 +100,7 @@ def fit_language_filters(
         slots = max(min(slots, MAX_FILTER_BYTES // planes) // 8, 1) * 8
         numbered = [(lang, number, totals[lang]) for number, lang in enumerate(languages)]
         rates = with_label_values(counts, "lang", numbered, "number long, total long").selectExpr(
-            "ngram", "number", "occurrences / total AS rate", "max(occurrences / total) OVER (PARTITION BY ngram) AS top"
+            "*", "occurrences / total AS rate", "max(occurrences / total) OVER (PARTITION BY ngram) AS top"
         )
         members = rates.where(F.col("rate") >= min_ratio * F.col("top")).select("ngram", "number")
         return LanguageFilters(languages, _fill(members, planes, slots), order)

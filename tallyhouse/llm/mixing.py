@@ -118,7 +118,8 @@ def _schedule(
     entries: DataFrame, sizes: Mapping[Source, int], wanted: Mapping[Source, int], block_words: int, seed: int
 ) -> DataFrame:
     sources = [source for source, words in wanted.items() if words]
-    plans = [(source, queue, wanted[source], -(-wanted[source] // sizes[source])) for queue, source in enumerate(sources)]
+    epochs = {source: -(-wanted[source] // sizes[source]) for source in sources}
+    plans = [(source, queue, wanted[source], epochs[source]) for queue, source in enumerate(sources)]
     planned = with_label_values(entries.where("size > 0"), "source", plans, "queue int, wanted long, epochs int")
     slots = _ranked_slots(entries.sparkSession, [-(-wanted[source] // block_words) for source in sources])
     pieces = _blocks(planned, block_words, seed).join(slots, ["queue", "block"])

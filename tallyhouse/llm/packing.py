@@ -123,7 +123,8 @@ def _tokenize(docs: DataFrame, tokenizer: Tokenizer, end_id: int) -> DataFrame:
         return lengths, to_binary(np.insert(ids, bounds[1:], end_id), bounds_of(lengths))
 
     names = ["id", "variant", "doc_id", "source"]
-    rows = keyed(docs).selectExpr("id", "variant", "bigint(row.doc_id)", "string(row.source)", "text").toDF(*names, "text")
+    origin = "bigint(row.doc_id) AS doc_id", "string(row.source) AS source"
+    rows = keyed(docs).selectExpr("id", "variant", *origin, "text")
     tokens = map_slices(rows, tokenize, "doc_tokens long, ids binary", keep=names, size=2 * SLICE_BYTES)
     return tokens.withColumn("entry", F.monotonically_increasing_id())
 

@@ -106,11 +106,12 @@ class Shards:
         return self._rewrite(homes, shards, folder), [Transfer(*route, size) for route, size in sorted(made.items())]
 
     def _scan(self, records: Sequence[tuple], schema: str, *columns: Column) -> DataFrame:
-        """``row``, its ``place`` in its file and ``columns``, for the files that ``records`` start with and describe."""
+        """``row``, its ``place`` in its file and ``columns``. Each record names a file to read, and describes it."""
         uris = [unquote(uri) for uri, *_ in records]
         table = self.spark.read.schema(self.schema).parquet(*uris)
         origin = table.metadataColumn("_metadata")
-        rows = table.select(F.struct("*").alias("row"), origin.file_path.alias("uri"), origin.row_index.alias("place"), *columns)
+        address = origin.file_path.alias("uri"), origin.row_index.alias("place")
+        rows = table.select(F.struct("*").alias("row"), *address, *columns)
         return lookup(rows, small_table(self.spark, records, f"uri string, {schema}"), ["uri"], "inner", ["place"])
 
     def _in_blocks(self, files: Sequence[ShardFile], shards: int, *columns: Column) -> DataFrame:

@@ -125,7 +125,8 @@ def _shared_seeds(texts: DataFrame, winnower: Winnower, max_together: int) -> Da
         return anchors, batch["id"].take(text), batch["variant"].take(text), places - words.bounds[text]
 
     seeds = stage(map_slices(texts, sow, "anchor long, id long, variant long, place int"))
-    recurring = seeds.groupBy("anchor").count().where("count > 1").selectExpr("anchor", f"count > {max_together} AS many")
+    counts = seeds.groupBy("anchor").count()
+    recurring = counts.where("count > 1").selectExpr("anchor", f"count > {max_together} AS many")
     shared = lookup(seeds, stage(recurring), ["anchor"], "inner", ["id", "place"])
     return shared.groupBy(*KEY).agg(
         F.expr("collect_set(place) AS shared"), F.expr("collect_set(if(many, place, NULL)) AS crowded")
@@ -162,7 +163,8 @@ def _with_flanks(texts: DataFrame, shared: DataFrame, winnower: Winnower) -> Dat
         )
 
     seed = "anchor long, id long, variant long, place int"
-    return map_slices(texts.join(shared, KEY), fetch, f"{seed}, before array<long>, after array<long>, windows array<long>")
+    context = "before array<long>, after array<long>, windows array<long>"
+    return map_slices(texts.join(shared, KEY), fetch, f"{seed}, {context}")
 
 
 def _listed(words: Words, lists: pa.Array) -> np.ndarray:
@@ -190,7 +192,8 @@ def _extend(seeds: pa.RecordBatch, winnower: Winnower) -> Columns:
         left_reach[matched] = left
         right_reach[matched] = np.maximum(right_reach[matched], right)
     found = left_reach >= 0
-    return ids[found], variants[found], (places - left_reach)[found], (places + winnower.anchor_words + right_reach)[found]
+    start, end = places - left_reach, places + winnower.anchor_words + right_reach
+    return ids[found], variants[found], start[found], end[found]
 
 
 def _grown(seeds: pa.RecordBatch, side: str, steps: int) -> tuple[np.ndarray, list[np.ndarray]]:

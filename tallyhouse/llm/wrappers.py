@@ -72,7 +72,8 @@ def _induce_wrappers(parsed: DataFrame) -> DataFrame:
     nodes = layouts.selectExpr(*_LAYOUT, "pages", "posexplode(slots) AS (node, slot)")
     profiled = lookup(nodes, _slot_profiles(parsed, layouts, nodes), _SLOT, "inner", ["layout"])
     profile = "struct(node, slot_pages, varying_chars, link_chars, constant_chars, constants)"
-    described = layouts.join(profiled.groupBy(*_LAYOUT).agg(F.expr(f"collect_list({profile}) AS nodes")), _LAYOUT, "left")
+    profiles = profiled.groupBy(*_LAYOUT).agg(F.expr(f"collect_list({profile}) AS nodes"))
+    described = layouts.join(profiles, _LAYOUT, "left")
 
     def decide(batch: pa.RecordBatch) -> Columns:
         shapes = map(json.loads, batch["shape"].to_pylist())
@@ -97,7 +98,8 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
 def _slot_profiles(parsed: DataFrame, layouts: DataFrame, nodes: DataFrame) -> DataFrame:
     """How much varying, linked and constant text each slot holds over all pages of its host."""
     measures = "struct(b.node, xxhash64(b.text) AS text, length(b.text) AS chars, b.link_chars)"
-    pages = parsed.selectExpr(*_LAYOUT, "entry", "checksum", f"array_distinct(transform(blocks, b -> {measures})) AS blocks")
+    distinct_blocks = f"array_distinct(transform(blocks, b -> {measures})) AS blocks"
+    pages = parsed.selectExpr(*_LAYOUT, "entry", "checksum", distinct_blocks)
     placed = lookup(pages, layouts.select(*_LAYOUT, "slots"), _LAYOUT, "inner", ["entry"])
     blocks = placed.selectExpr("host", "slots", "checksum", "inline_outer(blocks)").where("node IS NOT NULL")
     texts = blocks.groupBy("host", F.expr("slots[node] AS slot"), "text").agg(
@@ -173,6 +175,7 @@ def _wrapper(shape: Shape, profiles: list[dict] | None) -> tuple[list[int], list
         # Revisions of one article share their headline and most of their text, which makes neither template.
         if profile["varying_chars"] and not is_links or node.tag == "h1" and article is not root:
             content.append(node.number)
-            if profile["constant_chars"] < profile["varying_chars"] and profile["slot_pages"] >= MIN_PAGES_AMONG_VARYING:
+            mostly_varies = profile["constant_chars"] < profile["varying_chars"]
+            if mostly_varies and profile["slot_pages"] >= MIN_PAGES_AMONG_VARYING:
                 constants += profile["constants"]
     return content, constants

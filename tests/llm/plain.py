@@ -69,6 +69,7 @@ def top_k(queries: list[tuple], candidates: list[tuple], k: int) -> list[tuple]:
     """``(query_id, rank, vec_id, score)`` from scoring every pair of ``(vec_id, vector)``."""
     found = []
     for query_id, query in queries:
-        losses = [(-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in candidates if vec_id != query_id]
+        others = ((vec_id, vector) for vec_id, vector in candidates if vec_id != query_id)
+        losses = [(-sum(x * y for x, y in zip(query, vector)), vec_id) for vec_id, vector in others]
         found += [(query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(sorted(losses)[:k], 1)]
     return sorted(found)

@@ -50,15 +50,16 @@ def test_neither_near_copies_nor_boilerplate_are_searched_pair_by_pair(spark, mo
 
 def test_odd_rows(spark):
     long_text, counting = prose(random.Random(4), 50_000), [f"w{n}" for n in range(12)]
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two Words"), (5, "two\twords"), (6, "É a"), (7, "é a"), (None, "two words")]
-    rows += [(None, "alone"), (8, long_text), (9, long_text + " more"), (9, long_text + " more")]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "Two Words"), (5, "two\twords"), (6, "É a"), (7, "é a")]
+    rows += [(None, "two words"), (None, "alone"), (8, long_text), (9, long_text + " more"), (9, long_text + " more")]
     # Nine of ten shingles is exactly the threshold; eight of nine is below it.
     rows += [(10, " ".join(counting)), (11, " ".join(counting[:11])), (12, " ".join(counting[:10]))]
     docs = with_clashing_columns(documents(spark, rows))
 
     found = rows_of(jaccard.similar_groups(docs, 3, 0.9))
     components = [1, 2, 3, 4, 4, 6, 7, 4, None, 8, 8, 8, 10, 10, 12]
-    assert Counter((row["doc_id"], row["component_id"]) for row in found) == Counter(zip((row[0] for row in rows), components))
+    expected = zip((doc_id for doc_id, _ in rows), components, strict=True)
+    assert Counter((row["doc_id"], row["component_id"]) for row in found) == Counter(expected)
     assert {row["doc_id"]: row["n_shingles"] for row in found}.items() >= {1: 0, 3: 0, 4: 1, 10: 10}.items()
 
     kept = rows_of(jaccard.without_near_duplicates(docs.union(docs), 3, 0.9))

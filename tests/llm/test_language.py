@@ -8,7 +8,10 @@ from tests.support import rows_of
 def test_more_languages_than_one_byte_has_bits(spark):
     chance = random.Random(1)
     syllables = {f"l{n}": ["".join(chance.sample("abcdefghijkl", 2)) for _ in range(8)] for n in range(11)}
-    rows = [(0, " ".join("".join(chance.choices(own, k=3)) for _ in range(40)), lang) for lang, own in list(syllables.items()) * 12]
+    rows = [
+        (0, " ".join("".join(chance.choices(own, k=3)) for _ in range(40)), lang)
+        for lang, own in list(syllables.items()) * 12
+    ]
     found = rows_of(fit_language_filters(documents(spark, rows[:99])).identify(documents(spark, rows[99:])))
     assert all(row["lang_pred"] == row["lang"] and 0.8 < row["score"] <= 1 for row in found)
 

@@ -28,7 +28,8 @@ def test_every_stretch_of_the_schedule_has_the_target_proportions(spark, as_if_l
     taken, filled, read = Counter(), Counter(), Counter()
     for piece in pieces:
         assert piece["offset"] == filled[piece["slot"]] and piece["start"] == read[piece["entry"], piece["epoch"]]
-        for counter, key in ((taken, piece["source"]), (filled, piece["slot"]), (read, (piece["entry"], piece["epoch"]))):
+        visit = piece["entry"], piece["epoch"]
+        for counter, key in ((taken, piece["source"]), (filled, piece["slot"]), (read, visit)):
             counter[key] += piece["length"]
         assert all(abs(taken[source] - taken.total() * weight / 10) < 4 * 16 for source, weight in weights.items())
     assert taken == {source: round(target) for source, target in mixture.targets.items()}
@@ -46,7 +47,8 @@ def test_odd_rows(spark):
     assert list(mixture.targets.items()) == [("a", 89_996), ("b", 12), ("blank", 0), (None, 4)]
 
     usage = rows_of(mixture.usage())
-    assert Counter((row["doc_id"], row["taken"]) for row in usage) == Counter([(1, 0), (2, 0), (None, 4), (3, 89_996)] + [(4, 6)] * 2)
+    expected = [(1, 0), (2, 0), (None, 4), (3, 89_996), (4, 6), (4, 6)]
+    assert Counter((row["doc_id"], row["taken"]) for row in usage) == Counter(expected)
     mixed = rows_of(mixture.documents())
     assert Counter(row["doc_id"] for row in mixed) == {None: 2, 3: 2, 4: 4}
     opening, whole = sorted(row["text"] for row in mixed if row["doc_id"] == 3)

@@ -25,7 +25,7 @@ def assert_round_trip(pieces: list[dict], rows: list[tuple], window: int, end_id
         document += ids_of(piece["ids"])
         place += piece["length"]
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    expected = [(doc_id, *tokenizer.encode(text or "", add_special_tokens=False).ids, end_id) for doc_id, text, *_ in rows]
+    expected = [(row[0], *tokenizer.encode(row[1] or "", add_special_tokens=False).ids, end_id) for row in rows]
     assert Counter((doc_id, *ids) for (doc_id, _), ids in rebuilt.items()) == Counter(expected)
 
 
@@ -38,9 +38,13 @@ def test_places_are_those_of_serving_the_queues_in_turn():
             served += [(queue, totals[queue] - left[queue] + n) for n in range(sending)]
             deficits[queue], left[queue] = deficits[queue] + quantum - sending, left[queue] - sending
 
-    runs = [(queue, first, min(23, total - first)) for queue, total in enumerate(totals) for first in range(0, total, 23)]
+    runs = [(queue, at, min(23, total - at)) for queue, total in enumerate(totals) for at in range(0, total, 23)]
     turns = DeficitRoundRobin(np.array(totals, float), np.array(quanta)).turns(*np.array(runs).T)
-    placed = [(place + n, (runs[run][0], runs[run][1] + start + n)) for run, start, size, place in zip(*turns) for n in range(size)]
+    placed = [
+        (place + n, (runs[run][0], runs[run][1] + start + n))
+        for run, start, size, place in zip(*turns)
+        for n in range(size)
+    ]
     assert sorted(placed) == list(enumerate(served))
 
 
@@ -57,7 +61,8 @@ def test_every_window_has_the_weights_until_a_source_runs_out(spark, as_if_large
     for sequence in range(max(piece["sequence_id"] for piece in pieces if piece["source"] == "a")):
         assert all(abs(shares[sequence][source] - 100 * weight / 7) <= 3 for source, weight in weights.items())
 
-    again = rows_of(pack_documents(documents(spark, rows[::-1]).repartition(5), window=100, end_id=50256, weights=weights))
+    reordered = documents(spark, rows[::-1]).repartition(5)
+    again = rows_of(pack_documents(reordered, window=100, end_id=50256, weights=weights))
     assert sorted(map(str, again)) == sorted(map(str, pieces))
 
     stream = ids_of(b"".join(piece["ids"] for piece in sorted(pieces, key=lambda p: (p["sequence_id"], p["offset"]))))

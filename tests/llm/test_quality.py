@@ -22,7 +22,8 @@ def textbook_probability(texts: list[str], ngram: bytes) -> float:
     probability = 1 / 256
     for length, counts in enumerate(reversed(levels), start=1):
         n = Counter(counts.values())
-        estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] if n[1] and n[k] else 0 for k in (1, 2, 3)]
+        y = n[1] / (n[1] + 2 * n[2]) if n[1] else 0
+        estimated = [k - (k + 1) * y * n[k + 1] / n[k] if n[k] else 0 for k in (1, 2, 3)]
         discounts = [0, *(estimated if min(estimated) > 0 else (0.5, 1, 1.5))]
         own = counts[ngram[-length:]]
         if rivals := [count for gram, count in counts.items() if gram[:-1] == ngram[-length:-1]]:
@@ -37,11 +38,13 @@ def as_numbers(ngrams: list[bytes]) -> np.ndarray:
 
 def test_the_model_is_the_textbook_one_and_sums_to_one_when_pruned(spark):
     chance = random.Random(1)
-    texts = ["".join(chance.choices("abcdefghijklmnop ", [1 / rank**2 for rank in range(1, 18)], k=400)) for _ in range(8)]
+    weights = [1 / rank**2 for rank in range(1, 18)]
+    texts = ["".join(chance.choices("abcdefghijklmnop ", weights, k=400)) for _ in range(8)]
     docs = documents(spark, [(0, text, "aa") for text in texts] + [(0, "other language", "bb")])
     whole, pruned = fit_kneser_ney(docs, 3), fit_kneser_ney(docs, 3, max_ngrams=60)
     ngrams = [b"aaa", b"abc", b"\xfe\xfea", b"aa\xff", b"ppa", b"zzz", b"oth"]
-    assert whole.probabilities("aa", as_numbers(ngrams)) == pytest.approx([textbook_probability(texts, n) for n in ngrams])
+    expected = [textbook_probability(texts, ngram) for ngram in ngrams]
+    assert whole.probabilities("aa", as_numbers(ngrams)) == pytest.approx(expected)
     assert len(pruned.shares) <= 60 < len(whole.shares)
     for context in (b"aa", b"ab", b"pa", b"zz"):
         continuations = as_numbers([context + bytes([byte]) for byte in range(256)])
@@ -58,7 +61,7 @@ def rules(spark):
 def test_both_bounds_reject_and_each_language_has_its_own(spark, rules):
     chance = random.Random(3)
     clean = [(0, prose(chance, chance.randint(25, 900), lang), lang) for lang in ["aa", "bb"] * 25]
-    # Deliberately corrupted texts, made up for the test. The last uses only the likeliest letters, but repeats no window.
+    # Corrupted texts, made up for the test. The last uses only the likeliest letters, but repeats no window.
     junk = [
         (1, " | ".join(invented_words(chance, 100)), "aa"),
         (2, " ".join(chance.randbytes(4).hex() for _ in range(100)), "aa"),

@@ -17,7 +17,8 @@ def patchwork(chance: random.Random) -> list[tuple]:
             donor = chance.choice(texts)
             start = chance.randint(0, len(donor))
             periodic = chance.choices("ab", k=chance.randint(1, 3)) * chance.randint(1, 25)
-            words += chance.choice([donor[start : start + chance.randint(15, 45)], chance.choices("abcdefg", k=12), periodic])
+            scrap, noise = donor[start : start + chance.randint(15, 45)], chance.choices("abcdefg", k=12)
+            words += chance.choice([scrap, noise, periodic])
         texts.append(words)
     return list(zip(chance.sample(range(-500, 500), len(texts)), map(" ".join, texts)))
 

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 
 import pytest
 
@@ -17,10 +18,13 @@ PAGES = "page_id long, url string, html string"
 LAYOUTS = {
     "bare": """<div>Welcome to the finest site there is, with a greeting far longer than any of its articles.</div>
         <div><a href=/>{noise}</a></div><div>{title}</div><div>{one}</div><div>{two}</div><div>All rights kept</div>""",
-    "table": """<table><tr><td><div>{noise}</div><td><div><h2>{title}</h2><p>{one}<p>Please donate!<p>{two}</div></table>""",
-    "tags": """<header><h1>Site</h1></header><nav>{noise}</nav><main><article><header><h1>{title}</h1></header><p>{one}</p>
+    "table": """<table><tr><td><div>{noise}</div>
+        <td><div><h2>{title}</h2><p>{one}<p>Please donate!<p>{two}</div></table>""",
+    "tags": """<header><h1>Site</h1></header><nav>{noise}</nav>
+        <main><article><header><h1>{title}</h1></header><p>{one}</p>
         <div class="inlineAd">{noise}</div><aside>{noise}</aside><p>{two}</p><form>{noise}</form></article>
-        <section id="comments"><article><p>{noise} {one} {two} {one}</p></article></section></main><footer>{noise}</footer>""",
+        <section id="comments"><article><p>{noise} {one} {two} {one}</p></article></section></main>
+        <footer>{noise}</footer>""",
     "wrapped": """<form><div class="page has-sidebar"><div class="sidebar">{noise}</div><main><h1>{title}</h1>
         <ul><li>{one}<li>{two}</ul><p hidden>{noise}</p></main></div></form>""",
 }
@@ -29,7 +33,7 @@ LAYOUTS = {
 def test_wrappers_find_the_article_in_every_layout(spark, as_if_large):
     chance, pages, expected = random.Random(1), [], []
     for number, host in enumerate(list(LAYOUTS) * 8):
-        parts = {"title": prose(chance, 4), "one": prose(chance, 25), "two": prose(chance, 20), "noise": prose(chance, 5)}
+        parts = {name: prose(chance, words) for name, words in (("title", 4), ("one", 25), ("two", 20), ("noise", 5))}
         # Some pages have one more element, which shifts the place of all others.
         banner = "<section class=flash>Closed on Sunday</section>" * (number < 8)
         pages.append((number, f"https://{host}.example/{number}", banner + LAYOUTS[host].format(**parts)))
@@ -66,17 +70,18 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_match():
 def test_odd_rows(spark):
     long_text = prose(random.Random(2), 60_000)
     story = "<div class=ad>{}</div><article><h1>Same</h1><p>A story that every copy tells.</p><p>{}</p></article>"
+    told = "Same A story that every copy tells."
     cases = [
         (1, "http://a.example", None, ""),
         (2, "http://a.example", "", ""),
         (3, "http://b.example", "<nav>only a menu</nav>", ""),
         (None, None, "just text", "just text"),
         (4, "no url at all", f"<p>{long_text.replace(' ', '<p>', 3000)}", long_text),
-        *[(5, "http://copies.example", story.format(ad, "End"), "Same A story that every copy tells. End") for ad in "xxyz"],
-        *[(6, "http://edits.example", story.format("x", n), f"Same A story that every copy tells. {n}") for n in range(6)],
+        *[(5, "http://copies.example", story.format(ad, "End"), f"{told} End") for ad in "xxyz"],
+        *[(6, "http://edits.example", story.format("x", n), f"{told} {n}") for n in range(6)],
     ]
     found = rows_of(extract_main_text(with_clashing_columns(small_table(spark, cases, PAGES))))
-    assert sorted((str(row["page_id"]), row["text"]) for row in found) == sorted((str(case[0]), case[3]) for case in cases)
+    assert Counter((row["page_id"], row["text"]) for row in found) == Counter((case[0], case[3]) for case in cases)
 
 
 def test_empty_table(spark):
