@@ -36,10 +36,11 @@ def control_totals(plan: LoadPlan, tables: Snapshot) -> DataFrame:
             ledger.attach_account(plan.parsed_ledger, plan.latest_account_rows, plan.busy_accounts)
         ),
     }
+    superseded = tables[schema.AUDIT_TRAIL].where("rule = 'duplicate_removed'")
     left_out = union_all(
         [
             tables[schema.QUARANTINE].selectExpr("source", "row_no", "'quarantined' AS fate"),
-            tables[schema.AUDIT_TRAIL].where("rule = 'duplicate_removed'").selectExpr("source", "row_no", "'superseded' AS fate"),
+            superseded.selectExpr("source", "row_no", "'superseded' AS fate"),
         ]
     )
     read = union_all(_amounts(rows, table, "row_no") for table, rows in raw_rows.items())
@@ -54,7 +55,9 @@ def control_totals(plan: LoadPlan, tables: Snapshot) -> DataFrame:
 
 def imbalances(totals: DataFrame) -> DataFrame:
     """The groups that do not balance, with the rows and the amount that are unaccounted for."""
-    gaps = (f"{kind}_read - {' - '.join(f'{kind}_{fate}' for fate in FATES)} AS {kind}_missing" for kind in ("rows", "amount"))
+    gaps = (
+        " - ".join(f"{kind}_{name}" for name in ("read", *FATES)) + f" AS {kind}_missing" for kind in ("rows", "amount")
+    )
     return totals.selectExpr("*", *gaps).where(f"rows_missing != 0 OR abs(amount_missing) > {TOLERANCE} * amount_read")
 
 

@@ -52,7 +52,8 @@ class Updates:
         if self.decisions in transaction:
             known.append(transaction[self.decisions].where(WINS_ITS_ID).select("record_key", "was_loaded"))
         rivals = union_all(known).join(broadcast_if_small(ids), "record_key", "left_semi")
-        contests = union_all([ids.withColumn("was_loaded", F.lit(None).cast("boolean")), rivals]).groupBy("record_key").agg(
+        entrants = union_all([ids.withColumn("was_loaded", F.lit(None).cast("boolean")), rivals])
+        contests = entrants.groupBy("record_key").agg(
             F.expr("greatest(max(newest), max(holder)) AS winner"),
             F.expr("max(holder) AS holder"),
             F.expr("count(was_held) > 0 AS was_held"),

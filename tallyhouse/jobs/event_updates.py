@@ -33,7 +33,8 @@ def merge_uploads(warehouse: TableStore, uploads: DataFrame, origin: str = "") -
         intake = Intake(transaction, layouts.APP_UPLOADS, uploads, origin)
         if intake.rows.isEmpty():
             return
-        events = screen_uploads(intake.rows, transaction[DIM_CUSTOMER.name]).withColumn("revision", F.lit(intake.register()))
+        events = screen_uploads(intake.rows, transaction[DIM_CUSTOMER.name])
+        events = events.withColumn("revision", F.lit(intake.register()))
         records = events.select(
             *ARRIVAL,
             *FACT_APP_EVENTS.columns,
@@ -42,11 +43,15 @@ def merge_uploads(warehouse: TableStore, uploads: DataFrame, origin: str = "") -
             F.expr("reject_reason <=> 'orphan' AS is_orphan"),
             F.when(F.expr("reject_reason IS NOT NULL"), upload_evidence()).alias("raw_record"),
         )
-        judged = UPLOADS.judge(transaction, records, transaction[EVENT_HISTORY].withColumnRenamed("event_id", "record_key"))
+        history = transaction[EVENT_HISTORY].withColumnRenamed("event_id", "record_key")
+        judged = UPLOADS.judge(transaction, records, history)
 
         winners = judged.where(WINS_ITS_ID).withColumnRenamed("is_orphan", DELETED)
         transaction.upsert(FACT_APP_EVENTS.name, winners.select(*FACT_APP_EVENTS.columns, DELETED), FACT_APP_EVENTS.key)
         transaction.append(EVENT_HISTORY, winners.select("event_id", *ARRIVAL))
-        counts = {"app_events.clean": "count_if(fault IS NULL)", "app_events.rejected": "count_if(fault != 'malformed')"}
+        counts = {
+            "app_events.clean": "count_if(fault IS NULL)",
+            "app_events.rejected": "count_if(fault != 'malformed')",
+        }
         notes = quality.unreadable_values(events.where("outcome = 'ok'").select("row_no", "raw.*"), layouts.APP_EVENTS)
         UPLOADS.record(transaction, judged, quality.tally(judged, counts), notes)

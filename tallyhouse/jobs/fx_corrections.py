@@ -100,13 +100,15 @@ def _recount_flags(transaction: Transaction, old_rates: DataFrame, rates: DataFr
         return
     history = parseable_history(transaction)
     by_dollars = F.coalesce(fraud.large_at_night(rules) | fraud.large_and_round(rules), F.lit(False))
-    rows = ledger.with_date_and_hour(ledger.attach_account(history.where("NOT source_flagged"), known_accounts(transaction)))
+    rows = ledger.with_date_and_hour(history.where("NOT source_flagged"))
+    rows = ledger.attach_account(rows, known_accounts(transaction))
     for name, series in (("was_flagged", old_rates), ("is_flagged", rates)):
         rows = ledger.price_ledger(rows, series).withColumn(name, by_dollars).drop("rate", "amount_usd")
     flipped = stage(rows.where("was_flagged != is_flagged").select("row_no", "account_id", "t", "is_flagged"))
     bursts = fraud.find_bursts(near(history, flipped, ["account_id"], rules.burst_seconds, ["row_no"]), rules)
     change = {"transactions.fraud_flags": "count_if(is_flagged) - count_if(NOT is_flagged)"}
-    increments.adjust_counts(transaction, LEDGER, quality.tally(fraud.with_bursts(flipped, bursts, "left_anti"), change))
+    unlabelled_otherwise = fraud.with_bursts(flipped, bursts, "left_anti")
+    increments.adjust_counts(transaction, LEDGER, quality.tally(unlabelled_otherwise, change))
 
 
 def _reprice_transactions(transactions: DataFrame, rates: DataFrame, rules: FraudRules) -> DataFrame:

@@ -79,11 +79,15 @@ def _merge(transaction: Transaction, intake: Intake, rules: FraudRules) -> DataF
     )
     broken = records.where("outcome != 'ok'").withColumn("revision", F.lit(revision))
     unreadable = broken.select(*arrival, F.expr("outcome AS fault"), raw_record(F.struct("file_name", "record_text")))
-    judged = DELIVERIES.judge(transaction, union_all([readable, unreadable]), parseable_history(transaction).select(*arrival))
+    history = parseable_history(transaction).select(*arrival)
+    judged = DELIVERIES.judge(transaction, union_all([readable, unreadable]), history)
 
     upserts, relabelled = _upsert(transaction, parsed, rules)
     newly_flagged = f"count_if(if(is_new, fraud_flag = 1, fraud_reason = '{fraud.VELOCITY}'))"
-    sound = {"transactions.clean": "count_if(reject_reason IS NULL)", "transactions.parse_errors": "count(reject_reason)"}
+    sound = {
+        "transactions.clean": "count_if(reject_reason IS NULL)",
+        "transactions.parse_errors": "count(reject_reason)",
+    }
     counts = quality.tally(parsed, sound).union(quality.tally(relabelled, {"transactions.fraud_flags": newly_flagged}))
     DELIVERIES.record(transaction, judged, counts)
     return upserts
@@ -102,7 +106,8 @@ def _upsert(transaction: Transaction, parsed: DataFrame, rules: FraudRules) -> t
     attached = ledger.attach_account(affected, known_accounts(transaction), HotKeys(arrived, ["account_id"]))
     priced = ledger.price_ledger(ledger.with_date_and_hour(attached), transaction[DIM_FX_RATES.name])
     labelled = stage(fraud.with_labels(priced, Policy(fraud=rules)))
-    winners = _still_winning(labelled, history).selectExpr(*FACT_TRANSACTIONS.columns, f"customer_id IS NULL AS {DELETED}")
+    is_orphan = f"customer_id IS NULL AS {DELETED}"
+    winners = _still_winning(labelled, history).selectExpr(*FACT_TRANSACTIONS.columns, is_orphan)
     return transaction.upsert(FACT_TRANSACTIONS.name, winners, FACT_TRANSACTIONS.key), labelled
 
 

@@ -128,7 +128,8 @@ def load_into(transaction: Transaction, extracts: Extracts, scope: Scope, policy
         _void_updates(transaction, table)
     # Rates and bursts do not depend on the ledger's screening, so they need not wait for it.
     actions = [lambda: plan.rates, lambda: plan.bursts] if schema.FACT_TRANSACTIONS in scope.tables else []
-    actions += [partial(write, transaction, plan, table) for write in (_write_table, _write_memory) for table in scope.tables]
+    for table in scope.tables:
+        actions += [partial(_write_table, transaction, plan, table), partial(_write_memory, transaction, plan, table)]
     actions += [
         partial(_write_record, transaction, plan, record, layout)
         for record in scope.records
@@ -197,7 +198,9 @@ def _replace(transaction: Transaction, table: Table, rows: DataFrame) -> DataFra
 
 def _write_table(transaction: Transaction, plan: LoadPlan, table: Table) -> DataFrame:
     """The transactions are a shared step, since the count of fraud flags reads them back."""
-    return plan.transaction_table if table == schema.FACT_TRANSACTIONS else _replace(transaction, table, plan[table.name])
+    if table == schema.FACT_TRANSACTIONS:
+        return plan.transaction_table
+    return _replace(transaction, table, plan[table.name])
 
 
 def _write_memory(transaction: Transaction, plan: LoadPlan, table: Table) -> None:
@@ -205,7 +208,8 @@ def _write_memory(transaction: Transaction, plan: LoadPlan, table: Table) -> Non
     if table == schema.DIM_ACCOUNT:
         transaction.replace(schema.KNOWN_ACCOUNTS, plan.latest_account_rows.select("account_id", "currency"))
     if table == schema.FACT_APP_EVENTS:
-        arrivals = plan.app_event_screening.contenders.selectExpr("event_id", "0 AS revision", "row_no", "0 AS event_pos")
+        events = plan.app_event_screening.contenders
+        arrivals = events.selectExpr("event_id", "0 AS revision", "row_no", "0 AS event_pos")
         transaction.replace(schema.EVENT_HISTORY, arrivals)
 
 

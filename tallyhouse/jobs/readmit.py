@@ -76,7 +76,8 @@ def _readmit_children(transaction: Transaction, repaired: Extracts) -> list[Data
     def transactions() -> DataFrame:
         postings, rules = stage(plan.postings), plan.policy.fraud
         neighbours = near(parseable_history(transaction), postings, ["account_id"], rules.burst_seconds, ["row_no"])
-        return fraud.with_labels(fraud.with_bursts(ledger.price_ledger(postings, rates), fraud.find_bursts(neighbours, rules)))
+        bursts = fraud.find_bursts(neighbours, rules)
+        return fraud.with_labels(fraud.with_bursts(ledger.price_ledger(postings, rates), bursts))
 
     returning = {
         schema.DIM_ACCOUNT: lambda: price_accounts(plan.account_screening.accepted, rates),
@@ -103,5 +104,6 @@ def _raw_orphans(transaction: Transaction, layout: Layout) -> DataFrame:
 
 
 def _listed(rows: DataFrame, table: Table) -> DataFrame:
-    described = F.lit(quality.EXTRACT_OF_TABLE[table].name).alias("source"), "row_no", trimmed(table.key[0]).alias("record_key")
+    source = F.lit(quality.EXTRACT_OF_TABLE[table].name).alias("source")
+    described = source, "row_no", trimmed(table.key[0]).alias("record_key")
     return rows.select(*described, "customer_id", F.expr(f"CAST({table.usd_column or 'NULL'} AS {USD}) AS value_usd"))

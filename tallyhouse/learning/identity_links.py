@@ -55,7 +55,8 @@ def _namesakes(crm: DataFrame, unclaimed: DataFrame) -> DataFrame:
     orphans = crm.where("customer_id IS NULL").selectExpr("row_no", "crm_name AS left_text")
     close = similar_texts(orphans.selectExpr("left_text AS text").distinct(), unclaimed.select("text").distinct())
     seeking = stage(lookup(orphans, stage(close), ["left_text"], "inner"))
-    return pair_up(seeking, unclaimed.withColumnRenamed("text", "right_text"), ["right_text"], ["row_no"], ["customer_id"])
+    holders = unclaimed.withColumnRenamed("text", "right_text")
+    return pair_up(seeking, holders, ["right_text"], ["row_no"], ["customer_id"])
 
 
 def _doubtful_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
@@ -96,7 +97,8 @@ def identity_links(crm: DataFrame, customers: DataFrame) -> DataFrame:
         links = links.join(F.broadcast(_likelihood_ratios(tallies, comparison)), comparison, "left")
     odds = F.expr(" * ".join(["prior_odds", *(f"coalesce({comparison}_ratio, 1)" for comparison in _COMPARISONS)]))
     # A fixed order of addition keeps even the last digit independent of how the rows were shuffled.
-    rivals = Window.partitionBy("row_no").orderBy(odds).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_order = Window.partitionBy("row_no").orderBy(odds)
+    rivals = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     probability = odds / (1 + F.sum(odds).over(rivals))
     return links.select(
         "row_no", "crm_id", "customer_id", "link_basis", *_COMPARISONS, probability.alias("match_probability")

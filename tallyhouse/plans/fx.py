@@ -75,7 +75,9 @@ def daily_rates(quotes: DataFrame) -> DataFrame:
 def rate_calendar(quotes: DataFrame) -> DataFrame:
     """One row per day with all its rates, the day on which they were quoted, and their age."""
     filled = forward_fill(unpivot_rates(reconcile_providers(quotes)))
-    rates = (F.expr(f"max(if(currency = '{code}', rate_to_usd, NULL)) AS {name}") for code, name in QUOTE_COLUMNS.items())
+    rates = (
+        F.expr(f"max(if(currency = '{code}', rate_to_usd, NULL)) AS {name}") for code, name in QUOTE_COLUMNS.items()
+    )
     return filled.groupBy("date", F.expr("date_sub(date, age_days) AS quoted_on"), "age_days").agg(*rates)
 
 

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analytics import assurance, control_totals
 from tallyhouse.config import DEFAULT, LEGACY, Policy
-from tallyhouse.jobs import consolidate, decisions, event_updates, fx_corrections, ledger_updates, publish, readmit, update
+from tallyhouse.jobs import (
+    consolidate,
+    decisions,
+    event_updates,
+    fx_corrections,
+    ledger_updates,
+    publish,
+    readmit,
+    update,
+)
 from tallyhouse.jobs.load import EVERYTHING, Load, Scope, load, load_missing, require_no_orphans
 from tallyhouse.operators.frames import empty_frame, union_all
 from tallyhouse.plans import fx, quality, schema
@@ -174,7 +183,8 @@ def restate_after_fx_corrections(spark: SparkSession, data_dir: str, out_dir: st
 def update_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load with the first quotes, then add later quotes, deliveries and uploads; return the counts after each run."""
     extracts, warehouse = Extracts(spark, data_dir), TableStore(spark, out_dir)
-    first, later = (extracts.replacing({layouts.FX_QUOTES: quotes}) for quotes in fx_corrections.split_first_rows(extracts[layouts.FX_QUOTES]))
+    quotes = fx_corrections.split_first_rows(extracts[layouts.FX_QUOTES])
+    first, later = (extracts.replacing({layouts.FX_QUOTES: some}) for some in quotes)
     states = [load(first, warehouse).tables, *update.update(warehouse, later)]
     counts = (update.counts_with_totals(tables) for tables in states)
     return union_all(rows.selectExpr(f"{run_no} AS run_no", "*") for run_no, rows in enumerate(counts))

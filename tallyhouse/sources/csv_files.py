@@ -19,6 +19,7 @@ _FIELD = rf'(?:{_IN_QUOTES}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf"^(?:{_FIELD},)*+{_IN_QUOTES}\z"
 
 _CASES = {"outside": False, "inside": True}
+_PER_CASE = ("open_before", "open_after", "begun")
 
 
 def split_fields(record: str) -> Column:
@@ -43,7 +44,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     settled = placed.selectExpr(
         "file_name",
         "struct(split, counter, value) AS line",
-        *(f"if(enters_inside, {name}_inside, {name}_outside) AS {name}" for name in ("open_before", "open_after", "begun")),
+        *(f"if(enters_inside, {name}_inside, {name}_outside) AS {name}" for name in _PER_CASE),
         "earlier_in_file",
         "earlier_files",
     ).where(r"open_before OR line.value NOT IN ('', '\r')")
@@ -68,7 +69,9 @@ def _composed(rows: DataFrame, order: WindowSpec) -> DataFrame:
     outside, inside = F.col("open_after_outside"), F.col("open_after_inside")
     flipped = rows.withColumn("_flipped", F.count_if(outside & ~inside).over(order) % 2 == 1)
     last_set = F.last(F.when(outside == inside, outside != F.col("_flipped")), ignorenulls=True).over(order)
-    states = {f"open_after_{case}": F.coalesce(last_set, F.lit(start)) != F.col("_flipped") for case, start in _CASES.items()}
+    states = {
+        f"open_after_{case}": F.coalesce(last_set, F.lit(start)) != F.col("_flipped") for case, start in _CASES.items()
+    }
     return flipped.withColumns(states).drop("_flipped")
 
 
@@ -84,7 +87,9 @@ def _lines_in_both_cases(spark: SparkSession, path: str) -> DataFrame:
         (~has_quote | F.rlike(F.concat(F.lit('"'), "value"), ends_open)).alias("open_after_inside"),
     )
     in_split = Window.partitionBy("file_name", "split").orderBy("counter")
-    before = {f"open_before_{case}": F.lag(f"open_after_{case}", 1, start).over(in_split) for case, start in _CASES.items()}
+    before = {
+        f"open_before_{case}": F.lag(f"open_after_{case}", 1, start).over(in_split) for case, start in _CASES.items()
+    }
     is_filled = ~F.col("value").isin("", "\r")
     begun = {f"begun_{case}": F.count_if(is_filled & ~F.col(f"open_before_{case}")).over(in_split) for case in _CASES}
     return stage(_composed(lines, in_split).withColumns(before).withColumns(begun))
@@ -95,7 +100,8 @@ def _settled_splits(lines: DataFrame) -> DataFrame:
     at_end = F.max_by(F.struct(*(f"{name}_{case}" for name in ("open_after", "begun") for case in _CASES)), "counter")
     splits = lines.groupBy("file_name", "split").agg(at_end.alias("last")).select("file_name", "split", "last.*")
     in_file = Window.partitionBy("file_name").orderBy("split")
-    entered = _composed(splits, in_file).withColumn("enters_inside", F.lag("open_after_outside", 1, False).over(in_file))
+    enters_inside = F.lag("open_after_outside", 1, False).over(in_file)
+    entered = _composed(splits, in_file).withColumn("enters_inside", enters_inside)
     begun = F.expr("if(enters_inside, begun_inside, begun_outside)")
     is_cut_short = F.col("open_after_outside") & F.lead("split").over(in_file).isNull()
     counted = entered.withColumns({"earlier_in_file": F.sum(begun).over(in_file) - begun, "is_cut_short": is_cut_short})
@@ -105,7 +111,7 @@ def _settled_splits(lines: DataFrame) -> DataFrame:
     if unclosed := blocks.where("is_cut_short").first():
         raise ExtractError(f"{unclosed.file_name} ends inside a quoted field")
     # Headers are not counted across files.
-    earlier, through = (F.greatest(count - 1, F.lit(0)) for count in (F.col("earlier_in_file"), F.col("earlier_in_file") + begun))
+    earlier, through = (F.greatest(F.col("earlier_in_file") + own - 1, F.lit(0)) for own in (0, begun))
     totalled = in_order.with_running_total(blocks, through - earlier, "so_far", "in_all")
     earlier_files = (F.col("so_far") - through).alias("earlier_files")
     return stage(totalled.select("file_name", "split", "enters_inside", "earlier_in_file", earlier_files))

@@ -92,7 +92,8 @@ def _revise_failure_windows(transaction: Transaction, events: DataFrame) -> None
 
 def _overlaps(first: str, last: str, periods: list[tuple[int, int]]) -> Column:
     """Whether the span between two time columns meets a period, in a form that reaches the Parquet scan."""
-    meets = ((F.col(last) >= from_seconds(f"{start}L")) & (F.col(first) <= from_seconds(f"{end}L")) for start, end in periods)
+    bounds = ((from_seconds(f"{start}L"), from_seconds(f"{end}L")) for start, end in periods)
+    meets = ((F.col(last) >= start) & (F.col(first) <= end) for start, end in bounds)
     return reduce(or_, meets, F.lit(False))
 
 

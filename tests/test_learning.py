@@ -147,7 +147,8 @@ def test_anomalies_find_confirmed_fraud_that_the_rules_miss(spark, large_sample_
 
     flagged = set(tuples_of(plan_load(spark, folder).transactions.where("fraud_flag = 1"), "account_id"))
     verdicts = latest_findings(large_sample_dir, "account_reviews", "acc_num", "confirmed")
-    reviewed = [(verdicts[key], row["anomaly_score"], (key,) in flagged) for row in ranked if (key := row["account_id"]) in verdicts]
+    scores = {row["account_id"]: row["anomaly_score"] for row in ranked}
+    reviewed = [(verdict, scores[key], (key,) in flagged) for key, verdict in verdicts.items() if key in scores]
     by_rules = area_under_roc((verdict, is_flagged) for verdict, _, is_flagged in reviewed)
     assert area_under_roc((verdict, score) for verdict, score, _ in reviewed) > max(by_rules + 0.05, 0.7)
     assert area_under_roc((verdict, score) for verdict, score, is_flagged in reviewed if not is_flagged) > 0.7
@@ -189,12 +190,14 @@ def test_identity_links_tell_right_links_from_wrong_ones(spark, sample_dir, tmp_
 def test_every_namesake_is_scored_alike_on_any_cluster(spark, sample_dir, tmp_path):
     raw = read_extracts(sample_dir)
     namesake = {"nombre": "Zyx", "apellido": "Wvutsr", "pais": "AR"}
-    raw["core_customers"] += [namesake | {"cust_id": "N1", "segmento": "SME"}, namesake | {"cust_id": "N2", "segmento": "CORP"}]
+    raw["core_customers"].append(namesake | {"cust_id": "N1", "segmento": "SME"})
+    raw["core_customers"].append(namesake | {"cust_id": "N2", "segmento": "CORP"})
     raw["crm_records"].append({"crm_id": "unknown", "full_name": "Zyx Wvutsr", "segment": "Corp"})
     folder, results = write_extracts(tmp_path, **raw), []
     for partitions in ("4", "37"):
         with overridden(spark, {"spark.sql.shuffle.partitions": partitions}):
-            results.append(tuples_of(learning.learn_identity_links(spark, folder), "row_no", "customer_id", "match_probability"))
+            links = learning.learn_identity_links(spark, folder)
+            results.append(tuples_of(links, "row_no", "customer_id", "match_probability"))
     assert results[0] == results[1]
     chances = {customer: chance for row_no, customer, chance in results[0] if row_no == len(raw["crm_records"])}
     assert chances["N2"] > 0.5 > chances["N1"] > 0 and sum(chances.values()) < 1
@@ -212,7 +215,7 @@ def test_a_missing_value_counts_in_the_scores_as_it_did_in_training(spark):
         (learning.learn_fraud_score, "build_transactions", "date", 2024, None),
         (learning.learn_churn_risk, "enrich_customers", "registered_at", 2020, ("churn_risk", CHURN_LABELS)),
         (learning.learn_loan_default, "build_loans", "start_date", 2024, ("status", DEFAULT_LABELS)),
-        (learning.learn_ticket_category, "build_tickets", "created_at", 2024, ("category", dict(zip(CATEGORIES, CATEGORIES)))),
+        (learning.learn_ticket_category, "build_tickets", "created_at", 2024, ("category", {c: c for c in CATEGORIES})),
     ],
 )
 def test_labels_and_split_dates(spark, bank_dir, query, statement, date, first_test_year, label):

@@ -68,7 +68,8 @@ def executed_nodes(frame: DataFrame) -> list:
         name = node.nodeName()
         if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
             return walk(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
-        return [node, *(below for place in range(node.children().size()) for below in walk(node.children().apply(place)))]
+        children = map(node.children().apply, range(node.children().size()))
+        return [node, *(below for child in children for below in walk(child))]
 
     frame.collect()
     return walk(frame._jdf.queryExecution().executedPlan())
@@ -110,14 +111,16 @@ def test_a_batch_with_one_very_late_row_costs_only_what_it_touches(spark):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_pairs_are_spread_whichever_side_is_hot(spark):
-    many, few = (stage(spark.range(rows).selectExpr("'hot' AS key", f"id AS {name}")) for rows, name in ((9000, "a"), (1, "b")))
+    many = stage(spark.range(9000).selectExpr("'hot' AS key", "id AS a"))
+    few = stage(spark.range(1).selectExpr("'hot' AS key", "id AS b"))
     for pairs in (pair_up(many, few, ["key"], ["a"], ["b"]), pair_up(few, many, ["key"], ["b"], ["a"])):
         tasks = Counter(pairs.select(F.spark_partition_id()).collect())
         assert tasks.total() == 9000 and max(tasks.values()) < 9000 / 3
 
 
 def test_a_series_stretched_by_wild_dates_is_not_broadcast(spark, tmp_path, explain):
-    quotes = [{"quote_date": f"{year}-01-01", "provider": "Provider_A", "ars_usd": "2", "uyu_usd": "3"} for year in (2021, 3021)]
+    quote = {"provider": "Provider_A", "ars_usd": "2", "uyu_usd": "3"}
+    quotes = [quote | {"quote_date": f"{year}-01-01"} for year in (2021, 3021)]
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
         plan = explain(plan_load(spark, write_extracts(tmp_path, fx_quotes=quotes)).loans)
     assert "SortMergeJoin" in plan

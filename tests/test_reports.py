@@ -44,15 +44,23 @@ def test_mean_rates_are_rounded_once_whatever_their_size(spark, tmp_path):
         "absurd": (["1e30", "0.1"], pytest.approx(5e31)),
         "blank": ([""], None),
     }
-    loans = [{"loan_id": case + rate, "customer_ref": "C1", "country": case, "interest_rate": rate} for case, (rates, _) in cases.items() for rate in rates]
+    loans = [
+        {"loan_id": case + rate, "customer_ref": "C1", "country": case, "interest_rate": rate}
+        for case, (rates, _) in cases.items()
+        for rate in rates
+    ]
     report = reports.kpi_loan_quality(spark, write_extracts(tmp_path, core_customers=[CUSTOMER], loan_records=loans))
     assert dict(tuples_of(report, "country", "avg_rate_pct")) == {case: mean for case, (_, mean) in cases.items()}
 
 
 def test_the_bad_loan_rate_counts_paid_off_principal(spark, tmp_path):
     loan = {"customer_ref": "C1", "currency": "USD", "start_date": "2021-01-01"}
-    book = [("US", "defaulted", "100"), ("US", "restructured", "100"), ("US", "paid_off", "400"), ("UY", "active", "50")]
-    loans = [loan | {"loan_id": status, "country": country, "status": status, "principal": owed} for country, status, owed in book]
+    book = {"US": {"defaulted": "100", "restructured": "100", "paid_off": "400"}, "UY": {"active": "50"}}
+    loans = [
+        loan | {"loan_id": status, "country": country, "status": status, "principal": principal}
+        for country, principals in book.items()
+        for status, principal in principals.items()
+    ]
     report = reports.kpi_npl_rate(spark, write_extracts(tmp_path, core_customers=[CUSTOMER], loan_records=loans))
     assert list(map(tuple, report.collect())) == [("US", 600, 200, 33.33), ("UY", 50, None, None)]
 

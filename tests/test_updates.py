@@ -56,7 +56,10 @@ def test_updating_equals_a_full_load_with_its_records(spark, bank_dir, longer_di
         readable = (row for row in rows if row[names[0]] not in ("malformed", "bad_header"))
         return Counter((EXTRACT_OF_SOURCE.get(row["source"], row["source"]), *map(row.get, names)) for row in readable)
 
-    records = {schema.QUARANTINE: ("quarantine_rejects", "reason", "record_key"), schema.AUDIT_TRAIL: ("audit_decisions", "rule", "field")}
+    records = {
+        schema.QUARANTINE: ("quarantine_rejects", "reason", "record_key"),
+        schema.AUDIT_TRAIL: ("audit_decisions", "rule", "field"),
+    }
     for record, (statement, *names) in records.items():
         assert tallied(rows_of(store.snapshot()[record]), *names) == tallied(sql_rows(longer_dir, statement), *names)
 
@@ -122,7 +125,8 @@ def test_readmitting_equals_loading_the_repaired_extract(spark, bank_dir, tmp_pa
     raw = read_extracts(bank_dir)
     # The busiest customer, and every fifth of the first ones, now begin with a row of unknown country.
     known = {row["raw_value"] for row in sql_rows(bank_dir, "conform_country") if row["code"]}
-    spoilt = [row for n, row in enumerate(raw["core_customers"]) if row["pais"] in known and (n % 5 == 0 or row["cust_id"] == "C00001")]
+    chosen = [row for n, row in enumerate(raw["core_customers"]) if n % 5 == 0 or row["cust_id"] == "C00001"]
+    spoilt = [row for row in chosen if row["pais"] in known]
     raw["core_customers"][:0] = [row | {"pais": "Atlantis"} for row in spoilt]
     broken_dir = write_extracts(tmp_path / "broken", **raw)
     first_rows = {}
@@ -137,7 +141,8 @@ def test_readmitting_equals_loading_the_repaired_extract(spark, bank_dir, tmp_pa
     still_out = sql_rows(repaired_dir, "quarantine_rejects")
     assert_holds_load_of(store, repaired_dir)
     assert_same_rows(store.snapshot()[schema.QUARANTINE].drop("raw_record", "run_at"), still_out)
-    assert_same_rows(store.snapshot()[schema.QUALITY_COUNTS].drop("run_at"), sql_rows(repaired_dir, "data_quality_summary"))
+    counts = store.snapshot()[schema.QUALITY_COUNTS].drop("run_at")
+    assert_same_rows(counts, sql_rows(repaired_dir, "data_quality_summary"))
     trail = store.snapshot()[schema.AUDIT_TRAIL].where("rule != 'country_repaired'").drop("detail", "run_at")
     assert_same_rows(trail, sql_rows(repaired_dir, "audit_decisions"))
 
@@ -145,7 +150,8 @@ def test_readmitting_equals_loading_the_repaired_extract(spark, bank_dir, tmp_pa
     assert sorted(tuple(row.values())[:3] for row in returned) == sorted(back)
     assert len({row["source"] for row in returned}) == 6
     stored = by_key(repaired_dir, schema.FACT_TRANSACTIONS)
-    assert all(row["value_usd"] == stored[row["record_key"]]["amount_usd"] for row in returned if row["source"] == "ledger_entries")
+    postings = (row for row in returned if row["source"] == "ledger_entries")
+    assert all(row["value_usd"] == stored[row["record_key"]]["amount_usd"] for row in postings)
 
     version = store.version()
     assert readmit(store, Extracts(spark, broken_dir)).isEmpty() and store.version() == version
@@ -170,7 +176,7 @@ def test_duplicate_customers_are_merged_along_chains(spark, bank_dir, warehouse,
 
     merged = TableStore(spark, tmp_path).snapshot()
     assert merged[schema.DIM_CUSTOMER.name].count() == len({survivor for survivor, *_ in expected.values()})
-    loans = [row | {"customer_id": expected[row["customer_id"]][0]} for row in by_key(bank_dir, schema.FACT_LOANS).values()]
+    loans = [row | {"customer_id": expected[row["customer_id"]][0]} for row in sql_rows(bank_dir, "build_loans")]
     assert_same_rows(merged[schema.FACT_LOANS.name], loans)
 
 
@@ -192,7 +198,8 @@ def test_csv_is_read_faithfully_wherever_the_splits_fall(spark, tmp_path):
         writer = csv.writer(text, lineterminator=line_end)
         writer.writerow(layout.headers[place] for place in order)
         for _ in range(150):
-            rows.append(["".join(chance.choices(["x", "é", ",", '"', "\n", "\r\n", " "], k=chance.choice([0, 1, 2, 5, 90]))) for _ in order])
+            characters = ["x", "é", ",", '"', "\n", "\r\n", " "]
+            rows.append(["".join(chance.choices(characters, k=chance.choice([0, 1, 2, 5, 90]))) for _ in order])
             writer.writerow(rows[-1][place] for place in order)
             text.write(line_end * (chance.random() < 0.1))
         rows.append(['5" disk' if place == order[0] else "" for place in range(7)])
@@ -200,7 +207,8 @@ def test_csv_is_read_faithfully_wherever_the_splits_fall(spark, tmp_path):
 
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         read = Extracts(spark, tmp_path)[layout]
-    assert tuples_of(read, *layout.schema.names) == [(n, *(value or None for value in row)) for n, row in enumerate(rows, 1)]
+    expected = [(row_no, *(value or None for value in row)) for row_no, row in enumerate(rows, start=1)]
+    assert tuples_of(read, *layout.schema.names) == expected
 
     (tmp_path / "core_accounts.csv" / "3.csv").write_text(",".join(layout.headers) + '\nA1,"cut')
     with pytest.raises(ExtractError, match="ends inside a quoted field"):
