@@ -18,7 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import KEY, keyed, unwrapped
@@ -47,6 +47,9 @@ BLOCK_SHINGLES = 65_536
 
 _DIGEST = ["digest", "check"]
 
+# Whether a node could be the partner of any of some nodes on one of its lists, going by their sizes.
+_SIZES_FIT = "smallest <= reach AND size <= widest_reach"
+
 
 def similar_groups(
     docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, block_shingles: int = BLOCK_SHINGLES
@@ -165,40 +168,54 @@ def _linked_nodes(sets: DataFrame, similarity: Fraction, block_shingles: int) ->
     """``(node, group)`` for at least every node with a link. A group is named after one of its nodes."""
     postings = _short_lists(sets, similarity)
     homes = stage(_homes(postings, block_shingles))
-    housed = homes.selectExpr("node", "node AS group", "explode(array_distinct(array(block, second_block))) AS tile")
-    homes = stage(_regrouped(homes.withColumn("group", F.col("node")), _search(housed, sets, similarity)))
+    lodgings = "stack(3, centre, block, node, block, node, second_block) AS (node, tile)"
+    lodged = homes.selectExpr("centre", lodgings).distinct()
+    housed = lodged.selectExpr("node", "node AS group", "tile", "node != centre AS is_late")
+    homes = homes.selectExpr("node", "block", "node AS group")
+    homes = stage(_regrouped(homes, _search(housed, sets, similarity, among_all=True)))
     visits = stage(_visits(postings, homes))
     if not visits.isEmpty():
-        homes = _regrouped(homes, _search(_tiles(visits, homes, block_shingles), sets, similarity))
+        homes = _regrouped(homes, _search(_tiles(visits, homes, block_shingles), sets, similarity, among_all=False))
     return homes.select("node", "group")
 
 
 @step
 def _short_lists(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """``(shingle, node, size)`` for each node's lists but the T - 1 longest, and but those that hold only itself."""
+    """Each node's lists but the T - 1 longest, and but those that hold only itself, with their ``count`` and ``rank``.
+
+    A partner that shares no shorter list shares at most ``rank`` shingles, so it can have no more than ``reach``.
+    """
     postings = sets.selectExpr("node", "size", "explode(shingles) AS shingle")
     lengths = stage(postings.groupBy("shingle").count().where("count > 1"))
     rank = "row_number() OVER (PARTITION BY node ORDER BY count DESC, shingle) AS rank"
-    ranked = lookup(postings, lengths, ["shingle"], "inner", ["node"]).selectExpr("shingle", "node", "size", rank)
-    return ranked.where(f"rank * {similarity.denominator}L >= size * {similarity.numerator}").drop("rank")
+    ranked = lookup(postings, lengths, ["shingle"], "inner", ["node"]).selectExpr("*", rank)
+    union_size = f"rank * {similarity.denominator}L DIV {similarity.numerator}"
+    return ranked.where(f"{union_size} >= size").selectExpr("*", f"{union_size} + rank - size AS reach")
 
 
 def _homes(postings: DataFrame, block_shingles: int) -> DataFrame:
     """Nodes gather around the least node on their short lists, and a large gathering is dealt over many blocks.
 
-    Each node also has a ``second_block`` of its gathering, so that the blocks of a crowd overlap and connect.
+    So that those blocks connect at once, each node also has a ``second_block``, and every block lodges the
+    gathering's ``centre``: the node with the commonest shingles, which among edited copies is the original.
     """
-    heads = postings.groupBy("shingle").agg(F.expr("min(node) AS head"), F.expr("count(*) AS length"))
-    met = lookup(postings, heads.where("length > 1"), ["shingle"], "inner", ["node"])
-    nodes = stage(met.groupBy("node", "size").agg(F.expr("min(head) AS hub")))
-    dealt = lookup(nodes, _parts(nodes, "hub", block_shingles), ["hub"], row_id=["node"])
+    heads = postings.groupBy("shingle").agg(F.expr("min(node) AS head"), F.expr("count(*) AS length"), *_size_limits())
+    met = lookup(postings, heads.where("length > 1"), ["shingle"], "inner", ["node"]).where(_SIZES_FIT)
+    oddity = F.expr("struct(size - max(rank), -min(count)) AS oddity")
+    nodes = stage(met.groupBy("node", "size").agg(F.expr("min(head) AS hub"), oddity))
+    gatherings = nodes.groupBy("hub").agg(_parts(block_shingles), F.expr("min_by(node, oddity) AS centre"))
+    dealt = lookup(nodes, gatherings, ["hub"], row_id=["node"])
     block = "xxhash64(hub, pmod(xxhash64(node, {}), parts))"
-    return dealt.selectExpr("node", "size", f"{block.format(1)} AS block", f"{block.format(2)} AS second_block")
+    return dealt.selectExpr("node", "centre", f"{block.format(1)} AS block", f"{block.format(2)} AS second_block")
+
+
+def _parts(block_shingles: int) -> Column:
+    """Into how many ``parts`` a group of nodes must be dealt."""
+    return F.expr(f"least(ceil(sum(size) / {block_shingles}), ceil(count(*) / 2)) AS parts")
 
 
-def _parts(nodes: DataFrame, key: str, block_shingles: int) -> DataFrame:
-    """Into how many ``parts`` the nodes of each key must be dealt."""
-    return nodes.groupBy(key).agg(F.expr(f"least(ceil(sum(size) / {block_shingles}), ceil(count(*) / 2)) AS parts"))
+def _size_limits() -> list[Column]:
+    return [F.expr("min(size) AS smallest"), F.expr("max(reach) AS widest_reach")]
 
 
 def _visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
@@ -207,7 +224,7 @@ def _visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
     On each list the nodes of the largest group stay at home. The others visit the blocks of that group, and the
     later blocks that hold any further group. A list whose nodes are all of one group thus causes no work.
     """
-    placed = stage(postings.drop("size").join(homes.drop("second_block"), "node"))
+    placed = stage(postings.select("shingle", "node", "size", "reach").join(homes, "node"))
     hot_lists = HotKeys(placed, ["shingle"])
     votes = placed.groupBy("shingle", "group").count().groupBy("shingle")
     largest = votes.agg(F.expr("max(struct(count, group)).group AS largest"), F.expr("count(*) AS groups"))
@@ -215,39 +232,37 @@ def _visits(postings: DataFrame, homes: DataFrame) -> DataFrame:
     hosts = open_lists.groupBy("shingle", F.expr("block AS host")).agg(
         F.expr("bool_or(group = largest) AS has_largest"),
         F.expr("if(min(group) = max(group), min(group), NULL) AS only_group"),
+        *_size_limits(),
     )
     routes = lookup(open_lists.where("group != largest"), hosts, ["shingle"], "inner", ["node"], hot_lists)
     needed = routes.where("host != block AND (has_largest OR host > block AND NOT only_group <=> group)")
-    return needed.selectExpr("node", "size", "group", "host AS block").distinct()
+    return needed.where(_SIZES_FIT).selectExpr("node", "size", "group", "host AS block").distinct()
 
 
 def _tiles(visits: DataFrame, homes: DataFrame, block_shingles: int) -> DataFrame:
     """Admit a block's visitors in bounded parts, each with its own copy of the residents."""
-    parts = _parts(visits, "block", block_shingles)
+    parts = visits.groupBy("block").agg(_parts(block_shingles))
     dealt = lookup(visits, parts, ["block"], row_id=["node"])
     visitors = dealt.withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
     residents = homes.join(parts, "block").withColumn("part", F.expr("explode(sequence(0L, parts - 1))"))
     columns = "node", "group", "xxhash64(block, part) AS tile"
-    return visitors.selectExpr(*columns, "true AS visits").union(residents.selectExpr(*columns, "false AS visits"))
+    return visitors.selectExpr(*columns, "true AS is_late").union(residents.selectExpr(*columns, "false AS is_late"))
 
 
-def _search(tiles: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """Links ``(source, target)`` between groups: from a tile's visitors to its residents, or else among all of it."""
-    has_visitors = "visits" in tiles.columns
+def _search(tiles: DataFrame, sets: DataFrame, similarity: Fraction, among_all: bool) -> DataFrame:
+    """Links ``(source, target)`` between groups. Each late node of a tile is sought among the others, or among all."""
 
     def search(batch: pa.RecordBatch) -> Columns:
         links = []
         for start, end in pairwise(run_bounds(batch["tile"].to_numpy())):
             tile = batch.slice(start, end - start)
-            groups = tile["group"].to_numpy()
-            residents = tile["visits"].false_count if has_visitors else len(tile)
-            queries = range(residents if has_visitors else 1, len(tile))
-            pairs = joining_links(*from_lists(tile["shingles"]), groups, queries, residents, similarity)
+            groups, queries = tile["group"].to_numpy(), range(tile["is_late"].false_count, len(tile))
+            targets = len(tile) if among_all else queries.start
+            pairs = joining_links(*from_lists(tile["shingles"]), groups, queries, targets, similarity)
             links += [(groups[query], groups[match]) for query, match in pairs]
         return np.array(links, np.int64).reshape(-1, 2).T
 
-    order = ["visits", "size"] if has_visitors else ["size"]
-    return map_groups(tiles.join(sets, "node"), "tile", order, search, "source long, target long")
+    return map_groups(tiles.join(sets, "node"), "tile", ["is_late"], search, "source long, target long")
 
 
 def _regrouped(nodes: DataFrame, links: DataFrame) -> DataFrame:

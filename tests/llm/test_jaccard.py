@@ -32,22 +32,40 @@ def test_groups_equal_brute_force_even_across_tiny_blocks(spark, as_if_large, wi
     assert tuples_of(found, "doc_id", "n_shingles", "component_id") == plain.similar_groups(rows, width, similarity)
 
 
-def test_neither_near_copies_nor_boilerplate_are_searched_pair_by_pair(spark, monkeypatch):
-    chance = random.Random(3)
-    original, notice = prose(chance, 150), prose(chance, 100)
-    rows = [(n, f"{original} v{n}" if n % 2 else f"{notice} {prose(chance, 40)}") for n in range(1, 1201)]
-    visits, plan_visits = [], jaccard._visits
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """For each search, how many times a node had to be sent to another block."""
+    counts, plan_visits = [], jaccard._visits
 
     def counted(*frames):
-        visits.append(plan_visits(*frames).count())
-        return plan_visits(*frames)
+        planned = plan_visits(*frames)
+        counts.append(planned.count())
+        return planned
 
     monkeypatch.setattr(jaccard, "_visits", counted)
+    return counts
+
+
+def test_neither_near_copies_nor_boilerplate_are_searched_pair_by_pair(spark, visits):
+    chance = random.Random(3)
+    original, notice = prose(chance, 150), prose(chance, 100)
+    rows = [(n, f"{original} v{n}" if n % 2 else f"{notice} {prose(chance, 40)}") for n in range(1, 1201)]
     found = rows_of(jaccard.similar_groups(documents(spark, rows), block_shingles=6000))
     assert all(row["component_id"] == (1 if row["doc_id"] % 2 else row["doc_id"]) for row in found)
     assert visits == [0]
 
 
+def test_edited_copies_that_are_like_their_original_only_or_like_nothing_stay_at_home(spark, visits):
+    chance, rows = random.Random(5), []
+    original = invented_words(chance, 150)
+    for n in range(600):
+        edited = chance.sample(range(5, 145, 5), 0 if n == 0 else 5 if n % 2 else 3)
+        rows.append((n, " ".join(f"e{n}" if place in edited else word for place, word in enumerate(original))))
+    found = rows_of(jaccard.similar_groups(documents(spark, rows), block_shingles=6000))
+    assert all(row["component_id"] == (row["doc_id"] if row["doc_id"] % 2 else 0) for row in found)
+    assert visits[0] < len(rows) / 10
+
+
 def test_odd_rows(spark):
     long_text, counting = prose(random.Random(4), 50_000), [f"w{n}" for n in range(12)]
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two Words"), (5, "two\twords"), (6, "É a"), (7, "é a")]
