@@ -5,24 +5,29 @@ capacities says how many bytes go from which shard to which, and whole blocks ar
 rewrites only the files that lose a block. The old files are never changed or removed, so a job that stops half
 way has harmed nothing.
 
-The driver holds a few dozen blocks per file and per shard, however many rows there are.
+The driver holds only the files, the shards and the transfers between them.
 """
 
 import heapq
-from collections import Counter, defaultdict
-from collections.abc import Hashable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.llm.flow import SINK, SOURCE, Network
-from tallyhouse.llm.tasks import small_table, workspace
+from tallyhouse.llm.kernels.arrays import run_bounds
+from tallyhouse.llm.tasks import Columns, map_groups, small_table, workspace
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.sources.scratch import stage
 
+# A file is cut into this many blocks for each new shard that it could fill, and once more.
 BLOCKS_PER_SHARD = 64
 
 # What a row costs in a shard besides its text.
@@ -91,19 +96,16 @@ class Shards:
         blocks go by file and place. An empty table gives shards without files.
         """
         shards = capacities if isinstance(capacities, int) else len(capacities)
-        sized = self._in_blocks(self.files, shards, (stored_size() if size is None else size).alias("size"))
-        blocks = sorted(map(tuple, sized.groupBy("file", "block").agg(F.zeroifnull(F.sum("size"))).collect()))
-        old_sizes = Counter()
-        for file, _, block_size in blocks:
-            old_sizes[self.files[file].shard] += block_size
-        if isinstance(capacities, int):
-            capacities = [-(-old_sizes.total() // shards)] * shards
-
-        homes = self._choose_blocks(blocks, plan_transfers(old_sizes, capacities, zones))
-        made = Counter()
-        for file, block, block_size in blocks:
-            made[self.files[file].shard, homes[file, block]] += block_size
-        return self._rewrite(homes, shards, folder), [Transfer(*route, size) for route, size in sorted(made.items())]
+        with workspace(self.spark):
+            sized = self._in_blocks(self.files, shards, (stored_size() if size is None else size).alias("size"))
+            blocks = stage(sized.groupBy("old", "file", "block").agg(F.expr("bigint(zeroifnull(sum(size))) AS size")))
+            old_sizes = dict(sorted(blocks.groupBy("old").sum("size").collect()))
+            if isinstance(capacities, int):
+                capacities = [-(-sum(old_sizes.values()) // shards)] * shards
+
+            moves = stage(_choose_blocks(blocks, plan_transfers(old_sizes, capacities, zones)))
+            made = sorted(Transfer(*transfer) for transfer in moves.groupBy("old", "new").sum("size").collect())
+            return self._rewrite(moves, shards, folder), made
 
     def _scan(self, records: Sequence[tuple], schema: str, *columns: Column) -> DataFrame:
         """``row``, its ``place`` in its file and ``columns``. Each record names a file to read, and describes it."""
@@ -114,44 +116,29 @@ class Shards:
         rows = table.select(F.struct("*").alias("row"), *address, *columns)
         return lookup(rows, small_table(self.spark, records, f"uri string, {schema}"), ["uri"], "inner", ["place"])
 
-    def _in_blocks(self, files: Sequence[ShardFile], shards: int, *columns: Column) -> DataFrame:
+    def _in_blocks(self, files: Iterable[ShardFile], shards: int, *columns: Column) -> DataFrame:
         """Rows with their ``file`` and ``block``. A file's blocks grow from tiny ones, which even out the sizes."""
         total, chosen = sum(file.rows for file in self.files), set(files)
         cuts = [
-            (file.uri, number, file.rows, BLOCKS_PER_SHARD * (1 + shards * file.rows // total))
+            (file.uri, file.shard, number, file.rows, BLOCKS_PER_SHARD * (1 + shards * file.rows // total))
             for number, file in enumerate(self.files)
             if file in chosen
         ]
-        rows = self._scan(cuts, "file int, rows long, blocks long", *columns)
+        rows = self._scan(cuts, "old int, file int, rows long, blocks long", *columns)
         return rows.withColumn("block", F.expr("floor(blocks * sqrt(place / rows))"))
 
-    def _choose_blocks(self, blocks: list[tuple], transfers: list[Transfer]) -> dict[tuple[int, int], int]:
-        """The new shard of each block: from the largest down, the one to which its old shard still owes most."""
-        owed = defaultdict(list)
-        for transfer in transfers:
-            heapq.heappush(owed[transfer.old], (-transfer.size, transfer.new))
-        homes = {}
-        for file, block, size in sorted(blocks, key=lambda block: -block[2]):
-            debts = owed[self.files[file].shard] or [(0, 0)]
-            debt, homes[file, block] = debts[0]
-            heapq.heapreplace(debts, (debt + size, homes[file, block]))
-        return homes
-
-    def _rewrite(self, homes: dict[tuple[int, int], int], shards: int, folder: str) -> "Shards":
-        affected = {self.files[file] for (file, _), home in homes.items() if home != self.files[file].shard}
+    def _rewrite(self, moves: DataFrame, shards: int, folder: str) -> "Shards":
+        affected = {self.files[file] for (file,) in moves.where("old != new").select("file").distinct().collect()}
         if not affected:
             return self
-        moves = [(file, block, home) for (file, block), home in homes.items() if self.files[file] in affected]
         label = "shard"
         while label in map(str.lower, self.schema.names):
             label += "_"
-        with workspace(self.spark):
-            table = small_table(self.spark, moves, "file int, block long, home int")
-            rows = lookup(self._in_blocks(list(affected), shards), table, ["file", "block"], "inner", ["place"])
-            # Ranges let many tasks write a large shard, each a file of its own.
-            order = ["home", "file", "place"]
-            in_order = rows.select("row", *order).repartitionByRange(*order).sortWithinPartitions(*order)
-            in_order.select("row.*", F.col("home").alias(label)).write.partitionBy(label).parquet(folder)
+        rows = lookup(self._in_blocks(affected, shards), moves.drop("old"), ["file", "block"], "inner", ["place"])
+        # Ranges let many tasks write a large shard, each a file of its own.
+        order = ["new", "file", "place"]
+        in_order = rows.select("row", *order).repartitionByRange(*order).sortWithinPartitions(*order)
+        in_order.select("row.*", F.col("new").alias(label)).write.partitionBy(label).parquet(folder)
         written = _files_of(self.spark.read.parquet(folder), F.col(label))
         return replace(self, files=[*(file for file in self.files if file not in affected), *written])
 
@@ -181,6 +168,27 @@ def plan_transfers(
     return [Transfer(route[0][1], route[-1][1], size) for route, size in network.cheapest_routes()]
 
 
+def _choose_blocks(blocks: DataFrame, transfers: Sequence[Transfer]) -> DataFrame:
+    """Add each block's ``new`` shard: from the largest block down, the one to which its old shard still owes most."""
+    owed = {}
+    for old, new, size in transfers:
+        owed.setdefault(old, []).append((-size, new))
+
+    def choose(batch: pa.RecordBatch) -> Columns:
+        olds, sizes, chosen = batch["old"].to_numpy(), batch["size"].to_pylist(), []
+        for start, end in pairwise(run_bounds(olds)):
+            debts = sorted(owed.get(olds[start], [(0, 0)]))
+            for size in sizes[start:end]:
+                debt, new = debts[0]
+                heapq.heapreplace(debts, (debt + size, new))
+                chosen.append(new)
+        return batch["old"], batch["file"], batch["block"], sizes, chosen
+
+    ordered = blocks.withColumn("largest_first", -F.col("size"))
+    moves = "old int, file int, block long, size long, new int"
+    return map_groups(ordered, "old", ["largest_first", "file", "block"], choose, moves)
+
+
 def _files_of(table: DataFrame, shard: Column) -> list[ShardFile]:
     located = table.select(table.metadataColumn("_metadata").file_path.alias("uri"), shard.alias("shard"))
     return sorted(ShardFile(*file) for file in located.groupBy("uri", "shard").count().collect())
