@@ -5,6 +5,9 @@ All but the last return the columns that they were given. Nulls, empty tables, r
 are allowed everywhere; each stage says what becomes of them, and its operator has the details.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,7 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import fit_quality_rules
 from tallyhouse.llm.queries import standard_mixture
 from tallyhouse.llm.substrings import without_repeats
+from tallyhouse.session import build_session
 from tallyhouse.sources.scratch import stage_outcome
 
 
@@ -63,7 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
         *earlier, (_, last) = STAGES
         for _, apply in earlier:
-            docs = stage_outcome(spark, lambda: apply(spark, docs, sf_dir))
+            docs = stage_outcome(spark, partial(apply, spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
 
     return stage_outcome(spark, all_stages)
@@ -74,3 +78,11 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("input", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces of the sequences")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.input).write.parquet(arguments.output)
