@@ -99,7 +99,7 @@ def test_uploads_equal_loading_the_longer_log(spark, bank_dir, tmp_path, monkeyp
 def test_a_stream_starts_again_when_its_table_is_rebuilt(spark, tmp_path):
     upload = {"payload": '[{"event_id": "E1", "customer_id": "C1"}]'}
     extracts = write_extracts(tmp_path / "in", core_customers=[{"cust_id": "C1", "pais": "AR"}], app_uploads=[upload])
-    feed = Feed(shuffled_feed(extracts, "app_uploads", tmp_path).folder)
+    feed = Feed(f"{extracts}/app_uploads*")
     for _ in range(2):
         assert warehouse.build_app_events(spark, extracts, tmp_path / "store").isEmpty()
         assert streams.stream_app_uploads(spark, extracts, tmp_path / "store", feed).count() == 1
