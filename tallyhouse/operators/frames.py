@@ -7,6 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A Parquet input between these sizes is worth working on with all cores but may be a single row group.
+SPREAD_FROM_BYTES = 1 << 20
+SPREAD_UNTIL_BYTES = 128 << 20
+MAX_SPREAD = 64
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -42,3 +47,11 @@ def input_bytes(rows: DataFrame) -> int:
     """
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+
+
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Deal a small table of few files over all cores. A large one is left as it is."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if SPREAD_FROM_BYTES <= input_bytes(rows) <= SPREAD_UNTIL_BYTES and len(rows.inputFiles()) < cores:
+        return rows.repartition(min(cores, MAX_SPREAD), row_id)
+    return rows

@@ -117,7 +117,7 @@ def time_cell(time: str, seconds: int) -> Column:
 def periods_of(rows: DataFrame, before: int = 0, after: int = 0) -> list[tuple[int, int]]:
     """A few ranges of ``t``, ends included, that cover every row with so many seconds ``before`` and ``after`` it.
 
-    Only distinct days are collected, so the calendar bounds what the driver sees.
+    Only distinct days are collected, and the calendar bounds those.
     """
     days = sorted(day for (day,) in rows.select(time_cell("t", DAY)).distinct().collect())
     gaps = [(earlier, later) for earlier, later in pairwise(days) if later - earlier > 1]

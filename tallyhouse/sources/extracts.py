@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from tallyhouse.operators.frames import compute_once, input_bytes
+from tallyhouse.operators.frames import compute_once, spread
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ordered import OrderedBlocks
 from tallyhouse.session import in_parallel
@@ -18,11 +18,6 @@ from tallyhouse.sources.scratch import stage, stage_outcome
 
 FORMATS = ("parquet", "csv", "json", "jsonl")
 
-# A Parquet input between these sizes is worth parsing on all cores but may be a single row group.
-SPREAD_FROM_BYTES = 1 << 20
-SPREAD_UNTIL_BYTES = 128 << 20
-MAX_SPREAD = 64
-
 
 class Extracts:
     """The inputs in one folder, each as a DataFrame of its layout.
@@ -88,7 +83,7 @@ class Extracts:
     def _read(self, layout: Layout) -> DataFrame:
         path, file_format = self._locate(layout)
         if file_format == "parquet":
-            return _spread(self.spark.read.schema(layout.schema).parquet(path))
+            return spread(self.spark.read.schema(layout.schema).parquet(path), "row_no")
         if file_format == "csv":
             return self._read_csv(path, layout)
         return _numbered_in_file_order(self._read_json(path, layout, is_array=file_format == "json"), layout)
@@ -137,13 +132,6 @@ def _typed(texts: DataFrame, layout: Layout) -> DataFrame:
     return texts.withColumns({column: typed(column, kind) for column, kind in layout.types.items()})
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if SPREAD_FROM_BYTES <= input_bytes(rows) <= SPREAD_UNTIL_BYTES and len(rows.inputFiles()) < cores:
-        return rows.repartition(min(cores, MAX_SPREAD), "row_no")
-    return rows
-
-
 def _numbered_in_file_order(records: DataFrame, layout: Layout) -> DataFrame:
     """Land text records as Parquet, type them and number them from 1, by file name and position in the file.
 

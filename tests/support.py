@@ -43,8 +43,8 @@ def sql_rows(folder: str, name: str) -> list[dict]:
 
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for layout in ALL_LAYOUTS:
-            connection.execute(f"CREATE VIEW {layout.name} AS SELECT * FROM '{folder}/{layout.name}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
