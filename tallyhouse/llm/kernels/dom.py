@@ -33,10 +33,13 @@ _ENDS = {
 
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright footer gdpr masthead menu modal nav navbar navigation
+    newsletter notice pagination popup promo related replies share sidebar signup social sponsor sponsored subscribe
+    toolbar topbar""".split()
 )
+# A header is furniture too, unless it lies in the article or is named as the article's.
+_ARTICLE_WORDS = frozenset("article content entry post story".split())
 # A class that starts with one of these, like "has-sidebar", describes what an element holds rather than what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -97,8 +100,7 @@ class _Reader(HTMLParser):
         attributes = dict(attrs)
         hides = tag in _UNSEEN_TAGS or "hidden" in attributes or "display:none" in _style(attributes)
         names = _names(attributes)
-        furniture = any(words[0] not in _QUALIFIERS and _FURNITURE_WORDS.intersection(words) for words in names)
-        furniture |= tag in _FURNITURE_TAGS and not (tag == "header" and self._open_tags["article"])
+        furniture = self._is_furniture(tag, names)
         if tag in _BLOCK_TAGS or furniture:
             self.end_block()
             if element.depth < _MAX_DEPTH:
@@ -106,6 +108,14 @@ class _Reader(HTMLParser):
         self._open.append((tag, element, hidden or hides))
         self._open_tags[tag] += 1
 
+    def _is_furniture(self, tag: str, names: list[list[str]]) -> bool:
+        words = {word for name in names if name[0] not in _QUALIFIERS for word in name}
+        if words & _FURNITURE_WORDS:
+            return True
+        if tag == "header" or "header" in words and tag not in PROSE_TAGS:
+            return not (self._open_tags["article"] or self._open_tags["main"] or words & _ARTICLE_WORDS)
+        return tag in _FURNITURE_TAGS
+
     def _add(self, parent: _Element, tag: str, name: str, is_furniture: bool) -> _Element:
         element = _Element(tag, name, parent, parent.depth + 1, is_furniture)
         parent.children.append(element)

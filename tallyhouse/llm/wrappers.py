@@ -3,7 +3,7 @@
 A host's commonest page shape is its template. Every other shape is aligned to it by simple tree matching, which
 puts the text of all the host's pages into shared slots. A slot whose text is constant belongs to the template.
 Adverts and teasers vary too, so of the varying slots the content is those in the part of the tree that holds
-most of the varying text, without lists of links and what its own markup calls furniture.
+the headline or most of the varying text, without lists of links, rotating boxes and declared furniture.
 
 Each page is parsed once. Shapes are aligned one by one and slots are summed up by ordinary aggregation, so no
 task ever gathers the pages of a host.
@@ -33,6 +33,13 @@ MIN_PAGES_AMONG_VARYING = 5
 # A slot with more than this share of its text in links is navigation.
 MAX_LINK_SHARE = 0.8
 
+# A box with more than this share of its text on several pages rotates through a stock of adverts or notices.
+MAX_RECURRING_SHARE = 0.8
+
+# A box with the headline and so many further characters per page holds the article, and not just its standfirst.
+ARTICLE_CHARS = 300
+
+_RUNNING_TEXT = PROSE_TAGS - {"tr"}
 _HOST = r"xxhash64(lower(regexp_extract(url, '^(?:(?:[^:/?#]+:)?//)?(?:[^/?#@]*@)?([^/?#:]*)', 1))) AS host"
 _LAYOUT = ["host", "layout"]
 _SLOT = ["host", "slot"]
@@ -71,7 +78,7 @@ def _induce_wrappers(parsed: DataFrame) -> DataFrame:
     layouts = _aligned_layouts(parsed)
     nodes = layouts.selectExpr(*_LAYOUT, "pages", "posexplode(slots) AS (node, slot)")
     profiled = lookup(nodes, _slot_profiles(parsed, layouts, nodes), _SLOT, "inner", ["layout"])
-    profile = "struct(node, slot_pages, varying_chars, link_chars, constant_chars, constants)"
+    profile = "struct(node, slot_pages, varying_chars, link_chars, recurring_chars, constant_chars, constants)"
     profiles = profiled.groupBy(*_LAYOUT).agg(F.expr(f"collect_list({profile}) AS nodes"))
     described = layouts.join(profiles, _LAYOUT, "left")
 
@@ -96,7 +103,7 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
 
 
 def _slot_profiles(parsed: DataFrame, layouts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """How much varying, linked and constant text each slot holds over all pages of its host."""
+    """How much varying, linked, recurring and constant text each slot holds over all pages of its host."""
     measures = "struct(b.node, xxhash64(b.text) AS text, length(b.text) AS chars, b.link_chars)"
     distinct_blocks = f"array_distinct(transform(blocks, b -> {measures})) AS blocks"
     pages = parsed.selectExpr(*_LAYOUT, "entry", "checksum", distinct_blocks)
@@ -114,6 +121,7 @@ def _slot_profiles(parsed: DataFrame, layouts: DataFrame, nodes: DataFrame) -> D
     profiles = lookup(texts, slots, _SLOT, row_id=["text", "chars"]).groupBy(*_SLOT, "slot_pages").agg(
         F.expr(f"sum(if({constant}, 0, chars)) AS varying_chars"),
         F.expr(f"sum(if({constant}, 0, link_chars)) AS link_chars"),
+        F.expr(f"sum(if({constant} OR sharing_pages = 0, 0, chars)) AS recurring_chars"),
         F.expr(f"sum(if({constant}, chars, 0)) AS constant_chars"),
         F.expr(f"collect_list(if({constant}, text, NULL)) AS constants"),
     )
@@ -135,6 +143,9 @@ class _Node:
         for child in self.children:
             yield from child.subtree()
 
+    def headline_weight(self) -> float:
+        return sum(node.weight for node in self.subtree() if node.tag == "h1")
+
 
 def _weighed(shape: Shape, numbers: Iterator[int], profiles: dict[int, dict]) -> _Node | None:
     label, number = shape[0], next(numbers)
@@ -147,35 +158,56 @@ def _weighed(shape: Shape, numbers: Iterator[int], profiles: dict[int, dict]) ->
 
 
 def _article(root: _Node) -> _Node:
-    """A weighty element that calls itself the article; otherwise the smallest box with most of the varying text."""
+    """A weighty element that calls itself the article, else the headline's box, else the box with most of the text."""
     for tag in ("article", "main"):
-        named = [node for node in root.subtree() if node.tag == tag and 3 * node.weight >= root.weight]
-        if named:
-            root = max(named, key=lambda node: node.weight)
+        if named := [node for node in root.subtree() if node.tag == tag and _is_substantial(node.weight, root)]:
+            root = max(named, key=lambda node: (node.headline_weight() > 0, node.weight))
             break
-    while root.tag != "article" and root.children:
-        *others, heaviest = sorted(root.children, key=lambda node: node.weight)
-        is_box = heaviest.children and heaviest.tag not in PROSE_TAGS - {"tr"}
-        beside = [node for node in others if node.weight]
-        has_prose = any(node.tag in PROSE_TAGS - {"tr"} or "h1" in (n.tag for n in node.subtree()) for node in beside)
-        if not is_box or has_prose or 3 * heaviest.weight <= 2 * root.weight:
-            break
-        root = heaviest
+    while root.tag != "article" and (inner := _headline_box(root) or _dominant_box(root)):
+        root = inner
     return root
 
 
+def _is_substantial(weight: float, whole: _Node) -> bool:
+    return weight >= min(ARTICLE_CHARS, whole.weight / 3)
+
+
+def _headline_box(parent: _Node) -> _Node | None:
+    """The child that has both the headline and a body, however long the comments beside it are."""
+    titled = [node for node in parent.children if node.headline_weight()]
+    if len(titled) == 1 and _is_substantial(titled[0].weight - titled[0].headline_weight(), parent):
+        return titled[0]
+    return None
+
+
+def _dominant_box(parent: _Node) -> _Node | None:
+    """The child with over two thirds of the varying text, unless a headline or running text stands beside it."""
+    *others, heaviest = sorted(parent.children, key=lambda node: node.weight) or [parent]
+    is_box = heaviest.children and heaviest.tag not in _RUNNING_TEXT
+    has_company = any(node.weight and node.tag in _RUNNING_TEXT or node.headline_weight() for node in others)
+    return heaviest if is_box and not has_company and 3 * heaviest.weight > 2 * parent.weight else None
+
+
+def _holds_content(node: _Node, article: _Node) -> bool:
+    profile = node.profile
+    if node.tag == "h1":
+        # Revisions of one article share their headline, which does not make it template.
+        return profile["varying_chars"] > 0 or article.number > 0
+    is_links = profile["link_chars"] > MAX_LINK_SHARE * profile["varying_chars"] and node.tag != "p"
+    is_minor_box = node.tag in ("div", "section") and 2 * node.weight < article.weight
+    rotates = profile["recurring_chars"] > MAX_RECURRING_SHARE * profile["varying_chars"]
+    is_stock = rotates and is_minor_box and profile["slot_pages"] >= MIN_PAGES_AMONG_VARYING
+    return profile["varying_chars"] > 0 and not is_links and not is_stock
+
+
 def _wrapper(shape: Shape, profiles: list[dict] | None) -> tuple[list[int], list[int]]:
-    root = _weighed(shape, count(), {profile["node"]: profile for profile in profiles or ()})
-    article = _article(root)
-    content, constants = [], []
-    for node in article.subtree():
-        if not (profile := node.profile):
-            continue
-        is_links = profile["link_chars"] > MAX_LINK_SHARE * profile["varying_chars"] and node.tag not in ("p", "h1")
-        # Revisions of one article share their headline and most of their text, which makes neither template.
-        if profile["varying_chars"] and not is_links or node.tag == "h1" and article is not root:
-            content.append(node.number)
-            mostly_varies = profile["constant_chars"] < profile["varying_chars"]
-            if mostly_varies and profile["slot_pages"] >= MIN_PAGES_AMONG_VARYING:
-                constants += profile["constants"]
-    return content, constants
+    article = _article(_weighed(shape, count(), {profile["node"]: profile for profile in profiles or ()}))
+    content = [node.profile for node in article.subtree() if node.profile and _holds_content(node, article)]
+    # Where constant text outweighs the rest of its slot, the pages are revisions of one article.
+    constants = [
+        text
+        for slot in content
+        if slot["constant_chars"] < slot["varying_chars"] and slot["slot_pages"] >= MIN_PAGES_AMONG_VARYING
+        for text in slot["constants"]
+    ]
+    return [slot["node"] for slot in content], constants

@@ -14,12 +14,15 @@ from tests.support import rows_of, tuples_of
 
 PAGES = "page_id long, url string, html string"
 
-# Each layout has a headline and two paragraphs. The first two say nothing in their markup about what is what.
+# Each layout has a headline and two paragraphs. The first three say nothing in their markup about what is what.
 LAYOUTS = {
     "bare": """<div>Welcome to the finest site there is, with a greeting far longer than any of its articles.</div>
         <div><a href=/>{noise}</a></div><div>{title}</div><div>{one}</div><div>{two}</div><div>All rights kept</div>""",
     "table": """<table><tr><td><div>{noise}</div>
         <td><div><h2>{title}</h2><p>{one}<p>Please donate!<p>{two}</div></table>""",
+    "coded": """<div class=q1>{noise}</div>
+        <div class=zx><h1>{title}</h1><p>{one}<div class=k>{advert}</div><p>{two}</div>
+        <div class=vv><div class=w><p>{one}</div><div class=w><p>{two}</div><div class=w><p>{noise}</div></div>""",
     "tags": """<header><h1>Site</h1></header><nav>{noise}</nav>
         <main><article><header><h1>{title}</h1></header><p>{one}</p>
         <div class="inlineAd">{noise}</div><aside>{noise}</aside><p>{two}</p><form>{noise}</form></article>
@@ -34,6 +37,7 @@ def test_wrappers_find_the_article_in_every_layout(spark, as_if_large):
     chance, pages, expected = random.Random(1), [], []
     for number, host in enumerate(list(LAYOUTS) * 8):
         parts = {name: prose(chance, words) for name, words in (("title", 4), ("one", 25), ("two", 20), ("noise", 5))}
+        parts["advert"] = ("Buy now", "Try us")[number % 2]
         # Some pages have one more element, which shifts the place of all others.
         banner = "<section class=flash>Closed on Sunday</section>" * (number < 8)
         pages.append((number, f"https://{host}.example/{number}", banner + LAYOUTS[host].format(**parts)))
