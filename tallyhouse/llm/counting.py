@@ -12,7 +12,7 @@ from tallyhouse.llm.kernels.arrays import row_sums, run_bounds
 from tallyhouse.llm.kernels.text import byte_ngrams
 from tallyhouse.llm.tasks import Columns, gathered, map_partitions, slices, small_table, step
 
-# Sources and languages are settings of a job, held on the driver. More of them than this is an error.
+# Sources and languages are collected, since a job's settings go by them. More of them than this is an error.
 MAX_LABELS = 10_000
 
 # A task adds up this many partial counts before it hands them to Spark.

@@ -15,11 +15,12 @@ from tallyhouse.llm.resharding import Shards, stored_size
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.llm.top_k import quantised, top_k_by_inner_product
 from tallyhouse.llm.wrappers import extract_main_text
+from tallyhouse.operators.frames import spread
 from tallyhouse.sources.scratch import scratch_folder
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", *columns)
+    return spread(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", *columns), "doc_id")
 
 
 def _held_out(folds: int, fold: int) -> Column:
@@ -80,7 +81,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page as plain text."""
-    texts = extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+    texts = extract_main_text(spread(spark.read.parquet(f"{folder}/pages.parquet"), "page_id"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

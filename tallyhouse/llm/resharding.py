@@ -5,7 +5,7 @@ capacities says how many bytes go from which shard to which, and whole blocks ar
 rewrites only the files that lose a block. The old files are never changed or removed, so a job that stops half
 way has harmed nothing.
 
-The driver holds only the files, the shards and the transfers between them.
+Nothing is collected but the files, the shards and the transfers between them.
 """
 
 import heapq

@@ -5,7 +5,6 @@ import re
 from collections import Counter
 from statistics import mean
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -14,7 +13,7 @@ from tallyhouse.llm import plain_sql, queries
 from tests.llm import plain
 from tests.llm.corpus import documents, kept_their_columns, with_clashing_columns
 from tests.llm.test_packing import assert_round_trip
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -23,11 +22,7 @@ def table(folder: str, name: str) -> list[dict]:
 
 @pytest.mark.parametrize("name", ["jaccard_groups", "top_k_neighbours", "substring_dedup"])
 def test_query_equals_its_statement(spark, sample_dir, name):
-    with duckdb.connect() as connection:
-        for view in ("documents", "embeddings"):
-            connection.execute(f"CREATE VIEW {view} AS SELECT * FROM '{sample_dir}/{view}.parquet'")
-        result = connection.sql(getattr(plain_sql, name.upper()))
-        expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
+    expected = run_sql(sample_dir, getattr(plain_sql, name.upper()))
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
 
 
