@@ -40,6 +40,11 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The session's spark.sql.files.maxPartitionBytes: the most of a file that one task should read."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

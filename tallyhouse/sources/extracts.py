@@ -10,9 +10,10 @@ from pyspark.sql.types import DataType, StructType
 from tallyhouse.operators.frames import compute_once, spread
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.ordered import OrderedBlocks
-from tallyhouse.session import in_parallel
+from tallyhouse.session import in_parallel, split_bytes
 from tallyhouse.sources.csv_files import read_records, split_fields
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.json_files import read_objects
 from tallyhouse.sources.layouts import LEDGER_DELIVERIES, ExtractError, Layout, text_schema
 from tallyhouse.sources.scratch import stage, stage_outcome
 
@@ -26,8 +27,8 @@ class Extracts:
     ``.parquet``, ``.csv``, ``.json`` (one array per file) or ``.jsonl`` (one object per line).
     Parquet brings its own ``row_no``; text rows are numbered by file name and position.
 
-    Many tasks read one CSV or JSON Lines file, but a JSON array cannot be split, so deliver large ones as many
-    files. ``ledger_deliveries.csv`` holds the delivered ledger files themselves.
+    A large file of any format is read by many tasks. ``ledger_deliveries.csv`` holds the delivered
+    ledger files themselves.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -84,26 +85,34 @@ class Extracts:
         path, file_format = self._locate(layout)
         if file_format == "parquet":
             return spread(self.spark.read.schema(layout.schema).parquet(path), "row_no")
-        if file_format == "csv":
-            return self._read_csv(path, layout)
-        return _numbered_in_file_order(self._read_json(path, layout, is_array=file_format == "json"), layout)
+        read = self._read_csv if file_format == "csv" else partial(self._read_json, is_array=file_format == "json")
+        return stage_outcome(self.spark, partial(read, path, layout))
 
     def _read_csv(self, path: str, layout: Layout) -> DataFrame:
-        def read() -> DataFrame:
-            records = read_records(self.spark, path)
-            if layout is LEDGER_DELIVERIES:
-                return records.selectExpr("row_no", "substring_index(file_name, '/', -1) AS file_name", "record_text")
-            return _by_header(records, path, layout)
-
-        return stage_outcome(self.spark, read)
+        records = read_records(self.spark, path)
+        if layout is LEDGER_DELIVERIES:
+            return records.selectExpr("row_no", "substring_index(file_name, '/', -1) AS file_name", "record_text")
+        return _by_header(records, path, layout)
 
     def _read_json(self, path: str, layout: Layout, is_array: bool) -> DataFrame:
         """Values are read as text, so that a wrongly typed one cannot spoil its record or file.
 
         A broken array would lose a whole file and is an error. A broken line gives an empty record.
         """
-        reader = self.spark.read.schema(text_schema(layout.headers))
-        return reader.json(path, multiLine=is_array, mode="FAILFAST" if is_array else "PERMISSIVE")
+        schema, mode = text_schema(layout.headers), "FAILFAST" if is_array else "PERMISSIVE"
+        # Spark's own reader is cheaper, but gives an array to one task.
+        if is_array and _has_large_file(self.spark, path):
+            record = F.from_json("record_text", schema, {"mode": mode})
+            records = read_objects(self.spark, path).select("file_name", "place", F.inline(F.array(record)))
+        else:
+            split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+            parsed = self.spark.read.schema(schema).json(path, multiLine=is_array, mode=mode)
+            records = parsed.select(split, F.monotonically_increasing_id(), *layout.headers)
+        return _numbered_in_file_order(records.toDF("split", "counter", *layout.columns), layout)
+
+
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > split_bytes(spark)).isEmpty()
 
 
 def _require(path: str, needed: Sequence[str], found: Sequence[str]) -> None:
@@ -138,13 +147,7 @@ def _numbered_in_file_order(records: DataFrame, layout: Layout) -> DataFrame:
     Spark reads splits in any order but counts up within each, so it is enough to order the splits
     and add up their sizes. The records themselves are not sorted.
     """
-    landed = stage(
-        records.select(
-            *(F.col(header).alias(column) for header, column in zip(layout.headers, layout.columns)),
-            F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("counter"),
-        )
-    )
+    landed = stage(records)
     splits = landed.groupBy(F.lit(layout.name).alias("input"), "split").agg(
         F.count("*").alias("records"), F.max("counter").alias("last_counter")
     )
