@@ -43,9 +43,10 @@ def step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """
 
     @wraps(build)
-    def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
-        with overridden(rows.sparkSession, _WORKSPACE_SETTINGS):
-            return stage_outcome(rows.sparkSession, lambda: build(rows, *args, **kwargs))
+    def run(*args, **kwargs) -> DataFrame:
+        spark = next(value for value in (*args, *kwargs.values()) if isinstance(value, DataFrame)).sparkSession
+        with overridden(spark, _WORKSPACE_SETTINGS):
+            return stage_outcome(spark, lambda: build(*args, **kwargs))
 
     return run
 
