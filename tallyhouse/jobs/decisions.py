@@ -95,6 +95,13 @@ class Updates:
         ]
         in_parallel(transaction.spark, [revise_loaded, revise_updated, *writes])
 
+    def admit(self, transaction: Transaction, rows: DataFrame) -> None:
+        """Revise the decisions on orphans that have since become these ``rows`` of the table."""
+        ids = broadcast_if_small(rows.selectExpr(f"{self.table.key[0]} AS record_key"))
+        orphans = transaction[self.decisions].where("decision = 'orphan'").join(ids, "record_key", "left_semi")
+        revised = {"decision": F.expr("if(was_loaded, 'replaced', 'inserted')"), "level": F.lit("INFO")}
+        transaction.upsert(self.decisions, transaction.stamped(orphans.withColumns(revised)), ARRIVAL)
+
 
 DELIVERIES = Updates(layouts.LEDGER_DELIVERIES, layouts.LEDGER, schema.FACT_TRANSACTIONS, schema.DELIVERY_DECISIONS)
 UPLOADS = Updates(layouts.APP_UPLOADS, layouts.APP_EVENTS, schema.FACT_APP_EVENTS, schema.UPLOAD_DECISIONS)

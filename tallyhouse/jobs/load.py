@@ -171,9 +171,11 @@ def _void_updates(transaction: Transaction, table: Table) -> None:
         return
     layout, memories = _UPDATES_OF_TABLE[table]
     transaction.restart_feed(table.name)
-    transaction.forget(schema.RECEIVED_INPUTS, layout.name)
     for memory in memories:
         transaction.forget(memory)
+    if transaction.part(schema.RECEIVED_INPUTS, layout.name) is not None:
+        transaction.forget(schema.RECEIVED_INPUTS, layout.name)
+        transaction.forget(schema.QUALITY_COUNTS, quality.EXTRACT_OF_TABLE[table].name)
     if layout not in layouts.EXTRACTS:
         transaction.forget(schema.QUARANTINE, layout.name)
         transaction.forget(schema.AUDIT_TRAIL, layout.name)

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.numbers import USD
 from tallyhouse.functions.text import trimmed
 from tallyhouse.jobs import increments
+from tallyhouse.jobs.decisions import DELIVERIES, UPLOADS
 from tallyhouse.jobs.ledger_updates import parseable_history
 from tallyhouse.jobs.load import Scope, load_into
 from tallyhouse.operators.dedup import keep_first
@@ -34,8 +35,8 @@ def readmit(warehouse: TableStore, extracts: Extracts) -> DataFrame:
     """Make a fully loaded warehouse equal to a load with the repairs, in one commit, and list the rows that return.
 
     A rejected customer takes the country of their first later row that has a known one. Only the customer and CRM
-    extracts are read again; accounts and facts come from the quarantine. Delivered and uploaded orphans stay there
-    until they are sent again. If nothing is left to repair, nothing is written.
+    extracts are read again; accounts and facts come from the quarantine, delivered and uploaded ones included.
+    If nothing is left to repair, nothing is written.
     """
 
     def apply() -> DataFrame:
@@ -45,7 +46,8 @@ def readmit(warehouse: TableStore, extracts: Extracts) -> DataFrame:
             readmitted = [empty_frame(warehouse.spark, StructType.fromDDL(_READMITTED))]
             if not pending.isEmpty():
                 repaired = _repair_customers(transaction, extracts, repairs)
-                readmitted += [_listed(pending, schema.DIM_CUSTOMER), *_readmit_children(transaction, repaired)]
+                readmitted.append(_listed(pending, schema.DIM_CUSTOMER, CUSTOMERS))
+                readmitted += _readmit_children(transaction, repaired)
             return union_all(readmitted)
 
     return stage_outcome(warehouse.spark, apply)
@@ -69,41 +71,51 @@ def _repair_customers(transaction: Transaction, extracts: Extracts, repairs: Dat
 
 
 def _readmit_children(transaction: Transaction, repaired: Extracts) -> list[DataFrame]:
-    """Run the quarantined orphans through the load again. Their rates and bursts come from the warehouse."""
-    orphans = {layout: _raw_orphans(transaction, layout) for layout in map(quality.EXTRACT_OF_TABLE.get, _CHILDREN)}
-    plan, rates = LoadPlan(repaired.replacing(orphans)), transaction[schema.DIM_FX_RATES.name]
-
-    def transactions() -> DataFrame:
-        postings, rules = stage(plan.postings), plan.policy.fraud
-        neighbours = near(parseable_history(transaction), postings, ["account_id"], rules.burst_seconds, ["row_no"])
-        bursts = fraud.find_bursts(neighbours, rules)
-        return fraud.with_labels(fraud.with_bursts(ledger.price_ledger(postings, rates), bursts))
-
-    returning = {
-        schema.DIM_ACCOUNT: lambda: price_accounts(plan.account_screening.accepted, rates),
-        schema.FACT_TRANSACTIONS: transactions,
-        schema.FACT_LOANS: lambda: price_loans(plan.loan_screening.accepted, rates),
-        schema.FACT_TICKETS: lambda: plan.tickets,
-        schema.FACT_APP_EVENTS: lambda: plan.app_events,
-    }
-
-    def store(table: Table) -> DataFrame:
-        layout, rows = quality.EXTRACT_OF_TABLE[table], stage(returning[table]().select("row_no", *table.columns))
-        transaction.upsert(table.name, rows.drop("row_no"), table.key)
-        increments.release(transaction, layout, _listed(rows, table))
-        increments.adjust_counts(transaction, layout, quality.tally(rows, {f"load.{table.name}": "count(*)"}))
-        return _listed(rows, table)
-
-    return in_parallel(transaction.spark, [partial(store, table) for table in returning])
-
-
-def _raw_orphans(transaction: Transaction, layout: Layout) -> DataFrame:
-    orphans = transaction.part(schema.QUARANTINE, layout.name).where("reason = 'orphan'")
-    parsed = orphans.select("row_no", F.inline(F.array(F.from_json("raw_record", layout.schema[1:]))))
-    return parsed.select(layout.schema.names)
-
-
-def _listed(rows: DataFrame, table: Table) -> DataFrame:
-    source = F.lit(quality.EXTRACT_OF_TABLE[table].name).alias("source")
-    described = source, "row_no", trimmed(table.key[0]).alias("record_key")
+    """Run the quarantined orphans through the load again: first those of the extracts, then those of updates."""
+    extracts = {table: quality.EXTRACT_OF_TABLE[table] for table in _CHILDREN}
+    orphans = repaired.replacing({layout: _raw_orphans(transaction, layout, layout) for layout in extracts.values()})
+    plan = LoadPlan(orphans)
+    stored = in_parallel(transaction.spark, [partial(_store, transaction, plan, *item) for item in extracts.items()])
+    listed = [_listed(rows, *item) for rows, item in zip(stored, extracts.items())]
+    for updates in (DELIVERIES, UPLOADS):
+        if updates.decisions in transaction:
+            late = orphans.replacing({updates.extract: _raw_orphans(transaction, updates.source, updates.extract)})
+            rows = _store(transaction, LoadPlan(late), updates.table, updates.source)
+            updates.admit(transaction, rows)
+            listed.append(_listed(rows, updates.table, updates.source))
+    return listed
+
+
+def _store(transaction: Transaction, plan: LoadPlan, table: Table, source: Layout) -> DataFrame:
+    """Move the rows that the plan accepts from the source's quarantine into the table, and return them."""
+    rows = stage(_accepted(transaction, plan, table).select("row_no", *table.columns))
+    transaction.upsert(table.name, rows.drop("row_no"), table.key)
+    increments.release(transaction, source, _listed(rows, table, source))
+    growth = quality.tally(rows, {f"load.{table.name}": "count(*)"})
+    increments.adjust_counts(transaction, quality.EXTRACT_OF_TABLE[table], growth)
+    return rows
+
+
+def _accepted(transaction: Transaction, plan: LoadPlan, table: Table) -> DataFrame:
+    """The plan sees only orphans, so rates and bursts must come from the warehouse."""
+    rows, rates = plan.screened(quality.EXTRACT_OF_TABLE[table]).accepted, transaction[schema.DIM_FX_RATES.name]
+    match table:
+        case schema.DIM_ACCOUNT:
+            return price_accounts(rows, rates)
+        case schema.FACT_LOANS:
+            return price_loans(rows, rates)
+        case schema.FACT_TRANSACTIONS:
+            postings, rules = stage(ledger.price_ledger(ledger.with_date_and_hour(rows), rates)), plan.policy.fraud
+            nearby = near(parseable_history(transaction), postings, ["account_id"], rules.burst_seconds, ["row_no"])
+            return fraud.with_labels(fraud.with_bursts(postings, fraud.find_bursts(nearby, rules)))
+    return rows
+
+
+def _raw_orphans(transaction: Transaction, source: Layout, layout: Layout) -> DataFrame:
+    orphans = transaction.part(schema.QUARANTINE, source.name).where("reason = 'orphan'")
+    return orphans.select("row_no", F.inline(F.array(F.from_json("raw_record", layout.schema[1:]))))
+
+
+def _listed(rows: DataFrame, table: Table, source: Layout) -> DataFrame:
+    described = F.lit(source.name).alias("source"), "row_no", trimmed(table.key[0]).alias("record_key")
     return rows.select(*described, "customer_id", F.expr(f"CAST({table.usd_column or 'NULL'} AS {USD}) AS value_usd"))

@@ -153,6 +153,23 @@ def test_readmitting_equals_loading_the_repaired_extract(spark, bank_dir, tmp_pa
     assert readmit(store, Extracts(spark, broken_dir)).isEmpty() and store.version() == version
 
 
+def test_delivered_orphans_are_readmitted_too(spark, tmp_path):
+    records = [",".join(layouts.LEDGER.headers), "T1,A1,2021-01-01T10:00,fee,5,USD,atm,,completed"]
+    folder = write_extracts(
+        tmp_path / "extracts",
+        core_customers=[{"cust_id": "C1", "pais": country} for country in ("Atlantis", "AR")],
+        core_accounts=[{"acc_num": "A1", "cust_id": "C1", "moneda": "USD"}],
+        ledger_deliveries=[{"file_name": "day.csv", "record_text": text} for text in records],
+    )
+    store = TableStore(spark, tmp_path / "warehouse")
+    for command in ("refresh", "update", "readmit"):
+        cli.main([command, folder, store.folder])
+    tables = store.snapshot()
+    assert tuples_of(tables[schema.FACT_TRANSACTIONS.name], "txn_id", "amount_usd") == [("T1", 5)]
+    assert tuples_of(stored_decisions(tables), "decision") == [("inserted",)] and tables[schema.QUARANTINE].isEmpty()
+    assert tables[schema.QUALITY_COUNTS].where("metric = 'fact_transactions'").first().value == 1
+
+
 def test_duplicate_customers_are_merged_along_chains(spark, bank_dir, warehouse, tmp_path):
     customers = by_key(bank_dir, schema.DIM_CUSTOMER)
     groups = {customer_id: {customer_id} for customer_id in customers}
