@@ -17,7 +17,7 @@ from tallyhouse.session import in_parallel
 from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.layouts import Layout
-from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.scratch import scratch_scope, stage
 from tallyhouse.sources.store import Snapshot, TableStore, Transaction
 
 # What must be present before the rows of an extract can be loaded.
@@ -78,7 +78,7 @@ EVERYTHING = Scope(schema.STAR, layouts.EXTRACTS)
 
 @dataclass(frozen=True)
 class Load:
-    """A finished load: the plan that it ran, with its shared steps stored, and the warehouse after it."""
+    """A finished load, which has freed its scratch space: its lazy plan, and the warehouse after it."""
 
     plan: LoadPlan
     tables: Snapshot
@@ -114,14 +114,14 @@ def load(extracts: Extracts, warehouse: TableStore, scope: Scope = EVERYTHING, p
     if policy.strict and (keys := [key for key in schema.FOREIGN_KEYS if key.child in scope.tables]):
         require_no_orphans(quality.key_checks(LoadPlan(extracts, policy), keys))
     is_full = scope == EVERYTHING
-    with warehouse.transaction(start_empty=is_full) as transaction:
-        plan = load_into(transaction, extracts, scope, policy)
+    with scratch_scope(extracts.spark), warehouse.transaction(start_empty=is_full) as transaction:
+        load_into(transaction, extracts, scope, policy)
         if is_full:
             require_sound_keys(transaction)
-    return Load(plan, warehouse.snapshot())
+    return Load(LoadPlan(extracts, policy), warehouse.snapshot())
 
 
-def load_into(transaction: Transaction, extracts: Extracts, scope: Scope, policy: Policy = DEFAULT) -> LoadPlan:
+def load_into(transaction: Transaction, extracts: Extracts, scope: Scope, policy: Policy = DEFAULT) -> None:
     """Write the scope as part of a larger transaction."""
     plan = LoadPlan(extracts, policy, keep=partial(_keep_step, transaction, scope))
     for table in scope.tables:
@@ -137,7 +137,6 @@ def load_into(transaction: Transaction, extracts: Extracts, scope: Scope, policy
         if record != schema.QUARANTINE or layout in quality.SCREENED_EXTRACTS
     ]
     in_parallel(extracts.spark, actions)
-    return plan
 
 
 def load_missing(extracts: Extracts, warehouse: TableStore, tables: Sequence[Table]) -> None:

@@ -26,13 +26,14 @@ def update(warehouse: TableStore, new_files: Extracts) -> list[Snapshot]:
 
     After a stop the job is simply run again: what was committed is recognised and skipped.
     """
-    states = []
-    for layout, apply in _JOB_OF_INPUT.items():
-        if layout in new_files:
-            apply(warehouse, new_files[layout], origin=new_files.folder)
-            states.append(warehouse.snapshot())
-    if not states:
+    present = [layout for layout in _JOB_OF_INPUT if layout in new_files]
+    if not present:
         raise ExtractError(f"{new_files.folder} has none of {', '.join(layout.name for layout in _JOB_OF_INPUT)}")
+    new_files.check(present)
+    states = []
+    for layout in present:
+        _JOB_OF_INPUT[layout](warehouse, new_files[layout], origin=new_files.folder)
+        states.append(warehouse.snapshot())
     return states
 
 
