@@ -9,6 +9,7 @@ anchor are extended together, so the work follows the number of seeds and not of
 ``min_words`` are merged into maximal repeats.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +34,8 @@ from tallyhouse.llm.kernels.arrays import (
     to_lists,
 )
 from tallyhouse.llm.kernels.text import Words
-from tallyhouse.llm.tasks import Columns, map_groups, map_slices, step
+from tallyhouse.llm.tasks import Columns, map_groups, map_partitions, map_slices, slices, step
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import stage
 
@@ -100,13 +102,15 @@ def _cut_rows(docs: DataFrame, min_words: int, max_together: int) -> DataFrame:
 def _maximal_repeats(texts: DataFrame, winnower: Winnower, max_together: int) -> DataFrame:
     seeds = _with_flanks(texts, _shared_seeds(texts, winnower, max_together), winnower)
     extended = map_groups(
-        seeds.where("windows IS NULL").drop("windows"),
+        seeds.where("end IS NULL").drop("end"),
         "anchor",
         [*KEY, "place"],
         lambda batch: _extend(batch, winnower),
         "id long, variant long, start int, end int",
     )
-    matches = extended.unionByName(_crowded_matches(seeds.where("windows IS NOT NULL"), winnower.window))
+    windows = seeds.where("end IS NOT NULL").selectExpr("anchor", *KEY, "place AS start", "end")
+    found = [extended, windows.where("anchor IS NULL"), _later_windows(windows.where("anchor IS NOT NULL"))]
+    matches = union_all(some.select(extended.columns) for some in found)
     in_text = "PARTITION BY id, variant ORDER BY start, end ROWS BETWEEN UNBOUNDED PRECEDING AND"
     opens = matches.selectExpr("*", f"start > max(end) OVER ({in_text} 1 PRECEDING) AS opens")
     numbered = opens.selectExpr("*", f"count_if(opens) OVER ({in_text} CURRENT ROW) AS repeat")
@@ -137,34 +141,51 @@ def _shared_seeds(texts: DataFrame, winnower: Winnower, max_together: int) -> Da
 def _with_flanks(texts: DataFrame, shared: DataFrame, winnower: Winnower) -> DataFrame:
     """Each shared seed with the words that its windows reach ``before`` and ``after`` it, nearest first.
 
-    A crowded seed has the fingerprints of those ``windows`` instead, and the place of the first.
+    Crowded seeds become windows from ``place`` to ``end`` instead, and are matched within their slice of texts at
+    once. Only the earliest window of each kind keeps an ``anchor``, its fingerprint; the rest are known repeats.
     """
 
-    def fetch(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"])
-        seeds = winnower.seeds(words)
-        is_shared, is_crowded = (_listed(words, batch[name])[seeds[1]] for name in ("shared", "crowded"))
-        anchors, places, first, last, crowded = (values[is_shared] for values in (*seeds, is_crowded))
-
-        before, after = np.where(crowded, 0, [places - first, last + winnower.slack - places])
-        leftwards = words.hashes[np.repeat(places - 1, before) - ranges(0, before)]
-        rightwards = words.hashes[ranges(places + winnower.anchor_words, after)]
-        grown = np.where(crowded, last - first + 1, 0)
-        windows = to_lists(words.window_hashes(winnower.window)[ranges(first, grown)].view(np.int64), bounds_of(grown))
-
-        text = words.text_of[places]
-        return (
-            anchors,
-            *(batch[name].take(text) for name in KEY),
-            np.where(crowded, first, places) - words.bounds[text],
-            to_lists(leftwards.view(np.int64), bounds_of(before)),
-            to_lists(rightwards.view(np.int64), bounds_of(after)),
-            pc.if_else(crowded, windows, None),
-        )
-
-    seed = "anchor long, id long, variant long, place int"
-    context = "before array<long>, after array<long>, windows array<long>"
-    return map_slices(texts.join(shared, KEY), fetch, f"{seed}, {context}")
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for part in (part for batch in batches for part in slices(batch)):
+            _, documents = distinct(chained(*(part[name].to_numpy().view(np.uint64) for name in KEY)))
+            part = part.filter(is_first(documents))
+            words, keys = Words(part["text"]), np.stack([part[name].to_numpy() for name in KEY])
+            anchors, *places = winnower.seeds(words)
+            is_shared, is_crowded = (_listed(words, part[name])[places[0]] for name in ("shared", "crowded"))
+            yield _flanked(words, keys, winnower, *(values[is_shared & ~is_crowded] for values in (anchors, *places)))
+            if is_crowded.any():
+                _, first, last = (values[is_crowded] for values in places)
+                yield from _combined_windows(words, keys, ranges(first, last - first + 1), winnower.window)
+
+    seed = "anchor long, id long, variant long, place int, end int, before array<long>, after array<long>"
+    return map_partitions(texts.join(shared, KEY), fetch, seed)
+
+
+def _flanked(words: Words, keys: np.ndarray, winnower: Winnower, *seeds: np.ndarray) -> Columns:
+    anchors, places, first, last = seeds
+    before, after, text = places - first, last + winnower.slack - places, words.text_of[places]
+    hashes = words.hashes.view(np.int64)
+    leftwards = to_lists(hashes[np.repeat(places - 1, before) - ranges(0, before)], bounds_of(before))
+    rightwards = to_lists(hashes[ranges(places + winnower.anchor_words, after)], bounds_of(after))
+    return anchors, *keys[:, text], places - words.bounds[text], pa.nulls(len(text)), leftwards, rightwards
+
+
+def _combined_windows(words: Words, keys: np.ndarray, starts: np.ndarray, window: int) -> Iterator[Columns]:
+    """The earliest window of each kind, and then the runs of all other windows."""
+    fingerprints, in_order = words.window_hashes(window)[starts], np.lexsort(keys[::-1, words.text_of[starts]])
+    is_earliest = np.empty(len(starts), bool)
+    is_earliest[in_order] = is_first(distinct(fingerprints[in_order])[1])
+
+    def spans(anchors, first: np.ndarray, windows) -> Columns:
+        text, no_flank = words.text_of[first], pa.nulls(len(first))
+        place = first - words.bounds[text]
+        return anchors, *keys[:, text], place, place + windows - 1 + window, no_flank, no_flank
+
+    yield spans(fingerprints[is_earliest], starts[is_earliest], 1)
+    repeats = starts[~is_earliest]
+    # This sum rises wherever a window is skipped or a new text begins.
+    runs = run_bounds(repeats - np.arange(len(repeats)) + words.text_of[repeats])
+    yield spans(pa.nulls(len(runs) - 1), repeats[runs[:-1]], np.diff(runs))
 
 
 def _listed(words: Words, lists: pa.Array) -> np.ndarray:
@@ -207,14 +228,12 @@ def _grown(seeds: pa.RecordBatch, side: str, steps: int) -> tuple[np.ndarray, li
     return reach, hashes
 
 
-def _crowded_matches(seeds: DataFrame, window: int) -> DataFrame:
-    """Every window of the crowded seeds but the earliest of its kind."""
-    exploded = seeds.selectExpr(*KEY, "place", "posexplode(windows) AS (shift, words)")
-    windows = exploded.selectExpr("words", *KEY, "place + shift AS start")
+def _later_windows(windows: DataFrame) -> DataFrame:
+    """Every window but the earliest with its fingerprint."""
     here = "struct(id, variant, start)"
-    earliest = windows.groupBy("words").agg(F.expr(f"min({here}) AS earliest"), F.expr("count(*) AS count"))
-    later = lookup(windows, stage(earliest.where("count > 1")), ["words"], "inner", ["id", "start"])
-    return later.where(f"{here} > earliest").selectExpr(*KEY, "start", f"start + {window} AS end")
+    earliest = windows.groupBy("anchor").agg(F.expr(f"min({here}) AS earliest"), F.expr("count(*) AS count"))
+    repeated = lookup(windows, stage(earliest.where("count > 1")), ["anchor"], "inner", ["id", "start"])
+    return repeated.where(f"{here} > earliest")
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:

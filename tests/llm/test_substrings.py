@@ -34,14 +34,15 @@ def test_equals_brute_force_however_anchors_are_split(spark, as_if_large, min_wo
         assert row["n_words"] - row["n_removed"] == len(plain.words_of(row["text"]))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("max_together", [512, 1])
+def test_odd_rows(spark, max_together):
     chance = random.Random(1)
     passage, short, twice, long_text = (prose(chance, count) for count in (20, 19, 30, 80_000))
     rows = [(1, None), (2, ""), (3, f"{passage} x {short}"), (4, f" Ä\n\n{passage}\ty  {short}\n"), (None, passage)]
     rows += [(5, passage.upper()), (6, twice), (6, twice), (7, f"{long_text} {passage}"), (8, "z " * 50_000)]
     docs = with_clashing_columns(documents(spark, rows))
 
-    found = rows_of(remove_repeats(docs))
+    found = rows_of(remove_repeats(docs, max_together=max_together))
     changed = {4: f" Ä\n\ny  {short}\n", None: "", 7: f"{long_text} ", 8: "z "}
     assert len(found) == len(rows) and kept_their_columns(found)
     assert all(row["text"] == (dict(rows) | changed)[row["doc_id"]] for row in found)
