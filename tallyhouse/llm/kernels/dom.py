@@ -3,7 +3,8 @@
 import json
 import re
 import zlib
-from collections import Counter
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -43,6 +44,11 @@ _ARTICLE_WORDS = frozenset("article content entry post story".split())
 # A class that starts with one of these, like "has-sidebar", describes what an element holds rather than what it is.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
+# These may wrap a whole article although they are a form or have a name such as "sidebar-right".
+_WRAPPING_TAGS = _BOX_TAGS | {"form"}
+# Fewer characters than this beside a headline are a site's motto rather than an article.
+_MIN_WRAPPED_CHARS = 100
+
 # Deeper elements count as part of their ancestor, and beyond this many children equal shapes always share a node.
 _MAX_DEPTH, _MAX_WIDTH = 100, 32
 
@@ -151,6 +157,25 @@ class _Reader(HTMLParser):
                 element.holds_text, element = True, element.parent
         self._parts, self._link_chars = [], 0
 
+    def free_article(self) -> None:
+        """If every headline lies in furniture, release one whose boxes hold more text than all that lies outside."""
+        chars, headlines = Counter(), []
+        for element, text, link_chars in self.blocks:
+            boxes = [step for step in element.lineage() if step.is_furniture]
+            if element.tag == "h1":
+                headlines.append(boxes)
+            else:
+                chars[boxes[0] if boxes else None] += len(text) - link_chars
+
+        def held_by(boxes: list[_Element]) -> int:
+            return sum(chars[box] for box in boxes)
+
+        wrapping = (boxes for boxes in headlines if all(box.tag in _WRAPPING_TAGS for box in boxes))
+        fullest = max(wrapping, key=held_by, default=[])
+        if all(headlines) and held_by(fullest) > max(chars[None], _MIN_WRAPPED_CHARS):
+            for box in fullest:
+                box.is_furniture = False
+
 
 def _style(attributes: dict) -> str:
     return (attributes.get("style") or "").replace(" ", "").lower()
@@ -171,6 +196,7 @@ def read_page(html: str) -> tuple[str, list[tuple[int, str, int]], int]:
     reader.feed(html)
     reader.close()
     reader.end_block()
+    reader.free_article()
     shape, _ = reader.root.fold()
     blocks, checksum = [], 0
     for element, text, link_chars in reader.blocks:
@@ -185,26 +211,30 @@ def match_trees(page: Shape, template: Shape) -> tuple[int, dict]:
     """Simple tree matching (Yang, 1991): the largest matching of nodes that keeps labels, parents and order.
 
     Returns its size and, for each matched child of the page, the template's child and the matching below them.
+    Only children with the same label are compared, so a page with thousands of named sections stays cheap.
     """
     if page[0] != template[0]:
         return 0, {}
-    pairs = [[match_trees(own, other) for other in template[1]] for own in page[1]]
-    best = [[0] * (len(template[1]) + 1)]
-    for row in pairs:
-        above, current = best[-1], [0]
-        for column, (size, _) in enumerate(row):
-            current.append(max(current[-1], above[column + 1], above[column] + size))
-        best.append(current)
-    matched, own, other = {}, len(page[1]), len(template[1])
-    while own and other:
-        if best[own][other] == best[own - 1][other]:
-            own -= 1
-        elif best[own][other] == best[own][other - 1]:
-            other -= 1
-        else:
-            own, other = own - 1, other - 1
-            matched[own] = other, pairs[own][other][1]
-    return best[-1][-1] + 1, matched
+    if page == template:
+        pairs = [match_trees(child, child) for child in page[1]]
+        return 1 + sum(size for size, _ in pairs), {own: (own, below) for own, (_, below) in enumerate(pairs)}
+    namesakes = defaultdict(list)
+    for other, child in enumerate(template[1]):
+        namesakes[child[0]].append(other)
+    # The best matchings so far by the last template child that they use. One that ends later must be larger.
+    ends, sizes, chains = [-1], [0], [None]
+    for own, child in enumerate(page[1]):
+        for other in reversed(namesakes[child[0]]):
+            size, below = match_trees(child, template[1][other])
+            before = bisect_left(ends, other) - 1
+            if (size := size + sizes[before]) > sizes[bisect_right(ends, other) - 1]:
+                beaten = slice(before + 1, bisect_right(sizes, size))
+                ends[beaten], sizes[beaten], chains[beaten] = [other], [size], [(chains[before], own, (other, below))]
+    matched, chain = {}, chains[-1]
+    while chain:
+        chain, own, match = chain
+        matched[own] = match
+    return sizes[-1] + 1, matched
 
 
 def slots_of(page: Shape, template: Shape) -> list[int]:

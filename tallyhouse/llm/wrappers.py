@@ -11,7 +11,7 @@ task ever gathers the pages of a host.
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import pyarrow as pa
@@ -128,16 +128,20 @@ def _slot_profiles(parsed: DataFrame, layouts: DataFrame, nodes: DataFrame) -> D
     return stage(profiles)
 
 
-@dataclass
+@dataclass(eq=False)
 class _Node:
     """A node outside furniture. Its ``weight`` is the varying, unlinked text per page in and below it."""
 
     number: int
-    tag: str
+    label: str
     profile: dict | None
     children: list["_Node"]
     weight: float
 
+    @property
+    def tag(self) -> str:
+        return self.label.split()[0]
+
     def subtree(self) -> Iterator["_Node"]:
         yield self
         for child in self.children:
@@ -154,7 +158,7 @@ def _weighed(shape: Shape, numbers: Iterator[int], profiles: dict[int, dict]) ->
         return None
     profile = profiles.get(number)
     own = (profile["varying_chars"] - profile["link_chars"]) / profile["slot_pages"] if profile else 0
-    return _Node(number, label.split()[0], profile, children, own + sum(child.weight for child in children))
+    return _Node(number, label, profile, children, own + sum(child.weight for child in children))
 
 
 def _article(root: _Node) -> _Node:
@@ -165,7 +169,29 @@ def _article(root: _Node) -> _Node:
             break
     while root.tag != "article" and (inner := _headline_box(root) or _dominant_box(root)):
         root = inner
-    return root
+    return root if root.tag == "article" else replace(root, children=_from_headline_to_body(root))
+
+
+def _from_headline_to_body(box: _Node) -> list[_Node]:
+    """The children without the small boxes before the headline, and without those after a box with most of the text."""
+    titled = [place for place, node in enumerate(box.children) if node.headline_weight()]
+    if len(titled) != 1:
+        return box.children
+    body = max(box.children[titled[0] :], key=lambda node: node.weight - node.headline_weight())
+    is_whole_body = _is_box(body) and 3 * body.weight > 2 * (box.weight - box.headline_weight())
+    last = box.children.index(body) if is_whole_body and not body.headline_weight() else len(box.children)
+    return [
+        node
+        for place, node in enumerate(box.children)
+        if titled[0] <= place <= last
+        or node.tag in _RUNNING_TEXT
+        or node.label == body.label and place > last
+        or 3 * node.weight >= box.weight
+    ]
+
+
+def _is_box(node: _Node) -> bool:
+    return bool(node.children) and node.tag not in _RUNNING_TEXT
 
 
 def _is_substantial(weight: float, whole: _Node) -> bool:
@@ -183,9 +209,8 @@ def _headline_box(parent: _Node) -> _Node | None:
 def _dominant_box(parent: _Node) -> _Node | None:
     """The child with over two thirds of the varying text, unless a headline or running text stands beside it."""
     *others, heaviest = sorted(parent.children, key=lambda node: node.weight) or [parent]
-    is_box = heaviest.children and heaviest.tag not in _RUNNING_TEXT
     has_company = any(node.weight and node.tag in _RUNNING_TEXT or node.headline_weight() for node in others)
-    return heaviest if is_box and not has_company and 3 * heaviest.weight > 2 * parent.weight else None
+    return heaviest if _is_box(heaviest) and not has_company and 3 * heaviest.weight > 2 * parent.weight else None
 
 
 def _holds_content(node: _Node, article: _Node) -> bool:

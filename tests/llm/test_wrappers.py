@@ -3,9 +3,11 @@
 import json
 import random
 from collections import Counter
+from itertools import count, product
 
 import pytest
 
+from tallyhouse.llm.kernels import dom
 from tallyhouse.llm.kernels.dom import match_trees, read_page, slots_of
 from tallyhouse.llm.tasks import small_table
 from tallyhouse.llm.wrappers import extract_main_text
@@ -30,6 +32,14 @@ LAYOUTS = {
         <footer>{noise}</footer>""",
     "wrapped": """<form><div class="page has-sidebar"><div class="sidebar">{noise}</div><main><h1>{title}</h1>
         <ul><li>{one}<li>{two}</ul><p hidden>{noise}</p></main></div></form>""",
+    "misnamed": """<div class=header><h1>Site</h1><p>{noise}</div><div class="layout sidebar-right">
+        <div class="post comments-open"><h1>{title}</h1><p>{one}<p>Please donate!<p>{two}</div>
+        <div class=comments><p>{one} {noise} {two}</div></div>""",
+    "form": """<form><div class=menu>{noise}</div><div><h1>{title}</h1><p>{one}<p>{two}</div>
+        <div class=footer>{noise}</div></form>""",
+    "split": """<div class=a>{noise}</div><div class=b><h1>{title}</h1></div><div class=c><p>{one}<p>{two}</div>
+        <div class=d><div class=e><p>{noise}</div></div>""",
+    "flat": """<div class=a>{noise}</div><h1>{title}</h1><p>{one}</p><section><p>{two}</section>""",
 }
 
 
@@ -39,10 +49,11 @@ def test_wrappers_find_the_article_in_every_layout(spark, as_if_large):
         parts = {name: prose(chance, words) for name, words in (("title", 4), ("one", 25), ("two", 20), ("noise", 5))}
         parts["advert"] = ("Buy now", "Try us")[number % 2]
         # Some pages have one more element, which shifts the place of all others.
-        banner = "<section class=flash>Closed on Sunday</section>" * (number < 8)
+        banner = "<section class=flash>Closed on Sunday</section>" * (number < len(LAYOUTS) + 3)
         pages.append((number, f"https://{host}.example/{number}", banner + LAYOUTS[host].format(**parts)))
         expected.append((number, "{title} {one} {two}".format(**parts)))
-    assert tuples_of(extract_main_text(small_table(spark, pages, PAGES)), "page_id", "text") == expected
+    found = tuples_of(extract_main_text(small_table(spark, pages, PAGES)), "page_id", "text")
+    assert found == expected, {pages[number][1].split("/")[2] for number, _ in set(found) ^ set(expected)}
 
 
 @pytest.mark.parametrize(
@@ -71,6 +82,45 @@ def test_tree_matching_keeps_order_and_prefers_the_larger_match():
     assert [root, *article] == slots_of(template, template)[:4] and len(set(slots)) == 6
 
 
+def random_shape(chance: random.Random, depth: int) -> tuple:
+    children = chance.randint(0, 4) if depth else 0
+    return chance.choice("ab"), tuple(random_shape(chance, depth - 1) for _ in range(children))
+
+
+def largest_matching(own: tuple, others: tuple) -> int:
+    """The best of all ways to match two rows of siblings in order."""
+    if not own or not others:
+        return 0
+    paired = 1 + largest_matching(own[0][1], others[0][1]) if own[0][0] == others[0][0] else 0
+    skipping = max(largest_matching(own[1:], others), largest_matching(own, others[1:]))
+    return max(skipping, paired + largest_matching(own[1:], others[1:]))
+
+
+def test_tree_matching_equals_brute_force():
+    def nodes_in(matched: dict) -> int:
+        places = [matched[own][0] for own in sorted(matched)]
+        assert places == sorted(set(places))
+        return 1 + sum(nodes_in(below) for _, below in matched.values())
+
+    chance = random.Random(3)
+    for _ in range(200):
+        page, template = (("body", random_shape(chance, 2)[1]) for _ in range(2))
+        size, matched = match_trees(page, template)
+        assert size == nodes_in(matched) == largest_matching((page,), (template,))
+
+
+def test_pages_with_very_many_sections_are_aligned_in_linearly_many_steps(monkeypatch):
+    names = ["".join(letters) for letters in product("abcdefgh", repeat=3)]
+    sections = [f"<section id={name}><p>text</section>" for name in names]
+    template, revision = (json.loads(read_page("".join(some))[0]) for some in (sections[1:], sections[:-1]))
+    thread = json.loads(read_page("".join(f"<div>{section}</div>" for section in sections))[0])
+    calls = count()
+    monkeypatch.setattr(dom, "match_trees", lambda *trees: (next(calls), match_trees(*trees))[1])
+    assert slots_of(revision, template)[3:] == slots_of(template, template)[1:-2]
+    assert len(set(slots_of(thread, thread))) == 1 + 3 * len(names)
+    assert next(calls) < 10 * len(names)
+
+
 def test_odd_rows(spark):
     long_text = prose(random.Random(2), 60_000)
     story = "<div class=ad>{}</div><article><h1>Same</h1><p>A story that every copy tells.</p><p>{}</p></article>"
