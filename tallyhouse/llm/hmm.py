@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,7 @@ from tallyhouse.llm.kernels.arrays import (
 )
 from tallyhouse.llm.kernels.markov import HiddenMarkov
 from tallyhouse.llm.kernels.text import Words
+from tallyhouse.llm.model_files import load_model, save_model
 from tallyhouse.llm.tasks import Columns, gathered, map_partitions, map_slices, slices, step, workspace
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.scratch import stage
@@ -101,6 +102,18 @@ class HmmLanguageModel:
         }
         return unwrapped(whole.withColumns(scores), "n_tokens", "n_known", "base_score", "score").drop("text")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder. Its vocabulary stays a table, and so outlasts the application."""
+        self.counts.write.parquet(f"{folder}/vocabulary")
+        settings = {"train_tokens": self.train_tokens, "vocabulary_size": self.vocabulary_size}
+        save_model(spark, folder, "hidden Markov model", settings, **vars(self.markov), **vars(self.frequent))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "HmmLanguageModel":
+        settings, arrays = load_model(spark, folder, "hidden Markov model")
+        markov = HiddenMarkov(*map(arrays.pop, ("initial", "transitions", "emissions")))
+        return cls(markov, _FrequentTokens(**arrays), spark.read.parquet(f"{folder}/vocabulary"), **settings)
+
 
 def train_hmm(
     docs: DataFrame,

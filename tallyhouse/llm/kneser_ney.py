@@ -10,12 +10,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.counting import count_byte_ngrams, frequency_cutoffs, label_totals, with_label_values
 from tallyhouse.llm.kernels.arrays import chained, distinct, find, row_sums, scramble
 from tallyhouse.llm.kernels.text import byte_ngrams
+from tallyhouse.llm.model_files import load_model, save_model
 from tallyhouse.llm.tasks import step, workspace
 from tallyhouse.operators.frames import union_all
 
@@ -38,6 +39,9 @@ class HashArray:
     def __getitem__(self, hashes: np.ndarray) -> np.ndarray:
         return self._values[find(self._hashes, hashes)]
 
+    def entries(self) -> np.ndarray:
+        return np.rec.fromarrays([self._hashes, self._values[:-1]], names="hash, value")
+
 
 def _hashes(language, length, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of a language's n-grams of ``length`` bytes, and of their contexts."""
@@ -76,6 +80,18 @@ class KneserNey:
             bits[chosen] = row_sums(surprise[places], bounds) / np.diff(bounds)
         return bits
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder."""
+        settings = {"order": self.order, "languages": self.languages}
+        tables = {"shares": self.shares.entries(), "backoffs": self.backoffs.entries()}
+        save_model(spark, folder, "Kneser-Ney model", settings, **tables)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KneserNey":
+        settings, tables = load_model(spark, folder, "Kneser-Ney model")
+        shares, backoffs = ((tables[name]["hash"], tables[name]["value"]) for name in ("shares", "backoffs"))
+        return cls(**settings, shares=HashArray(*shares, 0.0), backoffs=HashArray(*backoffs, 1.0))
+
 
 def fit_kneser_ney(docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000) -> KneserNey:
     """Count every ``text`` under its ``lang``.

@@ -10,13 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.counting import count_byte_ngrams, label_totals, with_label_values
 from tallyhouse.llm.documents import unwrapped, wrapped
 from tallyhouse.llm.kernels.arrays import distinct, owners, scramble
 from tallyhouse.llm.kernels.text import byte_ngrams
+from tallyhouse.llm.model_files import load_model, save_model
 from tallyhouse.llm.tasks import Columns, map_partitions, map_slices, workspace
 
 UNDETERMINED = "und"
@@ -69,6 +70,16 @@ class LanguageFilters:
         decided = map_slices(rows, decide, "lang_pred string, score double", keep=["row", "text"])
         return unwrapped(decided, "lang_pred", "score")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the filters into a new folder."""
+        settings = {"languages": self.languages, "order": self.order}
+        save_model(spark, folder, "language filters", settings, masks=self.masks)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageFilters":
+        settings, arrays = load_model(spark, folder, "language filters")
+        return cls(**settings, **arrays)
+
     def _hit_rates(self, texts: pa.Array) -> np.ndarray:
         """The share of each text's n-grams that each language's filter accepts."""
         ngrams, bounds = byte_ngrams(texts, self.order)

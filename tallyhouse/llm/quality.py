@@ -8,13 +8,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import unwrapped, wrapped
 from tallyhouse.llm.kernels.arrays import GOLDEN, row_counts, row_sums, run_bounds
 from tallyhouse.llm.kernels.text import Words
 from tallyhouse.llm.kneser_ney import KneserNey, fit_kneser_ney, language_of
+from tallyhouse.llm.model_files import load_model, save_model
 from tallyhouse.llm.tasks import Columns, map_slices
 
 SYMBOLS = b"#*$%&|<>"
@@ -68,6 +69,17 @@ class QualityRules:
         """The rows that :meth:`assess` keeps, unchanged."""
         return unwrapped(self._judged(docs).where("kept"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model, bands and thresholds into a new folder, so that later documents meet the same standard."""
+        self.model.save(spark, f"{folder}/ngrams")
+        settings = {name: value for name, value in vars(self).items() if name != "model"}
+        save_model(spark, folder, "quality rules", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityRules":
+        settings, _ = load_model(spark, folder, "quality rules")
+        return cls(KneserNey.load(spark, f"{folder}/ngrams"), **settings)
+
     def _judged(self, docs: DataFrame) -> DataFrame:
         return map_slices(wrapped(docs, language_of()), self._judge, _FINDINGS, keep=["row", "text"])
 

@@ -9,6 +9,7 @@ Nothing is collected but the files, the shards and the transfers between them.
 """
 
 import heapq
+import json
 from collections import Counter
 from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -25,6 +26,7 @@ from tallyhouse.llm.flow import SINK, SOURCE, Network
 from tallyhouse.llm.kernels.arrays import run_bounds
 from tallyhouse.llm.tasks import Columns, map_groups, small_table, workspace
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import stage
 
 # A file is cut into this many blocks for each new shard that it could fill, and once more.
@@ -68,6 +70,17 @@ class Shards:
         files = _files_of(table, F.lit(0))
         return cls(spark, table.schema, [file._replace(shard=number) for number, file in enumerate(files)])
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Shards":
+        """The shards that :meth:`save` listed."""
+        listed = json.loads(Location(spark, path).read_text())
+        return cls(spark, StructType.fromJson(listed["schema"]), [ShardFile(**file) for file in listed["files"]])
+
+    def save(self, path: str) -> None:
+        """List the files in a new JSON file. After a resharding nothing else tells which old files still count."""
+        listed = {"schema": self.schema.jsonValue(), "files": [file._asdict() for file in self.files]}
+        Location(self.spark, path).create_text(json.dumps(listed))
+
     def read(self) -> DataFrame:
         """All rows with their ``shard`` and their ``slot`` in it, from 0. These replace columns of those names."""
         filled, places = Counter(), []
