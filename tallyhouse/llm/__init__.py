@@ -2,8 +2,8 @@
 
 They take a table of documents with an integer ``doc_id`` and a ``text``, and where stated ``lang`` or
 ``source``. Spark partitions, counts and joins; inside a task, NumPy works on about a megabyte of text at
-a time. Words and word sequences are compared by 64-bit fingerprints. Nothing else in the library depends
-on this package.
+a time. Words and word sequences are compared by 64-bit fingerprints. Further columns may have any type that
+Spark converts to Arrow, which leaves out year-month intervals. Nothing else in the library depends on this package.
 """
 
 import sys
