@@ -28,6 +28,11 @@ DELETED = "_deleted"
 # Once a table has this many sets of changes, the next upsert folds them into one.
 MAX_CHANGE_SETS = 8
 
+# This many appended folders are folded into one, and as many of those again. However long a stream runs, a table
+# has only logarithmically many folders, and a row is rewritten only logarithmically often.
+FOLDERS_PER_FOLD = 16
+_FOLDED = "-f"
+
 
 class Snapshot:
     """The tables as of one commit."""
@@ -130,6 +135,7 @@ class Transaction(Snapshot):
         """Add ``rows`` to the table, and return just them as stored."""
         folder = self._write(name, rows)
         self.declare(name, rows.schema)["parts"].setdefault(part, []).append(folder)
+        self._fold_appends(name, part)
         return self._read([folder], rows.schema)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -172,8 +178,20 @@ class Transaction(Snapshot):
         """Record, atomically with the writes, that they include this batch of the feed."""
         self._manifest["feeds"][feed] = batch
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"data/{name}/{uuid.uuid4().hex}"
+    def _fold_appends(self, name: str, part: str) -> None:
+        """Fold the newest folders while they were all folded equally often. The first, often a full load, stays."""
+        entry = self._tables[name]
+        folders = entry["parts"][part]
+        while len(folders) > FOLDERS_PER_FOLD:
+            newest = folders[-FOLDERS_PER_FOLD:]
+            folds = {folder.rpartition("/")[2].count(_FOLDED) for folder in newest}
+            if len(folds) > 1:
+                return
+            rows = self._read(newest, StructType.fromJson(entry["schema"]))
+            folders[-FOLDERS_PER_FOLD:] = [self._write(name, rows, folds.pop() + 1)]
+
+    def _write(self, name: str, rows: DataFrame, folds: int = 0) -> str:
+        folder = f"data/{name}/{uuid.uuid4().hex}{_FOLDED * folds}"
         rows.write.parquet(f"{self._root.path}/{folder}")
         return folder
 
@@ -185,11 +203,18 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder) if folder else scratch_folder(spark, "store").path
         self._root = Location(spark, self.folder)
+        self._last_seen = 0
 
     def version(self) -> int:
-        """The number of the latest commit, 0 if there is none."""
-        commits = [name.removesuffix(".json") for name in (self._root / "commits").names() if name.endswith(".json")]
-        return max(map(int, commits), default=0)
+        """The number of the latest commit, 0 if there is none. Once one is known, only its successors are sought."""
+        version = self._last_seen
+        if not self._commit_file(version).exists():
+            names = (self._root / "commits").names()
+            version = max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        while self._commit_file(version + 1).exists():
+            version += 1
+        self._last_seen = version
+        return version
 
     def snapshot(self) -> Snapshot:
         """The latest committed tables. Later commits do not affect it."""

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyhouse.session import in_parallel
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.scratch import scratch_scope, stage
 from tallyhouse.sources.store import DELETED, MAX_CHANGE_SETS, TableStore
 from tests.support import tuples_of
@@ -63,6 +64,27 @@ def test_upserts_survive_folding_and_compaction(spark, store):
     assert len({os.path.dirname(path) for path in store.snapshot()["items"].inputFiles()}) == 1
 
 
+def test_a_long_run_of_appends_leaves_few_folders_and_never_rewrites_the_first(spark, store):
+    def folders() -> set[str]:
+        return {os.path.dirname(path) for path in store.snapshot()["items"].inputFiles()}
+
+    loaded = folders()
+    for key in range(3, 36):
+        with store.transaction() as transaction:
+            added = transaction.append("items", spark.range(key, key + 1, 1, 1).selectExpr("id", "'new' AS value"))
+        assert [row.id for row in added.collect()] == [key]
+    assert tuples_of(store.snapshot()["items"], "id") == [(key,) for key in range(36)]
+    assert loaded < folders() and len(folders()) == 4
+
+
+def test_commits_are_listed_once_and_those_of_other_jobs_are_still_seen(spark, store, monkeypatch):
+    assert store.version() == 1
+    for name in ("second", "third"):
+        TableStore(spark, store.folder).replace(name, spark.range(1))
+    monkeypatch.setattr(Location, "names", lambda _: pytest.fail("The commits were listed again."))
+    assert list(store.snapshot()) == ["items", "second", "third"]
+
+
 def test_parts_of_a_table_are_replaced_separately(spark, store):
     for part, start in (("a", 0), ("b", 10), ("a", 20)):
         with store.transaction() as transaction:
