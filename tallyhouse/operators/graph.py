@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import top_per_key
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.lookup import lookup, repeated_lookup
+from tallyhouse.operators.lookup import fits_broadcast, lookup, repeated_lookup
 from tallyhouse.operators.ordered import OrderedBlocks
 from tallyhouse.sources.scratch import stage
 
 # Most searches end within this many steps, so shortcuts are not worth building before then.
 PLAIN_STEPS = 12
 
+# A search merges its stored frontiers once there are more than this, which keeps each step's plan small.
+MAX_FRONTIERS = 16
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of the undirected edges ``(source, target)``.
@@ -53,24 +56,41 @@ def earliest_arrivals(moves: DataFrame, starts: DataFrame, plain_steps: int = PL
 
     ``starts`` are ``(node, reached)`` too. A stored move ``(source, target, t)`` can be taken if its
     source was reached at or before ``t``. Each step follows the moves of the nodes whose time has just
-    improved, and the search ends only when none has. A search that outlasts ``plain_steps`` also
-    takes shortcuts of doubling length, so a long chain does not cost a step per move.
+    improved and writes only the next such frontier, and the search ends when that is empty. A search that
+    outlasts ``plain_steps`` also takes shortcuts of doubling length, so a long chain does not cost a step per move.
     """
-    known = stage(starts.groupBy("node").agg(F.min("reached").alias("reached"), F.lit(True).alias("improved")))
+    frontier = stage(_earliest([starts]))
+    found = [frontier]
     shortcuts = chain(repeat(None, plain_steps), _relays(moves))
     with repeated_lookup(moves, ["source"], row_id=["target", "t"]) as moves_from:
-        while not (frontier := known.where("improved")).isEmpty():
+        while not frontier.isEmpty():
+            if len(found) > MAX_FRONTIERS:
+                found = [stage(_earliest(found))]
+            known = union_all(found)
             routes = moves_from(frontier.selectExpr("node AS source", "reached")).selectExpr("*", "t AS arrived")
             if (paths := next(shortcuts)) is not None:
                 sources = known.selectExpr("node AS source", "reached")
                 routes = union_all([routes, lookup(paths, sources, ["source"], "inner", ["target", "arrived"])])
             arrivals = routes.where("t >= reached").selectExpr("target AS node", "arrived")
-            best = union_all([known, arrivals]).groupBy("node").agg(
-                F.expr("least(min(reached), min(arrived)) AS reached"),
-                F.expr("min(reached) IS NULL OR min(arrived) < min(reached) AS improved"),
-            )
-            known = stage(best)
-    return known.drop("improved")
+            frontier = stage(_improvements(known, arrivals))
+            found.append(frontier)
+    return stage(_earliest(found))
+
+
+def _earliest(found: list[DataFrame]) -> DataFrame:
+    return union_all(found).groupBy("node").agg(F.min("reached").alias("reached"))
+
+
+def _improvements(known: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The nodes that ``arrivals`` reach sooner than was ``known``. A few arrivals do not shuffle many known nodes."""
+    if not fits_broadcast(known):
+        arrivals = stage(arrivals.groupBy("node").agg(F.min("arrived").alias("arrived")))
+        if fits_broadcast(arrivals):
+            known = known.join(F.broadcast(arrivals), "node", "left_semi")
+    best = union_all([known, arrivals]).groupBy("node").agg(
+        F.expr("min(reached) AS before"), F.expr("min(arrived) AS reached")
+    )
+    return best.where("before IS NULL OR reached < before").select("node", "reached")
 
 
 def _relays(moves: DataFrame) -> Iterator[DataFrame]:

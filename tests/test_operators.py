@@ -173,3 +173,12 @@ def test_earliest_arrivals_take_shortcuts_along_a_long_chain(spark, monkeypatch,
     reached = earliest_arrivals(stored, spark.createDataFrame([(0, 0)], "node int, reached bigint"), plain_steps=0)
     assert dict(reached.collect()) == expected
     assert 550 in expected and counted_stage.call_count < 100
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_step_of_earliest_arrivals_writes_only_what_it_improves(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr("tallyhouse.operators.graph.stage", lambda rows: written.append(stage(rows)) or written[-1])
+    moves = stage(spark.range(999, 1003).selectExpr("id AS source", "id + 1 AS target", "id AS t"))
+    assert earliest_arrivals(moves, spark.range(1000).selectExpr("id AS node", "0L AS reached")).count() == 1004
+    assert sum(rows.count() > 10 for rows in written) <= 2
