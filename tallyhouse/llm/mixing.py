@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.counting import label_totals, with_label_values
 from tallyhouse.llm.documents import unwrapped, wrapped
-from tallyhouse.llm.kernels.arrays import GOLDEN
+from tallyhouse.llm.kernels.arrays import GOLDEN, bounds_of, owners, ranges, to_binary
 from tallyhouse.llm.kernels.text import Words
 from tallyhouse.llm.tasks import Columns, map_partitions, map_slices, step
 from tallyhouse.operators.ordered import OrderedBlocks
 
 Source = str | None
 
+_PIECES = "slot long, offset long, epoch int, start long, length long, doc_id long, source string, text string"
+
 
 @dataclass(frozen=True)
 class Mixture:
@@ -39,6 +41,7 @@ class Mixture:
     schedule: DataFrame
     sizes: Mapping[Source, int]
     targets: Mapping[Source, Fraction]
+    has_text: bool
 
     def usage(self) -> DataFrame:
         """Every input row with ``size``, ``source_size``, its source's ``target`` and the words ``taken`` from it."""
@@ -54,6 +57,19 @@ class Mixture:
         opening = r"regexp_extract(text, concat(r'^(?:\s*+\S++){', words, '}+'), 0)"
         return unwrapped(copies.withColumn("text", F.expr(f"if(words < size, {opening}, text)")))
 
+    def pieces(self) -> DataFrame:
+        """The schedule with each piece's ``doc_id``, ``source`` and ``text`` in place of its ``entry``.
+
+        A piece runs from its first word to its last, with the white space between them as it was. A text is
+        shuffled once however many blocks it spans. Other columns are left out.
+        """
+        if not self.has_text:
+            raise ValueError("This mixture was made without keep_text.")
+        cut = F.struct("slot", "offset", "epoch", "start", "length")
+        cuts = self.schedule.groupBy("entry").agg(F.collect_list(cut).alias("cuts"))
+        texts = self.entries.selectExpr("entry", "bigint(row.doc_id) AS doc_id", "source", "text")
+        return map_slices(texts.join(cuts, "entry"), _cut_pieces, _PIECES)
+
     def _with_taken(self) -> DataFrame:
         taken = self.schedule.groupBy("entry").agg(F.sum("length").alias("taken"))
         return self.entries.join(taken, "entry", "left").withColumn("taken", F.zeroifnull("taken"))
@@ -84,7 +100,7 @@ def mix_sources(
     weights = dict(zip(sizes, weights(list(sizes)))) if callable(weights) else weights
     targets = capped_targets(sizes, weights, Fraction(scale) * sum(sizes.values()), Fraction(max_epochs))
     wanted = {source: round(target) for source, target in targets.items()}
-    return Mixture(entries, _schedule(entries, sizes, wanted, block_words, seed), sizes, targets)
+    return Mixture(entries, _schedule(entries, sizes, wanted, block_words, seed), sizes, targets, keep_text)
 
 
 def capped_targets(
@@ -139,6 +155,15 @@ def _blocks(entries: DataFrame, block_words: int, seed: int) -> DataFrame:
     return pieces.withColumns({"offset": start - block_start, "start": start - F.col("first"), "length": stop - start})
 
 
+def _cut_pieces(batch: pa.RecordBatch) -> Columns:
+    words, cuts = Words(batch["text"]), batch["cuts"].flatten()
+    doc = owners(batch["cuts"].value_lengths().to_numpy())
+    first = words.bounds[doc] + cuts.field("start").to_numpy()
+    sizes = words.ends[first + cuts.field("length").to_numpy() - 1] - words.starts[first]
+    texts = to_binary(words.texts.bytes[ranges(words.starts[first], sizes)], bounds_of(sizes))
+    return *cuts.flatten(), batch["doc_id"].take(doc), batch["source"].take(doc), texts
+
+
 def _ranked_slots(spark: SparkSession, blocks: list[int]) -> DataFrame:
     """``(slot, queue, block)``: each slot's queue, and its rank among that queue's slots.
 

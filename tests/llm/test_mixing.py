@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from dataclasses import replace
 from fractions import Fraction
 
 import pytest
@@ -59,3 +60,24 @@ def test_odd_rows(spark):
 def test_empty_table(spark):
     mixture = mix_sources(documents(spark, []), {})
     assert mixture.usage().isEmpty() and mixture.documents().isEmpty()
+
+
+def test_pieces_fill_equal_blocks_and_join_up_to_the_mixed_documents(spark):
+    chance = random.Random(7)
+    rows = [(n, f" {prose(chance, chance.randint(0, 90), 'cc')}\n", None, ("a", None)[n % 2]) for n in range(40)]
+    rows += [(40, None), (None, "two\t\r\n words"), (41, prose(chance, 5000), None, "a")]
+    mixture = mix_sources(documents(spark, rows), {"a": 1, None: 1}, scale=1.5, block_words=64)
+    pieces = rows_of(mixture.pieces().orderBy("slot", "offset"))
+
+    filled, visits = Counter(), {}
+    for piece in pieces:
+        so_far = visits.setdefault((piece["doc_id"], piece["epoch"]), [])
+        assert piece["offset"] == filled[piece["slot"], piece["source"]] and piece["start"] == len(so_far)
+        assert any(piece["text"] in row[1] for row in rows if row[0] == piece["doc_id"])
+        so_far += piece["text"].split()
+        filled[piece["slot"], piece["source"]] += piece["length"]
+    assert sum(words != 64 for words in filled.values()) <= 2
+    mixed = Counter((row["doc_id"], *row["text"].split()) for row in rows_of(mixture.documents()))
+    assert Counter((doc_id, *words) for (doc_id, _), words in visits.items()) == mixed
+    with pytest.raises(ValueError, match="keep_text"):
+        replace(mixture, has_text=False).pieces()
