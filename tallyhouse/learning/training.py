@@ -7,10 +7,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.ordered import OrderedBlocks
 from tallyhouse.sources.scratch import stage
 from tallyhouse.sources.store import TableStore
 
@@ -73,8 +74,8 @@ class ModelRegistry:
 def area_under_roc(rows: DataFrame, scorers: Sequence[str]) -> DataFrame:
     """How well each score column ranks true ``label`` rows above false ones, ties counting half.
 
-    It is computed from a histogram of the scores, so they should be rounded or few. It is null
-    unless both labels occur.
+    It is computed from a histogram of the scores, which many tasks share however many levels it has. It is
+    null unless both labels occur.
     """
     scores = rows.unpivot("label", [F.col(name).cast("double").alias(name) for name in scorers], "scorer", "level")
     every_scorer = rows.sparkSession.range(1).select(F.explode(F.lit(list(scorers))).alias("scorer"))
@@ -82,8 +83,9 @@ def area_under_roc(rows: DataFrame, scorers: Sequence[str]) -> DataFrame:
         F.expr("CAST(count_if(label) AS DOUBLE) AS positives"),
         F.expr("CAST(count_if(NOT label) AS DOUBLE) AS negatives"),
     )
-    beaten = F.sum("negatives").over(Window.partitionBy("scorer").orderBy("level")) - F.expr("negatives / 2")
-    return levels.withColumn("beaten", beaten).groupBy("scorer").agg(
+    rising = OrderedBlocks(["scorer"], ["level"])
+    ranked = rising.with_running_total(rising.split(levels), F.col("negatives"), "so_far", "all_negatives")
+    return ranked.withColumn("beaten", F.expr("so_far - negatives / 2")).groupBy("scorer").agg(
         F.expr("'area_under_roc' AS metric"),
         F.expr("try_divide(sum(positives * beaten), sum(positives) * sum(negatives)) AS value"),
         F.expr("CAST(sum(positives + negatives) AS BIGINT) AS test_rows"),

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
+from tallyhouse.learning import training
 from tallyhouse.learning.segments import SEGMENT_CENTRES, SHARES
 from tallyhouse.learning.ticket_categories import CATEGORIES
 from tallyhouse.learning.training import MODEL_QUALITY, ModelRegistry, learn_probability
@@ -46,6 +47,15 @@ def test_scores_beat_their_baseline(spark, large_sample_dir, tmp_path, query, ma
     assert PipelineModel.load(reported["score"]["model_path"]).stages
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_area_is_exact_when_many_tasks_share_the_levels(spark):
+    rows = spark.range(3000).selectExpr("id % 7 * 400 < id AS label", "id DIV 2 AS fine", "id DIV 2000 AS coarse")
+    areas = dict(tuples_of(training.area_under_roc(rows, ["fine", "coarse"]), "scorer", "value"))
+    expected = {name: area_under_roc(rows.select("label", name).collect()) for name in ("fine", "coarse")}
+    assert areas == pytest.approx(expected)
+    assert tuples_of(training.area_under_roc(rows.limit(0), ["fine"]), "value", "test_rows") == [(None, 0)]
+
+
 def test_verdicts_of_the_test_period_change_no_score(spark, bank_dir, tmp_path):
     scored = {row["txn_id"]: row for row in rows_of(learning.learn_fraud_score(spark, bank_dir))}
     verdicts = {row["id"]: row["confirmed"] for row in sql_rows(bank_dir, "verdicts")}
