@@ -5,6 +5,7 @@ The model is then two sorted arrays of hashes with their values, which a task se
 predicts bytes rather than words, so it needs no tokenizer and no word is unknown to it.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.counting import count_byte_ngrams, frequency_cutoffs, label_totals, with_label_values
+from tallyhouse.llm.copies import FULL_WEIGHT
+from tallyhouse.llm.counting import frequency_cutoffs, label_totals, tallies, with_label_values
 from tallyhouse.llm.kernels.arrays import chained, distinct, find, row_sums, scramble
 from tallyhouse.llm.kernels.text import byte_ngrams
 from tallyhouse.llm.model_files import load_model, save_model
-from tallyhouse.llm.tasks import step, workspace
+from tallyhouse.llm.tasks import Columns, map_partitions, slices, step, workspace
 from tallyhouse.operators.frames import union_all
 
 
@@ -93,14 +95,16 @@ class KneserNey:
         return cls(**settings, shares=HashArray(*shares, 0.0), backoffs=HashArray(*backoffs, 1.0))
 
 
-def fit_kneser_ney(docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000) -> KneserNey:
-    """Count every ``text`` under its ``lang``.
+def fit_kneser_ney(
+    docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000, weight: str | None = None
+) -> KneserNey:
+    """Count every ``text`` under its ``lang``: in full, or by the column ``weight`` in parts of ``FULL_WEIGHT``.
 
     If there are more than ``max_ngrams`` n-grams, the rarest are not stored. They still count in every
     total and discount, and their probability passes to the back-off, so each distribution sums to 1.
     """
     with workspace(docs.sparkSession):
-        counts = count_byte_ngrams(docs.select(language_of(), F.col("text").cast("string")), order)
+        counts = _weighted_counts(docs, order, weight)
         languages = list(label_totals(counts, "lang", "occurrences"))
         numbered = with_label_values(counts, "lang", zip(languages, range(len(languages))), "language long")
         ngrams = _adjusted_counts(numbered, order)
@@ -111,6 +115,33 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4, max_ngrams: int = 2_000_000)
     return KneserNey(order, languages, HashArray(of_ngrams, share, 0.0), HashArray(of_contexts, backoff, 1.0))
 
 
+@step
+def _weighted_counts(docs: DataFrame, order: int, weight: str | None) -> DataFrame:
+    """``(lang, ngram, occurrences)``. Discounts go by whole counts, so they are rounded, but never to 0."""
+    if not 1 <= order <= 7:
+        raise ValueError("An n-gram must have from 1 to 7 bytes.")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (
+            ((lang, amount), byte_ngrams(part["text"], order)[0])
+            for batch in batches
+            for lang, of_language in _split(batch, "lang")
+            for amount, of_weight in _split(of_language, "weight")
+            for part in slices(of_weight)
+        )
+        for (lang, amount), ngrams, occurrences in tallies(parts):
+            yield pa.repeat(lang, len(ngrams)), ngrams, occurrences * amount
+
+    texts = docs.select(language_of(), F.col("text").cast("string"), F.expr(f"{weight or FULL_WEIGHT} AS weight"))
+    partial = map_partitions(texts, count, "lang string, ngram long, weight long")
+    rounded = f"greatest((sum(weight) + {FULL_WEIGHT // 2}) DIV {FULL_WEIGHT}, 1) AS occurrences"
+    return partial.groupBy("lang", "ngram").agg(F.expr(rounded))
+
+
+def _split(batch: pa.RecordBatch, by: str) -> Iterator[tuple[str | int, pa.RecordBatch]]:
+    return ((value.as_py(), batch.filter(pc.equal(batch[by], value))) for value in batch[by].unique())
+
+
 @step
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     """N-grams of every length. ``count`` is the occurrences of the longest, and else the distinct bytes before."""

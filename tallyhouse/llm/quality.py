@@ -11,12 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.copies import copy_weights, once_each, text_digest
 from tallyhouse.llm.documents import unwrapped, wrapped
 from tallyhouse.llm.kernels.arrays import GOLDEN, row_counts, row_sums, run_bounds
 from tallyhouse.llm.kernels.text import Words
 from tallyhouse.llm.kneser_ney import KneserNey, fit_kneser_ney, language_of
 from tallyhouse.llm.model_files import load_model, save_model
-from tallyhouse.llm.tasks import Columns, map_slices
+from tallyhouse.llm.tasks import Columns, map_slices, workspace
+from tallyhouse.sources.scratch import stage
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -27,7 +29,7 @@ BYTES_PER_MARK = 50
 # The mean surprise of a shorter text is noisier, so its band widens with the root of the shortfall.
 STEADY_BYTES = 1500
 
-# The least distance between quartiles, in bits per byte, so that a flood of copies cannot close a band.
+# The least distance between quartiles, in bits per byte, so that a few like texts cannot close a band.
 MIN_SPREAD = 0.03
 
 _FINDINGS = """
@@ -105,18 +107,25 @@ def fit_quality_rules(docs: DataFrame, model: KneserNey | None = None, **thresho
 
     Without a ``model`` of trusted text, one is trained on every document that is not dense with symbols. A model
     that had learned the corpus's common kinds of junk would not be surprised by them.
+
+    In the model and the quartiles alike, equal texts count once and near copies share the weight of one text.
+    Otherwise a large group of copies would be learned by heart, become a quartile and open the band to junk.
     """
+    texts = docs.select(language_of(), F.col("text").cast("string")).select("*", text_digest())
+    weights = copy_weights(texts)
     marks = F.regexp_count("text", F.lit(f"[!{SYMBOLS.decode()}]"))
-    model = model or fit_kneser_ney(docs.where(marks * BYTES_PER_MARK <= F.octet_length("text")))
-    texts = docs.select(language_of(), F.col("text").cast("string")).where("text != ''")
+    prose = texts.where(marks * BYTES_PER_MARK <= F.octet_length("text"))
+    model = model or fit_kneser_ney(once_each(prose, weights), weight="weight")
 
     def score(batch: pa.RecordBatch) -> Columns:
         return [model.bits_per_byte(batch["lang"], batch["text"]).round(3)]
 
     # Rounding bounds the values that an exact percentile must hold to some thousands per language.
-    scored = map_slices(texts, score, "bits double", keep=["lang"])
-    quartiles = scored.groupBy("lang").agg(F.percentile("bits", [0.25, 0.75]))
-    return QualityRules(model, dict(quartiles.collect()), **thresholds)
+    scored = map_slices(texts.where("text != ''"), score, "bits double", keep=["lang", "digest"])
+    with workspace(docs.sparkSession):
+        by_language = once_each(stage(scored), weights).groupBy("lang")
+        quartiles = by_language.agg(F.percentile("bits", [0.25, 0.75], F.col("weight"))).collect()
+    return QualityRules(model, dict(quartiles), **thresholds)
 
 
 def _word_chars(words: Words) -> np.ndarray:

@@ -6,9 +6,10 @@ import pytest
 
 from tallyhouse.llm.kneser_ney import fit_kneser_ney
 from tallyhouse.llm.quality import fit_quality_rules
+from tallyhouse.session import overridden
 from tests.llm import plain
 from tests.llm.corpus import documents, invented_words, kept_their_columns, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import AS_IF_LARGE, rows_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -75,6 +76,26 @@ def test_both_bounds_reject_and_each_language_has_its_own(spark, rules):
     assert rules.filter(documents(spark, clean + junk)).count() == len(clean)
 
 
+@pytest.mark.parametrize("edited, settings", [(False, {}), (True, AS_IF_LARGE)], ids=["exact", "near"])
+def test_a_group_of_copies_with_a_third_of_the_rows_leaves_the_band_alone(spark, edited, settings):
+    chance = random.Random(5)
+    clean = [(0, prose(chance, 200), "aa") for _ in range(120)]
+    words = invented_words(chance, 40) + invented_words(chance, 60, "cc")
+
+    def copy() -> tuple:
+        place = chance.randrange(len(words))
+        return 0, " ".join(words[:place] + invented_words(chance, int(edited)) + words[place:]), "aa"
+
+    copies = [copy() for _ in range(60)]
+    expected = fit_quality_rules(documents(spark, clean + copies[:1])).quartiles["aa"]
+    with overridden(spark, settings):
+        flooded = fit_quality_rules(documents(spark, clean + copies))
+    assert flooded.quartiles["aa"] == pytest.approx(expected, abs=0.005 * edited)
+    # Corrupted text, made up for the test.
+    junk = (1, f"{prose(chance, 180)} {chance.randbytes(25).hex()}", "aa")
+    assert [row["doc_id"] for row in rows_of(flooded.filter(documents(spark, [*clean, junk] * 2)))] == [0] * 240
+
+
 def test_odd_rows(spark, rules):
     chance = random.Random(4)
     nine, distinct = prose(chance, 9), [f"w{n}" for n in range(42)]
