@@ -3,10 +3,13 @@
 Spark counts the n-grams of every text and derives the continuation counts, discounts and back-off weights.
 The model is then two sorted arrays of hashes with their values, which a task searches by bisection. It
 predicts bytes rather than words, so it needs no tokenizer and no word is unknown to it.
+
+If there are too many n-grams to send to every task, the arrays hold the commonest and the others are looked up
+by a join, so every probability is exact.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.copies import FULL_WEIGHT
+from tallyhouse.llm.copies import FULL_WEIGHT, text_digest
 from tallyhouse.llm.counting import frequency_cutoffs, label_totals, tallies, with_label_values
-from tallyhouse.llm.kernels.arrays import chained, distinct, find, row_sums, scramble
+from tallyhouse.llm.kernels.arrays import bounds_of, chained, distinct, find, row_counts, row_sums, scramble, to_lists
 from tallyhouse.llm.kernels.text import byte_ngrams
 from tallyhouse.llm.model_files import load_model, save_model
-from tallyhouse.llm.tasks import Columns, map_partitions, slices, step, workspace
+from tallyhouse.llm.tasks import Columns, map_partitions, map_slices, slices, small_table, step
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.sources.scratch import stage
+
+_CONTEXT = "ngram & (shiftleft(1L, int(8 * length - 8)) - 1)"
 
 
 def language_of() -> Column:
@@ -54,37 +61,62 @@ def _hashes(language, length, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 @dataclass(frozen=True)
 class KneserNey:
-    """P(byte | context) = shares[context + byte] + backoffs[context] * P(byte | shorter context)."""
+    """P(byte | context) = shares[context + byte] + backoffs[context] * P(byte | shorter context).
+
+    ``table`` has the ``(lang, length, ngram, share, backoff)`` of every n-gram, or is None if the arrays hold them all.
+    """
 
     order: int
     languages: list[str]
     shares: HashArray
     backoffs: HashArray
+    table: DataFrame | None = None
 
     def probabilities(self, lang: str, ngrams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last byte after the others; 1/256 in an unknown language."""
-        language = self.languages.index(lang) if lang in self.languages else -1
-        probabilities = np.full(len(ngrams), 1 / 256)
-        for length in range(1, self.order + 1):
-            endings, places = distinct(ngrams >> 8 * (self.order - length))
-            of_ngrams, of_contexts = _hashes(language, length, endings)
-            probabilities = self.shares[of_ngrams][places] + self.backoffs[of_contexts][places] * probabilities
-        return probabilities
-
-    def bits_per_byte(self, langs: pa.Array, texts: pa.Array) -> np.ndarray:
-        """The base-2 logarithm of each whole text's perplexity. The end of the text counts as a byte."""
-        bits = np.empty(len(texts))
-        for lang in langs.unique():
-            chosen = pc.equal(langs, lang).to_numpy(zero_copy_only=False)
-            ngrams, bounds = byte_ngrams(texts.filter(chosen), self.order)
-            ngrams, places = distinct(ngrams)
-            surprise = -np.log2(self.probabilities(lang.as_py(), ngrams))
-            bits[chosen] = row_sums(surprise[places], bounds) / np.diff(bounds)
-        return bits
+        if self.table is None:
+            return self._held_probabilities(lang, ngrams)
+        records = ((lang, ngram) for ngram in set(ngrams.tolist()))
+        asked = small_table(self.table.sparkSession, records, "lang string, ngram long")
+        found = dict(self._joined_probabilities(asked).drop("lang").collect())
+        return np.array([found[ngram] for ngram in ngrams.tolist()])
+
+    def map_scored(
+        self,
+        rows: DataFrame,
+        transform: Callable[[pa.RecordBatch, np.ndarray], Columns],
+        schema: str,
+        keep: Sequence[str] = (),
+    ) -> DataFrame:
+        """``map_slices`` over rows with ``lang`` and ``text``, where ``transform`` also gets their bits per byte.
+
+        That is the base-2 logarithm of each whole text's perplexity. The end of the text counts as a byte.
+        """
+        held, has_rare = replace(self, table=None), self.table is not None
+        if has_rare:
+            rows = rows.withColumn("digest", text_digest())
+            rare_bits = self._rare_bits(rows.select("digest", "lang", "text"))
+            rows = lookup(rows, rare_bits, ["digest"], row_id=["spark_partition_id()"]).fillna(0.0, "rare_bits")
+
+        def score(batch: pa.RecordBatch) -> Columns:
+            bits = batch["rare_bits"].to_numpy().copy() if has_rare else np.zeros(len(batch))
+            for lang in batch["lang"].unique().to_pylist():
+                chosen = pc.equal(batch["lang"], lang).to_numpy(zero_copy_only=False)
+                ngrams, bounds = byte_ngrams(batch["text"].filter(chosen), held.order)
+                ngrams, places = distinct(ngrams)
+                surprise = -np.log2(held._held_probabilities(lang, ngrams))
+                if has_rare:
+                    surprise[held._lacks(lang, ngrams)] = 0
+                bits[chosen] = (bits[chosen] + row_sums(surprise[places], bounds)) / np.diff(bounds)
+            return transform(batch, bits)
+
+        return map_slices(rows, score, schema, keep)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into a new folder."""
-        settings = {"order": self.order, "languages": self.languages}
+        """Write the model into a new folder. Its table stays a table, and so outlasts the application."""
+        if self.table is not None:
+            self.table.write.parquet(f"{folder}/table")
+        settings = {"order": self.order, "languages": self.languages, "has_table": self.table is not None}
         tables = {"shares": self.shares.entries(), "backoffs": self.backoffs.entries()}
         save_model(spark, folder, "Kneser-Ney model", settings, **tables)
 
@@ -92,7 +124,57 @@ class KneserNey:
     def load(cls, spark: SparkSession, folder: str) -> "KneserNey":
         settings, tables = load_model(spark, folder, "Kneser-Ney model")
         shares, backoffs = ((tables[name]["hash"], tables[name]["value"]) for name in ("shares", "backoffs"))
-        return cls(**settings, shares=HashArray(*shares, 0.0), backoffs=HashArray(*backoffs, 1.0))
+        table = spark.read.parquet(f"{folder}/table") if settings.pop("has_table", False) else None
+        return cls(**settings, shares=HashArray(*shares, 0.0), backoffs=HashArray(*backoffs, 1.0), table=table)
+
+    def _number(self, lang: str) -> int:
+        return self.languages.index(lang) if lang in self.languages else -1
+
+    def _lacks(self, lang: str, ngrams: np.ndarray) -> np.ndarray:
+        """Which n-grams are not in the arrays. The endings of one that is are as common, and so are there too."""
+        return self.shares[_hashes(self._number(lang), self.order, ngrams)[0]] == 0
+
+    def _held_probabilities(self, lang: str, ngrams: np.ndarray) -> np.ndarray:
+        language = self._number(lang)
+        probabilities = np.full(len(ngrams), 1 / 256)
+        for length in range(1, self.order + 1):
+            endings, places = distinct(ngrams >> 8 * (self.order - length))
+            of_ngrams, of_contexts = _hashes(language, length, endings)
+            probabilities = self.shares[of_ngrams][places] + self.backoffs[of_contexts][places] * probabilities
+        return probabilities
+
+    def _joined_probabilities(self, asked: DataFrame) -> DataFrame:
+        """Add the ``probability`` to distinct ``(lang, ngram)``."""
+        lengths = asked.selectExpr("lang", "ngram AS whole", f"explode(sequence(1L, {self.order}L)) AS length")
+        ending = F.expr(f"shiftright(whole, int(8 * ({self.order} - length)))")
+        endings = lengths.withColumn("ngram", ending).withColumn("context", F.expr(_CONTEXT))
+        shares = self.table.select("lang", "length", "ngram", "share")
+        backoffs = self.table.selectExpr("lang", "length", f"{_CONTEXT} AS context", "backoff").distinct()
+        levels = lookup(endings, shares, ["lang", "length", "ngram"], row_id=["whole"])
+        levels = lookup(levels, backoffs, ["lang", "length", "context"], row_id=["whole"])
+        level = "struct(length, coalesce(share, 0D) AS share, coalesce(backoff, 1D) AS backoff)"
+        interpolated = f"aggregate(sort_array(collect_list({level})), 1D / 256, (p, n) -> n.share + n.backoff * p)"
+        return levels.groupBy("lang", F.expr("whole AS ngram")).agg(F.expr(f"{interpolated} AS probability"))
+
+    @step
+    def _rare_bits(self, texts: DataFrame) -> DataFrame:
+        """``(digest, rare_bits)``: each distinct text's total surprise at the n-grams that the arrays lack."""
+        held = replace(self, table=None)
+
+        def list_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for lang, of_language in (pair for batch in batches for pair in _split(batch, "lang")):
+                for part in slices(of_language):
+                    ngrams, bounds = byte_ngrams(part["text"], held.order)
+                    unique, places = distinct(ngrams)
+                    rare = held._lacks(lang, unique)[places]
+                    yield part["digest"], part["lang"], to_lists(ngrams[rare], bounds_of(row_counts(rare, bounds)))
+
+        lists = map_partitions(texts, list_rare, "digest long, lang string, rare array<long>")
+        lists = stage(lists.where("size(rare) > 0").dropDuplicates(["digest"]))
+        rare = lists.selectExpr("digest", "lang", "explode(rare) AS ngram")
+        probabilities = stage(self._joined_probabilities(stage(rare.select("lang", "ngram").distinct())))
+        known = lookup(rare, probabilities, ["lang", "ngram"], "inner", ["digest"])
+        return known.groupBy("digest").agg(F.expr("-sum(log2(probability)) AS rare_bits"))
 
 
 def fit_kneser_ney(
@@ -100,19 +182,17 @@ def fit_kneser_ney(
 ) -> KneserNey:
     """Count every ``text`` under its ``lang``: in full, or by the column ``weight`` in parts of ``FULL_WEIGHT``.
 
-    If there are more than ``max_ngrams`` n-grams, the rarest are not stored. They still count in every
-    total and discount, and their probability passes to the back-off, so each distribution sums to 1.
+    ``max_ngrams`` bounds the n-grams sent to every task and changes no probability.
     """
-    with workspace(docs.sparkSession):
-        counts = _weighted_counts(docs, order, weight)
-        languages = list(label_totals(counts, "lang", "occurrences"))
-        numbered = with_label_values(counts, "lang", zip(languages, range(len(languages))), "language long")
-        ngrams = _adjusted_counts(numbered, order)
-        [cutoff] = frequency_cutoffs(ngrams, max_ngrams)
-        stored = _estimates(ngrams, F.col("occurrences") > cutoff).toArrow()
-    language, length, ngram, share, backoff = (column.to_numpy() for column in stored.columns)
+    table = _estimates(docs, order, weight)
+    languages = list(label_totals(table, "lang", "occurrences"))
+    [cutoff] = frequency_cutoffs(table, max_ngrams)
+    numbered = with_label_values(table, "lang", zip(languages, range(len(languages))), "language long")
+    held = numbered.where(F.col("occurrences") > cutoff).select("language", "length", "ngram", "share", "backoff")
+    language, length, ngram, share, backoff = (column.to_numpy() for column in held.toArrow().columns)
     of_ngrams, of_contexts = _hashes(language, length, ngram)
-    return KneserNey(order, languages, HashArray(of_ngrams, share, 0.0), HashArray(of_contexts, backoff, 1.0))
+    arrays = HashArray(of_ngrams, share, 0.0), HashArray(of_contexts, backoff, 1.0)
+    return KneserNey(order, languages, *arrays, table.drop("occurrences") if cutoff else None)
 
 
 @step
@@ -145,10 +225,10 @@ def _split(batch: pa.RecordBatch, by: str) -> Iterator[tuple[str | int, pa.Recor
 @step
 def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     """N-grams of every length. ``count`` is the occurrences of the longest, and else the distinct bytes before."""
-    levels = [counts.selectExpr("language", f"{order}L AS length", "ngram", "occurrences AS count", "occurrences")]
+    levels = [counts.selectExpr("lang", f"{order}L AS length", "ngram", "occurrences AS count", "occurrences")]
     for _ in range(order - 1):
-        endings = levels[-1].selectExpr("language", "length - 1 AS length", "ngram >> 8 AS ngram", "occurrences")
-        by_ending = endings.groupBy("language", "length", "ngram")
+        endings = levels[-1].selectExpr("lang", "length - 1 AS length", "ngram >> 8 AS ngram", "occurrences")
+        by_ending = endings.groupBy("lang", "length", "ngram")
         levels.append(by_ending.agg(F.expr("count(*) AS count"), F.expr("sum(occurrences) AS occurrences")))
     return union_all(levels)
 
@@ -156,21 +236,23 @@ def _adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
 def _discounts(ngrams: DataFrame) -> DataFrame:
     """Per language and length, the discounts for counts of 1, 2 and more; fixed ones if the data give none."""
     counts_of_counts = (F.expr(f"count_if(count = {k}) AS n{k}") for k in range(1, 5))
-    spectrum = ngrams.groupBy("language", "length").agg(*counts_of_counts)
+    spectrum = ngrams.groupBy("lang", "length").agg(*counts_of_counts)
     estimates = [f"{k} - {k + 1} * try_divide(n1, n1 + 2 * n2) * try_divide(n{k + 1}, n{k})" for k in (1, 2, 3)]
     usable = " AND ".join(f"{estimate} > 0" for estimate in estimates)
     discounts = f"if({usable}, array({', '.join(estimates)}), array(0.5D, 1D, 1.5D)) AS discounts"
-    return spectrum.selectExpr("language", "length", discounts)
+    return spectrum.selectExpr("lang", "length", discounts)
 
 
-def _estimates(ngrams: DataFrame, is_stored: Column) -> DataFrame:
+@step
+def _estimates(docs: DataFrame, order: int, weight: str | None) -> DataFrame:
+    ngrams = _adjusted_counts(_weighted_counts(docs, order, weight), order)
     # There are at most seven rows of discounts per language, and at most 256 n-grams per context.
-    context = Window.partitionBy("language", "length", F.expr("ngram & (shiftleft(1L, int(8 * length - 8)) - 1)"))
+    context = Window.partitionBy("lang", "length", F.expr(_CONTEXT))
     discounted = F.expr("count - discounts[int(least(count, 3)) - 1]")
-    shares = ngrams.join(F.broadcast(_discounts(ngrams)), ["language", "length"]).withColumns(
+    shares = ngrams.join(F.broadcast(_discounts(ngrams)), ["lang", "length"]).withColumns(
         {
             "share": discounted / F.sum("count").over(context),
-            "backoff": 1 - F.sum(F.when(is_stored, discounted)).over(context) / F.sum("count").over(context),
+            "backoff": 1 - F.sum(discounted).over(context) / F.sum("count").over(context),
         }
     )
-    return shares.where(is_stored).select("language", "length", "ngram", "share", "backoff")
+    return shares.select("lang", "length", "ngram", "occurrences", "share", "backoff")

@@ -4,7 +4,7 @@ Text that the language's n-gram model finds very surprising is noise, and text t
 is a template or a repeated pattern. Each language therefore has an upper and a lower perplexity bound.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from tallyhouse.llm.kernels.arrays import GOLDEN, row_counts, row_sums, run_boun
 from tallyhouse.llm.kernels.text import Words
 from tallyhouse.llm.kneser_ney import KneserNey, fit_kneser_ney, language_of
 from tallyhouse.llm.model_files import load_model, save_model
-from tallyhouse.llm.tasks import Columns, map_slices, workspace
+from tallyhouse.llm.tasks import Columns, workspace
 from tallyhouse.sources.scratch import stage
 
 SYMBOLS = b"#*$%&|<>"
@@ -83,13 +83,14 @@ class QualityRules:
         return cls(KneserNey.load(spark, f"{folder}/ngrams"), **settings)
 
     def _judged(self, docs: DataFrame) -> DataFrame:
-        return map_slices(wrapped(docs, language_of()), self._judge, _FINDINGS, keep=["row", "text"])
+        # The model may hold a table, which cannot be sent to tasks.
+        judge = replace(self, model=None)._judge
+        return self.model.map_scored(wrapped(docs, language_of()), judge, _FINDINGS, keep=["row", "text"])
 
-    def _judge(self, batch: pa.RecordBatch) -> Columns:
+    def _judge(self, batch: pa.RecordBatch, bits: np.ndarray) -> Columns:
         words = Words(batch["text"])
         repeats = _repeated_words(words)
         failed = (words.counts < self.min_words) | (100 * repeats > self.max_repeat_percent * words.counts)
-        bits = self.model.bits_per_byte(batch["lang"], batch["text"])
         low, high = self._bands(batch["lang"].to_pylist(), np.diff(words.texts.bounds))
         kept = ~failed & (low <= bits) & (bits <= high)
         counts = words.counts, _word_chars(words), _symbols(words), _duplicate_lines(batch["text"]), repeats
@@ -117,12 +118,12 @@ def fit_quality_rules(docs: DataFrame, model: KneserNey | None = None, **thresho
     prose = texts.where(marks * BYTES_PER_MARK <= F.octet_length("text"))
     model = model or fit_kneser_ney(once_each(prose, weights), weight="weight")
 
-    def score(batch: pa.RecordBatch) -> Columns:
-        return [model.bits_per_byte(batch["lang"], batch["text"]).round(3)]
-
     # Rounding bounds the values that an exact percentile must hold to some thousands per language.
-    scored = map_slices(texts.where("text != ''"), score, "bits double", keep=["lang", "digest"])
+    def rounded(_: pa.RecordBatch, bits: np.ndarray) -> Columns:
+        return [bits.round(3)]
+
     with workspace(docs.sparkSession):
+        scored = model.map_scored(texts.where("text != ''"), rounded, "bits double", keep=["lang", "digest"])
         by_language = once_each(stage(scored), weights).groupBy("lang")
         quartiles = by_language.agg(F.percentile("bits", [0.25, 0.75], F.col("weight"))).collect()
     return QualityRules(model, dict(quartiles), **thresholds)

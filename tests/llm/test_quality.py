@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.kneser_ney import fit_kneser_ney
-from tallyhouse.llm.quality import fit_quality_rules
+from tallyhouse.llm.quality import QualityRules, fit_quality_rules
 from tallyhouse.session import overridden
+from tallyhouse.sources.scratch import scratch_scope
 from tests.llm import plain
 from tests.llm.corpus import documents, invented_words, kept_their_columns, prose, with_clashing_columns
 from tests.support import AS_IF_LARGE, rows_of
@@ -52,6 +53,25 @@ def test_the_model_is_the_textbook_one_and_sums_to_one_when_pruned(spark):
         assert [model.probabilities("aa", continuations).sum() for model in (whole, pruned)] == pytest.approx([1, 1])
 
 
+def test_the_bound_on_ngrams_changes_no_perplexity_even_after_saving(spark, tmp_path):
+    chance = random.Random(6)
+    rows = [(n, prose(chance, 60, lang), lang) for n, lang in enumerate(["aa"] * 20 + ["bb"] * 3)]
+    docs = documents(spark, rows)
+    odd = [(30, None, "aa"), (31, "", "aa"), (32, prose(chance, 30, "cc"), "bb"), (33, rows[0][1], None), rows[0]]
+    whole = fit_quality_rules(docs, fit_kneser_ney(docs))
+    with scratch_scope(spark):
+        fit_quality_rules(docs, fit_kneser_ney(docs, max_ngrams=100)).save(spark, tmp_path)
+    bounded = QualityRules.load(spark, tmp_path)
+
+    def findings(rules: QualityRules) -> np.ndarray:
+        judged = rules.assess(documents(spark, rows + odd))
+        return np.array(sorted(judged.select("doc_id", "kept", "perplexity", "max_perplexity").collect()))
+
+    assert len(bounded.model.shares) <= 100 < len(whole.model.shares)
+    with overridden(spark, AS_IF_LARGE):
+        assert findings(bounded) == pytest.approx(findings(whole), rel=1e-12)
+
+
 @pytest.fixture(scope="module")
 def rules(spark):
     chance = random.Random(2)
