@@ -5,6 +5,7 @@ import re
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -49,7 +50,7 @@ _WRAPPING_TAGS = _BOX_TAGS | {"form"}
 # Fewer characters than this beside a headline are a site's motto rather than an article.
 _MIN_WRAPPED_CHARS = 100
 
-# Deeper elements count as part of their ancestor, and beyond this many children equal shapes always share a node.
+# Deeper elements are laid side by side, and beyond this many children equal shapes always share a node.
 _MAX_DEPTH, _MAX_WIDTH = 100, 32
 
 
@@ -63,6 +64,16 @@ class _Element:
     holds_text: bool = False
     children: list["_Element"] = field(default_factory=list)
     offset: int = 0
+    # The nearest ancestor that was furniture when this element began.
+    within: "_Element | None" = None
+
+    def furniture(self) -> Iterator["_Element"]:
+        """The furniture that this element is or lies in, innermost first."""
+        element = self
+        while element:
+            if element.is_furniture:
+                yield element
+            element = element.within
 
     def lineage(self) -> list["_Element"]:
         elements = [self]
@@ -90,6 +101,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.root = _Element("body")
         self.blocks: list[tuple[_Element, str, int]] = []
+        self._deep: list[_Element] = []
         # Each open tag, the block element that it lies in or is, and whether its text is hidden.
         self._open = [("", self.root, False)]
         self._open_tags, self._parts, self._link_chars = Counter(), [], 0
@@ -109,8 +121,7 @@ class _Reader(HTMLParser):
         furniture = self._is_furniture(tag, names)
         if tag in _BLOCK_TAGS or furniture:
             self.end_block()
-            if element.depth < _MAX_DEPTH:
-                element = self._add(element, tag, "-".join(names[0]) if names else "", furniture)
+            element = self._add(element, tag, "-".join(names[0]) if names else "", furniture)
         self._open.append((tag, element, hidden or hides))
         self._open_tags[tag] += 1
 
@@ -124,10 +135,11 @@ class _Reader(HTMLParser):
 
     def _add(self, parent: _Element, tag: str, name: str, is_furniture: bool) -> _Element:
         element = _Element(tag, name, parent, parent.depth + 1, is_furniture)
-        parent.children.append(element)
+        element.within = parent if parent.is_furniture else parent.within
+        (self._deep if element.depth > _MAX_DEPTH else parent.children).append(element)
         # Whatever wraps the main part of a page is no furniture, be it a form or named after a sidebar.
         if tag == "main" or tag == "h1" and self._open_tags["article"] and not self._open_tags["aside"]:
-            for wrapper in element.lineage():
+            for wrapper in element.furniture():
                 wrapper.is_furniture = False
         return element
 
@@ -161,11 +173,10 @@ class _Reader(HTMLParser):
         """If every headline lies in furniture, release one whose boxes hold more text than all that lies outside."""
         chars, headlines = Counter(), []
         for element, text, link_chars in self.blocks:
-            boxes = [step for step in element.lineage() if step.is_furniture]
             if element.tag == "h1":
-                headlines.append(boxes)
+                headlines.append(list(element.furniture()))
             else:
-                chars[boxes[0] if boxes else None] += len(text) - link_chars
+                chars[next(element.furniture(), None)] += len(text) - link_chars
 
         def held_by(boxes: list[_Element]) -> int:
             return sum(chars[box] for box in boxes)
@@ -176,6 +187,14 @@ class _Reader(HTMLParser):
             for box in fullest:
                 box.is_furniture = False
 
+    def lift_deep_elements(self) -> None:
+        """Bound the tree's depth for recursion. Each lifted element stays a node, and is furniture if it lay in any."""
+        for element in self._deep:
+            if element.parent.depth > _MAX_DEPTH:
+                element.is_furniture |= element.parent.is_furniture
+                element.parent = element.parent.parent
+            element.parent.children.append(element)
+
 
 def _style(attributes: dict) -> str:
     return (attributes.get("style") or "").replace(" ", "").lower()
@@ -197,6 +216,7 @@ def read_page(html: str) -> tuple[str, list[tuple[int, str, int]], int]:
     reader.close()
     reader.end_block()
     reader.free_article()
+    reader.lift_deep_elements()
     shape, _ = reader.root.fold()
     blocks, checksum = [], 0
     for element, text, link_chars in reader.blocks:

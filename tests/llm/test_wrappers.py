@@ -71,6 +71,16 @@ def test_reading_markup(html, blocks):
     assert [text for _, text, _ in read_page(html)[1]] == blocks
 
 
+def test_furniture_is_left_out_at_any_depth(spark):
+    story = """<nav><ul><li>Home<li>News</ul></nav><h1>Title</h1><p>One <span class=ad>Buy</span> two</p>
+        <div class=comments><div><p>A remark</p></div></div><p>three</p><footer>Imprint</footer>"""
+    bodies = story, f"<form><div class=sidebar>Links</div><main>{story}</main></form>"
+    cases = enumerate(product((0, 97, 98, 99, 100, 101, 5000), bodies))
+    pages = [(number, f"http://{number}.example", "<div>" * depth + body) for number, (depth, body) in cases]
+    found = tuples_of(extract_main_text(small_table(spark, pages, PAGES)), "page_id", "text")
+    assert found == [(number, "Title One two three") for number in range(len(pages))]
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_match():
     def shape(html):
         return json.loads(read_page(html)[0])
