@@ -1,7 +1,8 @@
 """Find all pairs of texts within two edits without comparing every text with every other.
 
-Each text gets a set of signatures such that two texts within two edits always share one. Texts
-meet only on equal signatures, and the exact distance is then measured on the whole texts.
+The texts of a small block are simply compared with each other. Any other text gets a set of
+signatures such that two texts within two edits always share one. Those texts meet only on equal
+signatures, and the exact distance is then measured on the whole texts.
 
 A short text's signatures are what remains after deleting up to two characters. Their number grows
 with the square of the length, so a long text uses another scheme: characters are hashed into ten
@@ -15,7 +16,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import pair_up
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.lookup import broadcast_if_small, pair_up
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import stage
 
@@ -23,6 +25,9 @@ MAX_EDITS = 2
 SHORT_TEXT = 40
 CHARACTER_CLASSES = 10
 
+# Comparing a text with this many others is cheaper than storing and shuffling its hundred or more signatures.
+SMALL_BLOCK = 1000
+
 
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """Position ``length + 1`` lies beyond the text, so choosing it deletes nothing."""
@@ -64,11 +69,29 @@ def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str] = ())
     Both sides must be distinct rows of the block columns and ``text``, so that copies of a text are
     compared once. An edit inserts, deletes or replaces one code point.
     """
+    candidates = _candidates_by_block(left, right, list(block)) if block else _sharing_a_signature(left, right, block)
+    measured = candidates.withColumn("edit_distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
+    return measured.where("edit_distance >= 0")
+
+
+def _candidates_by_block(left: DataFrame, right: DataFrame, block: list[str]) -> DataFrame:
+    """All pairs of near length in the blocks that are small on both sides, and pairs by signature in the others."""
+    sides = [side.select(*block, "text") for side in ([left] if right is left else [left, right])]
+    sizes = union_all(side.groupBy(block).count() for side in sides)
+    large = broadcast_if_small(stage(sizes.where(f"count > {SMALL_BLOCK}").select(block)))
+    few = [side.join(large, block, "left_anti") for side in sides]
+    pairs = few[0].withColumnRenamed("text", "left_text").join(few[-1].withColumnRenamed("text", "right_text"), block)
+    pairs = pairs.where(f"abs(length(left_text) - length(right_text)) <= {MAX_EDITS}")
+    if large.isEmpty():
+        return pairs
+    many = [side.join(large, block, "left_semi") for side in sides]
+    return pairs.unionByName(_sharing_a_signature(many[0], many[-1], block))
+
+
+def _sharing_a_signature(left: DataFrame, right: DataFrame, block: Sequence[str]) -> DataFrame:
     signed = _signed(left, block)
     others = signed if right is left else _signed(right, block)
     # Stored signatures take far less room than they do in memory, so a broadcast is ruled out.
     sides = signed.withColumnRenamed("text", "left_text"), others.withColumnRenamed("text", "right_text").hint("merge")
     met = pair_up(*sides, [*block, "signature"], ["left_text"], ["right_text"])
-    candidates = met.select(*block, "left_text", "right_text").distinct()
-    measured = candidates.withColumn("edit_distance", F.levenshtein("left_text", "right_text", MAX_EDITS))
-    return measured.where("edit_distance >= 0")
+    return met.select(*block, "left_text", "right_text").distinct()
