@@ -187,9 +187,9 @@ def _keep_step(transaction: Transaction, scope: Scope, name: str, rows: DataFram
             return _replace(transaction, table, rows)
         if name == _HISTORY_OF_TABLE.get(table):
             return transaction.replace(name, rows)
+    if name == schema.LEDGER_HISTORY:
+        return stage(rows)
     reused = {layout.name for layout in scope.audited}
-    if layouts.LEDGER in scope.audited:
-        reused.add(schema.LEDGER_HISTORY)
     return stage(rows) if name in reused and len(scope.tables) + len(scope.records) > 1 else rows
 
 

@@ -42,7 +42,7 @@ def fraud_round_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that lie in a burst on their account, with the number of bursts that cover each."""
     plan = plan_load(spark, data_dir)
-    return fraud.with_bursts(plan.parseable_ledger, plan.bursts, "inner").select(*_HIT_COLUMNS, "bursts")
+    return fraud.with_bursts(plan.stored_ledger, plan.bursts, "inner").select(*_HIT_COLUMNS, "bursts")
 
 
 def fraud_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.operators import dedup
 from tallyhouse.operators.similarity import similar_texts
+from tallyhouse.plans import schema
+from tallyhouse.queries import plan_load
 from tallyhouse.session import overridden
 from tallyhouse.sources.scratch import stage
-from tests.support import AS_IF_LARGE, edit_distance, tuples_of
+from tests.support import AS_IF_LARGE, assert_same_rows, edit_distance, sql_rows, tuples_of, write_extracts
 from tests.test_plans import executed_nodes
 
+POSTINGS = 4000
+
 
 @contextmanager
 def shuffles(spark) -> Iterator[Counter]:
@@ -47,3 +52,38 @@ def test_only_the_names_of_large_blocks_get_signatures(spark, both_ways):
         if block == other and (distance := edit_distance(a, b)) <= 2
     )
     assert 0 < moved["signature"] < 10 * len(names)
+
+
+def posting(number: int, **changes: str) -> dict:
+    time = f"2021-{1 + number // 400:02}-{1 + number % 400 // 16:02}T{number % 16:02}:00:00"
+    return {"txn_id": f"T{number}", "acc_num": f"A{number % 50}", "txn_time": time, "amount": "9000"} | changes
+
+
+@pytest.fixture(scope="module")
+def quiet_bank(tmp_path_factory) -> str:
+    """A bank with one burst, and a few repeated, orphaned and unreadable rows in an otherwise sound ledger."""
+    burst = [posting(0, txn_id=f"B{number}") for number in range(5)]
+    faults = [posting(1, amount="7"), posting(2, acc_num="unknown"), posting(3, amount="unreadable")]
+    quote = {"provider": "Provider_A", "ars_usd": "2", "uyu_usd": "3"}
+    return write_extracts(
+        tmp_path_factory.mktemp("quiet"),
+        core_customers=[{"cust_id": "C1", "pais": "AR"}],
+        core_accounts=[{"acc_num": f"A{number}", "cust_id": "C1", "moneda": "ARS"} for number in range(50)],
+        ledger_entries=[*map(posting, range(POSTINGS)), *burst, *faults],
+        fx_quotes=[quote | {"quote_date": f"2021-01-0{day}"} for day in (3, 4, 5)],
+    )
+
+
+def test_labelling_a_ledger_shuffles_its_rows_once(spark, quiet_bank):
+    with shuffles(spark) as moved:
+        transactions = stage(plan_load(spark, quiet_bank)[schema.FACT_TRANSACTIONS.name])
+    assert_same_rows(transactions, sql_rows(quiet_bank, "build_transactions"))
+    assert moved["channel"] < 1.1 * POSTINGS
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("words", [1, 64, 1 << 19])
+def test_a_full_sieve_and_null_keys_change_no_result(spark, words):
+    rows = stage(spark.range(3000).selectExpr("id AS row_no", "nullif(id % 2000, 7) AS key"))
+    with patch("tallyhouse.operators.sieve.WORDS", words):
+        assert_same_rows(dedup.keep_last_stored(rows, ["key"]), rows.where("row_no >= 1000"))
