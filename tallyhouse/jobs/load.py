@@ -189,8 +189,9 @@ def _keep_step(transaction: Transaction, scope: Scope, name: str, rows: DataFram
             return transaction.replace(name, rows)
     if name == schema.LEDGER_HISTORY:
         return stage(rows)
-    reused = {layout.name for layout in scope.audited}
-    return stage(rows) if name in reused and len(scope.tables) + len(scope.records) > 1 else rows
+    if name in {layout.name for layout in scope.audited} and len(scope.tables) + len(scope.records) > 1:
+        return stage(rows.drop("description") if name == layouts.LEDGER.name else rows)
+    return rows
 
 
 def _replace(transaction: Transaction, table: Table, rows: DataFrame) -> DataFrame:

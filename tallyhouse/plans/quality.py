@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.config import DEFAULT, Policy
 from tallyhouse.operators.frames import as_rows, union_all
-from tallyhouse.operators.lookup import broadcast_if_small, with_true_size
+from tallyhouse.operators.lookup import broadcast_if_small, narrowed, with_true_size
 from tallyhouse.plans import contacts, fields, fx, schema
 from tallyhouse.plans.load import KEYED_EXTRACTS, LoadPlan
 from tallyhouse.plans.schema import ForeignKey, Table
@@ -43,7 +43,7 @@ def rejects(plan: LoadPlan, layout: Layout) -> DataFrame:
 def quarantine(plan: LoadPlan, layout: Layout) -> DataFrame:
     """The rejects with their raw values, which are fetched again rather than carried through every shuffle."""
     faulty = with_true_size(rejects(plan, layout))
-    with_values = plan.extracts[layout].join(broadcast_if_small(faulty), "row_no")
+    with_values = narrowed(plan.extracts[layout], faulty, ["row_no"]).join(broadcast_if_small(faulty), "row_no")
     return with_values.select(*faulty.columns, raw_record(F.struct(*layout.columns)))
 
 

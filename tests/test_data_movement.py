@@ -11,9 +11,10 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.operators import dedup
 from tallyhouse.operators.similarity import similar_texts
-from tallyhouse.plans import schema
+from tallyhouse.plans import quality, schema
 from tallyhouse.queries import plan_load
 from tallyhouse.session import overridden
+from tallyhouse.sources import layouts
 from tallyhouse.sources.scratch import stage
 from tests.support import AS_IF_LARGE, assert_same_rows, edit_distance, sql_rows, tuples_of, write_extracts
 from tests.test_plans import executed_nodes
@@ -87,3 +88,12 @@ def test_a_full_sieve_and_null_keys_change_no_result(spark, words):
     rows = stage(spark.range(3000).selectExpr("id AS row_no", "nullif(id % 2000, 7) AS key"))
     with patch("tallyhouse.operators.sieve.WORDS", words):
         assert_same_rows(dedup.keep_last_stored(rows, ["key"]), rows.where("row_no >= 1000"))
+
+
+def test_rejected_and_superseded_rows_are_fetched_without_shuffling_the_others(spark, quiet_bank):
+    with shuffles(spark) as moved:
+        plan = plan_load(spark, quiet_bank)
+        rejects, losers = stage(quality.quarantine(plan, layouts.LEDGER)), stage(plan.ledger_screening.losers)
+    assert tuples_of(rejects, "record_key", "reason") == [("T2", "orphan"), ("T3", "bad_amount")]
+    assert tuples_of(losers, "txn_id", "row_no") == [("T1", 2), ("T2", 3)]
+    assert moved["description"] < POSTINGS / 10
