@@ -9,9 +9,9 @@ from tallyhouse.config import DEFAULT, FraudRules, Policy
 from tallyhouse.jobs import increments
 from tallyhouse.jobs.decisions import DELIVERIES
 from tallyhouse.jobs.intake import Intake
-from tallyhouse.operators.dedup import keep_last
+from tallyhouse.operators.dedup import keep_last_stored
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.lookup import HotKeys, broadcast_if_small, lookup
+from tallyhouse.operators.lookup import HotKeys, broadcast_if_small, lookup, narrowed, with_true_size
 from tallyhouse.operators.timeline import near
 from tallyhouse.plans import fraud, ledger, quality
 from tallyhouse.plans.schema import DIM_ACCOUNT, DIM_FX_RATES, FACT_TRANSACTIONS, KNOWN_ACCOUNTS, LEDGER_HISTORY
@@ -45,15 +45,20 @@ def apply_ledger_rows(transaction: Transaction, raw: DataFrame, rules: FraudRule
 
     The warehouse must hold the accounts and rates. Batches may come in any order.
     """
-    parsed, source = ledger.parse_ledger(raw), layouts.LEDGER.name
+    history, appended, labelled = _append_and_label(transaction, ledger.parse_ledger(raw), rules)
 
     def quarantine_faults() -> None:
-        attached = ledger.attach_account(parsed, transaction[DIM_ACCOUNT.name], ledger.busy_accounts(raw))
+        faults = appended.where("reject_reason IS NOT NULL"), labelled.where("is_new AND customer_id IS NULL")
+        numbers = with_true_size(union_all(rows.select("row_no") for rows in faults))
+        faulty = narrowed(raw, numbers, ["row_no"]).join(broadcast_if_small(numbers), "row_no", "left_semi")
+        faulty = with_true_size(faulty)
+        parsed, source = ledger.parse_ledger(faulty), layouts.LEDGER.name
+        attached = ledger.attach_account(parsed, transaction[DIM_ACCOUNT.name], ledger.busy_accounts(faulty))
         reason = F.expr("coalesce(reject_reason, nvl2(customer_id, NULL, 'orphan'))")
         judged = attached.withColumn("reject_reason", reason)
         increments.quarantine(transaction, source, rejected(judged, source, "txn_id", raw_record("raw")))
 
-    in_parallel(transaction.spark, [lambda: _upsert(transaction, parsed, rules), quarantine_faults])
+    in_parallel(transaction.spark, [partial(_upsert, transaction, labelled, history), quarantine_faults])
 
 
 def parseable_history(tables: Snapshot) -> DataFrame:
@@ -82,7 +87,8 @@ def _merge(transaction: Transaction, intake: Intake, rules: FraudRules) -> DataF
     history = parseable_history(transaction).select(*arrival)
     judged = DELIVERIES.judge(transaction, union_all([readable, unreadable]), history)
 
-    upserts, relabelled = _upsert(transaction, parsed, rules)
+    earlier, _, relabelled = _append_and_label(transaction, parsed, rules)
+    upserts = _upsert(transaction, relabelled, earlier)
     newly_flagged = f"count_if(if(is_new, fraud_flag = 1, fraud_reason = '{fraud.VELOCITY}'))"
     sound = {
         "transactions.clean": "count_if(reject_reason IS NULL)",
@@ -93,22 +99,30 @@ def _merge(transaction: Transaction, intake: Intake, rules: FraudRules) -> DataF
     return upserts
 
 
-def _upsert(transaction: Transaction, parsed: DataFrame, rules: FraudRules) -> tuple[DataFrame, DataFrame]:
-    """Write the new rows' transactions and those of the neighbours that they draw into a burst, and no others.
+def _append_and_label(
+    transaction: Transaction, parsed: DataFrame, rules: FraudRules
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Add the new rows to the history, and label them and the neighbours that they draw into a burst.
 
-    Returns the upserts, and all those rows with their labels, whether or not they win their id.
+    Returns the earlier history, the new rows as stored, and the labelled rows, whether or not they win their id.
     """
     new_history = parsed.drop("raw")
     transaction.declare(LEDGER_HISTORY, new_history.schema)
     history = parseable_history(transaction)
-    arrived = _parseable(transaction.append(LEDGER_HISTORY, new_history))
+    appended = transaction.append(LEDGER_HISTORY, new_history)
+    arrived = _parseable(appended)
     affected = _affected_rows(history, arrived, rules)
     attached = ledger.attach_account(affected, known_accounts(transaction), HotKeys(arrived, ["account_id"]))
     priced = ledger.price_ledger(ledger.with_date_and_hour(attached), transaction[DIM_FX_RATES.name])
-    labelled = stage(fraud.with_labels(priced, Policy(fraud=rules)))
+    labelled = fraud.with_labels(priced, Policy(fraud=rules))
+    return history, appended, stage(labelled.select(*FACT_TRANSACTIONS.columns, *ledger.ARRIVAL, "is_new"))
+
+
+def _upsert(transaction: Transaction, labelled: DataFrame, history: DataFrame) -> DataFrame:
+    """Write the transactions of the labelled rows that win their id, and no others."""
     is_orphan = f"customer_id IS NULL AS {DELETED}"
     winners = _still_winning(labelled, history).selectExpr(*FACT_TRANSACTIONS.columns, is_orphan)
-    return transaction.upsert(FACT_TRANSACTIONS.name, winners, FACT_TRANSACTIONS.key), labelled
+    return transaction.upsert(FACT_TRANSACTIONS.name, winners, FACT_TRANSACTIONS.key)
 
 
 def _parseable(history: DataFrame) -> DataFrame:
@@ -124,7 +138,8 @@ def _affected_rows(history: DataFrame, arrived: DataFrame, rules: FraudRules) ->
     reach = 2 * rules.burst_seconds
     neighbours = stage(near(history, arrived, ["account_id"], reach, ["row_no"]).drop("precedes_recent"))
     arrived = arrived.withColumn("is_new", F.lit(True))
-    searches = [partial(fraud.find_bursts, rows, rules) for rows in (neighbours, union_all([arrived, neighbours]))]
+    ledgers = neighbours, union_all([arrived, neighbours])
+    searches = [partial(fraud.find_stored_bursts, rows, rules) for rows in ledgers]
     before, after = in_parallel(history.sparkSession, searches)
     calm = fraud.with_bursts(neighbours, before, "left_anti")
     return fraud.with_bursts(union_all([arrived, calm]), after).where("is_new OR bursts > 0")
@@ -146,12 +161,11 @@ def _still_winning(affected: DataFrame, history: DataFrame) -> DataFrame:
     """
     arrivals = history.select("txn_id", *ledger.ARRIVAL)
     neighbours = stage(affected.where("is_new IS NULL").select(arrivals.columns))
-    later_copies = lookup(
-        _arrived_since(arrivals, neighbours), neighbours.select("txn_id").distinct(), ["txn_id"], "left_semi"
-    )
+    later = narrowed(_arrived_since(arrivals, neighbours), neighbours, ["txn_id"])
+    later_copies = with_true_size(lookup(later, neighbours.select("txn_id").distinct(), ["txn_id"], "left_semi"))
     overtaking = _arrived_since(arrivals, affected.where("is_new"))
     contest = union_all([affected.withColumn("is_affected", F.lit(True)), later_copies, overtaking])
-    return keep_last(contest, ["txn_id"], [*ledger.ARRIVAL, "is_affected"]).where("is_affected")
+    return keep_last_stored(contest, ["txn_id"], [*ledger.ARRIVAL, "is_affected"]).where("is_affected")
 
 
 def _changes(before: DataFrame, upserts: DataFrame) -> DataFrame:

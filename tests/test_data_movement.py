@@ -9,13 +9,17 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.jobs import ledger_updates
+from tallyhouse.jobs.load import Scope, load
 from tallyhouse.operators import dedup
 from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.plans import quality, schema
 from tallyhouse.queries import plan_load
 from tallyhouse.session import overridden
 from tallyhouse.sources import layouts
+from tallyhouse.sources.extracts import Extracts
 from tallyhouse.sources.scratch import stage
+from tallyhouse.sources.store import TableStore
 from tests.support import AS_IF_LARGE, assert_same_rows, edit_distance, sql_rows, tuples_of, write_extracts
 from tests.test_plans import executed_nodes
 
@@ -97,3 +101,17 @@ def test_rejected_and_superseded_rows_are_fetched_without_shuffling_the_others(s
     assert tuples_of(rejects, "record_key", "reason") == [("T2", "orphan"), ("T3", "bad_amount")]
     assert tuples_of(losers, "txn_id", "row_no") == [("T1", 2), ("T2", 3)]
     assert moved["description"] < POSTINGS / 10
+
+
+def test_batches_of_a_ledger_are_shuffled_once(spark, quiet_bank):
+    extracts, store = Extracts(spark, quiet_bank), TableStore(spark)
+    load(extracts, store, Scope([schema.DIM_ACCOUNT, schema.DIM_FX_RATES]))
+    with shuffles(spark) as moved:
+        for batch in ("row_no <= 2000", "row_no > 2000"):
+            with store.transaction() as transaction:
+                ledger_updates.apply_ledger_rows(transaction, extracts[layouts.LEDGER].where(batch))
+        transactions = stage(store.snapshot()[schema.FACT_TRANSACTIONS.name])
+    assert_same_rows(transactions, sql_rows(quiet_bank, "build_transactions"))
+    rejects = store.snapshot()[schema.QUARANTINE]
+    assert tuples_of(rejects, "record_key", "reason") == [("T2", "orphan"), ("T3", "bad_amount")]
+    assert moved["channel"] < 1.2 * POSTINGS
