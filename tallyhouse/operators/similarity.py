@@ -35,11 +35,10 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
     def without(text: str, position: str) -> str:
         return f"concat(substr({text}, 1, {position} - 1), substr({text}, {position} + 1))"
 
-    once = texts.selectExpr("*", "explode(sequence(1, length(text) + 1)) AS i").selectExpr(
-        "*", f"{without('text', 'i')} AS once"
-    )
-    twice = once.selectExpr("*", "explode(sequence(i, length(once) + 1)) AS j")
-    return twice.selectExpr(*texts.columns, f"xxhash64({without('once', 'j')}) AS signature")
+    once = f"transform(sequence(1, length(text) + 1), i -> {without('text', 'i')})"
+    twice = f"transform(sequence(kept + 1, length(once) + 1), j -> xxhash64({without('once', 'j')}))"
+    signatures = f"array_distinct(flatten(transform({once}, (once, kept) -> {twice})))"
+    return texts.selectExpr("*", f"explode({signatures}) AS signature")
 
 
 def _class_signatures(texts: DataFrame) -> DataFrame:
@@ -55,12 +54,14 @@ def _signed(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     """A pair whose shorter text is short meets on deletions; any other pair meets on classes.
 
     Each text turns into a hundred rows or more, so even a small input is spread over all tasks first.
-    A text's repeated signatures then lie in one task, and go without another shuffle.
+    It is dealt by a hash, since Spark would skip a repartition by the columns that it was just grouped by.
+    A text's signatures are distinct as they are made, so no task has to hold them.
     """
-    spread = texts.select(*block, "text").repartition(shuffle_partitions(texts.sparkSession), *block, "text")
+    tasks = shuffle_partitions(texts.sparkSession)
+    spread = texts.select(*block, "text").repartition(tasks, F.xxhash64(*block, "text"))
     short = _deletion_signatures(spread.where(f"length(text) <= {SHORT_TEXT + MAX_EDITS}"))
     long = _class_signatures(spread.where(f"length(text) > {SHORT_TEXT}"))
-    return stage(short.distinct().union(long.distinct()))
+    return stage(short.union(long))
 
 
 def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str] = ()) -> DataFrame:

@@ -115,3 +115,13 @@ def test_batches_of_a_ledger_are_shuffled_once(spark, quiet_bank):
     rejects = store.snapshot()[schema.QUARANTINE]
     assert tuples_of(rejects, "record_key", "reason") == [("T2", "orphan"), ("T3", "bad_amount")]
     assert moved["channel"] < 1.2 * POSTINGS
+
+
+def test_signatures_are_made_by_many_tasks_that_hold_none(spark):
+    names = spark.range(400).selectExpr("concat('anna ', id % 200) AS text").distinct()
+    with patch("tallyhouse.operators.similarity.stage", wraps=stage) as staged:
+        similar_texts(names, names)
+    [signed] = staged.call_args.args
+    assert len(stage(signed).inputFiles()) >= 8 and signed.count() == signed.distinct().count()
+    aggregates = (node for node in executed_nodes(signed) if "Aggregate" in node.nodeName())
+    assert not any("signature" in list(node.schema().fieldNames()) for node in aggregates)
