@@ -13,6 +13,7 @@ from tallyhouse.jobs import ledger_updates
 from tallyhouse.jobs.load import Scope, load
 from tallyhouse.operators import dedup
 from tallyhouse.operators.similarity import similar_texts
+from tallyhouse.operators.timeline import near
 from tallyhouse.plans import quality, schema
 from tallyhouse.queries import plan_load
 from tallyhouse.session import overridden
@@ -125,3 +126,12 @@ def test_signatures_are_made_by_many_tasks_that_hold_none(spark):
     assert len(stage(signed).inputFiles()) >= 8 and signed.count() == signed.distinct().count()
     aggregates = (node for node in executed_nodes(signed) if "Aggregate" in node.nodeName())
     assert not any("signature" in list(node.schema().fieldNames()) for node in aggregates)
+
+
+def test_the_neighbours_of_one_account_are_found_without_shuffling_the_history(spark):
+    history = stage(spark.range(20_000).selectExpr("id AS row_no", "id % 100 AS account_id", "id * 60 AS t"))
+    recent = stage(history.where("account_id = 7").selectExpr("account_id", "t + 600 AS t"))
+    with shuffles(spark) as moved:
+        found = stage(near(history, recent, ["account_id"], 600, ["row_no"]))
+    assert tuples_of(found, "row_no", "precedes_recent") == [(row_no, True) for row_no in range(7, 20_000, 100)]
+    assert moved["row_no"] < 1000
