@@ -14,6 +14,7 @@ from tallyhouse.jobs.intake import Intake
 from tallyhouse.jobs.ledger_updates import known_accounts, parseable_history
 from tallyhouse.operators.dedup import keep_first
 from tallyhouse.operators.frames import empty_frame, union_all
+from tallyhouse.operators.lookup import broadcast_if_small, narrowed
 from tallyhouse.operators.timeline import near
 from tallyhouse.plans import fraud, fx, ledger, products, quality
 from tallyhouse.plans.schema import (
@@ -100,7 +101,7 @@ def _recount_flags(transaction: Transaction, old_rates: DataFrame, rates: DataFr
         return
     history = parseable_history(transaction)
     by_dollars = F.coalesce(fraud.large_at_night(rules) | fraud.large_and_round(rules), F.lit(False))
-    rows = ledger.with_date_and_hour(history.where("NOT source_flagged"))
+    rows = _on_repriced_days(ledger.with_date_and_hour(history.where("NOT source_flagged")), old_rates, rates)
     rows = ledger.attach_account(rows, known_accounts(transaction))
     for name, series in (("was_flagged", old_rates), ("is_flagged", rates)):
         rows = ledger.price_ledger(rows, series).withColumn(name, by_dollars).drop("rate", "amount_usd")
@@ -111,6 +112,14 @@ def _recount_flags(transaction: Transaction, old_rates: DataFrame, rates: DataFr
     increments.adjust_counts(transaction, LEDGER, quality.tally(unlabelled_otherwise, change))
 
 
+def _on_repriced_days(rows: DataFrame, old_rates: DataFrame, rates: DataFrame) -> DataFrame:
+    """The rows whose ``date``, within the series or beyond it, now has another rate in any currency."""
+    days = rows.select("date").distinct().withColumn("currency", F.explode(F.lit(list(fx.QUOTE_COLUMNS))))
+    before = fx.with_rate(days, old_rates, "date").withColumnRenamed("rate", "old_rate")
+    repriced = stage(fx.with_rate(before, rates, "date").where("NOT (old_rate <=> rate)").select("date"))
+    return narrowed(rows, repriced, ["date"]).join(broadcast_if_small(repriced), "date", "left_semi")
+
+
 def _reprice_transactions(transactions: DataFrame, rates: DataFrame, rules: FraudRules) -> DataFrame:
     """Only two fraud rules depend on dollars; the verdicts of the other two are read from the stored labels."""
     kept = {"source_flagged": fraud.has_label(fraud.SOURCE), "bursts": fraud.has_label(fraud.VELOCITY).cast("int")}

@@ -9,7 +9,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyhouse.jobs import ledger_updates
+from tallyhouse.jobs import fx_corrections, ledger_updates
 from tallyhouse.jobs.load import Scope, load
 from tallyhouse.operators import dedup
 from tallyhouse.operators.similarity import similar_texts
@@ -135,3 +135,15 @@ def test_the_neighbours_of_one_account_are_found_without_shuffling_the_history(s
         found = stage(near(history, recent, ["account_id"], 600, ["row_no"]))
     assert tuples_of(found, "row_no", "precedes_recent") == [(row_no, True) for row_no in range(7, 20_000, 100)]
     assert moved["row_no"] < 1000
+
+
+def test_a_corrected_quote_recounts_only_the_days_that_it_prices(spark, quiet_bank):
+    extracts, store = Extracts(spark, quiet_bank), TableStore(spark)
+    tables = [schema.FACT_TRANSACTIONS, schema.DIM_ACCOUNT, schema.FACT_LOANS, schema.DIM_FX_RATES]
+    load(extracts, store, Scope(tables, [layouts.LEDGER], [schema.QUALITY_COUNTS]))
+    correction = extracts[layouts.FX_QUOTES].where("row_no = 1").replace("2", "1", "ars_usd")
+    with shuffles(spark) as moved:
+        fx_corrections.apply_fx_corrections(store, correction)
+    # The first quote prices three days, on which nine rows are now large at night. The burst has six more.
+    assert tuples_of(store.snapshot()[schema.QUALITY_COUNTS].where("metric = 'fraud_flags'"), "value") == [(15,)]
+    assert moved["amount"] < POSTINGS / 10
