@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from tallyhouse.jobs import fx_corrections, ledger_updates
 from tallyhouse.jobs.load import Scope, load
 from tallyhouse.operators import dedup
+from tallyhouse.operators.graph import personalised_pagerank
 from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.operators.timeline import near
 from tallyhouse.plans import quality, schema
@@ -147,3 +148,18 @@ def test_a_corrected_quote_recounts_only_the_days_that_it_prices(spark, quiet_ba
     # The first quote prices three days, on which nine rows are now large at night. The burst has six more.
     assert tuples_of(store.snapshot()[schema.QUALITY_COUNTS].where("metric = 'fraud_flags'"), "value") == [(15,)]
     assert moved["amount"] < POSTINGS / 10
+
+
+def test_pagerank_scores_the_nodes_without_edges_only_once(spark):
+    links = [(0, 1, 3), (0, 9, 1), (1, 2, 1), (2, 0, 1), (2, 8, 4)]
+    expected = [1 / 500] * 500
+    for _ in range(5):
+        before, expected = expected, [(1 - 0.85 * sum(expected[:3])) / 500] * 500
+        for source, target, weight in links:
+            expected[target] += 0.85 * before[source] * weight / sum(w for s, _, w in links if s == source)
+    nodes = spark.range(500).selectExpr("id AS node", "1 / 500 AS base")
+    edges = spark.createDataFrame(links, "source long, target long, weight long")
+    with shuffles(spark) as moved:
+        scores = personalised_pagerank(nodes, edges, 0.85, 5)
+    assert [score for _, score in tuples_of(scores, "node", "score")] == pytest.approx(expected, rel=1e-12)
+    assert moved["score"] < 2 * 500
