@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import usd_sum
 from tallyhouse.operators.frames import union_all
-from tallyhouse.plans import fx, schema
+from tallyhouse.plans import fraud, fx, schema
 from tallyhouse.plans.load import LoadPlan
 
 _INDEPENDENT_OF_POLICY = (schema.FACT_APP_EVENTS, schema.DIM_FX_RATES)
@@ -27,17 +27,26 @@ def rate_reliance(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 def load_differences(current: LoadPlan, other: LoadPlan) -> DataFrame:
     """For each column of the star schema in which two policies disagree, the number of rows that differ.
 
-    Both plans read the same extracts. No policy changes which rows are kept, so the keys pair up.
+    Both plans read the same extracts. No policy changes which rows are kept, so the keys pair up. Under the same
+    fraud thresholds the transactions differ only from their labelling on, so one pass labels each row both ways.
     """
+    plans = {"ours": current, "theirs": other}
+
+    def side_by_side(table: schema.Table, values: list[str]) -> DataFrame:
+        if table == schema.FACT_TRANSACTIONS and current.policy.fraud == other.policy.fraud:
+            rows = current.measured_postings
+            for side, plan in plans.items():
+                rows = fraud.with_labels(rows, plan.policy).withColumn(side, F.struct(*values))
+            return rows
+        ours, theirs = (
+            plan[table.name].select(*table.key, F.struct(*values).alias(side)) for side, plan in plans.items()
+        )
+        return ours.join(theirs, list(table.key))
 
     def compare(table: schema.Table) -> DataFrame:
         values = [name for name in table.columns if name not in table.key]
-        ours, theirs = (
-            plan[table.name].select(*table.key, F.struct(*values).alias(side))
-            for side, plan in (("ours", current), ("theirs", other))
-        )
         counts = (f"count_if(NOT (ours.{name} <=> theirs.{name})) AS {name}" for name in values)
-        totals = ours.join(theirs, list(table.key)).selectExpr(
+        totals = side_by_side(table, values).selectExpr(
             f"'{table.name}' AS table_name", "count(*) AS row_count", *counts
         )
         return totals.unpivot(["table_name", "row_count"], values, "column_name", "changed_rows")

@@ -17,6 +17,7 @@ from tallyhouse.operators.similarity import similar_texts
 from tallyhouse.operators.timeline import near
 from tallyhouse.plans import quality, schema
 from tallyhouse.queries import plan_load
+from tallyhouse.queries.warehouse import legacy_load_differences
 from tallyhouse.session import overridden
 from tallyhouse.sources import layouts
 from tallyhouse.sources.extracts import Extracts
@@ -163,3 +164,10 @@ def test_pagerank_scores_the_nodes_without_edges_only_once(spark):
         scores = personalised_pagerank(nodes, edges, 0.85, 5)
     assert [score for _, score in tuples_of(scores, "node", "score")] == pytest.approx(expected, rel=1e-12)
     assert moved["score"] < 2 * 500
+
+
+def test_two_policies_are_compared_in_one_pass_over_the_ledger(spark, quiet_bank):
+    with shuffles(spark) as moved:
+        differences = stage(legacy_load_differences(spark, quiet_bank))
+    assert tuples_of(differences, *differences.columns) == [("fact_transactions", "fraud_reason", 6, POSTINGS + 4)]
+    assert moved["source_flagged"] < 1.1 * POSTINGS
