@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.text import trimmed
 from tallyhouse.jobs import increments
 from tallyhouse.operators.frames import empty_frame, union_all
-from tallyhouse.operators.lookup import broadcast_if_small, lookup
+from tallyhouse.operators.lookup import broadcast_if_small, lookup, narrowed
 from tallyhouse.plans import quality, schema
 from tallyhouse.plans.schema import Table
 from tallyhouse.session import in_parallel
@@ -51,7 +51,8 @@ class Updates:
         ]
         if self.decisions in transaction:
             known.append(transaction[self.decisions].where(WINS_ITS_ID).select("record_key", "was_loaded"))
-        rivals = union_all(known).join(broadcast_if_small(ids), "record_key", "left_semi")
+        rivals = narrowed(union_all(known), ids, ["record_key"])
+        rivals = rivals.join(broadcast_if_small(ids), "record_key", "left_semi")
         entrants = union_all([ids.withColumn("was_loaded", F.lit(None).cast("boolean")), rivals])
         contests = entrants.groupBy("record_key").agg(
             F.expr("greatest(max(newest), max(holder)) AS winner"),

@@ -171,7 +171,8 @@ def _still_winning(affected: DataFrame, history: DataFrame) -> DataFrame:
 def _changes(before: DataFrame, upserts: DataFrame) -> DataFrame:
     """The upserts that made a difference, as 'inserted', 'updated' or 'deleted' with their new values."""
     values = f"struct({', '.join(name for name in FACT_TRANSACTIONS.columns if name != 'txn_id')})"
-    touched = before.join(broadcast_if_small(upserts.select("txn_id")), "txn_id", "left_semi")
+    ids = upserts.select("txn_id")
+    touched = narrowed(before, ids, ["txn_id"]).join(broadcast_if_small(ids), "txn_id", "left_semi")
     old = touched.selectExpr("txn_id", f"{values} AS old")
     new = upserts.selectExpr("txn_id", f"if({DELETED}, NULL, {values}) AS new")
     kind = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"

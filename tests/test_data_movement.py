@@ -171,3 +171,17 @@ def test_two_policies_are_compared_in_one_pass_over_the_ledger(spark, quiet_bank
         differences = stage(legacy_load_differences(spark, quiet_bank))
     assert tuples_of(differences, *differences.columns) == [("fact_transactions", "fraud_reason", 6, POSTINGS + 4)]
     assert moved["source_flagged"] < 1.1 * POSTINGS
+
+
+def test_a_delivery_is_merged_and_read_without_shuffling_the_stored_table(spark, quiet_bank):
+    store = TableStore(spark)
+    load(Extracts(spark, quiet_bank), store, Scope([schema.FACT_TRANSACTIONS, schema.DIM_ACCOUNT, schema.DIM_FX_RATES]))
+    texts = ",".join(layouts.LEDGER.headers), "T9,A9,2021-06-01T12:00:00,fee,8,ARS,atm,,completed"
+    records = [(row_no, "late.csv", text) for row_no, text in enumerate(texts, start=1)]
+    delivery = stage(spark.createDataFrame(records, layouts.LEDGER_DELIVERIES.schema))
+    with shuffles(spark) as moved:
+        changes = stage(ledger_updates.merge_deliveries(store, delivery))
+        transactions = stage(store.snapshot()[schema.FACT_TRANSACTIONS.name])
+    assert tuples_of(changes, "txn_id", "change_type", "amount") == [("T9", "updated", 8)]
+    assert transactions.count() == POSTINGS + 4 and tuples_of(transactions.where("txn_id = 'T9'"), "amount") == [(8,)]
+    assert moved["record_key"] + moved["txn_id"] < POSTINGS / 10
