@@ -160,10 +160,10 @@ def test_pagerank_scores_the_nodes_without_edges_only_once(spark):
             expected[target] += 0.85 * before[source] * weight / sum(w for s, _, w in links if s == source)
     nodes = spark.range(500).selectExpr("id AS node", "1 / 500 AS base")
     edges = spark.createDataFrame(links, "source long, target long, weight long")
-    with shuffles(spark) as moved:
+    with overridden(spark, AS_IF_LARGE), patch("tallyhouse.operators.graph.stage", wraps=stage) as staged:
         scores = personalised_pagerank(nodes, edges, 0.85, 5)
     assert [score for _, score in tuples_of(scores, "node", "score")] == pytest.approx(expected, rel=1e-12)
-    assert moved["score"] < 2 * 500
+    assert sum(call.args[0].count() > len(links) for call in staged.call_args_list) == 2
 
 
 def test_two_policies_are_compared_in_one_pass_over_the_ledger(spark, quiet_bank):
